@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
+from operator import or_
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -94,3 +98,24 @@ class Days:
     def date_keys(self) -> list[int]:
         """The keys of the UTC days that these days touch."""
         return date_keys_between(*self.bounds())
+
+
+def touches_months(
+    months: Iterable[date], start: str, end: str | None = None, margin: timedelta = timedelta()
+) -> Column:
+    """Whether an instant, or a span up to ``end``, comes within ``margin`` of any of the months.
+
+    Months are given by their first days. Each run of them becomes one plain time range, which
+    Parquet statistics can answer.
+    """
+    runs: list[Days] = []
+    for first in sorted(months):
+        last = first.replace(day=monthrange(first.year, first.month)[1])
+        if runs and (first - runs[-1].last).days == 1:
+            first = runs.pop().first
+        runs.append(Days(first, last))
+    tests = [
+        (F.col(end or start) >= begins - margin) & (F.col(start) < ends + margin)
+        for begins, ends in map(Days.bounds, runs)
+    ]
+    return reduce(or_, tests, F.lit(False))

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunemill.functions.dates import Days, utc_day, year_and_month
+from tunemill.functions.dates import touches_months, utc_day, year_and_month
 from tunemill.functions.numbers import hours
 from tunemill.sources.scratch import materialize_measured
 from tunemill.sources.stored import StoredTable
@@ -34,20 +32,6 @@ def _totals(plays: DataFrame, refreshed: bool) -> DataFrame:
     )
 
 
-def _in_months(last_days: list[date]) -> Column:
-    """Whether a play falls in one of the months, as one time range for each run of them."""
-    runs: list[Days] = []
-    for last in sorted(last_days):
-        first = last.replace(day=1)
-        if runs and runs[-1].last + timedelta(days=1) == first:
-            first = runs.pop().first
-        runs.append(Days(first, last))
-    condition = F.lit(False)
-    for run in runs:
-        condition |= run.hold("listened_at")
-    return condition
-
-
 class MonthlyArtistMart:
     """Plays, exact listeners and hours per artist and month."""
 
@@ -67,8 +51,8 @@ class MonthlyArtistMart:
         """
         touched, seen = materialize_measured(
             _by_month(arrived).select(*_KEY).distinct(),
-            months=F.collect_set(F.last_day(F.make_date("year", "month", F.lit(1)))),
+            months=F.collect_set(F.make_date("year", "month", F.lit(1))),
         )
-        affected = _by_month(plays.where(_in_months(seen["months"])))
+        affected = _by_month(plays.where(touches_months(seen["months"], "listened_at")))
         recounted = _totals(affected.join(touched, _KEY, "left_semi"), refreshed=True)
         self.table.replace(self.table.read().join(touched, _KEY, "left_anti").unionByName(recounted))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from calendar import monthrange
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
@@ -55,6 +54,12 @@ def shifted(instant: Column | str, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))
 
 
+def add_months(month: date, count: int) -> date:
+    """The first day of the month ``count`` months after that of ``month``."""
+    years, index = divmod(month.month - 1 + count, 12)
+    return date(month.year + years, index + 1, 1)
+
+
 def midnight(day: date, zone: str = "UTC") -> datetime:
     """The instant at which ``day`` begins in ``zone``."""
     return datetime.combine(day, time(), ZoneInfo(zone))
@@ -110,7 +115,7 @@ def touches_months(
     """
     runs: list[Days] = []
     for first in sorted(months):
-        last = first.replace(day=monthrange(first.year, first.month)[1])
+        last = add_months(first, 1) - timedelta(days=1)
         if runs and (first - runs[-1].last).days == 1:
             first = runs.pop().first
         runs.append(Days(first, last))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tunemill.audience import charts, loyalty, profiles, sketches
 from tunemill.audience.sessions import sessions
 from tunemill.catalogue.cleaning import clean_listings
-from tunemill.catalogue.queries import selected_catalogue
+from tunemill.catalogue.merge import Catalogue
 from tunemill.sources.tables import InputTables
 from tunemill.warehouse.artists import replay_versions
 from tunemill.warehouse.loadable import loadable_plays
@@ -77,7 +77,7 @@ def weekly_country_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_vs_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each charted track's rank in the public chart beside its rank in the warehouse's plays."""
     tables = InputTables(spark, data_dir)
-    return charts.standings(selected_catalogue(tables), loadable_plays(tables))
+    return charts.standings(Catalogue.of(tables), loadable_plays(tables))
 
 
 def approx_artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:

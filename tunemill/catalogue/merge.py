@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.catalogue.cleaning import LINE_ORDER, clean_chart_entries, clean_listings
-from tunemill.catalogue.selection import TRACK_COLUMNS, Selection
+from tunemill.catalogue.roster import Roster
+from tunemill.catalogue.selection import TRACK_COLUMNS, TRACKED_GENRES, Selection
 from tunemill.functions.numbers import sum_or_zero
 from tunemill.functions.text import match_key
 from tunemill.operators.groups import join_summary
 from tunemill.session import run_together
 from tunemill.sources.scratch import materialize
+from tunemill.sources.tables import InputTables
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,11 @@ class Catalogue:
             selection.chart(clean_chart_entries(entries)).withColumn("match_key", key),
         )
 
+    @classmethod
+    def of(cls, tables: InputTables, genres: Sequence[str] = TRACKED_GENRES) -> Catalogue:
+        """The catalogue that a folder's listings, chart and roster give."""
+        return cls.select(tables.listings, tables.chart, Selection(Roster(tables.roster), genres))
+
     def materialized(self) -> Catalogue:
         """The same catalogue computed once, for a run with several outputs."""
         spark = self.tracks.sparkSession

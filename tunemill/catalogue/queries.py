@@ -31,13 +31,8 @@ EXPORT_URL_SETTING = "spark.tunemill.exportUrl"
 EMBEDDED_DATABASE = "jdbc:derby:memory:tunemill;create=true"
 
 
-def _selection(tables: InputTables, genres: Sequence[str] = TRACKED_GENRES) -> Selection:
-    return Selection(Roster(tables.roster), genres)
-
-
-def selected_catalogue(tables: InputTables, genres: Sequence[str] = TRACKED_GENRES) -> Catalogue:
-    """The catalogue that the tables' listings, chart and roster give."""
-    return Catalogue.select(tables.listings, tables.chart, _selection(tables, genres))
+def _selection(tables: InputTables) -> Selection:
+    return Selection(Roster(tables.roster))
 
 
 def _landed(files: DataFrame) -> str:
@@ -54,7 +49,7 @@ def _scan(tables: InputTables, folder: str, layout: CsvLayout) -> DataFrame:
 
 
 def _published_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    rows = marts.MARTS[name](selected_catalogue(InputTables(spark, data_dir)))
+    rows = marts.MARTS[name](Catalogue.of(InputTables(spark, data_dir)))
     return Destination.temporary(spark).publish_mart(name, rows)
 
 
@@ -109,7 +104,7 @@ def select_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_chart_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selected tracks with the plays and release dates of their chart entries, also staged."""
     merged, counts = materialize_measured(
-        selected_catalogue(InputTables(spark, data_dir)).merged(),
+        Catalogue.of(InputTables(spark, data_dir)).merged(),
         with_plays=F.count("platform_streams"),
     )
     write_csv(merged, Destination.temporary(spark).stage_csv)
@@ -139,7 +134,7 @@ def mart_explicit_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalogue_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged catalogue in one row: size, chart coverage, plays, top track and top artist."""
-    return marts.run_summary(selected_catalogue(InputTables(spark, data_dir)).materialized())
+    return marts.run_summary(Catalogue.of(InputTables(spark, data_dir)).materialized())
 
 
 def catalogue_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +157,7 @@ def catalogue_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the roster's tracks alone, then widen to the tracked genres; list the outputs."""
     tables, destination = InputTables(spark, data_dir), Destination.temporary(spark)
     for genres in ((), TRACKED_GENRES):
-        destination.publish(selected_catalogue(tables, genres).materialized())
+        destination.publish(Catalogue.of(tables, genres).materialized())
     return destination.inventory()
 
 
@@ -171,7 +166,7 @@ def catalogue_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     database = Database(spark.conf.get(EXPORT_URL_SETTING, EMBEDDED_DATABASE))
     if database.url == EMBEDDED_DATABASE and not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"Set {EXPORT_URL_SETTING} to a database that every executor can reach")
-    merged = materialize(selected_catalogue(InputTables(spark, data_dir)).merged())
+    merged = materialize(Catalogue.of(InputTables(spark, data_dir)).merged())
     for _ in range(2):
         database.replace_as_text(merged, MERGED_TABLE)
     # Popularity is never null, so its last digit shares all rows out among ten readers.
@@ -181,7 +176,7 @@ def catalogue_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_match_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs whose rows the merge multiplies, and the chart plays it counts more than once."""
-    return audits.match_fanout(selected_catalogue(InputTables(spark, data_dir)))
+    return audits.match_fanout(Catalogue.of(InputTables(spark, data_dir)))
 
 
 def audit_roster_matches(spark: SparkSession, data_dir: str) -> DataFrame:

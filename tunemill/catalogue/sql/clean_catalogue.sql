@@ -1,20 +1,21 @@
 WITH firsts AS (
     SELECT * FROM {{listings_with_nulls}}
-    QUALIFY line_no = min(line_no) OVER (PARTITION BY track_id)
+    QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY line_no) = 1
 ), parsed AS (
-    SELECT line_no,
-           TRY_CAST(regexp_extract(COLUMNS(* EXCLUDE (line_no)), {{number_pattern}}, 1) AS DOUBLE)
+    SELECT line_no, track_id, artists, album_name, track_name, explicit, track_genre,
+           list_transform(
+               list_transform(
+                   [popularity, duration_ms, danceability, energy, loudness, speechiness,
+                    acousticness, instrumentalness, liveness, valence, tempo],
+                   lambda field: TRY_CAST(regexp_extract(field, {{number_pattern}}, 1) AS DOUBLE)),
+               lambda number: CASE WHEN isfinite(number) THEN number END) AS n
     FROM firsts
-), numbers AS (
-    SELECT line_no,
-           CASE WHEN isfinite(COLUMNS(* EXCLUDE (line_no))) THEN COLUMNS(* EXCLUDE (line_no)) END
-    FROM parsed
 )
-SELECT line_no, f.track_id, f.artists, f.album_name, f.track_name,
-       coalesce(TRY_CAST(trunc(n.popularity) AS BIGINT), 0) AS popularity,
-       n.duration_ms / 60000 AS duration_min,
-       coalesce(lower(trim(f.explicit, ' ')) NOT IN ('false', '0'), true) AS explicit,
-       n.danceability, n.energy, n.loudness, n.speechiness, n.acousticness, n.instrumentalness,
-       n.liveness, n.valence, n.tempo, f.track_genre
-FROM firsts f JOIN numbers n USING (line_no)
-WHERE f.artists IS NOT NULL AND f.track_name IS NOT NULL
+SELECT line_no, track_id, artists, album_name, track_name,
+       coalesce(TRY_CAST(trunc(n[1]) AS BIGINT), 0) AS popularity, n[2] / 60000 AS duration_min,
+       coalesce(lower(trim(explicit, ' ')) NOT IN ('false', '0'), true) AS explicit,
+       n[3] AS danceability, n[4] AS energy, n[5] AS loudness, n[6] AS speechiness,
+       n[7] AS acousticness, n[8] AS instrumentalness, n[9] AS liveness, n[10] AS valence,
+       n[11] AS tempo, track_genre
+FROM parsed
+WHERE artists IS NOT NULL AND track_name IS NOT NULL

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunemill.catalogue.queries import selected_catalogue
+from tunemill.catalogue.merge import Catalogue
 from tunemill.matching.artists import credits_of, resolve_credits
 from tunemill.matching.songs import misspelt_entries, song_groups
 from tunemill.sources.tables import InputTables
@@ -12,7 +12,7 @@ from tunemill.sources.tables import InputTables
 
 def chart_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart entries that the merge misses by one or two wrong characters, and their tracks."""
-    return misspelt_entries(selected_catalogue(InputTables(spark, data_dir)))
+    return misspelt_entries(Catalogue.of(InputTables(spark, data_dir)))
 
 
 def song_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from tunemill.warehouse.calendar import CALENDAR, calendar_rows, stored_calendar
 from tunemill.warehouse.dimensions import load_dimensions
 from tunemill.warehouse.facts import LoadReport, load_plays, load_subscriptions
 from tunemill.warehouse.layout import cluster_raw_plays
-from tunemill.warehouse.marts import MARTS, Star
+from tunemill.warehouse.marts import MARTS
 from tunemill.warehouse.model import TABLES
+from tunemill.warehouse.star import StoredStar
 from tunemill.warehouse.store import RawData, Warehouse
 
 
@@ -26,24 +27,25 @@ class RunReport:
     """What one run did to the two fact tables."""
 
     plays: LoadReport
-    subscriptions: LoadReport
+    subscriptions: LoadReport = LoadReport()
 
 
-def bootstrap(warehouse: Warehouse, raw: RawData, calendar: Days = CALENDAR) -> None:
+def bootstrap(warehouse: Warehouse, raw: RawData | None, calendar: Days = CALENDAR) -> None:
     """Create the layers and tables, land the raw data and fill the calendar, where not yet done."""
-    contents = {
-        "streams": cluster_raw_plays(raw.plays),
-        "artists": raw.artists,
-        "tracks": raw.tracks,
-        "user_subscriptions": raw.subscriptions,
-        "dim_date": calendar_rows(warehouse.spark, calendar),
-    }
+    contents = {"dim_date": calendar_rows(warehouse.spark, calendar)}
+    if raw is not None:
+        contents |= {
+            "streams": cluster_raw_plays(raw.plays),
+            "artists": raw.artists,
+            "tracks": raw.tracks,
+            "user_subscriptions": raw.subscriptions,
+        }
     for name in TABLES:
         warehouse.table(name).register()
 
-    def fill(name: str, rows: DataFrame) -> None:
+    def fill(name: str, rows: DataFrame | None) -> None:
         table = warehouse.table(name)
-        if not table.exists():
+        if rows is not None and not table.exists():
             table.replace(TABLES[name].conform(rows))
 
     run_together(warehouse.spark, *(partial(fill, name, rows) for name, rows in contents.items()))
@@ -51,19 +53,16 @@ def bootstrap(warehouse: Warehouse, raw: RawData, calendar: Days = CALENDAR) ->
 
 def refresh_marts(warehouse: Warehouse) -> None:
     """Replace the four marts with what the stored facts now say."""
-    star = Star.stored(warehouse)
+    star = StoredStar(warehouse)
     jobs = (partial(warehouse.replace_mart, name, mart(star)) for name, mart in MARTS.items())
     run_together(warehouse.spark, *jobs)
 
 
 def _load_facts(warehouse: Warehouse, raw: RawData, days: Days) -> RunReport:
-    return RunReport(
-        *run_together(
-            warehouse.spark,
-            lambda: load_plays(warehouse, raw.plays, days),
-            lambda: load_subscriptions(warehouse, raw.subscriptions, str(days)),
-        )
-    )
+    loads = [partial(load_plays, warehouse, raw.plays, days)]
+    if raw.subscriptions is not None:
+        loads.append(partial(load_subscriptions, warehouse, raw.subscriptions, str(days)))
+    return RunReport(*run_together(warehouse.spark, *loads))
 
 
 def full_load(
@@ -86,11 +85,9 @@ def incremental_run(warehouse: Warehouse, raw: RawData, as_of: date, days: Days)
 
     Only those days of the logs are read. Earlier facts keep their files and their keys.
     """
-    raw = replace(
-        raw,
-        plays=raw.plays.where(days.hold("listened_at")),
-        subscriptions=raw.subscriptions.where(days.hold("event_at")),
-    )
+    raw = replace(raw, plays=raw.plays.where(days.hold("listened_at")))
+    if raw.subscriptions is not None:
+        raw = replace(raw, subscriptions=raw.subscriptions.where(days.hold("event_at")))
     load_dimensions(warehouse, raw, as_of)
     report = _load_facts(warehouse, raw, days)
     check_integrity(warehouse, days)

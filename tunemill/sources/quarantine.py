@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tunemill.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
 
 def set_aside(rows: DataFrame, folder: str) -> int:
-    """Write rows that carry a ``reason`` to a folder of their own, and report how many they are.
-
-    A rerun of the same step replaces the folder, so it never lists a row twice.
-    """
-    seen = Observation()
-    rows.observe(seen, F.count("*").alias("rows")).write.parquet(folder, mode="overwrite")
-    if count := seen.get["rows"]:
+    """Store rows that carry a ``reason``, in place of an earlier run's, and report their number."""
+    if count := StoredTable(rows.sparkSession, folder, rows.schema).replace(rows):
         log.info("Set aside %d rows in %s", count, folder)
     return count
+
+
+def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows last set aside in a folder."""
+    return spark.read.parquet(StoredTable(spark, folder, StructType()).location())

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+import secrets
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +73,6 @@ class StoredTable:
     catalog_name: str | None = None
     partition: str | None = None
     private_columns: tuple[str, ...] = ()
-    options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether any write to the table has finished."""
@@ -129,7 +129,10 @@ class StoredTable:
     def _write(self, rows: DataFrame, folder: str, mode: str) -> int:
         written = Observation()
         rows = cast_to(rows, self.schema).observe(written, F.count("*").alias("rows"))
-        writer = rows.write.options(**MARK_FINISHED, **self.options)
+        # Under the default attempt id, this write's commit would also move into the table
+        # whatever task output a killed earlier write had left pending.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        writer = rows.write.options(**MARK_FINISHED, **attempt)
         writer.parquet(folder, mode=mode, partitionBy=self.partition)
         self.register()
         return written.get["rows"]

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tunemill import schemas
 from tunemill.session import prepare
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that also takes in a late file which has kept a modification time of long ago."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def _table(name: str, schema: str, description: str) -> property:
     def read(self: InputTables) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
+        reader = stream_reader(self.spark) if self.streaming else self.spark.read
+        return reader.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
 
     return property(read, doc=description)
 
@@ -18,9 +25,14 @@ def _table(name: str, schema: str, description: str) -> property:
 class InputTables:
     """Each table is ``<data_dir>/<name>.parquet``, a file or a folder, with a declared schema."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, streaming: bool = False):
         self.spark = prepare(spark)
         self.data_dir = data_dir
+        self.streaming = streaming
+
+    def arriving(self) -> InputTables:
+        """The same tables as streams of the files that appear in their folders."""
+        return InputTables(self.spark, self.data_dir, streaming=True)
 
     plays = _table("raw_streams", schemas.PLAYS, "One row per play.")
     tracks = _table("raw_tracks", schemas.TRACKS, "One row per track.")

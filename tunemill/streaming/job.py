@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tunemill.session import prepare
+from tunemill.sources.tables import InputTables
 
 
 class StreamJob(ABC):
@@ -23,6 +24,15 @@ class StreamJob(ABC):
         self.spark = prepare(spark)
         self.folder = folder
 
+    @classmethod
+    def over(cls, tables: InputTables, folder: str) -> StreamJob:
+        """The job, with whatever static tables it looks things up in."""
+        return cls(tables.spark, folder)
+
+    def source(self, arriving: InputTables) -> DataFrame:
+        """The stream that the job reads, out of a data folder's arriving tables."""
+        return arriving.plays
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the work that Spark runs as a streaming plan, with its own state store."""
         return stream
@@ -44,3 +54,15 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> None:
         """Resume from the checkpoint, take in all that has arrived, and stop."""
         self.start(stream).awaitTermination()
+
+
+class LookupJob(StreamJob):
+    """A job that checks plays against the track and artist registers as they were at its start."""
+
+    def __init__(self, spark: SparkSession, folder: str, tracks: DataFrame, artists: DataFrame):
+        super().__init__(spark, folder)
+        self.tracks, self.artists = tracks, artists
+
+    @classmethod
+    def over(cls, tables: InputTables, folder: str) -> LookupJob:
+        return cls(tables.spark, folder, tables.tracks, tables.artists)

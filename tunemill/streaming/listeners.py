@@ -14,14 +14,14 @@ from tunemill.operators.groups import union_all
 from tunemill.operators.timelines import with_session
 from tunemill.session import run_together
 from tunemill.sources.scratch import materialize, materialize_measured
-from tunemill.streaming.job import StreamJob
+from tunemill.streaming.job import LookupJob, StreamJob
 from tunemill.streaming.sinks import AppendSink, UpsertSink
 from tunemill.warehouse.loadable import loadable
 from tunemill.warehouse.marts import with_monthly_audience
 from tunemill.warehouse.model import TABLES
 
 
-class ActiveListeners(StreamJob):
+class ActiveListeners(LookupJob):
     """Each artist's exact daily and monthly listeners.
 
     Every visit, a listener of an artist on a day, is stored once. A batch finds which of its
@@ -29,8 +29,7 @@ class ActiveListeners(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, tracks: DataFrame, artists: DataFrame):
-        super().__init__(spark, folder)
-        self.tracks, self.artists = tracks, artists
+        super().__init__(spark, folder, tracks, artists)
         self.visits = AppendSink(
             spark,
             f"{folder}/visits",

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill import schemas
 from tunemill.functions.dates import date_key, utc_day
 from tunemill.operators.groups import first_per_key
 from tunemill.session import run_together
-from tunemill.sources.quarantine import set_aside
 from tunemill.sources.scratch import materialize
-from tunemill.streaming.job import StreamJob
+from tunemill.streaming.job import LookupJob, StreamJob
 from tunemill.streaming.sinks import AppendSink
 from tunemill.warehouse.loadable import with_verdict
 
@@ -19,12 +19,11 @@ def _dated(plays: DataFrame) -> DataFrame:
     return plays.withColumn("date_id", date_key(utc_day("listened_at")))
 
 
-class FactLoad(StreamJob):
+class FactLoad(LookupJob):
     """Appends each loadable play to its day of a fact table, and quarantines every other row."""
 
     def __init__(self, spark: SparkSession, folder: str, tracks: DataFrame, artists: DataFrame):
-        super().__init__(spark, folder)
-        self.tracks, self.artists = tracks, artists
+        super().__init__(spark, folder, tracks, artists)
         self.facts = AppendSink(
             spark,
             f"{folder}/facts",
@@ -33,23 +32,21 @@ class FactLoad(StreamJob):
             source string""",
             partition="date_id",
         )
+        self.quarantine = AppendSink(
+            spark, f"{folder}/quarantine", f"{schemas.PLAYS}, reason string", partition="reason"
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         judged = materialize(with_verdict(batch, self.tracks, self.artists))
-        quarantine = f"{self.folder}/quarantine/batch_id={batch_id}"
         run_together(
             self.spark,
             lambda: self.facts.append(_dated(judged.where("reason IS NULL")), batch_id),
-            lambda: set_aside(judged.where("reason IS NOT NULL"), quarantine),
+            lambda: self.quarantine.append(judged.where("reason IS NOT NULL"), batch_id),
         )
 
     def read(self) -> DataFrame:
         return self.facts.read()
 
-    def quarantined(self) -> DataFrame:
-        """The rows that could not be loaded, each with its ``reason``."""
-        return self.spark.read.parquet(f"{self.folder}/quarantine")
-
 
 class PlayDedup(StreamJob):
     """Keeps the first row of each listener and instant, however much later a copy comes.

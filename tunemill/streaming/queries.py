@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.sources.files import land_files
-from tunemill.sources.folders import make_folder
 from tunemill.sources.scratch import scratch_folder
 from tunemill.sources.tables import InputTables
 from tunemill.streaming.listeners import ActiveListeners, LiveSessions
@@ -31,58 +30,58 @@ def _subscriptions(tables: InputTables) -> list[DataFrame]:
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play facts loaded from the stream, each exactly once."""
     tables = InputTables(spark, data_dir)
-    job = FactLoad(spark, scratch_folder(spark, "facts"), tables.tracks, tables.artists)
-    return replay(job, _plays(tables))
+    job = FactLoad.over(tables, scratch_folder(spark, "facts"))
+    return replay(job, raw_streams=_plays(tables))
 
 
 def stream_play_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play stream without re-sent copies: the first row of each listener and instant."""
     job = PlayDedup(spark, scratch_folder(spark, "distinct_plays"))
-    return replay(job, _plays(InputTables(spark, data_dir)))
+    return replay(job, raw_streams=_plays(InputTables(spark, data_dir)))
 
 
 def stream_artist_dau_mau(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's daily and monthly listeners, updated with every batch of plays."""
     tables = InputTables(spark, data_dir)
-    job = ActiveListeners(spark, scratch_folder(spark, "listeners"), tables.tracks, tables.artists)
-    return replay(job, _plays(tables))
+    job = ActiveListeners.over(tables, scratch_folder(spark, "listeners"))
+    return replay(job, raw_streams=_plays(tables))
 
 
 def stream_track_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running play and completion totals per track."""
     job = TrackTotals(spark, scratch_folder(spark, "track_totals"))
-    return replay(job, _plays(InputTables(spark, data_dir)))
+    return replay(job, raw_streams=_plays(InputTables(spark, data_dir)))
 
 
 def stream_trending_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most played tracks of 24-hour periods that start every six hours."""
     job = TrendingTracks(spark, scratch_folder(spark, "trending"))
-    return replay(job, _plays(InputTables(spark, data_dir)))
+    return replay(job, raw_streams=_plays(InputTables(spark, data_dir)))
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listening sessions, extended and joined as late plays fill their gaps."""
     job = LiveSessions(spark, scratch_folder(spark, "sessions"))
-    return replay(job, _plays(InputTables(spark, data_dir)))
+    return replay(job, raw_streams=_plays(InputTables(spark, data_dir)))
 
 
 def stream_subscription_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest subscription event and plan, from events that come out of order."""
     job = SubscriptionState(spark, scratch_folder(spark, "subscribers"))
-    return replay(job, _subscriptions(InputTables(spark, data_dir)))
+    return replay(job, raw_subscriptions=_subscriptions(InputTables(spark, data_dir)))
 
 
 def stream_trial_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listening in the first week of every trial, from the two logs as two streams."""
     tables, job = InputTables(spark, data_dir), TrialListening(spark, scratch_folder(spark, "trials"))
-    return replay(job, _plays(tables), _subscriptions(tables), combine=job.combine)
+    return replay(job, raw_streams=_plays(tables), raw_subscriptions=_subscriptions(tables))
 
 
 def stream_artist_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist versions that follow every change of any attribute, from arriving snapshots."""
     snapshots = InputTables(spark, data_dir).snapshots
     job = ArtistVersions(spark, scratch_folder(spark, "artist_versions"))
-    return replay(job, in_deliveries(snapshots, F.unix_date("snapshot_date")))
+    return replay(job, artist_snapshots=in_deliveries(snapshots, F.unix_date("snapshot_date")))
 
 
 def stream_catalogue_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +89,7 @@ def stream_catalogue_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = InputTables(spark, data_dir).files.where("folder = 'tracks'")
     root = scratch_folder(spark, "landing")
     job = CatalogueFiles(spark, scratch_folder(spark, "first_listings"))
-    stream = job.watch(make_folder(spark, f"{root}/tracks"))
+    stream = job.source(InputTables(spark, root).arriving())
     for delivery in in_deliveries(files, F.hash("file_name")):
         land_files(delivery, root)
         job.catch_up(stream)

@@ -11,7 +11,9 @@ from tunemill.operators.groups import union_all
 from tunemill.operators.ordered import fill_keys
 from tunemill.session import run_together
 from tunemill.sources.csv_files import read_lines, scan_csv
+from tunemill.sources.folders import make_folder
 from tunemill.sources.quarantine import set_aside
+from tunemill.sources.tables import InputTables, stream_reader
 from tunemill.streaming.job import StreamJob
 from tunemill.streaming.sinks import UpsertSink
 from tunemill.warehouse.artists import ANY_CHANGE, ATTRIBUTES, with_validity
@@ -27,6 +29,9 @@ class ArtistVersions(StreamJob):
             spark, f"{folder}/versions", TABLES["dim_artist"].columns, ["artist_id", "valid_from"]
         )
 
+    def source(self, arriving: InputTables) -> DataFrame:
+        return arriving.snapshots
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("artist_id", *ATTRIBUTES, F.col("snapshot_date").alias("valid_from"))
 
@@ -65,11 +70,10 @@ class CatalogueFiles(StreamJob):
             keys=["track_id"],
         )
 
-    def watch(self, landing: str) -> DataFrame:
-        """The stream that ``start`` takes: the lines of each track file that lands in a folder."""
-        # Spark would otherwise ignore a late file that kept a modification time of a week ago.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        return read_lines(reader, landing, TRACK_LAYOUT.encoding)
+    def source(self, arriving: InputTables) -> DataFrame:
+        """The lines of each CSV file that lands in the data folder's ``tracks`` folder."""
+        landing = make_folder(self.spark, f"{arriving.data_dir}/tracks")
+        return read_lines(stream_reader(self.spark), landing, TRACK_LAYOUT.encoding)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         scan = scan_csv(batch, TRACK_LAYOUT)

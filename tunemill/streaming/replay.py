@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.sources.folders import make_folder
 from tunemill.sources.scratch import scratch_folder
+from tunemill.sources.tables import InputTables
 from tunemill.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -30,22 +30,14 @@ def in_deliveries(rows: DataFrame, arrival: Column, count: int = DELIVERIES) ->
     return [*parts, rest]
 
 
-def replay(
-    job: StreamJob,
-    *feeds: Sequence[DataFrame],
-    combine: Callable[..., DataFrame] = lambda stream: stream,
-) -> DataFrame:
-    """Land each feed's deliveries in a watched folder, one at a time, and return the job's result.
+def replay(job: StreamJob, **deliveries: Sequence[DataFrame]) -> DataFrame:
+    """Land each named table's deliveries, one at a time, and return the job's final result.
 
     The job is stopped after each delivery and resumed from its checkpoint for the next.
     """
-    spark = job.spark
-    inboxes = [make_folder(spark, scratch_folder(spark, "inbox")) for _ in feeds]
-    stream = combine(
-        *(spark.readStream.schema(feed[0].schema).parquet(box) for feed, box in zip(feeds, inboxes))
-    )
-    for parts in zip(*feeds, strict=True):
-        for part, inbox in zip(parts, inboxes):
-            part.write.parquet(inbox, mode="append")
-        job.catch_up(stream)
+    inbox = InputTables(job.spark, scratch_folder(job.spark, "inbox")).arriving()
+    for parts in zip(*deliveries.values(), strict=True):
+        for table, part in zip(deliveries, parts):
+            part.write.parquet(f"{inbox.data_dir}/{table}.parquet", mode="append")
+        job.catch_up(job.source(inbox))
     return job.read()

@@ -13,6 +13,7 @@ from tunemill.operators.groups import union_all
 from tunemill.operators.timelines import totals_in_ranges
 from tunemill.session import run_together
 from tunemill.sources.scratch import materialize, materialize_measured
+from tunemill.sources.tables import InputTables
 from tunemill.streaming.job import StreamJob
 from tunemill.streaming.sinks import AppendSink, UpsertSink
 from tunemill.subscriptions.lifecycle import FIRST_WEEK, TRIAL_START
@@ -38,6 +39,9 @@ class SubscriptionState(StreamJob):
             keys=["user_id"],
         )
 
+    def source(self, arriving: InputTables) -> DataFrame:
+        return arriving.subscriptions
+
     def transform(self, stream: DataFrame) -> DataFrame:
         event = F.struct("event_at", stage_rank(F.col("event_type")).alias("rank"), "event_type")
         plan = F.when(F.col("plan_type").isNotNull(), F.struct("event_at", "plan_type"))
@@ -78,13 +82,12 @@ class TrialListening(StreamJob):
             spark, f"{folder}/trials", f"user_id string, trial_at timestamp, {counts}", self.TRIAL
         )
 
-    @staticmethod
-    def combine(plays: DataFrame, subscriptions: DataFrame) -> DataFrame:
-        """The two streams as the one that ``start`` takes, so that one checkpoint covers both."""
-        started = subscriptions.where(F.col("event_type") == TRIAL_START)
+    def source(self, arriving: InputTables) -> DataFrame:
+        """Both streams as one, so that a single checkpoint covers them."""
+        started = arriving.subscriptions.where(F.col("event_type") == TRIAL_START)
         return union_all(
             [
-                plays.select("user_id", "listened_at", "duration_ms", "completed"),
+                arriving.plays.select("user_id", "listened_at", "duration_ms", "completed"),
                 started.select("user_id", F.col("event_at").alias("trial_at")),
             ]
         )

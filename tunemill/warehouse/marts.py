@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunemill.functions.dates import Days, date_key, day_of_key, month_key, utc_day, year_and_month
+from tunemill.functions.dates import day_of_key, month_key, year_and_month
 from tunemill.functions.numbers import hours, percent
 from tunemill.operators.cohorts import cohort_retention
-from tunemill.warehouse.calendar import CALENDAR
-from tunemill.warehouse.loadable import loadable
-from tunemill.warehouse.store import RawData, Warehouse
+from tunemill.warehouse.star import Star
 
 RETENTION_DAYS = 30
 
@@ -21,41 +18,6 @@ RETENTION_DAYS = 30
 FUNNEL_STAGES = ("trial_start", "premium_start", "premium_cancel")
 
 
-@dataclass(frozen=True)
-class Star:
-    """The facts and dimensions that the marts read."""
-
-    plays: DataFrame
-    subscriptions: DataFrame
-    artists: DataFrame
-    tracks: DataFrame
-
-    @classmethod
-    def stored(cls, warehouse: Warehouse) -> Star:
-        """The tables of a loaded warehouse."""
-        names = ("fact_streams", "fact_subscriptions", "dim_artist", "dim_track")
-        return cls(*map(warehouse.read, names))
-
-    @classmethod
-    def over(cls, raw: RawData, calendar: Days = CALENDAR) -> Star:
-        """What a first load of the raw data would hold, without loading it: ids serve as keys."""
-
-        def keyed(rows: DataFrame, *kinds: str) -> DataFrame:
-            return rows.withColumns({f"{kind}_key": F.col(f"{kind}_id") for kind in kinds})
-
-        def dated(rows: DataFrame, instant: str) -> DataFrame:
-            return rows.withColumn("date_id", date_key(utc_day(instant)))
-
-        plays = loadable(raw.plays, raw.tracks, raw.artists, calendar)
-        events = raw.subscriptions.where(calendar.hold("event_at"))
-        return cls(
-            keyed(dated(plays, "listened_at"), "user", "track", "artist"),
-            keyed(dated(events, "event_at"), "user"),
-            keyed(raw.artists, "artist").withColumn("is_current", F.lit(True)),
-            keyed(raw.tracks, "track"),
-        )
-
-
 def daily_audience(plays: DataFrame) -> DataFrame:
     """Per ``artist_key`` and day: ``dau``, ``total_ms`` and the listeners who are ``new_in_month``.
 

@@ -29,6 +29,7 @@ from tunemill.warehouse.layout import PlayArchive, cluster_raw_plays
 from tunemill.warehouse.loadable import loadable_plays
 from tunemill.warehouse.model import tables_of
 from tunemill.warehouse.monthly import MonthlyArtistMart
+from tunemill.warehouse.star import RawStar
 from tunemill.warehouse.store import RawData, Warehouse
 
 # The day of the latest artist register, and that of the snapshot before it.
@@ -60,9 +61,9 @@ def _arrived_before(day: date) -> Column:
     return F.col("loaded_at").isNotNull() & (F.col("loaded_at") < midnight(day))
 
 
-def _with_dimensions(spark: SparkSession, raw: RawData) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    load_dimensions(warehouse, raw, AS_OF)
+def _ready_for_plays(tables: InputTables) -> Warehouse:
+    warehouse = Warehouse.temporary(tables.spark)
+    load_dimensions(warehouse, RawData.of(tables, with_subscriptions=False), AS_OF)
     return warehouse
 
 
@@ -76,7 +77,7 @@ def _with_ids(warehouse: Warehouse, facts: DataFrame, *kinds: str) -> DataFrame:
 
 
 def _published_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    rows = marts.MARTS[name](marts.Star.over(_raw(spark, data_dir)))
+    rows = marts.MARTS[name](RawStar(InputTables(spark, data_dir)))
     return Warehouse.temporary(spark).replace_mart(name, rows)
 
 
@@ -106,7 +107,7 @@ def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def _after_two_runs(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse run on the day of the last snapshot, and again on that of the register."""
     tables, warehouse, eve = InputTables(spark, data_dir), Warehouse.temporary(spark), timedelta(1)
-    raw = RawData.of(tables)
+    raw = RawData.of(tables, with_subscriptions=False)
     earlier = replace(raw, artists=_earlier_register(tables))
     incremental_run(warehouse, earlier, LAST_SNAPSHOT, Days(CALENDAR.first, LAST_SNAPSHOT - eve))
     incremental_run(warehouse, raw, AS_OF, Days(LAST_SNAPSHOT, AS_OF - eve))
@@ -191,20 +192,20 @@ def dim_user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_streams_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after the daily loads of 29 February and 1 March, and a repeat of the first."""
-    raw = _raw(spark, data_dir)
-    warehouse = _with_dimensions(spark, raw)
+    tables = InputTables(spark, data_dir)
+    warehouse = _ready_for_plays(tables)
     for day in (date(2024, 2, 29), date(2024, 3, 1), date(2024, 2, 29)):
-        load_day(warehouse, raw.plays, AS_OF, day)
+        load_day(warehouse, tables.plays, AS_OF, day)
     return _with_ids(warehouse, warehouse.read("fact_streams"), "user", "track", "artist")
 
 
 def fact_streams_local_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load two London days around the spring clock change; describe them by UTC date key."""
-    raw, zone = _raw(spark, data_dir), "Europe/London"
+    tables, zone = InputTables(spark, data_dir), "Europe/London"
     first, second = date(2024, 3, 31), date(2024, 4, 1)
-    warehouse = _with_dimensions(spark, raw)
+    warehouse = _ready_for_plays(tables)
     for day in (first, second, second):
-        load_day(warehouse, raw.plays, AS_OF, day, zone)
+        load_day(warehouse, tables.plays, AS_OF, day, zone)
     local_day = utc_day(F.from_utc_timestamp("listened_at", zone)).alias("load_date")
     return (
         warehouse.read("fact_streams")
@@ -220,10 +221,10 @@ def fact_streams_local_day_load(spark: SparkSession, data_dir: str) -> DataFrame
 
 def fact_streams_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill up to the end of January 2024, resume for the whole calendar; describe each day."""
-    raw = _raw(spark, data_dir)
-    warehouse = _with_dimensions(spark, raw)
+    tables = InputTables(spark, data_dir)
+    warehouse = _ready_for_plays(tables)
     for last in (date(2024, 1, 31), CALENDAR.last):
-        backfill_plays(warehouse, raw.plays, CALENDAR.first, last)
+        backfill_plays(warehouse, tables.plays, CALENDAR.first, last)
     return (
         warehouse.read("fact_streams")
         .groupBy("date_id")
@@ -239,7 +240,7 @@ def fact_streams_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_streams_late_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the plays that came in time for their daily load, reload all, and count the gain."""
     tables = InputTables(spark, data_dir)
-    warehouse = _with_dimensions(spark, RawData.of(tables))
+    warehouse = _ready_for_plays(tables)
     on_time = utc_day(shifted("loaded_at", -LOAD_DELAY)) <= utc_day("listened_at")
 
     def per_day(plays: DataFrame, name: str) -> DataFrame:
@@ -292,7 +293,7 @@ def mart_top_tracks_by_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_retention_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cohort retention over 30 real days, across month ends."""
-    return marts.user_retention(marts.Star.over(_raw(spark, data_dir)), calendar_days=True)
+    return marts.user_retention(RawStar(InputTables(spark, data_dir)), calendar_days=True)
 
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunemill.operators.groups import union_all
 from tunemill.session import prepare
-from tunemill.sources.quarantine import set_aside
+from tunemill.sources.quarantine import read_set_aside, set_aside
 from tunemill.sources.scratch import scratch_folder, unique_name
 from tunemill.sources.stored import StoredTable
 from tunemill.sources.tables import InputTables
@@ -18,17 +18,18 @@ from tunemill.warehouse.model import TABLES
 
 @dataclass(frozen=True)
 class RawData:
-    """What the warehouse is loaded from."""
+    """What the warehouse is loaded from. A load may come without subscription events."""
 
     plays: DataFrame
     artists: DataFrame
     tracks: DataFrame
-    subscriptions: DataFrame
+    subscriptions: DataFrame | None = None
 
     @classmethod
-    def of(cls, tables: InputTables) -> RawData:
+    def of(cls, tables: InputTables, with_subscriptions: bool = True) -> RawData:
         """The raw data in a folder of input tables."""
-        return cls(tables.plays, tables.artists, tables.tracks, tables.subscriptions)
+        events = tables.subscriptions if with_subscriptions else None
+        return cls(tables.plays, tables.artists, tables.tracks, events)
 
 
 class Warehouse:
@@ -91,13 +92,13 @@ class Warehouse:
 
         return union_all(map(describe, TABLES))
 
-    def quarantine_folder(self, kind: str, load: str) -> str:
-        """Where one load keeps the rows of one kind that it could not use."""
-        return f"{self.root}/quarantine/{kind}/load={load}"
-
     def set_aside(self, rows: DataFrame, kind: str, load: str) -> int:
-        """Quarantine rows that carry a ``reason``, and return their number."""
-        return set_aside(rows, self.quarantine_folder(kind, load))
+        """Quarantine the rows of one kind that a load could not use, and return their number."""
+        return set_aside(rows, f"{self.root}/quarantine/{kind}/{load}")
+
+    def quarantined(self, kind: str, load: str) -> DataFrame:
+        """What the latest run of a load set aside, each row with its ``reason``."""
+        return read_set_aside(self.spark, f"{self.root}/quarantine/{kind}/{load}")
 
     def _catalog_name(self, layer: str, name: str) -> str | None:
         return None if self.catalog_prefix is None else f"{self.catalog_prefix}{layer}.{name}"

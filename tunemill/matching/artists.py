@@ -17,7 +17,15 @@ from tunemill.session import run_together
 from tunemill.sources.scratch import materialize, materialize_measured
 
 # The ways in which a name can be recognised, most trusted first.
-METHODS = ("name", "former_name", "lost_characters", "own_tracks", "extra_word", "misspelling")
+METHODS = (
+    "name",
+    "former_name",
+    "lost_characters",
+    "missing_word",
+    "own_tracks",
+    "extra_word",
+    "misspelling",
+)
 
 # A name may have one wrong character for this many, so that short names do not match by chance.
 CHARACTERS_PER_EDIT = 8
@@ -31,6 +39,12 @@ def _folded(name: Column) -> Column:
     return F.regexp_replace(F.lower(name), r"(?U)\s+", " ")
 
 
+def _shortened(name: str) -> Column:
+    """The name without its first word and without its last, where two words are still left."""
+    both = F.array(F.regexp_replace(name, r"^\S+ ", ""), F.regexp_replace(name, r" \S+$", ""))
+    return F.explode(F.filter(both, lambda rest: rest.contains(" ")))
+
+
 def _by(method: str) -> Column:
     return F.lit(METHODS.index(method)).alias("method")
 
@@ -51,31 +65,36 @@ def credits_of(listings: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _aliases(artists: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Every name that an artist has had, also as it reads after a trip through Latin-1."""
+    """Every name that an artist has had: as it is, after a trip through Latin-1, and shortened."""
     names = artists.select("artist_id", "artist_name", _by("name")).union(
         snapshots.select("artist_id", "artist_name", _by("former_name")).distinct()
     )
     name = F.col("artist_name")
     damaged = F.regexp_replace(name, r"[^\x00-\xff]", "?").alias("artist_name")
     spellings = F.array(F.struct(name, "method"), F.struct(damaged, _by("lost_characters")))
-    return (
-        names.select("artist_id", F.inline(spellings))
-        .groupBy(_folded(F.array_join(_pieces(name), ", ")).alias("name"), "artist_id")
-        .agg(F.min("method").alias("method"))
+    full = names.select("artist_id", F.inline(spellings)).select(
+        _folded(F.array_join(_pieces(name), ", ")).alias("name"), "artist_id", "method"
     )
+    return _best_method(full.union(full.select(_shortened("name"), "artist_id", _by("missing_word"))))
+
+
+def _best_method(found: DataFrame) -> DataFrame:
+    return found.groupBy("name", "artist_id").agg(F.min("method").alias("method"))
 
 
 def _spans(credits: DataFrame, longest: int) -> DataFrame:
     """Every run of up to ``longest`` pieces of each credit, since a name may contain commas."""
+    first, last, size = F.col("first"), F.col("last"), F.size("pieces")
     return (
         credits.select("credit")
         .distinct()
         .withColumn("pieces", _pieces(F.col("credit")))
-        .where("size(pieces) > 0")
-        .selectExpr("*", "explode(sequence(1, size(pieces))) AS first")
-        .selectExpr("*", f"explode(sequence(first, least(first + {longest - 1}, size(pieces)))) AS last")
-        .withColumn("credited_name", F.expr("array_join(slice(pieces, first, last - first + 1), ', ')"))
-        .select("credit", "first", "last", "credited_name", _folded(F.col("credited_name")).alias("name"))
+        .where(size > 0)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), size)))
+        .withColumn("last", F.explode(F.sequence(first, F.least(first + longest - 1, size))))
+        .withColumn("credited_name", F.array_join(F.slice("pieces", first, last - first + 1), ", "))
+        .withColumn("name", _folded(F.col("credited_name")))
+        .drop("pieces")
     )
 
 
@@ -83,39 +102,30 @@ def _guesses(
     unknown: DataFrame, aliases: DataFrame, credits: DataFrame, tracks: DataFrame
 ) -> DataFrame:
     """Artists for names that no alias spells: by the tracks they lead, or by a near spelling."""
-    lead = _folded(F.get(_pieces(F.col("credit")), 0)).alias("name")
     by_tracks = (
         credits.join(tracks, ["track_id", "title"])
-        .groupBy(lead, "artist_id")
+        .groupBy(_folded(F.get(_pieces(F.col("credit")), 0)).alias("name"), "artist_id")
         .count()
         .join(unknown, "name", "left_semi")
         .groupBy("name")
-        .agg(F.max_by("artist_id", "count").alias("artist_id"), F.expr("max(count) / sum(count) AS share"))
+        .agg(
+            F.max_by("artist_id", "count").alias("artist_id"),
+            (F.max("count") / F.sum("count")).alias("share"),
+        )
         .where("share > 0.5")
     )
-    shortened = F.array(F.regexp_replace("name", r"^\S+ ", ""), F.regexp_replace("name", r" \S+$", ""))
-    known = aliases.selectExpr("name AS alias", "artist_id")
-    by_word = unknown.select("name", F.explode(shortened).alias("alias")).where("alias LIKE '% %'")
+    known = aliases.where(F.col("method") < _by("missing_word")).withColumnRenamed("name", "alias")
     by_edits = near_spellings(unknown, known, "name", "alias").where(
         F.col("edits") * CHARACTERS_PER_EDIT <= F.length("alias")
     )
     found = {
         "own_tracks": by_tracks,
-        "extra_word": by_word.join(known, "alias"),
+        "extra_word": unknown.withColumn("alias", _shortened("name")).join(known, "alias"),
         "misspelling": by_edits.join(known, "alias"),
     }
     return union_all(rows.select("name", "artist_id", _by(how)) for how, rows in found.items())
 
 
-def _candidates(spans: DataFrame, aliases: DataFrame, credits: DataFrame, tracks: DataFrame) -> DataFrame:
-    """``name``, ``artist_id`` and ``method`` for the artists that a name's best method finds."""
-    singles = spans.where("first = last").select("name").distinct()
-    unknown = materialize(singles.join(aliases, "name", "left_anti"))
-    found = materialize(aliases.unionByName(_guesses(unknown, aliases, credits, tracks)).distinct())
-    best = found.groupBy("name").agg(F.min("method").alias("method"))
-    return found.join(best, ["name", "method"], "left_semi")
-
-
 def _readings(spans: DataFrame, names: DataFrame) -> DataFrame:
     """Read each credit from the left, always taking the longest run that is a known name."""
 
@@ -123,14 +133,13 @@ def _readings(spans: DataFrame, names: DataFrame) -> DataFrame:
         free = span["first"] > F.element_at(taken, -1)["last"]
         return F.when(free, F.array_append(taken, span)).otherwise(taken)
 
-    usable = spans.join(names, "name", "left").where("first = last OR artist_id IS NOT NULL")
-    details = [column for column in usable.columns if column not in ("credit", "first")]
+    usable = spans.join(names, "name", "left").where("first = last OR candidates > 0")
+    details = usable.drop("credit", "first").columns
     span = F.struct("first", (-F.col("last")).alias("longest_first"), *details)
-    chosen = F.aggregate("spans", F.slice("spans", 1, 1), take_if_free)
     return (
         usable.groupBy("credit")
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
-        .select("credit", F.posexplode(chosen))
+        .select("credit", F.posexplode(F.aggregate("spans", F.slice("spans", 1, 1), take_if_free)))
         .selectExpr("credit", "pos + 1 AS position", "col.*")
     )
 
@@ -140,47 +149,51 @@ def resolve_credits(
 ) -> DataFrame:
     """One row per name in each of ``credits_of``, with its ``artist_id``, or null if unknown.
 
-    ``matched_by`` is one of ``METHODS``. Where the name fits several artists, ``chosen_by`` says
-    what decided: the row's own ``track`` id, its ``title``, or, as a last resort, ``followers``.
+    ``matched_by`` is one of ``METHODS``. Where a name has several ``candidates``, ``chosen_by``
+    says what decided: the row's own ``track`` id, its ``title``, or, as a last resort, ``standing``,
+    which prefers the more trusted method and then the artist with more followers.
     """
     tracks = tracks.select("track_id", "artist_id", comparable(F.col("track_name")).alias("title"))
+    pieces = F.max(F.size(F.split("name", ",")))
     credits, (aliases, seen) = run_together(
         credits.sparkSession,
         lambda: materialize(credits),
-        lambda: materialize_measured(
-            _aliases(artists, snapshots), longest=F.max(F.size(F.split("name", ",")))
-        ),
+        lambda: materialize_measured(_aliases(artists, snapshots), most_pieces=pieces),
     )
-    spans = materialize(_spans(credits, seen["longest"] or 1))
-    candidates = materialize(_candidates(spans, aliases, credits, tracks))
+    spans = materialize(_spans(credits, seen["most_pieces"] or 1))
+    singles = spans.where("first = last").select("name").distinct()
+    unknown = materialize(singles.join(aliases, "name", "left_anti"))
+    found = materialize(_best_method(aliases.union(_guesses(unknown, aliases, credits, tracks))))
+
+    choice = F.struct("artist_id", "method")
+    standing = F.struct(-F.col("method"), "followers", "artist_id")
     names = materialize(
-        candidates.join(artists.select("artist_id", "followers"), "artist_id", "left")
-        .groupBy("name", "method")
-        .agg(
-            F.max(F.struct("followers", "artist_id"))["artist_id"].alias("artist_id"),
-            F.count("*").alias("candidates"),
-        )
+        found.join(artists.select("artist_id", "followers"), "artist_id", "left")
+        .groupBy("name")
+        .agg(F.max_by(choice, standing).alias("by_standing"), F.count("*").alias("candidates"))
     )
     mentions = join_summary(credits, _readings(spans, names), ["credit"])
 
-    namesakes = candidates.join(names.where("candidates > 1"), "name", "left_semi")
-    their_tracks = namesakes.join(tracks, "artist_id")
-    sole_artist = F.when(F.min("artist_id") == F.max("artist_id"), F.min("artist_id"))
+    namesakes = found.join(names.where("candidates > 1"), "name", "left_semi")
+    sole_owner = F.when(F.min("artist_id") == F.max("artist_id"), F.min(choice))
     for clue in ("track_id", "title"):
-        owners = their_tracks.groupBy("name", clue).agg(sole_artist.alias(f"by_{clue}"))
+        owners = namesakes.join(tracks, "artist_id").groupBy("name", clue)
+        owners = owners.agg(sole_owner.alias(f"by_{clue}"))
         mentions = join_summary(mentions, owners, ["name", clue], "left")
+
+    chosen = F.coalesce("by_track_id", "by_title", "by_standing")
     chosen_by = (
         F.when(F.col("by_track_id").isNotNull(), "track")
         .when(F.col("by_title").isNotNull(), "title")
-        .when(F.col("candidates") > 1, "followers")
+        .when(F.col("candidates") > 1, "standing")
     )
     return mentions.select(
         "source",
         "line_no",
         "position",
         "credited_name",
-        F.coalesce("by_track_id", "by_title", "artist_id").alias("artist_id"),
-        F.get(F.lit(list(METHODS)), "method").alias("matched_by"),
+        chosen["artist_id"].alias("artist_id"),
+        F.get(F.lit(list(METHODS)), chosen["method"]).alias("matched_by"),
         F.zeroifnull("candidates").alias("candidates"),
         chosen_by.alias("chosen_by"),
     )

@@ -63,9 +63,8 @@ def apply_register(
     old, new = F.col("old"), F.col("new")
     closed = old.withField("valid_to", F.lit(as_of - timedelta(days=1)))
     closed = closed.withField("is_current", F.lit(False))
-    outcome = F.when(rule.differs(old, new), F.array(closed, new)).otherwise(
-        F.array(F.coalesce(old, new))
-    )
+    changed = old.isNotNull() & new.isNotNull() & rule.differs(old, new)
+    outcome = F.when(changed, F.array(closed, new)).otherwise(F.array(F.coalesce(old, new)))
     latest = _side_by_side(versions.where("is_current"), incoming)
     return versions.where("NOT is_current").unionByName(
         latest.select("artist_id", F.inline(outcome))

@@ -13,7 +13,7 @@ from tunemill.catalogue.cleaning import clean_listings
 from tunemill.catalogue.marts import MARTS as CATALOGUE_MARTS
 from tunemill.catalogue.merge import Catalogue
 from tunemill.functions.dates import Days
-from tunemill.operators.groups import join_summary
+from tunemill.operators.joins import join_summary
 from tunemill.sources.tables import InputTables
 from tunemill.warehouse.layout import PlayArchive
 from tunemill.warehouse.loadable import loadable

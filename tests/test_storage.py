@@ -49,12 +49,19 @@ def test_a_failed_replacement_leaves_the_previous_rows(spark, table):
     assert ids(table.read()) == [0]
 
 
+def test_a_failed_append_adds_nothing(spark, table):
+    table.append(spark.range(2))
+    with pytest.raises(PySparkException, match="stopped"):
+        table.append(spark.range(9).selectExpr(FAILS_AT_SEVEN))
+    table.append(spark.range(5, 6))
+    assert ids(table.read()) == [0, 1, 5]
+
+
 def test_output_left_by_a_killed_append_never_joins_the_table(spark, table):
     table.append(spark.range(2, numPartitions=1))
-    folder = Path(table.location())
-    pending = folder / "_temporary" / "0" / "task_202401010000_0001_m_000000"
-    pending.mkdir(parents=True)
-    shutil.copy(next(folder.glob("*.parquet")), pending / "part-left-behind.parquet")
+    unfinished = Path(table.path) / "incoming" / "killed"
+    unfinished.mkdir(parents=True)
+    shutil.copy(next(Path(table.location()).glob("*.parquet")), unfinished / "part-left.parquet")
     table.append(spark.range(5, 6))
     assert ids(table.read()) == [0, 1, 5]
 

@@ -14,6 +14,7 @@ from tests.odd_data import write_tables
 from tunemill.definitions import definition
 from tunemill.functions.dates import Days
 from tunemill.plans import warehouse_run
+from tunemill.sources import stored as stored_tables
 from tunemill.sources.tables import InputTables
 from tunemill.warehouse import artists, facts, marts
 from tunemill.warehouse.audits import IntegrityError
@@ -118,12 +119,20 @@ def test_a_full_load_gives_the_worked_marts_and_a_rerun_changes_nothing(warehous
     assert contents(warehouse) == stored
 
 
-def test_a_load_stopped_while_storing_facts_finishes_on_rerun(spark, warehouse, odd_dir):
+def test_a_load_stopped_while_storing_facts_finishes_on_rerun(spark, warehouse, odd_dir, monkeypatch):
     raw = RawData.of(InputTables(spark, odd_dir))
     load_dimensions(warehouse, raw, TODAY)
-    facts.load_plays(warehouse, raw.plays, CALENDAR)
-    for never_moved_in in sorted(fact_files(warehouse))[::2]:
-        never_moved_in.unlink()
+    facts.load_day(warehouse, raw.plays, TODAY)
+    move, moves_left = stored_tables.move, iter(range(5))
+
+    def move_a_few(*arguments):
+        if next(moves_left, None) is None:
+            raise ConnectionError
+        move(*arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(stored_tables, "move", move_a_few)
+        facts.load_plays(warehouse, raw.plays, CALENDAR)
     warehouse_run.full_load(warehouse, raw, TODAY)
     for mart in marts.MARTS:
         name = "mart_top_tracks_by_plays" if mart == "top_tracks" else f"mart_{mart}"

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tunemill.catalogue.merge import Catalogue
 from tunemill.functions.numbers import round_half_even, sum_or_zero
-from tunemill.operators.groups import union_all
+from tunemill.functions.text import comparable
+from tunemill.operators.groups import top_per_key, union_all
 
 TOP_TRACKS = 50
 
@@ -32,12 +33,15 @@ def _by_popularity() -> list[Column]:
 def top_tracks(catalogue: Catalogue, count: int = TOP_TRACKS) -> DataFrame:
     """The most popular merged rows, in rank order.
 
-    Every track gives at least one row, so only the leading tracks need to be merged.
+    Only the leading tracks, each with its leading entries, can get a place, so only they are merged.
     """
-    leaders = Catalogue(catalogue.tracks.orderBy(*_by_popularity()).limit(count), catalogue.chart)
+    by_plays = F.desc_nulls_last("platform_streams")
+    entries = catalogue.chart.select("match_key", "platform_streams")
     return (
-        leaders.merged()
-        .orderBy(*_by_popularity(), F.desc_nulls_last("platform_streams"))
+        catalogue.tracks.orderBy(*_by_popularity())
+        .limit(count)
+        .join(top_per_key(entries, ["match_key"], [by_plays], count), "match_key", "left")
+        .orderBy(*_by_popularity(), by_plays)
         .limit(count)
         .select(
             "track_name", "primary_artist", "popularity", "platform_streams", *_SOUND, "track_genre"
@@ -82,6 +86,25 @@ MARTS = {
 }
 
 
+def artist_chart_plays(catalogue: Catalogue) -> DataFrame:
+    """Each charted artist's plays with every song counted once, beside the merged table's total.
+
+    A song counts with its highest counter, however many track ids or chart entries it has.
+    Spellings of a name that differ only in case or outer white space are one artist.
+    """
+    artist = comparable(F.col("primary_artist")).alias("artist")
+    songs = catalogue.tracks.groupBy("match_key", artist).count()
+    return (
+        songs.join(catalogue.chart_totals().where("counted_rows > 0"), "match_key")
+        .groupBy("artist")
+        .agg(
+            F.count("*").alias("songs"),
+            F.sum("peak_streams").alias("chart_plays"),
+            F.sum(F.col("count") * F.col("chart_streams")).alias("merged_plays"),
+        )
+    )
+
+
 def coverage(catalogue: Catalogue) -> DataFrame:
     """One row: the merged rows, and how many of them have a play count."""
     return catalogue.weighted().agg(

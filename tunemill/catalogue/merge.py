@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tunemill.catalogue.cleaning import LINE_ORDER, clean_chart_entries, clean_listings
 from tunemill.catalogue.roster import Roster
-from tunemill.catalogue.selection import TRACK_COLUMNS, TRACKED_GENRES, Selection
+from tunemill.catalogue.selection import TRACKED_GENRES, Selection
 from tunemill.functions.numbers import sum_or_zero
 from tunemill.functions.text import match_key
-from tunemill.operators.groups import join_summary
+from tunemill.operators.joins import join_summary, left_join_many
 from tunemill.session import run_together
 from tunemill.sources.scratch import materialize
 from tunemill.sources.tables import InputTables
@@ -59,10 +59,8 @@ class Catalogue:
 
     def merged(self) -> DataFrame:
         """Each track with each matching entry's plays and release date, or once with nulls."""
-        pairs = self.tracks.join(
-            self.chart.select("match_key", "platform_streams", "release_date"), "match_key", "left"
-        )
-        return pairs.select(*TRACK_COLUMNS, "platform_streams", "release_date")
+        entries = self.chart.select("match_key", "platform_streams", "release_date")
+        return left_join_many(self.tracks, entries, "match_key").drop("match_key")
 
     def chart_totals(self) -> DataFrame:
         """Per match key: its entries, those with a play count, and their total and peak plays."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,6 +131,11 @@ def mart_explicit_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published_mart(spark, data_dir, "mart_explicit_analysis")
 
 
+def artist_chart_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's chart plays without the double counting of the merged table."""
+    return marts.artist_chart_plays(Catalogue.of(InputTables(spark, data_dir)))
+
+
 def catalogue_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged catalogue in one row: size, chart coverage, plays, top track and top artist."""
     return marts.run_summary(Catalogue.of(InputTables(spark, data_dir)).materialized())
@@ -164,7 +168,7 @@ def catalogue_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the merged catalogue as text, replace it with a second export, and read it back."""
     database = Database(spark.conf.get(EXPORT_URL_SETTING, EMBEDDED_DATABASE))
-    if database.url == EMBEDDED_DATABASE and not spark.sparkContext.master.startswith("local"):
+    if database.url == EMBEDDED_DATABASE and spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"Set {EXPORT_URL_SETTING} to a database that every executor can reach")
     merged = materialize(Catalogue.of(InputTables(spark, data_dir)).merged())
     for _ in range(2):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.groups import join_summary
+from tunemill.operators.joins import join_summary
 
 INLINE_NAMES = 500
 

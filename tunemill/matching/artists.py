@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tunemill.catalogue.cleaning import standard_listings
 from tunemill.functions.text import comparable, credit_pieces, null_if_missing
-from tunemill.operators.groups import join_summary, union_all
+from tunemill.operators.groups import union_all
+from tunemill.operators.joins import join_summary
 from tunemill.operators.spelling import near_spellings
 from tunemill.session import run_together
 from tunemill.sources.scratch import materialize, materialize_measured

@@ -9,7 +9,7 @@ from tunemill.catalogue.cleaning import standard_listings
 from tunemill.catalogue.merge import Catalogue
 from tunemill.functions.text import comparable, match_key, primary_artist
 from tunemill.operators.graphs import connected_components
-from tunemill.operators.groups import join_summary
+from tunemill.operators.joins import join_summary
 from tunemill.operators.spelling import near_spellings
 from tunemill.sources.scratch import materialize
 

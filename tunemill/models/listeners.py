@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tunemill.functions import measures
 from tunemill.functions.dates import Days, add_months, midnight, shifted, utc_day
 from tunemill.models.learning import with_probability
-from tunemill.operators.groups import join_summary
+from tunemill.operators.joins import join_summary
 from tunemill.sources.scratch import materialize
 from tunemill.subscriptions.lifecycle import FIRST_WEEK, MEMBERSHIP_EVENTS, PREMIUM_START, trials
 

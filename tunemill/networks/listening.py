@@ -12,7 +12,7 @@ from tunemill.audience.sessions import PLAY_ORDER, SESSION_GAP
 from tunemill.functions.dates import shifted
 from tunemill.operators.communities import find_communities
 from tunemill.operators.graphs import page_rank
-from tunemill.operators.groups import join_summary
+from tunemill.operators.joins import join_summary
 from tunemill.operators.ordered import latest, look_back
 from tunemill.operators.overlaps import SetOverlaps
 from tunemill.sources.scratch import materialize

@@ -13,7 +13,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.groups import join_summary, union_all
+from tunemill.operators.groups import union_all
+from tunemill.operators.joins import join_summary
 from tunemill.sources.scratch import materialize, materialize_measured
 
 # Passes whose results are read as one union before that union is itself stored.

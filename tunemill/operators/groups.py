@@ -1,4 +1,4 @@
-"""Picking rows per key, and joining rows to summaries of their keys."""
+"""Picking rows per key, and stacking frames."""
 
 from __future__ import annotations
 
@@ -30,17 +30,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join possibly skewed rows to a frame that has just been aggregated on the same keys.
-
-    Adaptive execution splits a hot key only if both sides come straight out of a shuffle. Left
-    alone, the join would reuse the aggregate's partitioning and give the hot key to one task.
-    """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tunemill.operators.groups import join_summary
+from tunemill.operators.joins import join_summary
 from tunemill.sources.scratch import materialize, materialize_measured
 
 # Keys with more rows than this are sliced; the others go through a plain window.
@@ -125,9 +125,7 @@ def _scan_sliced(
     return rows.drop("_key", "_slice", "_position")
 
 
-def fill_keys(
-    rows: DataFrame, key: str, order: Sequence[str], above: int = 0, ties: Sequence[str] = ()
-) -> DataFrame:
+def fill_keys(rows: DataFrame, key: str, order: Sequence[str], above: int = 0) -> DataFrame:
     """Number the rows whose ``key`` is null or absent, in ``order`` and without gaps.
 
     The numbers start above both ``above`` and the keys that the other rows already have. Only one
@@ -135,7 +133,7 @@ def fill_keys(
     """
     if key not in rows.columns:
         rows = rows.withColumn(key, F.lit(None).cast("bigint"))
-    rows = _sliced(rows, order, [F.col(key).isNotNull(), *order, *ties])
+    rows = _sliced(rows, order, [F.col(key).isNotNull(), *order])
     slices = (
         rows.groupBy("_slice")
         .agg(F.count_if(F.col(key).isNull()).alias("new"), F.max(key).alias("top"))

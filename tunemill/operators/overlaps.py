@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.groups import first_per_key, join_summary, top_per_key
+from tunemill.operators.groups import first_per_key, top_per_key
+from tunemill.operators.joins import join_summary
 from tunemill.operators.ordered import fill_keys
 from tunemill.sources.scratch import materialize, materialize_measured
 
@@ -99,25 +100,22 @@ class SetOverlaps:
 
     def _narrow_counts(self, pairs: DataFrame, least: Column, top: int, smaller_only: bool) -> DataFrame:
         """``a``, ``b`` and the members they share, leaving out wide members."""
-        baskets = (
-            pairs.where("NOT is_wide")
-            .groupBy("member")
-            .agg(F.sort_array(F.collect_list("a")).alias("basket"))
-            .where("size(basket) > 1")
-            .select("member", "basket", F.posexplode("basket").alias("position", "a"))
-        )
-        basket = F.slice("basket", 1, "position") if smaller_only else F.col("basket")
         whole = F.col("parts") == 1
+        receiver = F.struct(
+            "a",
+            F.pmod(F.xxhash64("member"), "parts").alias("part"),
+            F.when(whole, F.greatest(least, F.lit(1))).otherwise(1).alias("least"),
+            F.when(whole, top).otherwise(0).alias("top"),
+            "wide",
+        )
+        basket = F.slice("basket", 1, "pos") if smaller_only else F.col("basket")
         parts = (
-            baskets.join(self._sets, "a")
-            .select(
-                "a",
-                F.pmod(F.xxhash64("member"), "parts").alias("part"),
-                F.when(whole, F.greatest(least, F.lit(1))).otherwise(1).alias("least"),
-                F.when(whole, top).otherwise(0).alias("top"),
-                "wide",
-                basket.alias("basket"),
-            )
+            pairs.where("NOT is_wide")
+            .groupBy("member")
+            .agg(F.sort_array(F.collect_list(receiver)).alias("receivers"))
+            .withColumn("basket", F.col("receivers.a"))
+            .select("basket", F.posexplode("receivers"))
+            .select("col.*", basket.alias("basket"))
             .groupBy("a", "part", "least", "top", "wide")
             .agg(F.flatten(F.collect_list("basket")).alias("entries"))
         )

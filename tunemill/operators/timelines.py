@@ -50,10 +50,10 @@ def with_value_as_of(
             changes.select(*keys, at, F.col(value).alias("_change"), F.lit(False).alias("_asks")),
         ]
     )
-    scanned = look_back(
-        materialize(timeline), keys, [at, "_asks"], {value: latest(F.col("_change"))}
-    )
-    return scanned.where("_asks").drop("_asks", "_change")
+    # Numbered so that even a flood of rows at one instant can be cut into slices.
+    timeline = materialize(timeline.withColumn("_copy", F.monotonically_increasing_id()))
+    scanned = look_back(timeline, keys, [at, "_asks", "_copy"], {value: latest(F.col("_change"))})
+    return scanned.where("_asks").drop("_asks", "_change", "_copy")
 
 
 def totals_in_ranges(

@@ -4,43 +4,52 @@ from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves a path, and the path as it knows it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if it is absent and return its path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
     return path
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def holds_files(spark: SparkSession, folder: str, ending: str) -> bool:
     """Whether any name in the folder has that ending."""
     literal_folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder)
-    file_system, pattern = _locate(spark, f"{literal_folder}/*{ending}")
+    file_system, pattern = locate(spark, f"{literal_folder}/*{ending}")
     return bool(file_system.globStatus(pattern))
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that a task cannot mistake it for one on its own machine."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()

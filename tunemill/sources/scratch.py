@@ -10,8 +10,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.sources.folders import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Plain encoding writes about twice as fast, and keeps a file's size close to its size in memory.
+SCRATCH_FORMAT = {"parquet.enable.dictionary": "false"}
+
 _own_roots: dict[str, str] = {}
 _lock = threading.Lock()
 
@@ -44,8 +49,8 @@ def release_scratch(spark: SparkSession) -> None:
     with _lock:
         root = _own_roots.pop(spark.sparkContext.applicationId, None)
     if root:
-        location = spark._jvm.org.apache.hadoop.fs.Path(root)
-        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+        file_system, location = locate(spark, root)
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**SCRATCH_FORMAT).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

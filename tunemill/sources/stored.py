@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-import secrets
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunemill.sources.folders import child_names, exists, make_folder
+from tunemill.sources.folders import child_names, exists, locate, make_folder, move
 
 # Makes Spark leave a _SUCCESS file behind a finished write, whatever the cluster's default is.
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -36,14 +36,13 @@ def read_folder(
     values: Iterable[int] | None = None,
 ) -> DataFrame:
     """A Parquet folder that may be absent. With ``values``, other partitions are not even listed."""
-    if values is None:
-        paths = [folder] if exists(spark, folder) else []
-    else:
-        wanted = {f"{partition}={value}" for value in values}
-        paths = [f"{folder}/{name}" for name in child_names(spark, folder) if name in wanted]
-    if not paths:
+    names, path = child_names(spark, folder), folder
+    if values is not None:
+        names = sorted({f"{partition}={value}" for value in values}.intersection(names))
+        path = f"{folder}/{{{','.join(names)}}}"
+    if not names:
         return empty_frame(spark, schema)
-    return spark.read.load(paths, "parquet", schema, basePath=folder).select(*schema.names)
+    return spark.read.load(path, "parquet", schema, basePath=folder).selectExpr(*schema.names)
 
 
 def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -61,10 +60,10 @@ def _quoted(text: str) -> str:
 class StoredTable:
     """A table whose contents are the newest finished folder ``<path>/v<number>``.
 
-    A replacement goes to the next number, so readers and restarted jobs see either all of it or
-    none of it. Older folders are left alone; ``superseded`` lists them for whoever expires data.
-    If ``catalog_name`` (``database.table``) is given, the Spark catalog follows every write.
-    One writer at a time is assumed.
+    Every write goes to a fresh folder and counts only once it has finished, so a stopped job never
+    leaves part of one for good. Older folders are left alone; ``superseded`` lists them for whoever
+    expires data. If ``catalog_name`` (``database.table``) is given, the Spark catalog follows every
+    write. One writer at a time is assumed.
     """
 
     spark: SparkSession
@@ -94,11 +93,32 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows``, which may derive from ``read()``, the whole table. Returns their count."""
-        return self._write(rows, self._folder(max(self._versions(), default=0) + 1), "error")
+        count = self._write(rows, self._folder(max(self._versions(), default=0) + 1))
+        self.register()
+        return count
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` as new files, leaving stored files untouched. Returns their count."""
-        return self._write(rows, self.location(), "append")
+        if not self.exists():
+            return self.replace(rows)
+        own_folder = f"{self.path}/incoming/{uuid.uuid4().hex}"
+        count = self._write(rows, own_folder)
+        self.settle()
+        file_system, emptied = locate(self.spark, own_folder)
+        file_system.delete(emptied, True)
+        return count
+
+    def settle(self) -> StoredTable:
+        """Move in the files of every fully written append, including one that was cut short.
+
+        A job that decides what to append from what is stored calls this first.
+        """
+        incoming = f"{self.path}/incoming"
+        for folder in (f"{incoming}/{name}" for name in child_names(self.spark, incoming)):
+            if is_finished(self.spark, folder):
+                self._move_in(folder, self.location())
+                self.register()
+        return self
 
     def register(self) -> None:
         """Create the catalog database and table if absent, and point them at the contents."""
@@ -126,13 +146,16 @@ class StoredTable:
         names = child_names(self.spark, self.path)
         return [int(name[1:]) for name in names if re.fullmatch(r"v\d{8}", name)]
 
-    def _write(self, rows: DataFrame, folder: str, mode: str) -> int:
+    def _write(self, rows: DataFrame, folder: str) -> int:
         written = Observation()
         rows = cast_to(rows, self.schema).observe(written, F.count("*").alias("rows"))
-        # Under the default attempt id, this write's commit would also move into the table
-        # whatever task output a killed earlier write had left pending.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        writer = rows.write.options(**MARK_FINISHED, **attempt)
-        writer.parquet(folder, mode=mode, partitionBy=self.partition)
-        self.register()
+        rows.write.options(**MARK_FINISHED).parquet(folder, partitionBy=self.partition)
         return written.get["rows"]
+
+    def _move_in(self, source: str, target: str) -> None:
+        present = set(child_names(self.spark, target))
+        for name in child_names(self.spark, source):
+            if name not in present:
+                move(self.spark, f"{source}/{name}", f"{target}/{name}")
+            elif name.startswith(f"{self.partition}="):
+                self._move_in(f"{source}/{name}", f"{target}/{name}")

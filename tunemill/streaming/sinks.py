@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunemill.operators.groups import first_per_key, union_all
+from tunemill.operators.joins import join_summary
 from tunemill.sources.folders import child_names
 from tunemill.sources.stored import MARK_FINISHED, cast_to, empty_frame, is_finished, read_folder
 
@@ -85,7 +86,7 @@ class UpsertSink:
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows, before a batch, that agree with ``wanted``, which holds only key columns."""
         keys = wanted.distinct()
-        return self.read(before, lambda rows: rows.join(keys, wanted.columns, "left_semi"))
+        return self.read(before, lambda rows: join_summary(rows, keys, wanted.columns, "left_semi"))
 
     def highest(self, column: str, before: int) -> int | None:
         """The greatest value stored in a column before a batch. It needs no merge of versions."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tunemill.functions import measures
 from tunemill.functions.dates import date_key, date_keys_between, midnight, utc_day
 from tunemill.operators.groups import union_all
+from tunemill.operators.joins import join_summary
 from tunemill.operators.timelines import totals_in_ranges
 from tunemill.session import run_together
 from tunemill.sources.scratch import materialize, materialize_measured
@@ -123,9 +124,11 @@ class TrialListening(StreamJob):
             F.col("duration_ms").isNotNull().cast("int"),
             F.col("duration_ms"),
         )
+        listeners = new.select("user_id").distinct()
+        earlier = join_summary(self.plays.read(days, before=batch_id), listeners, ["user_id"], "left_semi")
         gains = totals_in_ranges(
             sides(known.select(*self.TRIAL).unionByName(new), new),
-            sides(plays, self.plays.read(days, before=batch_id).join(new, "user_id", "left_semi")),
+            sides(plays, earlier),
             ["user_id", "stored_plays"],
             "trial_at",
             self.span,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunemill.functions.dates import Days, micros, shifted, utc_day
 from tunemill.functions.numbers import percent
-from tunemill.operators.groups import join_summary
+from tunemill.operators.joins import join_summary
 from tunemill.operators.ordered import latest, look_back
 from tunemill.sources.scratch import materialize
 from tunemill.warehouse.calendar import CALENDAR, day_series

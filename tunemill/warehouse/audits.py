@@ -10,7 +10,8 @@ from pyspark.sql.types import DataType, DecimalType
 
 from tunemill.catalogue.cleaning import standard_listings
 from tunemill.functions.dates import Days, utc_day
-from tunemill.functions.numbers import parse_number
+from tunemill.functions.numbers import MS_PER_MINUTE, parse_number
+from tunemill.functions.text import comparable
 from tunemill.operators.constraints import (
     Rule,
     count_violations,
@@ -26,6 +27,17 @@ from tunemill.warehouse.loadable import arrived_late, with_verdict
 from tunemill.warehouse.model import MAX_LENGTH, TABLES, tables_of
 from tunemill.warehouse.store import RawData, Warehouse
 
+# The fields that both sources give for a track; for numbers, the register's smallest step.
+DRIFT_STEPS = {
+    "track_name": None,
+    "album_name": None,
+    "duration_ms": 1,
+    "danceability": 0.001,
+    "energy": 0.001,
+    "valence": 0.001,
+    "tempo": 0.01,
+}
+
 
 class IntegrityError(RuntimeError):
     """The stored tables break a key, a reference or a required column."""
@@ -116,6 +128,39 @@ def reconcile_plays(raw: RawData, calendar: Days = CALENDAR) -> DataFrame:
     )
 
 
+def machine_listeners(plays: DataFrame, hourly_plays: int = 40) -> DataFrame:
+    """The users with more than ``hourly_plays`` in some clock hour, and their plays in such hours."""
+    burst = F.col("count") > hourly_plays
+    return (
+        plays.groupBy("user_id", F.floor(F.unix_seconds("listened_at") / 3600))
+        .count()
+        .groupBy("user_id")
+        .agg(
+            F.sum("count").alias("plays"),
+            F.count_if(burst).alias("burst_hours"),
+            F.sum(F.when(burst, F.col("count"))).alias("burst_plays"),
+            F.max("count").alias("busiest_hour_plays"),
+        )
+        .where("burst_hours > 0")
+    )
+
+
+def track_drift(cleaned: DataFrame, tracks: DataFrame) -> DataFrame:
+    """One row per track and field that the catalogue and the register both give, but differently.
+
+    Case and outer white space are ignored, and so is what the register's precision rounds away.
+    """
+    listed = cleaned.withColumn("duration_ms", F.col("duration_min") * MS_PER_MINUTE)
+    sides = listed.alias("listed").join(tracks.alias("registered"), "track_id")
+    comparisons = []
+    for name, step in DRIFT_STEPS.items():
+        ours, theirs = F.col(f"listed.{name}"), F.col(f"registered.{name}")
+        gap = F.lit(None).cast("double") if step is None else ours - theirs
+        differs = comparable(ours) != comparable(theirs) if step is None else F.abs(gap) > step
+        comparisons.append(F.when(differs, F.struct(F.lit(name).alias("field"), gap.alias("difference"))))
+    return sides.select("track_id", F.inline(F.array(*comparisons))).where("field IS NOT NULL")
+
+
 def _faults(tables: Mapping[str, DataFrame]) -> Iterator[tuple[str, DataFrame]]:
     for name, rows in tables.items():
         spec = TABLES[name]

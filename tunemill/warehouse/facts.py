@@ -1,8 +1,7 @@
 """Appending plays and subscription events to their fact tables.
 
 A load skips what earlier loads stored, so it can be repeated to pick up late rows or to finish
-after a stop. Copies within one load all land. They are always written to the same file, so even a
-stop halfway through moving files into place cannot store one copy and shut out the others.
+after a stop. Copies within one load all land.
 """
 
 from __future__ import annotations
@@ -17,14 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunemill.functions.dates import Days, date_key, utc_day
-from tunemill.operators.groups import join_summary
+from tunemill.operators.joins import join_summary
 from tunemill.operators.ordered import fill_keys
 from tunemill.session import run_together
 from tunemill.sources.scratch import materialize_measured
 from tunemill.sources.stored import StoredTable
 from tunemill.warehouse.artists import current_artist_keys
 from tunemill.warehouse.calendar import day_series, stored_calendar
-from tunemill.warehouse.layout import cluster_plays
+from tunemill.warehouse.layout import cluster_plays, write_tasks
 from tunemill.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -82,13 +81,14 @@ def load_plays(warehouse: Warehouse, plays: DataFrame, days: Days) -> LoadReport
     if batch["stray_day"] is not None:
         raise ValueError(f"Plays of {batch['stray_day']} lie outside the warehouse's calendar")
 
-    table = warehouse.table("fact_streams")
+    table = warehouse.table("fact_streams").settle()
     # A play's own id is already unique, so the largest table needs no numbering pass.
     facts = keyed.where("reason IS NULL").withColumnRenamed("stream_id", "stream_key")
     facts = _not_yet_stored(facts, table, ["user_key", "listened_at"], batch["date_ids"])
+    facts = cluster_plays(facts, "key", write_tasks(warehouse.spark, batch["rows"], batch["date_ids"]))
     inserted, orphans = run_together(
         warehouse.spark,
-        lambda: table.append(cluster_plays(facts, "user_key", "artist_key")),
+        lambda: table.append(facts),
         lambda: warehouse.set_aside(keyed.where("reason IS NOT NULL"), "plays", str(days)),
     )
     report = LoadReport(inserted, batch["rows"] - inserted - orphans, orphans)
@@ -154,22 +154,25 @@ def load_subscriptions(warehouse: Warehouse, events: DataFrame, load: str) -> Lo
     reason = F.when(outside, "outside_calendar").when(F.col("user_key").isNull(), "unknown_user")
     users = warehouse.read("dim_user").select("user_id", "user_key")
     keyed, batch = materialize_measured(
-        events.join(users, "user_id", "left").withColumns(
-            {"date_id": date_key(utc_day("event_at")), "reason": reason}
-        ),
+        events.join(users, "user_id", "left")
+        .withColumns({"date_id": date_key(utc_day("event_at")), "reason": reason})
+        .withColumn("copy", F.monotonically_increasing_id()),
         date_ids=F.collect_set(F.when(~outside, F.col("date_id"))),
     )
-    table = warehouse.table("fact_subscriptions")
+    table = warehouse.table("fact_subscriptions").settle()
     identity = ["event_at", "user_key", "event_type"]
+    refused = keyed.where("reason IS NOT NULL").drop("copy")
     highest_key, set_aside = run_together(
         warehouse.spark,
         lambda: table.read().agg(F.max("sub_key")).first()[0] or 0,
-        lambda: warehouse.set_aside(keyed.where("reason IS NOT NULL"), "subscriptions", load),
+        lambda: warehouse.set_aside(refused, "subscriptions", load),
     )
     facts = _not_yet_stored(keyed.where("reason IS NULL"), table, identity, batch["date_ids"])
-    facts = facts.select("date_id", *identity, "plan_type")
-    facts = fill_keys(facts, "sub_key", identity, above=highest_key, ties=["plan_type"])
-    inserted = table.append(facts.repartitionByRange(*identity))
+    # Events have no id. Telling copies apart lets a flood of them be spread over several tasks.
+    order = [*identity, "plan_type", "copy"]
+    facts = fill_keys(facts.select("date_id", *order), "sub_key", order, above=highest_key)
+    tasks = write_tasks(warehouse.spark, batch["rows"], batch["date_ids"])
+    inserted = table.append(facts.repartitionByRange(tasks, "sub_key"))
     report = LoadReport(inserted, batch["rows"] - inserted - set_aside, set_aside)
     log.info("Subscription events of %s: %s", load, report)
     return report

@@ -60,7 +60,7 @@ def ingest_plays(
     stored id in line order. The receipt is stored first, so ingesting the same ``delivery`` again
     only completes an interrupted append and never adds a play twice.
     """
-    raw = warehouse.table("streams")
+    raw = warehouse.table("streams").settle()
     schema = StructType.fromDDL(f"line_no bigint, {schemas.PLAYS}")
     receipt = StoredTable(warehouse.spark, f"{warehouse.root}/receipts/{delivery}", schema)
     if not receipt.exists():

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sized
 from datetime import datetime
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,16 +16,24 @@ from tunemill.functions.dates import date_key, date_keys_between, utc_day
 from tunemill.sources.stored import StoredTable
 from tunemill.warehouse.store import Warehouse
 
+FILE_ROWS = 10_000_000
 
-def cluster_plays(plays: DataFrame, user: str, artist: str) -> DataFrame:
-    """Arrange plays for a table partitioned by ``date_id``.
+
+def write_tasks(spark: SparkSession, rows: int, days: Sized) -> int:
+    """Enough tasks to keep files to a good size, and to write many small days side by side."""
+    return max(1, math.ceil(rows / FILE_ROWS), min(len(days), spark.sparkContext.defaultParallelism))
+
+
+def cluster_plays(plays: DataFrame, named_by: Literal["id", "key"], tasks: int | None = None) -> DataFrame:
+    """Arrange plays, named by natural ids or by keys, for a table partitioned by ``date_id``.
 
     Each file of a day holds a range of listeners, sorted by artist and time, so Parquet statistics
     skip files for a listener and row groups for an artist. Ranges are cut by size, so a busy day
-    or listener simply gets more files. Copies of one play always share a file.
+    or listener simply gets more files.
     """
-    ranged = plays.repartitionByRange("date_id", user, "listened_at")
-    return ranged.sortWithinPartitions("date_id", artist, "listened_at")
+    ranges = ("date_id", f"user_{named_by}", f"stream_{named_by}")
+    ranged = plays.repartitionByRange(tasks, *ranges) if tasks else plays.repartitionByRange(*ranges)
+    return ranged.sortWithinPartitions("date_id", f"artist_{named_by}", "listened_at")
 
 
 def cluster_raw_plays(plays: DataFrame) -> DataFrame:
@@ -45,7 +56,7 @@ class PlayArchive:
     def replace(self, plays: DataFrame) -> None:
         """Store these plays in place of any earlier ones."""
         dated = plays.withColumn("date_id", date_key(utc_day("listened_at")))
-        self.table.replace(cluster_plays(dated, "user_id", "artist_id"))
+        self.table.replace(cluster_plays(dated, "id"))
 
     def find(
         self,

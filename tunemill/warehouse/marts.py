@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemill.functions import measures
 from tunemill.functions.dates import day_of_key, month_key, year_and_month
 from tunemill.functions.numbers import hours, percent
 from tunemill.operators.cohorts import cohort_retention
@@ -21,31 +22,19 @@ FUNNEL_STAGES = ("trial_start", "premium_start", "premium_cancel")
 def daily_audience(plays: DataFrame) -> DataFrame:
     """Per ``artist_key`` and day: ``dau``, ``total_ms`` and the listeners who are ``new_in_month``.
 
-    The plays are scanned and shuffled once. What crosses the network is one bit mask of active
-    days per artist, listener and month, and one duration total per artist and day. The listener is
-    part of the key, so a star's audience spreads over all tasks.
+    One scan serves both the daily and the monthly count. Plays are first reduced to visits, one per
+    listener and day, so a star's audience spreads over all tasks and a window holds 31 rows at most.
     """
-    month = ["artist_key", "month"]
-    day, is_listener = F.col("date_id") % 100, F.col("is_listener")
-    reduced = (
-        plays.withColumns({"month": month_key(F.col("date_id")), "day": day})
-        .groupingSets([[*month, "user_key"], [*month, "date_id"]], *month, "user_key", "date_id")
-        .agg(
-            (F.grouping("user_key") == 0).alias("is_listener"),
-            F.expr("bit_or(shiftleft(1L, day)) AS active"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.sum("duration_ms").alias("total_ms"),
-        )
-    )
+    month = Window.partitionBy("artist_key", "user_key", month_key(F.col("date_id"))).orderBy("date_id")
     return (
-        reduced.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
-        .where("bit_get(active, day) = 1")
-        .groupBy("artist_key", F.expr("month * 100 + day AS date_id"))
+        plays.groupBy("artist_key", "user_key", "date_id")
+        .agg(measures.total_ms())
+        .withColumn("is_first", F.row_number().over(month) == 1)
+        .groupBy("artist_key", "date_id")
         .agg(
-            F.count_if(is_listener).alias("dau"),
-            F.count_if(is_listener & (F.col("day") == F.col("first_day"))).alias("new_in_month"),
-            F.sum(F.when(~is_listener, F.col("total_ms"))).alias("total_ms"),
+            F.count("*").alias("dau"),
+            F.count_if("is_first").alias("new_in_month"),
+            *measures.sums("total_ms"),
         )
     )
 
@@ -118,7 +107,7 @@ def top_tracks(star: Star) -> DataFrame:
         .agg(F.count("*").alias(counts[0]), F.count_if("completed").alias(counts[1]))
         .join(star.artists.select("artist_key", "artist_name"), "artist_key")
         .groupBy("track_key", "artist_name")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(*measures.sums(*counts))
         .join(star.tracks, "track_key")
         .select(
             "track_id",

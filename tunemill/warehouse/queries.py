@@ -12,6 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.catalogue.cleaning import clean_listings
 from tunemill.functions.dates import Days, date_key, midnight, shifted, utc_day
 from tunemill.functions.numbers import sum_or_zero
 from tunemill.operators.groups import union_all
@@ -29,7 +30,7 @@ from tunemill.warehouse.layout import PlayArchive, cluster_raw_plays
 from tunemill.warehouse.loadable import loadable_plays
 from tunemill.warehouse.model import tables_of
 from tunemill.warehouse.monthly import MonthlyArtistMart
-from tunemill.warehouse.star import RawStar
+from tunemill.warehouse.star import RawStar, StoredStar
 from tunemill.warehouse.store import RawData, Warehouse
 
 # The day of the latest artist register, and that of the snapshot before it.
@@ -119,6 +120,11 @@ def warehouse_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_two_runs(spark, data_dir).read("artist_dau_mau")
 
 
+def artist_dau_mau_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same mart counting every version's plays, so that a changed artist keeps their history."""
+    return marts.artist_dau_mau(StoredStar(_after_two_runs(spark, data_dir)), current_only=False)
+
+
 def raw_streams_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, type and number the play inbox, and append its valid records to the raw plays."""
     tables, warehouse = InputTables(spark, data_dir), Warehouse.temporary(spark)
@@ -350,3 +356,14 @@ def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw plays against loadable ones for each day, with counts of late and re-sent plays."""
     return audits.reconcile_plays(_raw(spark, data_dir))
+
+
+def audit_machine_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listeners who start more plays in an hour than a person would, and so inflate the marts."""
+    return audits.machine_listeners(InputTables(spark, data_dir).plays)
+
+
+def audit_track_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields in which the catalogue and the warehouse's track register disagree."""
+    tables = InputTables(spark, data_dir)
+    return audits.track_drift(clean_listings(tables.listings), tables.tracks)

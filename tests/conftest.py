@@ -8,6 +8,7 @@ import pytest
 
 from tests.odd_data import odd_tables, write_tables
 from tunemill.session import open_session
+from tunemill.sources.scratch import release_scratch
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +27,7 @@ def spark(tmp_path_factory):
         },
     )
     yield session
+    release_scratch(session)
     session.stop()
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import partial
 
-import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 

@@ -2,7 +2,7 @@
 
 The statements lie in the ``sql`` folder beside each package's queries. They are written for
 clarity rather than scale, and the tests hold the Spark jobs to them. ``{{name}}`` stands for the
-rows of another statement.
+rows of another statement, or for one of the constants in ``functions/sql``.
 """
 
 from __future__ import annotations

@@ -17,6 +17,10 @@ import tunemill
 RUNTIME_SETTINGS = {
     # Split a skewed join partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A hot key compresses so well that by default ten million rows of it pass for no skew.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Lets a small cached mart be written as a few files, not one per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default, INT96, has no Parquet statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -28,6 +32,11 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column takes longer than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keeps streaming state, a row per user or track, on disk instead of on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

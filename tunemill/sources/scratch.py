@@ -15,7 +15,8 @@ from tunemill.sources.folders import locate
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Plain encoding writes about twice as fast, and keeps a file's size close to its size in memory.
-SCRATCH_FORMAT = {"parquet.enable.dictionary": "false"}
+# Small row groups let the next step split the file of a task that had more than its share.
+SCRATCH_FORMAT = {"parquet.enable.dictionary": "false", "parquet.block.size": str(16 << 20)}
 
 _own_roots: dict[str, str] = {}
 _lock = threading.Lock()

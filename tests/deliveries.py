@@ -50,7 +50,13 @@ def track_records(content: bytes, **if_absent: str) -> list[tuple]:
 
 
 def chart_records(content: bytes) -> list[tuple]:
-    roles = ("track|song", "artist", "platform_stream|^streams$", "^release_date$", "^released_year$")
+    roles = (
+        "track|song",
+        "artist",
+        "platform_stream|^streams$",
+        "^release_date$",
+        "^released_year$",
+    )
     found = []
     for number, fields in _by_header(content, "latin-1"):
         fitting = [[value for name, value in fields.items() if re.search(r, name)] for r in roles]

@@ -72,13 +72,19 @@ EDGES = [
         "2037-06-09",
     )
 ]
-STEPS = [timedelta(), timedelta(minutes=30), timedelta(hours=1), timedelta(days=7), timedelta(days=30)]
+STEPS = [
+    timedelta(),
+    timedelta(minutes=30),
+    timedelta(hours=1),
+    timedelta(days=7),
+    timedelta(days=30),
+]
 
 ROSTER = ["Vex", "Ola Vexley", "K.O+", "Zoé", "MIST", "mist", "a_b"]
 CREDITS = [
     "Vex",
     "vex;Guest",
-    " VEX ",
+    " VEX\u00a0",
     "Guest;Ola Vexley;Guest",
     "['K.O+', 'Third']",
     "[ Zoé ]",
@@ -96,8 +102,34 @@ CREDITS = [
     "NA",
     None,
 ]
-TITLES = ["Alpha", " ALPHA\t", "Alphas", "Alpah", "Bêta", "Beta", "a|b", "ab", " ", 'Say "Hi",\r\nC:\\']
-NUMBERS = ["0.5", ".25", "1e1", " 0.75\t", "-3.", "+2", "1d", "inf", "NaN", "0,5", "1e999", "٣", "", None]
+TITLES = [
+    "Alpha",
+    " ALPHA\t",
+    "Alphas",
+    "Alpah",
+    "Bêta",
+    "Beta",
+    "a|b",
+    "ab",
+    " ",
+    'Say "Hi",\r\nC:\\',
+]
+NUMBERS = [
+    "0.5",
+    ".25",
+    "1e1",
+    " 0.75\t",
+    "-3.",
+    "+2",
+    "1d",
+    "inf",
+    "NaN",
+    "0,5",
+    "1e999",
+    "٣",
+    "",
+    None,
+]
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -125,7 +157,9 @@ def zip_bytes(members: dict[str, bytes]) -> bytes:
 
 
 def _instant(rng: Random):
-    return rng.choice(EDGES) + rng.choice(STEPS) + rng.choice([-TICK, timedelta(), timedelta(), TICK])
+    return rng.choice(EDGES) + rng.choice(STEPS) + rng.choice(
+        [-TICK, timedelta(), timedelta(), TICK]
+    )
 
 
 def _arrival(rng: Random, instant):
@@ -158,7 +192,12 @@ def _plays(rng: Random) -> list[tuple]:
 
 
 def _subscriptions(rng: Random) -> list[tuple]:
-    kinds = ["trial_start", "premium_start"] * 2 + ["premium_cancel", "downgrade", "Premium_Start", ""]
+    kinds = ["trial_start", "premium_start"] * 2 + [
+        "premium_cancel",
+        "downgrade",
+        "Premium_Start",
+        "",
+    ]
     events = []
     for _ in range(350):
         instant, plan = _instant(rng), rng.choice([None, None, "free", "premium", "family", ""])
@@ -175,7 +214,14 @@ def _attributes(rng: Random) -> tuple:
 
 def _tracks(rng: Random) -> list[tuple]:
     pick = rng.choice
-    shares = [None, Decimal("0.000"), Decimal("0.500"), Decimal("0.500"), Decimal("0.875"), Decimal("9.999")]
+    shares = [
+        None,
+        Decimal("0.000"),
+        Decimal("0.500"),
+        Decimal("0.500"),
+        Decimal("0.875"),
+        Decimal("9.999"),
+    ]
     return [
         (
             track_id,
@@ -198,14 +244,41 @@ def _inbox(rng: Random) -> list[tuple]:
     ids = [None, "", "x" * 64, "x" * 65, "\U0001f3a7" * 64]
     days = ["2024-02-29", "2023-02-29", "2024-13-01", "2024-5-1", "0000-01-01", "1969-12-31"]
     clocks = ["T23:59:59", " 24:00:00", "T10:60:00", "T10:00:60", "t10:00:00", "T10:00", ""]
-    endings = [".1", ".123456Z", ".1234567", ".", "+18:00", "-18:00", "+18:01", "-03:30", "+0100", "z", "\n"]
+    endings = [
+        ".1",
+        ".123456Z",
+        ".1234567",
+        ".",
+        "+18:00",
+        "-18:00",
+        "+18:01",
+        "-03:30",
+        "+0100",
+        "z",
+        "\n",
+    ]
     times = [f"{day} 00:00:00" for day in days] + [f"2024-05-01{clock}" for clock in clocks]
     times += [None, " 2024-05-01 10:00:00"] + [f"2024-04-07T02:30:00{ending}" for ending in endings]
-    durations = [None, "", "+7", "-0", "007", "1.0", " 1", "1\n", "2147483647", "2147483648", "-2147483648", "٣"]
+    durations = [
+        None,
+        "",
+        "+7",
+        "-0",
+        "007",
+        "1.0",
+        " 1",
+        "1\n",
+        "2147483647",
+        "2147483648",
+        "-2147483648",
+        "٣",
+    ]
     flags = [None, "", "T", "Yes", "NO", "0", "y", "on", " true"]
     texts = [None, "", "x" * 2, "x" * 3, "x" * 16, "x" * 17, "x" * 32, "x" * 33]
     records = [valid, valid]
-    for position, variants in enumerate([ids, ids, ids, times, durations, flags, texts, texts, texts]):
+    for position, variants in enumerate(
+        [ids, ids, ids, times, durations, flags, texts, texts, texts]
+    ):
         records += [valid[:position] + [variant] + valid[position + 1 :] for variant in variants]
     return [(line_no, *r) for line_no, r in zip(rng.sample(range(-9, 900), len(records)), records)]
 
@@ -247,8 +320,20 @@ def _files(rng: Random) -> list[tuple]:
         return csv_bytes([header, *(_entry(rng)[: len(header)] for _ in range(25))], "latin-1")
 
     titled = ["Track Id", "ARTISTS", "artists", "Track Name", "Popularity"]
-    full_chart = ["Track", "Artist(s)", "Release Date", "Released Year", "Platform Streams", "Streams"]
-    members = {"z.csv": tracks(), "../up/ü.csv": tracks(titled), "empty.csv": b"", "A.CSV": tracks()}
+    full_chart = [
+        "Track",
+        "Artist(s)",
+        "Release Date",
+        "Released Year",
+        "Platform Streams",
+        "Streams",
+    ]
+    members = {
+        "z.csv": tracks(),
+        "../up/ü.csv": tracks(titled),
+        "empty.csv": b"",
+        "A.CSV": tracks(),
+    }
     return [
         ("b.csv", "tracks", tracks()),
         ("_a 100%+ü:[1].csv", "tracks", tracks(titled, encoding="utf-8-sig")),
@@ -271,17 +356,28 @@ def _files(rng: Random) -> list[tuple]:
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Rows with nulls, repeats, hot keys, near-equal ids and values on every boundary."""
     rng = Random(seed)
-    dates = [date(2023, 12, 31), date(2024, 2, 1), date(2024, 2, 29), date(2024, 3, 1), date(2024, 4, 16)]
+    dates = [
+        date(2023, 12, 31),
+        date(2024, 2, 1),
+        date(2024, 2, 29),
+        date(2024, 3, 1),
+        date(2024, 4, 16),
+    ]
     return {
         "raw_streams": _plays(rng),
         "raw_tracks": _tracks(rng),
         "raw_artists": [(artist, *_attributes(rng)) for artist in ARTISTS[:-2] + ["unplayed"]],
         "artist_snapshots": [
-            (artist, day, *_attributes(rng)) for artist in ARTISTS for day in dates if rng.random() < 0.8
+            (artist, day, *_attributes(rng))
+            for artist in ARTISTS
+            for day in dates
+            if rng.random() < 0.8
         ],
         "raw_subscriptions": _subscriptions(rng),
         "play_inbox": _inbox(rng),
-        "track_listings": [(line_no, *_listing(rng)) for line_no in rng.sample(range(-20, 999), 400)],
+        "track_listings": [
+            (line_no, *_listing(rng)) for line_no in rng.sample(range(-20, 999), 400)
+        ],
         "chart_entries": [(line_no, *_entry(rng)) for line_no in range(200)],
         "landing_files": _files(rng),
         "artist_roster": [(name,) for name in ROSTER],

@@ -45,7 +45,9 @@ CHART = [
 
 def numbered(spark, header: list[str], rows: list[tuple]):
     columns = ", ".join(f"`{name}` string" for name in header)
-    return spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], f"line_no long, {columns}")
+    return spark.createDataFrame(
+        [(n, *row) for n, row in enumerate(rows)], f"line_no long, {columns}"
+    )
 
 
 def roster_of(spark, *names: str) -> Roster:
@@ -59,7 +61,8 @@ def selection(spark):
 
 @pytest.fixture(scope="module")
 def catalogue(spark, selection):
-    listings, chart = numbered(spark, LISTING_HEADER, LISTINGS), numbered(spark, CHART_HEADER, CHART)
+    listings = numbered(spark, LISTING_HEADER, LISTINGS)
+    chart = numbered(spark, CHART_HEADER, CHART)
     return Catalogue.select(listings, chart, selection).materialized()
 
 
@@ -95,7 +98,8 @@ def test_marts_count_merged_rows_and_come_in_order(catalogue):
 def test_optional_columns_may_be_absent(spark, selection):
     listings = numbered(spark, LISTING_HEADER[:3], [("t1", "Orrin", "One")])
     tracks = selection.tracks(clean_listings(listings))
-    assert rows_of(tracks, "popularity", "duration_min", "explicit", "tempo") == [(0, 0.0, False, None)]
+    filled_in = rows_of(tracks, "popularity", "duration_min", "explicit", "tempo")
+    assert filled_in == [(0, 0.0, False, None)]
     entries = selection.chart(clean_chart_entries(numbered(spark, ["Track"], [("One",)])))
     assert rows_of(entries) == [(0, "One", "Unknown", None, None, None)]
 
@@ -111,20 +115,25 @@ def test_a_roster_too_long_to_inline_finds_the_same_names(spark, odd_dir):
     tables = InputTables(spark, odd_dir)
     roster, cleaned = Roster(tables.roster, inline_names=2), clean_listings(tables.listings)
     assert_matches_definition(Selection(roster).tracks(cleaned), "select_catalogue", odd_dir)
-    assert_matches_definition(audits.roster_matches(cleaned, roster), "audit_roster_matches", odd_dir)
+    assert_matches_definition(
+        audits.roster_matches(cleaned, roster), "audit_roster_matches", odd_dir
+    )
 
 
 def test_an_empty_run_empties_the_merged_outputs_but_keeps_the_marts(spark, catalogue, tmp_path):
     destination = Destination.under(spark, str(tmp_path), unique_name("catalogue"))
     destination.publish(catalogue)
     nothing = Selection(roster_of(spark), genres=())
-    listings, chart = numbered(spark, LISTING_HEADER, LISTINGS), numbered(spark, CHART_HEADER, CHART)
+    listings = numbered(spark, LISTING_HEADER, LISTINGS)
+    chart = numbered(spark, CHART_HEADER, CHART)
     destination.publish(Catalogue.select(listings, chart, nothing))
     counts = dict(rows_of(destination.inventory(), "name", "row_count"))
     assert (counts["stage"], counts["dim_tracks"], counts["mart_artist_profile"]) == (0, 0, 3)
 
 
-def test_a_run_from_files_reports_publishes_and_can_be_repeated(spark, selection, catalogue, tmp_path):
+def test_a_run_from_files_reports_publishes_and_can_be_repeated(
+    spark, selection, catalogue, tmp_path
+):
     tracks, chart, out = (tmp_path / name for name in ("tracks", "chart", "out"))
     tracks.mkdir()
     chart.mkdir()
@@ -134,12 +143,26 @@ def test_a_run_from_files_reports_publishes_and_can_be_repeated(spark, selection
     destination = Destination.under(spark, str(out), unique_name("catalogue"))
     database = Database("jdbc:derby:memory:published;create=true")
 
-    first, second = (run_catalogue(str(tracks), str(chart), selection, destination, db) for db in (None, database))
+    first, second = (
+        run_catalogue(str(tracks), str(chart), selection, destination, db)
+        for db in (None, database)
+    )
     assert first == second
     assert first.rejected == {"tracks": 1, "chart": 0}
     assert rows_of(read_set_aside(spark, f"{out}/rejects/tracks"), "record_no") == [(7,)]
     assert list(first.stage_counts.values()) == [8, 2, 5, 3, 3, 4, 5, 4, 3, 6, 4]
-    assert list(first.summary.values()) == [6, 4, 3, 3000.0, "Alpha", "Vexley", 80, "Vexley", 4, 75.0]
+    assert list(first.summary.values()) == [
+        6,
+        4,
+        3,
+        3000.0,
+        "Alpha",
+        "Vexley",
+        80,
+        "Vexley",
+        4,
+        75.0,
+    ]
     assert_same_rows(rows_of(destination.table("dim_tracks")), rows_of(catalogue.merged()))
     assert database.read(spark, "dim_tracks").count() == 6
     [ranking] = (out / "marts" / "mart_top_tracks").glob("*.csv")

@@ -32,7 +32,9 @@ def test_every_query_is_listed_with_its_purpose(run):
 def test_a_query_is_written_out_and_its_scratch_files_removed(spark, run, tiny_dir, tmp_path):
     scratch = scratch_folder(spark, "probe").rpartition("/")[0]
     run("query", "mart_conversion_funnel", "--data", tiny_dir, "--out", tmp_path / "out")
-    assert_matches_definition(spark.read.parquet(f"{tmp_path}/out"), "mart_conversion_funnel", tiny_dir)
+    assert_matches_definition(
+        spark.read.parquet(f"{tmp_path}/out"), "mart_conversion_funnel", tiny_dir
+    )
     assert not exists(spark, scratch) and exists(spark, scratch.rpartition("/")[0])
 
 
@@ -40,38 +42,59 @@ def test_the_catalogue_command_reports_or_fails_plainly(run, tmp_path):
     for folder in ("tracks", "chart"):
         (tmp_path / folder).mkdir()
     (tmp_path / "roster").write_text("Orrin\n\n")
-    (tmp_path / "tracks" / "a.csv").write_text("track_id,artists,track_name\nt1,Orrin,One\nt2,Else,Two\n")
-    arguments = [word for name in ("tracks", "chart", "roster", "out") for word in (f"--{name}", tmp_path / name)]
+    (tmp_path / "tracks" / "a.csv").write_text(
+        "track_id,artists,track_name\nt1,Orrin,One\nt2,Else,Two\n"
+    )
+    arguments = [
+        word
+        for name in ("tracks", "chart", "roster", "out")
+        for word in (f"--{name}", tmp_path / name)
+    ]
     with pytest.raises(SystemExit, match="No CSV file in .*chart"):
         run("catalogue", *arguments)
     (tmp_path / "chart" / "a.csv").write_text('Track,Artist,Jukebox Streams\nOne,Orrin,"1,200"\n')
-    report = run("catalogue", *arguments, "--plays-header", "jukebox", "--database", unique_name("cli"))
+    report = run(
+        "catalogue", *arguments, "--plays-header", "jukebox", "--database", unique_name("cli")
+    )
     assert list(json.loads(report)["summary"].values())[:4] == [1, 1, 1, 1200.0]
 
 
-def test_a_warehouse_can_be_run_from_the_command_line_and_queried_in_sql(spark, run, odd_dir, tmp_path):
+def test_a_warehouse_can_be_run_from_the_command_line_and_queried_in_sql(
+    spark, run, odd_dir, tmp_path
+):
     prefix = f"{unique_name('cli')}_"
     store, as_of = ("--root", tmp_path, "--catalog-prefix", prefix), ("--as-of", "2024-03-02")
     run("bootstrap", *store, "--data", odd_dir)
     run("load-artists", *store, *as_of)
     first_day = json.loads(run("advance", *store, *as_of))["plays"]["inserted"]
-    assert rows_of(spark.sql(f"SELECT date_id, count(*) FROM {prefix}dw.fact_streams GROUP BY 1")) == [
-        (20240301, first_day)
-    ]
+    per_day = spark.sql(f"SELECT date_id, count(*) FROM {prefix}dw.fact_streams GROUP BY 1")
+    assert rows_of(per_day) == [(20240301, first_day)]
     assert json.loads(run("load-plays", *store, *as_of))["already_stored"] == first_day
     run("full-load", *store, *as_of)
     resumed = run("backfill", *store, "--first-day", "2024-01-01", "--last-day", "2024-12-31")
     assert json.loads(resumed)["inserted"] == 0
     run("refresh-marts", *store)
-    assert_matches_definition(spark.table(f"{prefix}mart.artist_dau_mau"), "mart_artist_dau_mau", odd_dir)
+    assert_matches_definition(
+        spark.table(f"{prefix}mart.artist_dau_mau"), "mart_artist_dau_mau", odd_dir
+    )
     before = spark.table(f"{prefix}raw.streams").count()
     run("ingest", *store, "--records", f"{odd_dir}/play_inbox.parquet", "--delivery", "monday")
     assert spark.table(f"{prefix}raw.streams").count() > before
 
 
+def test_wrong_folders_are_refused_before_anything_is_written(run, tiny_dir, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse in"):
+        run("refresh-marts", "--root", tmp_path / "typo")
+    with pytest.raises(SystemExit, match="to be a folder"):
+        run("stream", "sessions", "--data", tiny_dir, "--out", tmp_path / "out")
+    assert not any(tmp_path.iterdir())
+
+
 def test_a_stream_catches_up_once_however_often_it_is_started(spark, run, tiny_dir, tmp_path):
     (tmp_path / "raw_streams.parquet").mkdir()
-    shutil.copyfile(f"{tiny_dir}/raw_streams.parquet", tmp_path / "raw_streams.parquet" / "1.parquet")
+    shutil.copyfile(
+        f"{tiny_dir}/raw_streams.parquet", tmp_path / "raw_streams.parquet" / "1.parquet"
+    )
     for _ in range(2):
         run("stream", "track-totals", "--data", tmp_path, "--out", tmp_path / "out")
     totals = TrackTotals(spark, f"{tmp_path}/out").read()

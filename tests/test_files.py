@@ -47,7 +47,12 @@ def test_chart_columns_are_found_by_what_their_headers_mention(spark, request, t
 def test_archive_members_are_listed_with_digest_and_records(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     expected = [
-        (*origin, len(content), hashlib.sha256(content).hexdigest(), len(deliveries.records(content, "latin-1")[1:]))
+        (
+            *origin,
+            len(content),
+            hashlib.sha256(content).hexdigest(),
+            len(deliveries.records(content, "latin-1")[1:]),
+        )
         for *origin, content in deliveries.delivered(data_dir)
         if origin[2] is not None
     ]
@@ -62,19 +67,37 @@ def test_watched_files_give_each_track_its_first_listing(spark, request, tables)
         data_dir, "tracks", deliveries.track_records
     ):
         listings.setdefault(track_id, []).append((name, number, artists, title, genre))
-    expected = [(track, *rows[0], len(rows)) for track, rows in listings.items() if track is not None]
+    expected = [
+        (track, *rows[0], len(rows)) for track, rows in listings.items() if track is not None
+    ]
     assert_same_rows(rows_of(stream_catalogue_files(spark, data_dir)), expected)
 
 
 @pytest.mark.parametrize("split_bytes", [61, 500])
 def test_a_file_can_be_split_anywhere_even_inside_quotes(spark, settings, tmp_path, split_bytes):
     rng = Random(8)
-    pieces = ["a", "é", ",", '"', "\n", "\r\n", "\n\n", "\\", " ", "long line without a quote\n" * 9]
+    pieces = [
+        "a",
+        "é",
+        ",",
+        '"',
+        "\n",
+        "\r\n",
+        "\n\n",
+        "\\",
+        " ",
+        "long line without a quote\n" * 9,
+    ]
     weights = [9] * 9 + [1]
-    rows = [["".join(rng.choices(pieces, weights, k=rng.randrange(4))) for _ in "abc"] for _ in range(200)]
+    rows = [
+        ["".join(rng.choices(pieces, weights, k=rng.randrange(4))) for _ in "abc"]
+        for _ in range(200)
+    ]
     content = b"\r\n" + csv_bytes(rows[:99]) + b'\n12" Mix,"a"b,c""\n\r\n' + csv_bytes(rows[99:])
     (tmp_path / "large.csv").write_bytes(content)
-    settings({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 0})
+    settings(
+        {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 0}
+    )
     lines = csv_files.read_lines(spark.read, str(tmp_path), csv_files.UTF_8).persist()
     assert lines.select("split").distinct().count() > 10
     settings({"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.files.openCostInBytes": "4m"})
@@ -89,7 +112,9 @@ def test_rejected_files_records_and_archives_are_reported(spark, tmp_path):
     (tmp_path / "b.zip").write_bytes(zip_bytes({"in.csv": good}))
     (tmp_path / "c.zip").write_bytes(b"not an archive")
     scan = scan_delivery(spark, str(tmp_path), TRACK_LAYOUT)
-    assert rows_of(scan.records, "file_name", "member_name", "track_id") == [("b.zip", "in.csv", "t1")]
+    assert rows_of(scan.records, "file_name", "member_name", "track_id") == [
+        ("b.zip", "in.csv", "t1")
+    ]
     assert sorted(rows_of(scan.rejected, "file_name", "member_name", "record_no", "reason")) == [
         ("a.csv", None, 0, "file lacks track_id, artists"),
         ("b.zip", "in.csv", 2, "surplus fields"),
@@ -118,7 +143,9 @@ def test_a_damaged_archive_gives_all_of_its_members_or_none(spark, tmp_path):
     source.mkdir()
     # Made-up damage: every byte of the archive spoiled in turn.
     for spot, byte in enumerate(packed):
-        (source / f"{spot}.zip").write_bytes(packed[:spot] + bytes([byte ^ 0x84]) + packed[spot + 1 :])
+        (source / f"{spot}.zip").write_bytes(
+            packed[:spot] + bytes([byte ^ 0x84]) + packed[spot + 1 :]
+        )
     unpacked = unpack_archives(spark, str(source), str(target))
     stored = rows_of(unpacked.members, "file_name", "member_name", "stored_name")
     unreadable = {name for name, in rows_of(unpacked.unreadable, "file_name")}
@@ -128,8 +155,18 @@ def test_a_damaged_archive_gives_all_of_its_members_or_none(spark, tmp_path):
 
 
 def test_written_csv_keeps_awkward_text_and_a_header_when_empty(spark, tmp_path):
-    texts = [" padded\t", 'say "hi"', "a,b", "two\nlines", "dos\r\nlines", "lone\rreturn", "C:\\", "#1", "語"]
-    frame = spark.createDataFrame([(text, text) for text in texts], "a string, b string").coalesce(1)
+    texts = [
+        " padded\t",
+        'say "hi"',
+        "a,b",
+        "two\nlines",
+        "dos\r\nlines",
+        "lone\rreturn",
+        "C:\\",
+        "#1",
+        "語",
+    ]
+    frame = spark.createDataFrame(zip(texts, texts), "a string, b string").coalesce(1)
 
     def written(rows) -> list[list[str]]:
         csv_files.write_csv(rows, str(tmp_path))

@@ -33,7 +33,14 @@ def check(spark, function, cases: dict, data_type="string") -> None:
 
 
 def test_primary_artist_is_the_first_name_without_list_punctuation(spark):
-    cases = {"A;B": "A", "A, B;C": "A", "['A', 'B']": "A", "[ A ]": " A ", ";B": "", None: "Unknown"}
+    cases = {
+        "A;B": "A",
+        "A, B;C": "A",
+        "['A', 'B']": "A",
+        "[ A ]": " A ",
+        ";B": "",
+        None: "Unknown",
+    }
     check(spark, text.primary_artist, {**cases, "\u00a0\tA\nB\u3000;C": "A\nB"})
 
 
@@ -103,18 +110,20 @@ def test_days_are_taken_in_utc(spark):
 
 
 def test_a_local_day_follows_its_clock_change():
-    short, next_day = (dates.Days(d, d, "Europe/London") for d in (date(2024, 3, 31), date(2024, 4, 1)))
+    short, next_day = (
+        dates.Days(d, d, "Europe/London") for d in (date(2024, 3, 31), date(2024, 4, 1))
+    )
     assert short.bounds() == (at("2024-03-31"), at("2024-03-31T23:00"))
     assert (short.date_keys(), next_day.date_keys()) == ([20240331], [20240331, 20240401])
     with pytest.raises(ValueError, match="before the first"):
         dates.Days(date(2024, 1, 2), date(2024, 1, 1))
 
 
-def test_months_are_touched_within_a_margin(spark):
-    months = [date(2024, 3, 1), date(2023, 12, 1), date(2024, 1, 1)]
-    near = dates.touches_months(months, "value", margin=timedelta(hours=1))
-    cases = {"2023-11-30T23:00": True, "2024-02-01T00:59": True, "2024-02-01T01:00": False}
-    check(spark, lambda _: near, {at(instant): hit for instant, hit in cases.items()}, "timestamp")
+@pytest.mark.parametrize(("ranges", "bridged"), [(3, []), (2, [1]), (1, [1, 3, 4, 5])])
+def test_touched_days_always_pass_and_only_narrow_gaps_are_bridged(spark, ranges, bridged):
+    days = [6, -1, 0, 2]
+    cases = {at("1970-01-01") + timedelta(days=day): day in days + bridged for day in range(-3, 9)}
+    check(spark, lambda _: dates.touches_days(days, "value", ranges=ranges), cases, "timestamp")
 
 
 def test_instants_need_a_real_date_and_a_full_time(spark):

@@ -35,7 +35,12 @@ def test_the_nearest_source_is_the_least_among_equally_near_ones(spark):
     others = [(100, 50), (101, 50), (102, 50), (102, 51), (103, 51), (200, 60)]
     memberships = materialize(spark.createDataFrame(chain + others, "node int, group int"))
     sources = spark.createDataFrame([(0,), (101,), (100,)], "node int")
-    expected = [(n, n, 0) for n in range(41)] + [(100, 0, 100), (101, 0, 101), (102, 1, 100), (103, 2, 100)]
+    expected = [(n, n, 0) for n in range(41)] + [
+        (100, 0, 100),
+        (101, 0, 101),
+        (102, 1, 100),
+        (103, 2, 100),
+    ]
     assert_same_rows(rows_of(nearest_sources(memberships, sources)), expected)
 
 
@@ -52,7 +57,9 @@ def exact_scores(nodes: list, edges: list[tuple]) -> dict:
 def test_page_rank_meets_its_tolerance_with_cycles_and_dead_ends(spark):
     edges = [(n, n + 1, 1) for n in range(12)] + [(12, 11, 1), (20, 21, 3), (20, 0, 1)]
     found = page_rank(
-        spark.range(25).toDF("node"), spark.createDataFrame(edges, "origin long, target long, weight long")
+        spark.range(25).toDF("node"), spark.createDataFrame(
+            edges, "origin long, target long, weight long"
+        )
     )
     assert dict(rows_of(found)) == pytest.approx(exact_scores(list(range(25)), edges), rel=1e-3)
 
@@ -72,18 +79,25 @@ def test_flow_ranks_solve_the_equation_of_the_moves(spark, request, tables):
     went, came = (Counter(move[end] for move in moves) for end in (0, 1))
     found = rows_of(queries.artist_flow_rank(spark, data_dir))
     assert_same_rows([row[:3] for row in found], [(a, came[a], went[a]) for a in artists])
-    assert {row[0]: row[3] for row in found} == pytest.approx(exact_scores(artists, moves), rel=1e-3)
+    assert {row[0]: row[3] for row in found} == pytest.approx(
+        exact_scores(artists, moves), rel=1e-3
+    )
 
 
 def test_planted_tastes_are_recovered_and_islands_stand_alone(spark):
     rng = Random(4)
     links = {
-        (f"{taste}/fan{fan}", f"{taste if rng.random() < 0.85 else rng.choice('abcd')}/{rng.randrange(20)}")
+        (
+            f"{taste}/fan{fan}",
+            f"{taste if rng.random() < 0.85 else rng.choice('abcd')}/{rng.randrange(20)}",
+        )
         for taste in "abcd"
         for fan in range(80)
         for _ in range(12)
     } | {("x/fan", "x/1"), ("y/fan", "y/1"), ("y/fan", "y/2")}
-    found = find_communities(spark.createDataFrame(sorted(links), "fan string, artist string"), seeds=40)
+    found = find_communities(
+        spark.createDataFrame(sorted(links), "fan string, artist string"), seeds=40
+    )
     members = rows_of(found.members, "node", "community")
     assert sorted(node for node, _ in members) == sorted({node for link in links for node in link})
     pairings = Counter((node[0], community) for node, community in members)
@@ -95,7 +109,9 @@ def test_planted_tastes_are_recovered_and_islands_stand_alone(spark):
 @pytest.mark.parametrize(("tables", "least_modularity"), [("small_dir", 0.3), ("odd_dir", 0.0)])
 def test_communities_describe_every_listener_and_artist(spark, request, tables, least_modularity):
     data_dir = request.getfixturevalue(tables)
-    links = sql_rows(data_dir, f"SELECT DISTINCT user_id, artist_id FROM ({definition('loadable_plays')})")
+    links = sql_rows(
+        data_dir, f"SELECT DISTINCT user_id, artist_id FROM ({definition('loadable_plays')})"
+    )
     links = [(("listener", user), ("artist", artist)) for user, artist in links]
     found = rows_of(queries.listening_communities(spark, data_dir))
     home = {row[:2]: row[2] for row in found}
@@ -108,7 +124,15 @@ def test_communities_describe_every_listener_and_artist(spark, request, tables,
     by_audience = sorted((m for m in home if m[0] == "artist"), key=lambda m: (-degree[m], m))
     anchor = {home[artist]: artist[1] for artist in reversed(by_audience)}
     expected = [
-        (*m, home[m], n, inside[m] / n, anchor.get(home[m]), sizes["listener", home[m]], sizes["artist", home[m]])
+        (
+            *m,
+            home[m],
+            n,
+            inside[m] / n,
+            anchor.get(home[m]),
+            sizes["listener", home[m]],
+            sizes["artist", home[m]],
+        )
         for m, n in degree.items()
     ]
     assert_same_rows(found, expected)

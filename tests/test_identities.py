@@ -21,7 +21,11 @@ TABLES = {
         ("junior", "Ada Thorn Jr", 1),
     ],
     "artist_snapshots": [("renamed", date(2024, 1, 1), "Vexley")],
-    "raw_tracks": [("t1", "small", "Quiet One"), ("t2", "masked", "Disguise"), ("t3", "big", "Hit")],
+    "raw_tracks": [
+        ("t1", "small", "Quiet One"),
+        ("t2", "masked", "Disguise"),
+        ("t3", "big", "Hit"),
+    ],
     "track_listings": [
         (1, "t1", "ORRIN  VALE;Vexley", None, "Retitled"),
         (2, None, "['Smith, The Band', 'Smith']", None, "Duet"),

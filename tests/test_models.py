@@ -1,4 +1,4 @@
-"""Models beat their baselines on held-out rows, never see those rows' outcomes, and cope with odd input."""
+"""Models beat their baselines on rows whose outcomes they never see, and cope with odd input."""
 
 from __future__ import annotations
 
@@ -35,13 +35,17 @@ def area_under_roc(outcomes: np.ndarray, chances: np.ndarray) -> float:
 PREDICTED_ROWS = {
     "completion_model": "SELECT stream_id, completed FROM plays WHERE day >= '2024-04-01'",
     "listener_churn_model": """
-        SELECT user_id, count(*) FILTER (date_id // 100 = 202403) AS n, bool_and(date_id // 100 <> 202404)
+        SELECT user_id, count(*) FILTER (date_id // 100 = 202403) AS n,
+               bool_and(date_id // 100 <> 202404)
         FROM plays GROUP BY user_id HAVING n > 0""",
     "trial_conversion_model": """
-        SELECT user_id, trial_at, bool_or(
-            event_type = 'premium_start' AND event_at BETWEEN trial_at AND trial_at + INTERVAL 720 HOUR)
-        FROM (SELECT *, min(event_at) FILTER (event_type = 'trial_start') OVER (PARTITION BY user_id)
-              AS trial_at FROM raw_subscriptions)
+        SELECT user_id, trial_at,
+               bool_or(event_type = 'premium_start'
+                       AND event_at BETWEEN trial_at AND trial_at + INTERVAL 720 HOUR)
+        FROM raw_subscriptions JOIN (
+            SELECT user_id, min(event_at) AS trial_at
+            FROM raw_subscriptions WHERE event_type = 'trial_start' GROUP BY user_id
+        ) USING (user_id)
         WHERE strftime(trial_at, '%Y%m') = '202403' GROUP BY ALL""",
 }
 
@@ -99,7 +103,9 @@ def test_outcomes_of_predicted_rows_never_reach_a_model(spark, small_dir):
     later, held_out = F.col("listened_at") >= APRIL, F.col("line_no") % 5 == 0
 
     def spoiled(rows, where, **values):
-        return rows.withColumns({n: F.when(where, v).otherwise(F.col(n)) for n, v in values.items()})
+        return rows.withColumns(
+            {n: F.when(where, v).otherwise(F.col(n)) for n, v in values.items()}
+        )
 
     late_start = (F.col("event_type") == "premium_start") & (F.col("event_at") >= at("2024-03-03"))
     cases = [
@@ -114,9 +120,15 @@ def test_outcomes_of_predicted_rows_never_reach_a_model(spark, small_dir):
             plays,
             spoiled(plays, later, completed=False, duration_ms=0),
         ),
-        (lambda rows: listeners.predict_churn(rows, events, queries.MARCH.first), plays, plays.where(~later)),
         (
-            lambda rows: listeners.predict_conversion(rows, tables.plays, queries.FEBRUARY, queries.MARCH),
+            lambda rows: listeners.predict_churn(rows, events, queries.MARCH.first),
+            plays,
+            plays.where(~later),
+        ),
+        (
+            lambda rows: listeners.predict_conversion(
+                rows, tables.plays, queries.FEBRUARY, queries.MARCH
+            ),
             events,
             events.where(~late_start),
         ),
@@ -132,14 +144,19 @@ def test_outcomes_of_predicted_rows_never_reach_a_model(spark, small_dir):
 def test_a_degenerate_training_set_still_gives_chances(spark, outcome):
     rows = spark.range(4).selectExpr("id", "double(NULL) AS blank", f"{outcome} AS outcome")
     scored = with_probability(rows, rows, "outcome", ["id", "blank"])
-    assert all(0 < chance < 1 and (chance > 0.5) == hit for hit, chance in rows_of(scored, "outcome", "probability"))
+    assert all(
+        0 < chance < 1 and (chance > 0.5) == hit
+        for hit, chance in rows_of(scored, "outcome", "probability")
+    )
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_moods_are_tight_and_settled(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     points = sorted(rows_of(tracks.mood_points(InputTables(spark, data_dir).tracks)))
-    ids, clusters, distances = map(np.array, zip(*sorted(rows_of(queries.audio_clusters(spark, data_dir)))))
+    ids, clusters, distances = map(
+        np.array, zip(*sorted(rows_of(queries.audio_clusters(spark, data_dir))))
+    )
     assert list(ids) == [point[0] for point in points] and set(clusters) == set(range(8))
     places = np.array([point[1:] for point in points])
     means = np.array([places[clusters == cluster].mean(axis=0) for cluster in range(8)])
@@ -149,6 +166,14 @@ def test_moods_are_tight_and_settled(spark, request, tables):
     assert np.sum(distances**2) <= 0.4 * np.sum((places - places.mean(axis=0)) ** 2)
 
 
+@pytest.mark.parametrize("distinct", [1, 3])
+def test_fewer_points_than_moods_get_a_mood_each(spark, distinct):
+    axes = [f"id % {distinct} AS {axis}" for axis in tracks.MOOD_AXES]
+    found = rows_of(tracks.moods(spark.range(6).selectExpr("id AS track_id", *axes)))
+    assert len(found) == 6 and len({row[1] for row in found}) == distinct
+    assert [row[2] for row in found] == pytest.approx([0] * 6)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_recommendations_are_new_complete_and_better_than_popularity(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -165,7 +190,8 @@ def test_recommendations_are_new_complete_and_better_than_popularity(spark, requ
     for user, known in played.items():
         unplayed = sorted(audience.keys() - known, key=lambda artist: (-audience[artist], artist))
         places, artists, scores = ([entry[n] for entry in lists.get(user, [])] for n in range(3))
-        assert places == list(range(1, len(unplayed[:10]) + 1)) and scores == sorted(scores, reverse=True)
+        assert places == list(range(1, len(unplayed[:10]) + 1))
+        assert scores == sorted(scores, reverse=True)
         assert len(set(artists) & set(unplayed)) == len(places)
         hits += not later.get(user, set()).isdisjoint(artists)
         baseline += not later.get(user, set()).isdisjoint(unplayed[:10])
@@ -179,16 +205,25 @@ def test_forecasts_cover_active_artists_and_beat_repeating_last_week(spark, requ
     active = {artist for artist, day in daily if 0 <= (last - day).days < 28}
     ahead = [last + timedelta(days=n) for n in range(1, 15)]
     found = rows_of(queries.artist_plays_forecast(spark, data_dir))
-    assert_same_rows([row[:3] for row in found], [(a, day, daily[a, day]) for a in active for day in ahead])
+    assert_same_rows(
+        [row[:3] for row in found], [(a, day, daily[a, day]) for a in active for day in ahead]
+    )
     assert all(0 <= row[3] < np.inf for row in found)
     last_week = {day: day - timedelta(weeks=1 + n // 7) for n, day in enumerate(ahead)}
     error = sum((actual - forecast) ** 2 for _, _, actual, forecast in found)
-    baseline = sum((actual - daily[artist, last_week[day]]) ** 2 for artist, day, actual, _ in found)
+    baseline = sum(
+        (actual - daily[artist, last_week[day]]) ** 2 for artist, day, actual, _ in found
+    )
     assert tables == "odd_dir" or error <= 0.7 * baseline
 
 
 @pytest.mark.parametrize(
-    "name", [*queries_of("models"), "artist_flow_rank", "listening_communities", "artist_identity_resolution"]
+    "name", [
+        *queries_of("models"),
+        "artist_flow_rank",
+        "listening_communities",
+        "artist_identity_resolution",
+    ]
 )
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_dir, name):
     assert rows_of(all_queries()[name](spark, empty_dir)) == []

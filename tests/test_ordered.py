@@ -46,7 +46,9 @@ def test_running_values_cover_all_earlier_rows(spark, either_way):
     for key, step, own in sorted(rows, key=lambda row: row[1]):
         seen = earlier.setdefault(key, [])
         last = seen[-1] if seen else None
-        expected.append((key, step, own, last, max(seen, default=None), sum(seen), last_sums.get(key)))
+        expected.append(
+            (key, step, own, last, max(seen, default=None), sum(seen), last_sums.get(key))
+        )
         last_sums[key] = sum(seen)
         seen += [] if own is None else [own]
     assert_same_rows(rows_of(found), expected)
@@ -56,13 +58,19 @@ def test_medians_are_exact(spark, either_way):
     rng = Random(2)
     groups = {f"size{n}": [rng.randrange(60) / 4 for _ in range(n)] for n in (1, 2, 3, 4, 200, 201)}
     rows = [(key, value) for key, values in groups.items() for value in values]
-    found = ordered.exact_medians(spark.createDataFrame(rows, "k string, v double"), ["k"], "v", "m")
-    assert dict(rows_of(found)) == {key: statistics.median(values) for key, values in groups.items()}
+    found = ordered.exact_medians(
+        spark.createDataFrame(rows, "k string, v double"), ["k"], "v", "m"
+    )
+    assert dict(rows_of(found)) == {
+        key: statistics.median(values) for key, values in groups.items()
+    }
 
 
 def test_ties_share_a_rank_and_leave_a_gap(spark, either_way):
     rows = [(n * n % 97, -(n % 3) / 2) for n in range(150)]
-    found = ordered.with_ranks(spark.createDataFrame(rows, "a int, b double"), {"a": "ra", "b": "rb"})
+    found = ordered.with_ranks(
+        spark.createDataFrame(rows, "a int, b double"), {"a": "ra", "b": "rb"}
+    )
     expected = [(*row, *(1 + sum(r[i] > row[i] for r in rows) for i in (0, 1))) for row in rows]
     assert_same_rows(rows_of(found), expected)
 
@@ -105,5 +113,7 @@ def test_new_keys_follow_the_old_ones_without_gaps(spark, settings):
     ],
 )
 def test_slicing_a_busy_listener_changes_no_result(spark, odd_dir, settings, name):
-    settings({ordered.CROWDED_ROWS_SETTING: 15, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    settings(
+        {ordered.CROWDED_ROWS_SETTING: 15, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    )
     assert_matches_definition(all_queries()[name](spark, odd_dir), name, odd_dir)

@@ -64,7 +64,9 @@ def test_a_mart_scans_the_plays_once_and_only_what_it_needs(spark, tiny_dir, pla
 
 def test_a_local_day_is_a_range_that_reaches_the_scan(spark, tiny_dir, plan):
     day = Days(date(2024, 4, 1), date(2024, 4, 1), "Europe/London")
-    assert "LessThan(listened_at" in plan(InputTables(spark, tiny_dir).plays.where(day.hold("listened_at")))
+    assert "LessThan(listened_at" in plan(
+        InputTables(spark, tiny_dir).plays.where(day.hold("listened_at"))
+    )
 
 
 def test_later_listings_are_dropped_before_the_shuffle(spark, tiny_dir, plan):
@@ -81,8 +83,11 @@ def hot_plays(spark):
 
 
 def test_a_hit_track_and_a_star_artist_are_split_across_tasks(spark, plan, as_if_huge):
-    tracks, artists = (spark.range(60_000).selectExpr(f"string(id) AS {k}") for k in ("track_id", "artist_id"))
-    totals = loadable(hot_plays(spark), tracks, artists).groupBy("artist_id").agg(F.max("listened_at"))
+    tracks, artists = (
+        spark.range(60_000).selectExpr(f"string(id) AS {k}") for k in ("track_id", "artist_id")
+    )
+    plays = loadable(hot_plays(spark), tracks, artists)
+    totals = plays.groupBy("artist_id").agg(F.max("listened_at"))
     totals.collect()
     assert plan(totals).count("SortMergeJoin(skew=true)") == 2
 

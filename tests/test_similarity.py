@@ -49,7 +49,9 @@ def test_overlaps_are_exact_however_the_work_is_split(spark, limits):
         for place, pair in enumerate([p for p in pairs if p[0] == owner][:4], 1)
     ]
     assert_same_rows(rows_of(overlaps.strongest(4)), strongest)
-    similar = [p for p in pairs if p[0] < p[1] and p[3] >= 0.3 and min(len(sets[s]) for s in p[:2]) >= 3]
+    similar = [
+        p for p in pairs if p[0] < p[1] and p[3] >= 0.3 and min(len(sets[s]) for s in p[:2]) >= 3
+    ]
     assert_same_rows([(*sorted(p[:2]), *p[2:]) for p in rows_of(overlaps.similar(0.3, 3))], similar)
 
 
@@ -74,14 +76,18 @@ def test_near_spellings_miss_nothing_within_two_edits(spark):
     known = {"".join(rng.choices(alphabet, k=size)) for size in range(16) for _ in range(9)}
     texts = {mistyped(text) for text in sorted(known) for _ in range(8)}
     found = near_spellings(
-        spark.createDataFrame([(1, text) for text in texts] + [(2, "ab")], "scope int, text string"),
+        spark.createDataFrame(
+            [(1, text) for text in texts] + [(2, "ab")], "scope int, text string"
+        ),
         spark.createDataFrame([(1, text) for text in known], "scope int, known string"),
         "text",
         "known",
         ["scope"],
     )
     close = ((a, b) for a in texts for b in known if abs(len(a) - len(b)) <= 2)
-    assert_same_rows(rows_of(found), [(1, a, b, d) for a, b in close if (d := edit_distance(a, b)) <= 2])
+    assert_same_rows(
+        rows_of(found), [(1, a, b, d) for a, b in close if (d := edit_distance(a, b)) <= 2]
+    )
 
 
 def share_of_true_neighbours(points: list[tuple], found: list[tuple], count: int) -> float:
@@ -111,7 +117,9 @@ def test_similar_tracks_are_nearly_always_the_nearest(spark, request, tables):
 @pytest.mark.parametrize("size", [3, 9000])
 def test_neighbours_cope_with_few_points_and_with_a_clump_of_equal_ones(spark, size):
     rng = Random(7)
-    points = [(n, *((0.5, 0.5) if n % 3 == 0 else (rng.random(), rng.random()))) for n in range(size)]
+    points = [
+        (n, *((0.5, 0.5) if n % 3 == 0 else (rng.random(), rng.random()))) for n in range(size)
+    ]
     frame = spark.createDataFrame(points, "id int, x double, y double")
     found = rows_of(nearest_neighbours(frame, "id", ["x", "y"], 5))
     assert share_of_true_neighbours(points, found, 5) >= 0.95

@@ -24,7 +24,8 @@ def exact(data_dir: str, statement: str) -> list[tuple]:
 def test_reach_is_within_a_few_percent(spark, data_dir):
     truth = exact(
         data_dir,
-        """SELECT artist_id, coalesce(strftime(day, '%Y-%m'), 'all'), count(*), count(DISTINCT user_id)
+        """SELECT artist_id, coalesce(strftime(day, '%Y-%m'), 'all'),
+        count(*), count(DISTINCT user_id)
         FROM plays GROUP BY artist_id, ROLLUP (strftime(day, '%Y-%m'))""",
     )
     found = rows_of(queries.approx_artist_reach(spark, data_dir))
@@ -40,7 +41,9 @@ def test_percentiles_are_real_durations_of_nearly_the_right_rank(spark, data_dir
         FROM plays WHERE duration_ms IS NOT NULL GROUP BY ALL""",
     )
     groups = {row[:2]: row[2] for row in truth}
-    for artist, source, plays, *estimates in rows_of(queries.approx_duration_quantiles(spark, data_dir)):
+    for artist, source, plays, *estimates in rows_of(
+        queries.approx_duration_quantiles(spark, data_dir)
+    ):
         durations = groups.pop((artist, source))
         assert plays == len(durations) and estimates == sorted(estimates)
         for percentile, estimate in zip(DURATION_PERCENTILES, estimates):
@@ -54,7 +57,8 @@ def test_every_hit_is_found_and_no_also_ran(spark, data_dir):
     truth = exact(
         data_dir,
         """SELECT DISTINCT year(day) AS y, month(day) AS m, track_id,
-        count(*) OVER (PARTITION BY y, m, track_id), count(*) OVER (PARTITION BY y, m) FROM plays""",
+        count(*) OVER (PARTITION BY y, m, track_id), count(*) OVER (PARTITION BY y, m)
+        FROM plays""",
     )
     found = {row[:3]: row[3:] for row in rows_of(queries.approx_heavy_tracks(spark, data_dir))}
     for *key, plays, month_plays in truth:
@@ -69,7 +73,7 @@ def test_every_hit_is_found_and_no_also_ran(spark, data_dir):
 def test_hits_stand_out_from_more_tracks_than_a_summary_holds(spark):
     plays = spark.range(600_000).selectExpr(
         "timestamp'2024-03-15 00:00:00Z' AS listened_at",
-        "CASE WHEN id % 500 = 0 THEN 'hit' WHEN id % 600 = 1 THEN 'near' ELSE string(id) END AS track_id",
+        "if(id % 500 = 0, 'hit', if(id % 600 = 1, 'near', string(id))) AS track_id",
     )
     [(track, estimate)] = rows_of(hit_tracks(plays), "track_id", "plays")
     assert track == "hit" and 1200 <= estimate <= 1350

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -40,6 +42,12 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark, table):
     assert table.superseded() == [first]
 
 
+def test_the_catalog_finds_a_table_at_a_relative_path(spark, table):
+    relative = replace(table, path=os.path.relpath(table.path))
+    relative.replace(spark.range(2))
+    assert ids(spark.table(table.catalog_name)) == [0, 1]
+
+
 def test_a_failed_replacement_leaves_the_previous_rows(spark, table):
     table.replace(spark.range(3))
     with pytest.raises(PySparkException, match="stopped"):
@@ -68,11 +76,14 @@ def test_output_left_by_a_killed_append_never_joins_the_table(spark, table):
 
 def cluster(name: str, shared_folder: str | None):
     context = SimpleNamespace(applicationId=name, master="yarn", getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf={scratch.SHARED_FOLDER_SETTING: shared_folder}, sparkContext=context)
+    return SimpleNamespace(
+        conf={scratch.SHARED_FOLDER_SETTING: shared_folder}, sparkContext=context
+    )
 
 
 def test_scratch_on_a_cluster_is_the_shared_folder_or_an_error():
-    assert scratch.scratch_folder(cluster("one", "hdfs:/shared/"), "x").startswith("hdfs:/shared/tunemill_")
+    folder = scratch.scratch_folder(cluster("one", "hdfs:/shared/"), "x")
+    assert folder.startswith("hdfs:/shared/tunemill_")
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.scratch_folder(cluster("two", None), "x")
 
@@ -82,9 +93,12 @@ def test_the_exported_catalogue_reads_back_unchanged(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     exported = catalogue_database_export(spark, data_dir)
     assert {kind for _, kind in exported.dtypes} == {"string"}
-    readers = [str] * 4 + [int, float, {"true": True, "false": False}.get] + [float] * 7 + [str, float, str]
+    flag = {"true": True, "false": False}.get
+    readers = [str] * 4 + [int, float, flag] + [float] * 7 + [str, float, str]
     typed = [
-        tuple(None if value is None else read(value) for read, value in zip(readers, row, strict=True))
+        tuple(
+            None if value is None else read(value) for read, value in zip(readers, row, strict=True)
+        )
         for row in rows_of(exported)
     ]
     assert_same_rows(typed, sql_rows(data_dir, definition("catalogue_chart_merge")))

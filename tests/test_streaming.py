@@ -43,11 +43,16 @@ def crashing(job):
 def test_results_survive_a_repeated_batch_and_any_allowed_order(spark, odd_dir, tmp_path):
     tables = InputTables(spark, odd_dir)
     plays = {"raw_streams": in_deliveries(tables.plays, F.hash("stream_id"))}
-    events = {"raw_subscriptions": in_deliveries(tables.subscriptions, F.hash("loaded_at", "event_at"))}
+    events = {
+        "raw_subscriptions": in_deliveries(tables.subscriptions, F.hash("loaded_at", "event_at"))
+    }
     snapshots = in_deliveries(tables.snapshots, F.unix_date("snapshot_date"), 5)
     cases = {
         "stream_fact_load": (FactLoad, plays),
-        "stream_play_dedup": (PlayDedup, {"raw_streams": in_deliveries(tables.plays, F.col("stream_id"), 4)}),
+        "stream_play_dedup": (
+            PlayDedup,
+            {"raw_streams": in_deliveries(tables.plays, F.col("stream_id"), 4)},
+        ),
         "stream_artist_dau_mau": (ActiveListeners, plays),
         "stream_track_totals": (TrackTotals, plays),
         "stream_trending_tracks": (TrendingTracks, plays),
@@ -72,7 +77,9 @@ def test_a_late_file_with_an_earlier_name_takes_over_and_counts_once(spark, tmp_
     job = crashing(CatalogueFiles(spark, str(tmp_path / "job")))
     stream = job.source(InputTables(spark, str(tmp_path)).arriving())
     for name in ("m", "a"):
-        (tmp_path / "tracks" / f"{name}.csv").write_text(f"track_id,artists,track_name\nt1,,{name}\n")
+        (tmp_path / "tracks" / f"{name}.csv").write_text(
+            f"track_id,artists,track_name\nt1,,{name}\n"
+        )
         job.catch_up(stream)
     assert job.tries == [0, 1, 1]
     assert rows_of(job.read()) == [("t1", "a.csv", 1, None, "a", None, 2)]

@@ -57,7 +57,9 @@ WORKED_CASE = {
 
 @pytest.fixture(scope="module")
 def raw(spark, tmp_path_factory):
-    return RawData.of(InputTables(spark, write_tables(tmp_path_factory.mktemp("case"), WORKED_CASE)))
+    return RawData.of(
+        InputTables(spark, write_tables(tmp_path_factory.mktemp("case"), WORKED_CASE))
+    )
 
 
 @pytest.fixture
@@ -66,7 +68,9 @@ def warehouse(spark, tmp_path):
 
 
 def contents(warehouse: Warehouse) -> dict[str, list]:
-    return {name: sorted(rows_of(warehouse.read(name)), key=repr) for name in tables_of("dw", "mart")}
+    return {
+        name: sorted(rows_of(warehouse.read(name)), key=repr) for name in tables_of("dw", "mart")
+    }
 
 
 def fact_files(warehouse: Warehouse) -> set[Path]:
@@ -75,17 +79,30 @@ def fact_files(warehouse: Warehouse) -> set[Path]:
 
 def test_the_calendar_covers_the_days_asked_for(spark):
     days = rows_of(calendar_rows(spark, Days(date(2022, 1, 1), date(2022, 1, 3))))
-    assert days[0] == (20220101, date(2022, 1, 1), 2022, 1, 1, "January  ", 52, 6, "Saturday ", True)
+    assert days[0] == (
+        20220101,
+        date(2022, 1, 1),
+        2022,
+        1,
+        1,
+        "January  ",
+        52,
+        6,
+        "Saturday ",
+        True,
+    )
     assert [day[6:8] for day in days] == [(52, 6), (52, 0), (1, 1)]
 
 
 def test_omitted_columns_take_defaults_and_given_nulls_stay(spark):
-    bare = spark.sql("SELECT 'x' AS artist_id, 'x' AS user_id")
-    assert rows_of(TABLES["artists"].conform(bare).selectExpr("verified", "loaded_at = now()")) == [(False, True)]
-    versions = TABLES["dim_artist"].conform(bare).selectExpr("is_current", "valid_from = current_date()")
-    assert rows_of(versions) == [(True, True)]
-    assert rows_of(TABLES["dim_user"].conform(bare), "plan_type") == [("free",)]
-    assert rows_of(TABLES["dim_user"].conform(bare.withColumn("plan_type", F.lit(None))), "plan_type") == [(None,)]
+    def stored(table: str, given: str, *shown: str) -> tuple:
+        [row] = rows_of(TABLES[table].conform(spark.sql(f"SELECT {given}")).selectExpr(*shown))
+        return row
+
+    assert stored("artists", "'a' AS artist_id", "verified", "loaded_at = now()") == (False, True)
+    assert all(stored("dim_artist", "'a' AS artist_id", "is_current", "valid_from = curdate()"))
+    assert stored("dim_user", "'u' AS user_id", "plan_type") == ("free",)
+    assert stored("dim_user", "NULL AS plan_type", "plan_type") == (None,)
 
 
 def test_a_full_load_gives_the_worked_marts_and_a_rerun_changes_nothing(warehouse, raw):
@@ -119,7 +136,9 @@ def test_a_full_load_gives_the_worked_marts_and_a_rerun_changes_nothing(warehous
     assert contents(warehouse) == stored
 
 
-def test_a_load_stopped_while_storing_facts_finishes_on_rerun(spark, warehouse, odd_dir, monkeypatch):
+def test_a_load_stopped_while_storing_facts_finishes_on_rerun(
+    spark, warehouse, odd_dir, monkeypatch
+):
     raw = RawData.of(InputTables(spark, odd_dir))
     load_dimensions(warehouse, raw, TODAY)
     facts.load_day(warehouse, raw.plays, TODAY)
@@ -140,9 +159,13 @@ def test_a_load_stopped_while_storing_facts_finishes_on_rerun(spark, warehouse,
 
 
 def test_a_new_version_starts_from_nothing_unless_all_versions_count(warehouse, raw):
-    warehouse_run.incremental_run(warehouse, raw, date(2024, 2, 1), Days(date(2024, 1, 1), date(2024, 1, 31)))
+    warehouse_run.incremental_run(
+        warehouse, raw, date(2024, 2, 1), Days(date(2024, 1, 1), date(2024, 1, 31))
+    )
     earlier_files = fact_files(warehouse)
-    grown = replace(raw, artists=raw.artists.withColumns({"followers": F.lit(11), "artist_name": F.lit("Vex")}))
+    grown = replace(
+        raw, artists=raw.artists.withColumns({"followers": F.lit(11), "artist_name": F.lit("Vex")})
+    )
     yesterday = Days(date(2024, 2, 1), date(2024, 2, 1))
     warehouse_run.incremental_run(warehouse, grown, TODAY, yesterday)
     stored = contents(warehouse)
@@ -186,9 +209,13 @@ def test_a_backfill_resumes_without_touching_finished_days(warehouse, raw, monke
 def test_marts_are_not_published_over_broken_tables(warehouse, raw):
     load_dimensions(warehouse, raw, TODAY)
     facts.load_day(warehouse, raw.plays, TODAY)
-    spoiled = warehouse.read("fact_streams").withColumns({"track_key": F.lit(99), "listened_at": F.lit(None)})
+    spoiled = warehouse.read("fact_streams").withColumns(
+        {"track_key": F.lit(99), "listened_at": F.lit(None)}
+    )
     warehouse.table("fact_streams").append(spoiled)
-    with pytest.raises(IntegrityError, match="is null.*stream_key repeats.*track_key is not in dim_track"):
+    with pytest.raises(
+        IntegrityError, match="is null.*stream_key repeats.*track_key is not in dim_track"
+    ):
         warehouse_run.full_load(warehouse, raw, TODAY)
     assert not warehouse.table("top_tracks").exists()
 
@@ -211,7 +238,10 @@ def test_replaying_snapshots_equals_loading_them_in_turn(spark, warehouse, odd_d
 
 def test_tracks_keep_their_keys_and_outlive_a_load_that_omits_them(spark, warehouse):
     def load(*tracks: tuple) -> None:
-        load_tracks(warehouse, spark.createDataFrame(tracks, "track_id string, artist_id string, track_name string"))
+        load_tracks(
+            warehouse,
+            spark.createDataFrame(tracks, "track_id string, artist_id string, track_name string"),
+        )
 
     load(("m", "a", "Old"), ("z", "a", "Kept"))
     load(("m", "a", "New"), ("b", "a", "Added"))
@@ -223,9 +253,13 @@ def test_a_delivery_is_ingested_once_and_fully_accounted_for(spark, warehouse, o
     tables = InputTables(spark, odd_dir)
     warehouse.table("streams").replace(tables.plays)
     receipt, _ = (rows_of(ingest_plays(warehouse, tables.inbox, "monday")) for _ in range(2))
-    assert_same_rows(rows_of(warehouse.read("streams")), rows_of(tables.plays) + [r[1:] for r in receipt])
+    assert_same_rows(
+        rows_of(warehouse.read("streams")), rows_of(tables.plays) + [r[1:] for r in receipt]
+    )
     rejected = dict(rows_of(warehouse.quarantined("inbox", "monday"), "line_no", "reason"))
-    assert sorted([*rejected, *(r[0] for r in receipt)]) == sorted(r[0] for r in rows_of(tables.inbox))
+    assert sorted([*rejected, *(r[0] for r in receipt)]) == sorted(
+        r[0] for r in rows_of(tables.inbox)
+    )
     assert {"user_id required", "source length", "listened_at unreadable"} <= set(rejected.values())
 
 

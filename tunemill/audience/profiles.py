@@ -62,12 +62,16 @@ def version_audiences(plays: DataFrame, versions: DataFrame) -> DataFrame:
     )
     plays = plays.withColumn("day", utc_day("listened_at"))
     timeline = union_all(
-        [plays.select("artist_id", "day"), versions.selectExpr("artist_id", "valid_from AS day", "valid_from")]
+        [
+            plays.select("artist_id", "day"),
+            versions.selectExpr("artist_id", "valid_from AS day", "valid_from"),
+        ]
     )
+    so_far = Window.partitionBy("artist_id").orderBy("day")
     in_force = (
         timeline.groupBy("artist_id", "day")
         .agg(F.max("valid_from").alias("opened"))
-        .withColumn("valid_from", F.max("opened").over(Window.partitionBy("artist_id").orderBy("day")))
+        .withColumn("valid_from", F.max("opened").over(so_far))
         .where("valid_from IS NOT NULL")
     )
     totals = (
@@ -75,7 +79,8 @@ def version_audiences(plays: DataFrame, versions: DataFrame) -> DataFrame:
         .groupBy("artist_id", "valid_from")
         .agg(measures.plays(), measures.listeners(), measures.listening_hours())
     )
-    return versions.join(totals, ["artist_id", "valid_from"], "left").fillna(0, ["plays", "listeners"])
+    described = versions.join(totals, ["artist_id", "valid_from"], "left")
+    return described.fillna(0, ["plays", "listeners"])
 
 
 def genre_listening(plays: DataFrame, cleaned_tracks: DataFrame) -> DataFrame:

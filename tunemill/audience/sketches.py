@@ -20,7 +20,9 @@ def daily_listener_sketches(plays: DataFrame, register_bits: int = REGISTER_BITS
     """Per artist and ``day``: exact plays and a ``sketch`` of the listeners."""
     # Hashed first because a sketch ignores empty text, which is a valid id.
     sketch = F.hll_sketch_agg(F.xxhash64("user_id"), register_bits).alias("sketch")
-    return plays.groupBy("artist_id", utc_day("listened_at").alias("day")).agg(measures.plays(), sketch)
+    return plays.groupBy("artist_id", utc_day("listened_at").alias("day")).agg(
+        measures.plays(), sketch
+    )
 
 
 def reach(sketches: DataFrame) -> DataFrame:
@@ -62,5 +64,7 @@ def hit_tracks(plays: DataFrame, share: float = 0.002, error: float = 0.00025) -
         F.expr(f"approx_top_k(track_id, {most}, {size}) AS leaders"),
         F.count("*").alias("month_plays"),
     )
-    hits = months.select("year", "month", F.inline("leaders").alias("track_id", "plays"), "month_plays")
+    hits = months.select(
+        "year", "month", F.inline("leaders").alias("track_id", "plays"), "month_plays"
+    )
     return hits.where(F.col("plays") / F.col("month_plays") >= share)

@@ -42,9 +42,9 @@ def chart_layout(plays_header: str = PLAYS_HEADER) -> CsvLayout:
     return CsvLayout(
         encoding=LATIN_1,
         columns={
-            "track": lambda header: header.contains("track") | header.contains("song"),
-            "artist": lambda header: header.contains("artist"),
-            "platform_streams": lambda header: header.contains(plays_header) | (header == "streams"),
+            "track": lambda name: name.contains("track") | name.contains("song"),
+            "artist": lambda name: name.contains("artist"),
+            "platform_streams": lambda name: name.contains(plays_header) | (name == "streams"),
             "release_date": named("release_date"),
             "released_year": named("released_year"),
         },

@@ -33,7 +33,7 @@ def _by_popularity() -> list[Column]:
 def top_tracks(catalogue: Catalogue, count: int = TOP_TRACKS) -> DataFrame:
     """The most popular merged rows, in rank order.
 
-    Only the leading tracks, each with its leading entries, can get a place, so only they are merged.
+    Only the leading tracks and their leading entries can get a place, so only they are merged.
     """
     by_plays = F.desc_nulls_last("platform_streams")
     entries = catalogue.chart.select("match_key", "platform_streams")
@@ -108,7 +108,8 @@ def artist_chart_plays(catalogue: Catalogue) -> DataFrame:
 def coverage(catalogue: Catalogue) -> DataFrame:
     """One row: the merged rows, and how many of them have a play count."""
     return catalogue.weighted().agg(
-        sum_or_zero("weight").alias("merged"), sum_or_zero("counted_rows").alias("merged_with_plays")
+        sum_or_zero("weight").alias("merged"),
+        sum_or_zero("counted_rows").alias("merged_with_plays"),
     )
 
 

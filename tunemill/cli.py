@@ -9,7 +9,9 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime, timedelta
+from zoneinfo import ZoneInfoNotFoundError
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tunemill import schemas
@@ -36,6 +38,16 @@ from tunemill.warehouse.calendar import CALENDAR
 from tunemill.warehouse.ingest import ingest_plays
 from tunemill.warehouse.store import RawData, Warehouse
 
+# Failures whose message says all that a user needs, without a traceback.
+PLAIN_ERRORS = (
+    AnalysisException,
+    ExportError,
+    FileNotFoundError,
+    IntegrityError,
+    ValueError,
+    ZoneInfoNotFoundError,
+)
+
 STREAM_JOBS = {
     "facts": FactLoad,
     "distinct-plays": PlayDedup,
@@ -54,8 +66,15 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.root, args.catalog_prefix)
 
 
+def _existing(spark: SparkSession, args: Namespace) -> Warehouse:
+    warehouse = _warehouse(spark, args)
+    if not warehouse.table("dim_date").exists():
+        raise FileNotFoundError(f"There is no warehouse in {args.root}; run bootstrap first")
+    return warehouse
+
+
 def _raw(spark: SparkSession, args: Namespace) -> RawData:
-    return RawData.of(InputTables(spark, args.data)) if args.data else _warehouse(spark, args).raw()
+    return RawData.of(InputTables(spark, args.data)) if args.data else _existing(spark, args).raw()
 
 
 def _days(args: Namespace) -> Days:
@@ -101,24 +120,24 @@ def load_artists(spark: SparkSession, args: Namespace) -> None:
 
 def load_plays(spark: SparkSession, args: Namespace) -> facts.LoadReport:
     """Append the plays of some days that are not stored yet, also to pick up late ones."""
-    return facts.load_plays(_warehouse(spark, args), _raw(spark, args).plays, _days(args))
+    return facts.load_plays(_existing(spark, args), _raw(spark, args).plays, _days(args))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> facts.LoadReport:
     """Load a long range of UTC days, resuming where an earlier attempt stopped."""
     plays = _raw(spark, args).plays
-    return facts.backfill_plays(_warehouse(spark, args), plays, args.first_day, args.last_day)
+    return facts.backfill_plays(_existing(spark, args), plays, args.first_day, args.last_day)
 
 
 def refresh_marts(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the four engagement marts from the stored facts."""
-    warehouse_run.refresh_marts(_warehouse(spark, args))
+    warehouse_run.refresh_marts(_existing(spark, args))
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Check a delivery of play records and append the valid ones to the raw layer."""
     records = spark.read.schema(schemas.INBOX).parquet(args.records)
-    ingest_plays(_warehouse(spark, args), records, args.delivery)
+    ingest_plays(_existing(spark, args), records, args.delivery)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -166,9 +185,8 @@ def _parser() -> ArgumentParser:
     days.add_argument("--first-day", type=day, help="default: the day before --as-of")
     days.add_argument("--last-day", type=day, help="default: the first day")
     days.add_argument("--zone", default="UTC", help="the time zone that the days are meant in")
-    calendar.add_argument(
-        "--calendar", type=day, nargs=2, metavar=("FIRST", "LAST"), default=[CALENDAR.first, CALENDAR.last]
-    )
+    calendar.add_argument("--calendar", type=day, nargs=2, metavar=("FIRST", "LAST"))
+    calendar.set_defaults(calendar=[CALENDAR.first, CALENDAR.last])
 
     sub = command(catalogue)
     sub.add_argument("--tracks", required=True, help="a folder of UTF-8 CSV and ZIP files")
@@ -176,7 +194,9 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--roster", required=True, help="a text file with one artist name per line")
     sub.add_argument("--out", required=True, help="the folder for all outputs")
     sub.add_argument("--genres", nargs="*", default=TRACKED_GENRES)
-    sub.add_argument("--plays-header", default=PLAYS_HEADER, help="part of the play counter's header")
+    sub.add_argument(
+        "--plays-header", default=PLAYS_HEADER, help="part of the play counter's header"
+    )
     sub.add_argument("--database", default="catalogue", help="the catalog database for the tables")
     sub.add_argument("--jdbc-url", help="also export the merged table to this database")
 
@@ -217,7 +237,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or open_session()
     try:
         report = args.run(spark, args)
-    except (FileNotFoundError, ValueError, ExportError, IntegrityError) as error:
+    except PLAIN_ERRORS as error:
         raise SystemExit(f"tunemill {args.command}: {error}") from error
     finally:
         release_scratch(spark)

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 from operator import or_
 from zoneinfo import ZoneInfo
 
@@ -15,9 +17,14 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 
+def day_number(instant: Column | str) -> Column:
+    """The UTC day of a timestamp, counted from 1 January 1970."""
+    return F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int")
+
+
 def utc_day(instant: Column | str) -> Column:
     """The UTC calendar day of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(day_number(instant))
 
 
 def date_key(day: Column | str) -> Column:
@@ -105,22 +112,25 @@ class Days:
         return date_keys_between(*self.bounds())
 
 
-def touches_months(
-    months: Iterable[date], start: str, end: str | None = None, margin: timedelta = timedelta()
+def touches_days(
+    days: Iterable[int], start: str, end: str | None = None, ranges: int = 32
 ) -> Column:
-    """Whether an instant, or a span up to ``end``, comes within ``margin`` of any of the months.
+    """A filter that keeps every instant, or span up to ``end``, on any of these day numbers.
 
-    Months are given by their first days. Each run of them becomes one plain time range, which
-    Parquet statistics can answer.
+    It is a few plain time ranges, which Parquet statistics can answer. If the days need more than
+    ``ranges`` of them, the narrowest gaps are bridged, so some other rows may pass as well.
     """
-    runs: list[Days] = []
-    for first in sorted(months):
-        last = add_months(first, 1) - timedelta(days=1)
-        if runs and (first - runs[-1].last).days == 1:
-            first = runs.pop().first
-        runs.append(Days(first, last))
+    days = sorted(set(days))
+    gaps = [(before, after) for before, after in pairwise(days) if after > before + 1]
+    widest = sorted(nlargest(ranges - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    firsts = days[:1] + [after for _, after in widest]
+    lasts = [before for before, _ in widest] + days[-1:]
+
+    def dawn(day: int) -> Column:
+        return F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY))
+
     tests = [
-        (F.col(end or start) >= begins - margin) & (F.col(start) < ends + margin)
-        for begins, ends in map(Days.bounds, runs)
+        (F.col(end or start) >= dawn(first)) & (F.col(start) < dawn(last + 1))
+        for first, last in zip(firsts, lasts)
     ]
     return reduce(or_, tests, F.lit(False))

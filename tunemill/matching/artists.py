@@ -76,7 +76,9 @@ def _aliases(artists: DataFrame, snapshots: DataFrame) -> DataFrame:
     full = names.select("artist_id", F.inline(spellings)).select(
         _folded(F.array_join(_pieces(name), ", ")).alias("name"), "artist_id", "method"
     )
-    return _best_method(full.union(full.select(_shortened("name"), "artist_id", _by("missing_word"))))
+    return _best_method(
+        full.union(full.select(_shortened("name"), "artist_id", _by("missing_word")))
+    )
 
 
 def _best_method(found: DataFrame) -> DataFrame:
@@ -151,7 +153,7 @@ def resolve_credits(
     """One row per name in each of ``credits_of``, with its ``artist_id``, or null if unknown.
 
     ``matched_by`` is one of ``METHODS``. Where a name has several ``candidates``, ``chosen_by``
-    says what decided: the row's own ``track`` id, its ``title``, or, as a last resort, ``standing``,
+    says what decided: the row's own ``track`` id, its ``title``, or failing both ``standing``,
     which prefers the more trusted method and then the artist with more followers.
     """
     tracks = tracks.select("track_id", "artist_id", comparable(F.col("track_name")).alias("title"))

@@ -21,7 +21,7 @@ def song_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every name credited in the catalogue or the chart, with its artist id and how it was found."""
+    """Every name credited in catalogue or chart, with its artist id and how that was found."""
     tables = InputTables(spark, data_dir)
     credits = credits_of(tables.listings, tables.chart)
     return resolve_credits(credits, tables.artists, tables.snapshots, tables.tracks)

@@ -36,7 +36,10 @@ def learn_encoding(
     """
     seen = training.agg(
         F.count("*").alias("_rows"),
-        *(F.percentile_approx(F.col(n).cast("double"), [0.01, 0.5, 0.99], 1000).alias(n) for n in numeric),
+        *(
+            F.percentile_approx(F.col(n).cast("double"), [0.01, 0.5, 0.99], 1000).alias(n)
+            for n in numeric
+        ),
         *(F.expr(f"approx_top_k({c}, {CATEGORY_LEVELS}).item").alias(c) for c in categorical),
     ).first()
     parts = []

@@ -84,7 +84,14 @@ def predict_churn(
 
     The months just before it supply the examples, since their outcomes are known by its end.
     """
-    behaviour = ["volume", "regularity", "quiet_days", "late_regularity", "completion", "earlier_volume"]
+    behaviour = [
+        "volume",
+        "regularity",
+        "quiet_days",
+        "late_regularity",
+        "completion",
+        "earlier_volume",
+    ]
     started = F.col("event_type") == PREMIUM_START
     membership = (
         subscriptions.where(F.col("event_type").isin(*MEMBERSHIP_EVENTS))
@@ -100,7 +107,9 @@ def predict_churn(
         .fillna(False)
     )
     training, wanted = months.where(F.col("month") < month), months.where(F.col("month") == month)
-    scored = with_probability(training, wanted, "churned", [*behaviour, "began_paying", "stopped_paying"])
+    scored = with_probability(
+        training, wanted, "churned", [*behaviour, "began_paying", "stopped_paying"]
+    )
     return scored.select("user_id", "plays", "churned", "probability")
 
 
@@ -128,5 +137,7 @@ def predict_conversion(
         )
     )
     users = materialize(users.join(listening, "user_id", "left").fillna(0))
-    scored = with_probability(users.where(teaches), users.where(wanted), "converted", listening.columns[1:])
+    scored = with_probability(
+        users.where(teaches), users.where(wanted), "converted", listening.columns[1:]
+    )
     return scored.select("user_id", "trial_at", "converted", "probability")

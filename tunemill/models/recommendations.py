@@ -24,7 +24,7 @@ class Recommender:
         )
 
     def recommend(self, count: int = 10, neighbours: int = 15) -> DataFrame:
-        """Each listener's best unplayed artists, as ``user_id``, ``place``, ``artist_id``, ``score``.
+        """Each listener's best unplayed artists, with their ``place`` and ``score``.
 
         Every artist played votes for its closest ``neighbours`` with the share of its own audience
         that also plays them. Popular artists fill any places that are left.
@@ -46,7 +46,9 @@ class Recommender:
         """The baseline: each listener's unplayed artists with the most listeners."""
         return self._best_unplayed(self._popular(count), count)
 
-    def quality(self, recommended: DataFrame, later_plays: DataFrame, count: int = 10) -> dict[str, int]:
+    def quality(
+        self, recommended: DataFrame, later_plays: DataFrame, count: int = 10
+    ) -> dict[str, int]:
         """The listeners who later try a new artist, and how many of them each method foresaw."""
         discoveries = (
             later_plays.select(*_PAIR)
@@ -56,13 +58,17 @@ class Recommender:
         )
         lists = {"hits": recommended, "baseline_hits": self.most_popular(count)}
         for name, rows in lists.items():
-            discoveries = discoveries.join(rows.select(*_PAIR, F.lit(True).alias(name)), _PAIR, "left")
+            discoveries = discoveries.join(
+                rows.select(*_PAIR, F.lit(True).alias(name)), _PAIR, "left"
+            )
         users = discoveries.groupBy("user_id").agg(*(F.max(name).alias(name) for name in lists))
-        figures = users.agg(F.count("*").alias("users"), *(F.count(name).alias(name) for name in lists))
+        figures = users.agg(
+            F.count("*").alias("users"), *(F.count(name).alias(name) for name in lists)
+        )
         return figures.first().asDict()
 
     def _popular(self, count: int) -> DataFrame:
-        """For a listener of n artists, the top n + ``count``: enough of those are surely unplayed."""
+        """For a listener of n artists, the top n + ``count``, of which enough are unplayed."""
         return (
             self._played.groupBy("user_id")
             .agg((F.count("*") + count).alias("depth"))

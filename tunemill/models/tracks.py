@@ -46,8 +46,9 @@ def moods(tracks: DataFrame, count: int = 8, seed: int = 1) -> DataFrame:
     if points.isEmpty():
         placed = points.withColumn("cluster_id", F.lit(0))
     else:
-        learner = KMeans(k=count, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster_id")
-        placed = learner.fit(points).transform(points)
+        # The default solver fails when there are fewer distinct points than clusters.
+        learner = KMeans(k=count, seed=seed, maxIter=100, tol=5e-4, solver="row")
+        placed = learner.setPredictionCol("cluster_id").fit(points).transform(points)
     means = placed.groupBy("cluster_id").agg(*(F.avg(a).alias(f"mean_{a}") for a in MOOD_AXES))
     squares = sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in MOOD_AXES)
     # One row per cluster, so this side is always small.
@@ -67,19 +68,25 @@ def _held_out() -> Column:
 def predict_genres(cleaned: DataFrame) -> DataFrame:
     """Every cleaned track's likeliest genre, by multinomial regression on its sound."""
     tracks = materialize(
-        cleaned.select("line_no", "track_id", _genre().alias("genre"), _held_out().alias("is_test"), *_SOUND)
+        cleaned.select(
+            "line_no", "track_id", _genre().alias("genre"), _held_out().alias("is_test"), *_SOUND
+        )
     )
     training = tracks.where("NOT is_test AND genre IS NOT NULL")
     encoding = learn_encoding(training, _SOUND)
     numbering = StringIndexer(inputCol="genre", outputCol="label").fit(training)
     genres = list(numbering.labels)
     if len(genres) < 2:
-        predicted = tracks.withColumn("predicted_genre", F.lit(min(genres, default=None)).cast("string"))
+        predicted = tracks.withColumn(
+            "predicted_genre", F.lit(min(genres, default=None)).cast("string")
+        )
     else:
         examples = numbering.transform(training).select("label", encoding.vector.alias("features"))
         model = LogisticRegression(regParam=RIDGE, maxIter=50, tol=1e-4).fit(examples)
         naming = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=genres)
-        predicted = naming.transform(model.transform(tracks.withColumn("features", encoding.vector)))
+        predicted = naming.transform(
+            model.transform(tracks.withColumn("features", encoding.vector))
+        )
     return predicted.select("line_no", "track_id", "genre", "is_test", "predicted_genre")
 
 
@@ -106,8 +113,9 @@ def predict_popularity(listings: DataFrame) -> DataFrame:
     Cleaning turns a missing popularity into 0. Here it stays null, so it teaches nothing.
     """
     rated = parse_number(F.col("popularity")).between(0, 100)
+    kept = first_listings(listings).where(IS_COMPLETE).withColumn("rated", rated)
     tracks = materialize(
-        typed_listings(first_listings(listings).where(IS_COMPLETE).withColumn("rated", rated)).select(
+        typed_listings(kept).select(
             "line_no",
             "track_id",
             F.when(F.col("rated"), F.col("popularity")).alias("popularity"),

@@ -35,7 +35,9 @@ def audience_overlaps(plays: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def similar_audiences(plays: DataFrame, jaccard: float = 0.3, least_listeners: int = 10) -> DataFrame:
+def similar_audiences(
+    plays: DataFrame, jaccard: float = 0.3, least_listeners: int = 10
+) -> DataFrame:
     """The pairs of artists for whom the shared listeners are that share of all their listeners."""
     return (
         SetOverlaps(plays.select("artist_id", "user_id"))
@@ -63,7 +65,9 @@ def flow_ranks(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
         .agg(F.count_if(moved).alias("weight"))
     )
     traffic = (
-        arrivals.selectExpr("stack(2, target, weight, 0L, origin, 0L, weight) AS (node, came, went)")
+        arrivals.selectExpr(
+            "stack(2, target, weight, 0L, origin, 0L, weight) AS (node, came, went)"
+        )
         .where("node IS NOT NULL")
         .groupBy("node")
         .agg(F.sum("came").alias("moves_in"), F.sum("went").alias("moves_out"))

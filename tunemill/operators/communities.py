@@ -29,6 +29,7 @@ class Communities:
 
 
 def _lookup(values: np.ndarray, data_type: str, index: str) -> str:
+    """SQL that picks a community's entry from one value per community."""
     return f"CAST(array({', '.join(map(repr, values.tolist()))}) AS array<{data_type}>)[{index}]"
 
 
@@ -42,11 +43,14 @@ def _turn(
     chance = _lookup(volumes / volumes.sum(), "double", "t.community")
     gains = f"transform(ties, t -> struct(t.count - degree * {chance}, t.community))"
     placed = materialize(
-        links.join(others, others.columns[0])
+        links.join(others, links.drop(side).columns)
         .groupBy(side, "community")
         .count()
         .groupBy(side)
-        .agg(F.collect_list(F.struct("community", "count")).alias("ties"), F.sum("count").alias("degree"))
+        .agg(
+            F.collect_list(F.struct("community", "count")).alias("ties"),
+            F.sum("count").alias("degree"),
+        )
         .select(side, F.expr(f"array_max({gains}).community").alias("community"), "ties")
     )
     ties = placed.select(F.col("community").alias("own"), F.inline("ties"))
@@ -82,13 +86,17 @@ def _sided(rows: DataFrame, side: str) -> DataFrame:
 
 def _islands(links: DataFrame, above: int) -> DataFrame:
     """Each connected part of these links as a community of its own."""
-    ends = [F.struct(F.lit(side).alias("side"), F.col(side).alias("node")) for side in links.columns]
+    ends = [
+        F.struct(F.lit(side).alias("side"), F.col(side).alias("node")) for side in links.columns
+    ]
     parts = connected_components(links.select(*ends))
     numbers = fill_keys(parts.select("component").distinct(), "community", ["component"], above)
     return parts.join(numbers, "component").select("node.*", "community")
 
 
-def find_communities(links: DataFrame, seeds: int = SEEDS, least_gain: float = 0.002) -> Communities:
+def find_communities(
+    links: DataFrame, seeds: int = SEEDS, least_gain: float = 0.002
+) -> Communities:
     """Split distinct links, given as two columns, into communities that cover every node.
 
     The best-linked nodes of the second column start one community each. Parts of the graph that
@@ -101,7 +109,7 @@ def find_communities(links: DataFrame, seeds: int = SEEDS, least_gain: float = 0
         return Communities(_islands(links, 0), 0.0)
     volumes = np.array([hub["count"] for hub in hubs], dtype=float)
     numbered = F.posexplode(F.lit([hub[right] for hub in hubs])).alias("community", right)
-    rights = links.sparkSession.range(1, numPartitions=1).select(numbered).select(right, "community")
+    rights = links.sparkSession.range(1, numPartitions=1).select(numbered)
 
     modularity, gain = -1.0, 1.0
     while gain >= least_gain:
@@ -118,4 +126,6 @@ def find_communities(links: DataFrame, seeds: int = SEEDS, least_gain: float = 0
     if seen["rows"]:
         islands = _islands(unreached, above=seeds).join(members, ["side", "node"], "left_anti")
         members = members.unionByName(islands)
-    return Communities(members.withColumn("community", F.col("community").cast("bigint")), modularity)
+    return Communities(
+        members.withColumn("community", F.col("community").cast("bigint")), modularity
+    )

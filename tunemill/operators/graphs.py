@@ -63,7 +63,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for mapping in earlier:
         labels = _followed(mapping, labels)
     labels = materialize(labels)
-    groups = labels.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    groups = labels.groupBy("into").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return join_summary(labels, groups, ["into"]).drop("into")
 
 
@@ -106,16 +108,12 @@ def page_rank(
     score is provably within the relative ``tolerance`` of the exact solution.
     """
     leaving = edges.groupBy("origin").agg(F.sum("weight").alias("leaving"))
-    share = damping * F.col("weight") / F.col("leaving")
+    share = (damping * F.col("weight") / F.col("leaving")).alias("share")
+    shares = join_summary(edges, leaving, ["origin"]).select("origin", "target", share)
     # A null share marks a node's link to itself, which keeps it in the vector and carries its
     # previous score along.
     links, seen = materialize_measured(
-        union_all(
-            [
-                join_summary(edges, leaving, ["origin"]).select("origin", "target", share.alias("share")),
-                nodes.selectExpr("node AS origin", "node AS target"),
-            ]
-        ),
+        union_all([shares, nodes.selectExpr("node AS origin", "node AS target")]),
         nodes=F.expr("count_if(share IS NULL)"),
         passed_on=F.expr("zeroifnull(sum(share))"),
     )
@@ -143,7 +141,8 @@ def page_rank(
             change=F.expr("max(abs(score - before) / score)"),
         )
         if (seen["change"] or 0) * longest_mean_walk <= tolerance / 2:
-            return scores.select(F.col("origin").alias("node"), (F.col("score") / seen["total"]).alias("score"))
+            scaled = (F.col("score") / seen["total"]).alias("score")
+            return scores.select(F.col("origin").alias("node"), scaled)
         # Any even restart gives the same scores up to scale. Handing back exactly what a step
         # loses keeps the total steady, which is what makes the iteration converge quickly.
         restart += (seen["total_before"] - seen["total"]) / size

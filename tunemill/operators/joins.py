@@ -23,7 +23,9 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
-def left_join_many(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+def left_join_many(
+    left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """A left join on a key that may repeat heavily on both sides.
 
     Adaptive execution looks at input size, not output, and never splits the right side of a left
@@ -46,6 +48,7 @@ def left_join_many(left: DataFrame, right: DataFrame, key: str, tile_rows: int =
         copies = dealt.withColumn(other, F.expr(f"explode(sequence(0L, {other}_blocks - 1))"))
         return copies.drop("_left_blocks", "_right_blocks")
 
-    tiled = tiles(left, "_left", "_right").join(tiles(right, "_right", "_left"), [key, "_left", "_right"])
-    plain = left.join(crowded, key, "left_anti").join(right.join(crowded, key, "left_anti"), key, "left")
-    return plain.unionByName(tiled.drop("_left", "_right"))
+    tile = [key, "_left", "_right"]
+    tiled = tiles(left, "_left", "_right").join(tiles(right, "_right", "_left"), tile)
+    other_left, other_right = (rows.join(crowded, key, "left_anti") for rows in (left, right))
+    return other_left.join(other_right, key, "left").unionByName(tiled.drop("_left", "_right"))

@@ -64,7 +64,11 @@ def nearest_neighbours(
         squares[~inside] = np.inf
         best = np.argpartition(squares, count - 1, axis=1)[:, :count]
         squares, others = (np.take_along_axis(m, best, axis=1).ravel() for m in (squares, others))
-        found = {key: keys[own].repeat(count), "neighbour": keys[others], "distance": np.sqrt(squares)}
+        found = {
+            key: keys[own].repeat(count),
+            "neighbour": keys[others],
+            "distance": np.sqrt(squares),
+        }
         return pd.DataFrame(found)[np.isfinite(squares)]
 
     placed = fill_keys(

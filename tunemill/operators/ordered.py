@@ -58,7 +58,9 @@ def total(value: Column) -> Running:
 Step = Mapping[str, Running]
 
 
-def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Step) -> DataFrame:
+def look_back(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Step
+) -> DataFrame:
     """Add columns computed over the strictly earlier rows of each key.
 
     A step may use the columns of the steps before it; ``order`` must then leave no ties within a
@@ -92,7 +94,7 @@ def _scan_whole(
 
 
 def _sliced(rows: DataFrame, cut_by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``_slice`` and ``_position``. Stored, because the cuts differ from one run to the next."""
+    """Add ``_slice`` and ``_position``. Stored, because the cuts differ from run to run."""
     ranged = rows.repartitionByRange(*cut_by).sortWithinPartitions(*order)
     return materialize(
         ranged.withColumns(

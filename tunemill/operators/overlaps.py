@@ -52,11 +52,14 @@ class SetOverlaps:
     """The sets given by two columns, owner and member. Repeated rows count once.
 
     Results have ``owner``, ``other``, ``shared`` and ``jaccard``. Inside, sets are numbered by size
-    and then owner, so that a lower number means a smaller set.
+    and then owner, so that a lower number means a smaller set; ``a`` is a set and ``b`` a partner.
     """
 
     def __init__(
-        self, memberships: DataFrame, basket_sets: int = BASKET_SETS, part_entries: int = PART_ENTRIES
+        self,
+        memberships: DataFrame,
+        basket_sets: int = BASKET_SETS,
+        part_entries: int = PART_ENTRIES,
     ):
         pairs = materialize(memberships.toDF("owner", "member").distinct())
         degrees, seen = materialize_measured(
@@ -73,10 +76,12 @@ class SetOverlaps:
         self._pairs = pairs.join(self._sets, "owner")
         self._wide = None
         if (seen["widest"] or 0) > basket_sets:
-            self._wide = materialize(self._pairs.where("is_wide").select("a", "member", "size", "wide"))
+            self._wide = materialize(
+                self._pairs.where("is_wide").select("a", "member", "size", "wide")
+            )
 
     def strongest(self, count: int) -> DataFrame:
-        """Each set's partners with the most shared members; in a tie, smaller sets ``place`` first."""
+        """Each set's partners by ``place``: most shared members first, then smaller sets."""
         pairs = self._narrow_counts(self._pairs, least=F.lit(1), top=count, smaller_only=False)
         if self._wide is not None:
             pairs = materialize(pairs)
@@ -84,7 +89,7 @@ class SetOverlaps:
         return self._described(top_per_key(pairs, ["a"], [F.desc("shared"), "b"], count), "place")
 
     def similar(self, jaccard: float, least_size: int = 1) -> DataFrame:
-        """Every pair, once, of sets of at least that size whose Jaccard index reaches ``jaccard``."""
+        """Every pair, once, of sets of at least that size that reaches the Jaccard index."""
         # Such a pair shares at least that fraction of either set. The margin is for rounding.
         needed = F.ceil(F.col("size") * (jaccard - 1e-12))
         large = F.col("size") >= least_size
@@ -98,7 +103,9 @@ class SetOverlaps:
             pairs = self._with_wide(pairs, mostly_wide.join(partners, "member").where(fits))
         return self._described(pairs).where(F.col("jaccard") >= jaccard)
 
-    def _narrow_counts(self, pairs: DataFrame, least: Column, top: int, smaller_only: bool) -> DataFrame:
+    def _narrow_counts(
+        self, pairs: DataFrame, least: Column, top: int, smaller_only: bool
+    ) -> DataFrame:
         """``a``, ``b`` and the members they share, leaving out wide members."""
         whole = F.col("parts") == 1
         receiver = F.struct(
@@ -129,10 +136,17 @@ class SetOverlaps:
         with the same wide members get the same answer, and only the smallest few can be in one.
         """
         wide = self._wide
-        digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(salt), "member")) for salt in (0, 1)), F.count("*"))
+        digest = F.struct(
+            *(F.bit_xor(F.xxhash64(F.lit(salt), "member")) for salt in (0, 1)), F.count("*")
+        )
         kinds = materialize(wide.groupBy("a", "wide").agg(digest.alias("kind")))
+        # A set is settled if enough partners already share more than wide members could give.
         settled = (
-            narrow.join(kinds, "a").where("shared > wide").groupBy("a").count().where(f"count >= {count}")
+            narrow.join(kinds, "a")
+            .where("shared > wide")
+            .groupBy("a")
+            .count()
+            .where(F.col("count") >= count)
         )
         open_sets = materialize(kinds.join(settled, "a", "left_anti"))
         asking = first_per_key(open_sets, ["kind"], ["a"]).select("a", "kind").join(wide, "a")
@@ -143,7 +157,7 @@ class SetOverlaps:
         return join_summary(open_sets, best, ["kind"]).where("a != b")
 
     def _with_wide(self, narrow: DataFrame, extra: DataFrame) -> DataFrame:
-        """Full counts for the pairs of both frames, probing from the set with fewer wide members."""
+        """Full counts for both frames' pairs, probing from the set with fewer wide members."""
         wide = self._wide.select("a", "member")
         pairs = materialize(
             narrow.union(extra.selectExpr("a", "b", "0L"))
@@ -154,7 +168,9 @@ class SetOverlaps:
             pairs.join(self._sets.select("a", "wide"), "a")
             .join(self._sets.selectExpr("a AS b", "wide AS b_wide"), "b")
             .where("least(wide, b_wide) > 0")
-            .selectExpr("a", "b", "if(wide <= b_wide, a, b) AS few", "if(wide <= b_wide, b, a) AS many")
+            .selectExpr(
+                "a", "b", "if(wide <= b_wide, a, b) AS few", "if(wide <= b_wide, b, a) AS many"
+            )
             .join(wide.toDF("few", "member"), "few")
             .join(wide.toDF("many", "member"), ["many", "member"], "left_semi")
             .selectExpr("a", "b", "1L")
@@ -163,10 +179,6 @@ class SetOverlaps:
 
     def _described(self, pairs: DataFrame, *more: str) -> DataFrame:
         others = self._sets.selectExpr("a AS b", "owner AS other", "size AS other_size")
-        return (
-            pairs.join(self._sets, "a")
-            .join(others, "b")
-            .selectExpr(
-                "owner", "other", "shared", "shared / (size + other_size - shared) AS jaccard", *more
-            )
-        )
+        both = pairs.join(self._sets, "a").join(others, "b")
+        jaccard = "shared / (size + other_size - shared) AS jaccard"
+        return both.selectExpr("owner", "other", "shared", jaccard, *more)

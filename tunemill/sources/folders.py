@@ -20,11 +20,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder if it is absent and return its path."""
+    """Create a folder if it is absent and return its absolute path."""
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
-    return path
+    return file_system.makeQualified(location).toString()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

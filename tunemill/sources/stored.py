@@ -35,14 +35,16 @@ def read_folder(
     partition: str | None = None,
     values: Iterable[int] | None = None,
 ) -> DataFrame:
-    """A Parquet folder that may be absent. With ``values``, other partitions are not even listed."""
-    names, path = child_names(spark, folder), folder
-    if values is not None:
-        names = sorted({f"{partition}={value}" for value in values}.intersection(names))
-        path = f"{folder}/{{{','.join(names)}}}"
-    if not names:
+    """A Parquet folder that may be absent. With ``values``, no other partition is listed."""
+    names = child_names(spark, folder)
+    if values is None:
+        paths = [folder] if names else []
+    else:
+        wanted = {f"{partition}={value}" for value in values}
+        paths = [f"{folder}/{name}" for name in names if name in wanted]
+    if not paths:
         return empty_frame(spark, schema)
-    return spark.read.load(path, "parquet", schema, basePath=folder).selectExpr(*schema.names)
+    return spark.read.load(paths, "parquet", schema, basePath=folder).selectExpr(*schema.names)
 
 
 def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -125,15 +127,17 @@ class StoredTable:
         if self.catalog_name is None:
             return
         name, run = self.catalog_name, self.spark.sql
-        location = _quoted(make_folder(self.spark, self.location()))
+        # Absolute, because the catalog would look for a relative path below its own folder.
+        folder = make_folder(self.spark, self.location())
+        location, layer = _quoted(folder), _quoted(folder.rsplit("/", 2)[0])
         if self.spark.catalog.tableExists(name):
             run(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
-            database, layer = name.rpartition(".")[0], self.path.rpartition("/")[0]
+            database = name.rpartition(".")[0]
             columns = StructType([f for f in self.schema if f.name not in self.private_columns])
             declared = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
             layout = f"PARTITIONED BY ({self.partition})" if self.partition else ""
-            run(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(layer)}")
+            run(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {layer}")
             run(f"CREATE TABLE {name} ({declared}) USING parquet {layout} LOCATION {location}")
         if self.partition:
             self.spark.catalog.recoverPartitions(name)

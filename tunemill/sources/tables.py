@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tunemill import schemas
 from tunemill.session import prepare
+from tunemill.sources.folders import is_folder
 
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
@@ -16,8 +17,11 @@ def stream_reader(spark: SparkSession) -> DataStreamReader:
 
 def _table(name: str, schema: str, description: str) -> property:
     def read(self: InputTables) -> DataFrame:
+        path = f"{self.data_dir}/{name}.parquet"
+        if self.streaming and not is_folder(self.spark, path):
+            raise FileNotFoundError(f"A stream needs {path} to be a folder that files arrive in")
         reader = stream_reader(self.spark) if self.streaming else self.spark.read
-        return reader.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
+        return reader.schema(schema).parquet(path)
 
     return property(read, doc=description)
 

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from tunemill.audience.sessions import SESSION_GAP
 from tunemill.functions import measures
-from tunemill.functions.dates import date_key, micros, month_key, shifted, touches_months, utc_day
+from tunemill.functions.dates import (
+    date_key,
+    day_number,
+    micros,
+    month_key,
+    shifted,
+    touches_days,
+    utc_day,
+)
 from tunemill.operators.groups import union_all
 from tunemill.operators.timelines import with_session
 from tunemill.session import run_together
@@ -117,6 +125,7 @@ class LiveSessions(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Plays in one gap-long stretch of the clock always share a session.
         stretch = F.floor(F.unix_micros("listened_at") / micros(self.gap))
+        reach = shifted("session_start", -self.gap), shifted("last_play_at", self.gap)
         pieces, seen = materialize_measured(
             batch.groupBy("user_id", stretch.alias("stretch"))
             .agg(
@@ -127,9 +136,10 @@ class LiveSessions(StreamJob):
                 F.lit(True).alias("arrived"),
             )
             .drop("stretch"),
-            months=F.collect_set(F.trunc(utc_day("session_start"), "month")),
+            reached=F.collect_set(F.array(*map(day_number, reach))),
         )
-        stored = self._stored_near(pieces, seen["months"], batch_id)
+        days = {day for first, last in seen["reached"] for day in range(first, last + 1)}
+        stored = self._stored_near(pieces, days, batch_id)
         spans = with_session(
             materialize(union_all([pieces, stored.withColumn("arrived", F.lit(False))])),
             ["user_id"],
@@ -146,14 +156,14 @@ class LiveSessions(StreamJob):
         absorbed = spans.where("NOT arrived AND session != session_start")
         self.sessions.upsert(merged.where("changed"), batch_id, removed=absorbed)
 
-    def _stored_near(self, pieces: DataFrame, months: list, batch_id: int) -> DataFrame:
+    def _stored_near(self, pieces: DataFrame, days: set[int], batch_id: int) -> DataFrame:
         """A session only ever grows, so if one version of it is near, the later ones are too."""
         reach = pieces.groupBy(F.col("user_id").alias("listener")).agg(
             shifted(F.min("session_start"), -self.gap).alias("earliest"),
             shifted(F.max("last_play_at"), self.gap).alias("latest"),
         )
         near = F.expr("user_id = listener AND last_play_at >= earliest AND session_start <= latest")
-        recent = touches_months(months, "session_start", "last_play_at", margin=2 * self.gap)
+        recent = touches_days(days, "session_start", "last_play_at")
         return self.sessions.read(
             batch_id, lambda rows: rows.where(recent).join(reach, near, "left_semi")
         )

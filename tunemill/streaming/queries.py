@@ -73,7 +73,8 @@ def stream_subscription_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trial_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listening in the first week of every trial, from the two logs as two streams."""
-    tables, job = InputTables(spark, data_dir), TrialListening(spark, scratch_folder(spark, "trials"))
+    tables = InputTables(spark, data_dir)
+    job = TrialListening(spark, scratch_folder(spark, "trials"))
     return replay(job, raw_streams=_plays(tables), raw_subscriptions=_subscriptions(tables))
 
 

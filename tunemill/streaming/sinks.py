@@ -26,8 +26,9 @@ class AppendSink:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, in place of any that an earlier try of the same batch left."""
         rows = cast_to(rows.withColumn("batch_id", F.lit(batch_id)), self.schema)
-        writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition, "batch_id")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        writer = rows.hint("rebalance", self.partition).write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.partition, "batch_id").parquet(self.path)
 
     def read(self, partitions: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
         """All rows, or only those of some partitions or of the batches before one."""

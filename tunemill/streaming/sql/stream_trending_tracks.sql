@@ -1,7 +1,7 @@
 WITH counted AS (
     SELECT track_id,
-           to_timestamp((floor(epoch_us(listened_at) / 21600e6) - unnest(range(4))) * 21600)
-               AS window_start
+           timezone('UTC', time_bucket(INTERVAL 6 HOUR, timezone('UTC', listened_at))
+                           - to_hours(unnest([0, 6, 12, 18]))) AS window_start
     FROM raw_streams
     WHERE loaded_at IS NULL OR epoch_us(loaded_at) - epoch_us(listened_at) <= 86400000000
 )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.functions import measures
-from tunemill.functions.dates import date_key, date_keys_between, midnight, utc_day
+from tunemill.functions.dates import day_number
 from tunemill.operators.groups import union_all
 from tunemill.operators.joins import join_summary
 from tunemill.operators.timelines import totals_in_ranges
@@ -67,7 +67,12 @@ class TrialListening(StreamJob):
     """
 
     TRIAL = ["user_id", "trial_at"]
-    COUNTS = ("plays", "completed_plays", "timed_plays", "total_ms")
+    COUNTS = {
+        "plays": "1",
+        "completed_plays": "int(completed)",
+        "timed_plays": "int(duration_ms IS NOT NULL)",
+        "total_ms": "duration_ms",
+    }
 
     def __init__(self, spark: SparkSession, folder: str, span: timedelta = FIRST_WEEK):
         super().__init__(spark, folder)
@@ -75,8 +80,8 @@ class TrialListening(StreamJob):
         self.plays = AppendSink(
             spark,
             f"{folder}/plays",
-            "user_id string, listened_at timestamp, duration_ms int, completed boolean, date_id int",
-            partition="date_id",
+            "user_id string, listened_at timestamp, duration_ms int, completed boolean, day int",
+            partition="day",
         )
         counts = ", ".join(f"{name} bigint" for name in self.COUNTS)
         self.trials = UpsertSink(
@@ -94,50 +99,43 @@ class TrialListening(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch, seen = materialize_measured(batch, days=F.collect_set(utc_day("trial_at")))
-        plays = batch.where("trial_at IS NULL").drop("trial_at")
-        dated = plays.withColumn("date_id", date_key(utc_day("listened_at")))
-        run_together(
-            self.spark,
-            lambda: self.plays.append(dated, batch_id),
-            lambda: self.trials.upsert(self._changed(batch, plays, seen["days"], batch_id), batch_id),
-        )
+        batch, seen = materialize_measured(batch, days=F.collect_set(day_number("trial_at")))
+        plays = batch.where("trial_at IS NULL").withColumn("day", day_number("listened_at"))
+
+        def update_trials() -> None:
+            known = materialize(self.trials.lookup(batch.select("user_id"), before=batch_id))
+            new = batch.select(*self.TRIAL).dropna().distinct().join(known, self.TRIAL, "left_anti")
+            earlier_plays = self._stored_plays(new, seen["days"], batch_id)
+            self.trials.upsert(self._changed(known, new, plays, earlier_plays), batch_id)
+
+        run_together(self.spark, lambda: self.plays.append(plays, batch_id), update_trials)
+
+    def _stored_plays(self, trials: DataFrame, first_days: list[int], batch_id: int) -> DataFrame:
+        """The stored plays of these trials' users, from only the days that the trials can reach."""
+        days = {first + step for first in first_days for step in range(self.span.days + 2)}
+        users = trials.select("user_id").distinct()
+        return join_summary(self.plays.read(days, before=batch_id), users, ["user_id"], "left_semi")
 
     def _changed(
-        self, batch: DataFrame, plays: DataFrame, trial_days: list[date], batch_id: int
+        self, known: DataFrame, new: DataFrame, plays: DataFrame, earlier_plays: DataFrame
     ) -> DataFrame:
-        known = materialize(self.trials.lookup(batch.select("user_id"), before=batch_id))
-        new = batch.select(*self.TRIAL).dropna().distinct().join(known, self.TRIAL, "left_anti")
-        days = {
-            key
-            for day in trial_days
-            for key in date_keys_between(midnight(day), midnight(day + timedelta(1)) + self.span)
-        }
-
-        def sides(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-            tagged = ((fresh, False), (stored, True))
-            return union_all(rows.withColumn("stored_plays", F.lit(tag)) for rows, tag in tagged)
-
-        amounts = (
-            F.lit(1),
-            F.col("completed").cast("int"),
-            F.col("duration_ms").isNotNull().cast("int"),
-            F.col("duration_ms"),
-        )
-        listeners = new.select("user_id").distinct()
-        earlier = join_summary(self.plays.read(days, before=batch_id), listeners, ["user_id"], "left_semi")
+        """The trials that are new or gain plays. Both kinds of credit share one ordered scan."""
+
+        def tagged(for_batch_plays: DataFrame, for_earlier_plays: DataFrame) -> DataFrame:
+            sides = {False: for_batch_plays, True: for_earlier_plays}
+            return union_all(rows.withColumn("earlier", F.lit(tag)) for tag, rows in sides.items())
+
         gains = totals_in_ranges(
-            sides(known.select(*self.TRIAL).unionByName(new), new),
-            sides(plays, earlier),
-            ["user_id", "stored_plays"],
-            "trial_at",
-            self.span,
-            "listened_at",
-            dict(zip(self.COUNTS, amounts)),
+            ranges=tagged(known.select(*self.TRIAL).unionByName(new), new),
+            events=tagged(plays, earlier_plays),
+            keys=["user_id", "earlier"],
+            start="trial_at",
+            length=self.span,
+            at="listened_at",
+            amounts={name: F.expr(amount) for name, amount in self.COUNTS.items()},
         )
-        gains = gains.withColumn("changed", F.expr("stored_plays OR plays > 0"))
         return (
-            union_all([known, gains])
+            union_all([known, gains.withColumn("changed", F.expr("earlier OR plays > 0"))])
             .groupBy(*self.TRIAL)
             .agg(*measures.sums(*self.COUNTS), F.bool_or("changed").alias("changed"))
             .where("changed")

@@ -115,7 +115,9 @@ def rebuild_artists(
     warehouse: Warehouse, snapshots: DataFrame, rule: ChangeRule = REACH_CHANGES
 ) -> None:
     """Replace the stored dimension with the snapshots' whole history, under fresh keys."""
-    versions = fill_keys(replay_versions(snapshots, rule), "artist_key", ["valid_from", "artist_id"])
+    versions = fill_keys(
+        replay_versions(snapshots, rule), "artist_key", ["valid_from", "artist_id"]
+    )
     warehouse.table("dim_artist").replace(versions)
 
 
@@ -135,7 +137,11 @@ def compare_registers(
     return both.select(
         "artist_id",
         status.alias("status"),
-        *(F.col(f"{s}.{name}").alias(f"{s}_{name}") for name in rule.tracked for s in ("old", "new")),
+        *(
+            F.col(f"{s}.{name}").alias(f"{s}_{name}")
+            for name in rule.tracked
+            for s in ("old", "new")
+        ),
     )
 
 

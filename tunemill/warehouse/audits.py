@@ -75,7 +75,9 @@ def broken_references(raw: RawData, calendar: Days = CALENDAR) -> DataFrame:
         "play_date": stray_days(raw.plays, "listened_at"),
         "subscription_date": stray_days(raw.subscriptions, "event_at"),
     }
-    return _ruled({rule: rows.toDF("missing_value", "row_count") for rule, rows in findings.items()})
+    return _ruled(
+        {rule: rows.toDF("missing_value", "row_count") for rule, rows in findings.items()}
+    )
 
 
 def _overflows(number: Column, data_type: DataType) -> Column:
@@ -129,7 +131,7 @@ def reconcile_plays(raw: RawData, calendar: Days = CALENDAR) -> DataFrame:
 
 
 def machine_listeners(plays: DataFrame, hourly_plays: int = 40) -> DataFrame:
-    """The users with more than ``hourly_plays`` in some clock hour, and their plays in such hours."""
+    """The users with more than ``hourly_plays`` in a clock hour, and their plays in those."""
     burst = F.col("count") > hourly_plays
     return (
         plays.groupBy("user_id", F.floor(F.unix_seconds("listened_at") / 3600))
@@ -157,7 +159,9 @@ def track_drift(cleaned: DataFrame, tracks: DataFrame) -> DataFrame:
         ours, theirs = F.col(f"listed.{name}"), F.col(f"registered.{name}")
         gap = F.lit(None).cast("double") if step is None else ours - theirs
         differs = comparable(ours) != comparable(theirs) if step is None else F.abs(gap) > step
-        comparisons.append(F.when(differs, F.struct(F.lit(name).alias("field"), gap.alias("difference"))))
+        comparisons.append(
+            F.when(differs, F.struct(F.lit(name).alias("field"), gap.alias("difference")))
+        )
     return sides.select("track_id", F.inline(F.array(*comparisons))).where("field IS NOT NULL")
 
 

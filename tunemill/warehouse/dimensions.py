@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.functions.dates import Days, utc_day
@@ -22,9 +22,9 @@ def load_tracks(warehouse: Warehouse, tracks: DataFrame) -> None:
     """Upsert tracks, each pointing to its artist's current version, or to none if unknown."""
     table = warehouse.table("dim_track")
     offered = tracks.join(current_artist_keys(warehouse), "artist_id", "left")
-    attributes = [name for name in table.schema.names if name not in ("track_key", "track_id")]
-    old = table.read().select("track_id", "track_key", F.struct(*attributes).alias("old"))
-    new = TABLES["dim_track"].conform(offered).select("track_id", F.struct(*attributes).alias("new"))
+    attributes = F.struct(*(n for n in table.schema.names if n not in ("track_key", "track_id")))
+    old = table.read().select("track_id", "track_key", attributes.alias("old"))
+    new = TABLES["dim_track"].conform(offered).select("track_id", attributes.alias("new"))
     merged = (
         old.join(new, "track_id", "full")
         .withColumn("row", F.coalesce("new", "old"))
@@ -36,7 +36,7 @@ def load_tracks(warehouse: Warehouse, tracks: DataFrame) -> None:
 def _sightings(plays: DataFrame | None, subscriptions: DataFrame | None) -> Iterable[DataFrame]:
     """Each log row as the dimension row that it would give if it were the user's only one."""
 
-    def seen(instant: str) -> list:
+    def seen(instant: str) -> list[Column]:
         return [utc_day(instant).alias(name) for name in ("first_seen_date", "last_seen_date")]
 
     if plays is not None:

@@ -85,10 +85,10 @@ def load_plays(warehouse: Warehouse, plays: DataFrame, days: Days) -> LoadReport
     # A play's own id is already unique, so the largest table needs no numbering pass.
     facts = keyed.where("reason IS NULL").withColumnRenamed("stream_id", "stream_key")
     facts = _not_yet_stored(facts, table, ["user_key", "listened_at"], batch["date_ids"])
-    facts = cluster_plays(facts, "key", write_tasks(warehouse.spark, batch["rows"], batch["date_ids"]))
+    tasks = write_tasks(warehouse.spark, batch["rows"], batch["date_ids"])
     inserted, orphans = run_together(
         warehouse.spark,
-        lambda: table.append(facts),
+        lambda: table.append(cluster_plays(facts, "key", tasks)),
         lambda: warehouse.set_aside(keyed.where("reason IS NOT NULL"), "plays", str(days)),
     )
     report = LoadReport(inserted, batch["rows"] - inserted - orphans, orphans)

@@ -18,8 +18,10 @@ from tunemill.warehouse.layout import cluster_raw_plays
 from tunemill.warehouse.model import MAX_LENGTH, TABLES
 from tunemill.warehouse.store import Warehouse
 
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
-_INSTANT = rf"\A(?!0000)\d{{4}}-\d\d-\d\d[T ](?:[01]\d|2[0-3])(?::[0-5]\d){{2}}(?:\.\d{{1,6}})?{_ZONE}?\z"
+_INSTANT = rf"\A{_DATE}[T ]{_TIME}{_ZONE}?\z"
 
 
 def parse_instant(text: Column) -> Column:
@@ -32,7 +34,11 @@ def text_rules() -> list[Rule]:
     """The raw play table's rules that need no typing: required fields and lengths."""
     return [
         *map(required, TABLES["streams"].required),
-        *(max_length(name, MAX_LENGTH[name]) for name in schemas.INBOX_FIELDS if name in MAX_LENGTH),
+        *(
+            max_length(name, MAX_LENGTH[name])
+            for name in schemas.INBOX_FIELDS
+            if name in MAX_LENGTH
+        ),
     ]
 
 
@@ -48,7 +54,9 @@ def check_records(records: DataFrame) -> DataFrame:
         for name in typed
     ]
     records = records.withColumn("typed", F.struct(*(v.alias(n) for n, v in typed.items())))
-    return records.withColumn("reason", F.nullif(broken_rules(text_rules() + unreadable), F.lit("")))
+    return records.withColumn(
+        "reason", F.nullif(broken_rules(text_rules() + unreadable), F.lit(""))
+    )
 
 
 def ingest_plays(

@@ -21,10 +21,14 @@ FILE_ROWS = 10_000_000
 
 def write_tasks(spark: SparkSession, rows: int, days: Sized) -> int:
     """Enough tasks to keep files to a good size, and to write many small days side by side."""
-    return max(1, math.ceil(rows / FILE_ROWS), min(len(days), spark.sparkContext.defaultParallelism))
+    return max(
+        1, math.ceil(rows / FILE_ROWS), min(len(days), spark.sparkContext.defaultParallelism)
+    )
 
 
-def cluster_plays(plays: DataFrame, named_by: Literal["id", "key"], tasks: int | None = None) -> DataFrame:
+def cluster_plays(
+    plays: DataFrame, named_by: Literal["id", "key"], tasks: int | None = None
+) -> DataFrame:
     """Arrange plays, named by natural ids or by keys, for a table partitioned by ``date_id``.
 
     Each file of a day holds a range of listeners, sorted by artist and time, so Parquet statistics
@@ -32,7 +36,7 @@ def cluster_plays(plays: DataFrame, named_by: Literal["id", "key"], tasks: int |
     or listener simply gets more files.
     """
     ranges = ("date_id", f"user_{named_by}", f"stream_{named_by}")
-    ranged = plays.repartitionByRange(tasks, *ranges) if tasks else plays.repartitionByRange(*ranges)
+    ranged = plays.repartitionByRange(*([tasks] if tasks else []), *ranges)
     return ranged.sortWithinPartitions("date_id", f"artist_{named_by}", "listened_at")
 
 

@@ -15,7 +15,7 @@ LATE_AFTER = timedelta(hours=24)
 
 
 def arrived_late(after: timedelta = LATE_AFTER) -> Column:
-    """Whether a play arrived more than that long after it began; false if its arrival is unknown."""
+    """Whether a play arrived more than that long after it began; false if that is unknown."""
     return F.coalesce(F.col("loaded_at") > shifted("listened_at", after), F.lit(False))
 
 

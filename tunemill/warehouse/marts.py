@@ -23,13 +23,13 @@ def daily_audience(plays: DataFrame) -> DataFrame:
     """Per ``artist_key`` and day: ``dau``, ``total_ms`` and the listeners who are ``new_in_month``.
 
     One scan serves both the daily and the monthly count. Plays are first reduced to visits, one per
-    listener and day, so a star's audience spreads over all tasks and a window holds 31 rows at most.
+    listener and day, so a star's audience spreads over all tasks and no window exceeds 31 rows.
     """
-    month = Window.partitionBy("artist_key", "user_key", month_key(F.col("date_id"))).orderBy("date_id")
+    month = Window.partitionBy("artist_key", "user_key", month_key(F.col("date_id")))
     return (
         plays.groupBy("artist_key", "user_key", "date_id")
         .agg(measures.total_ms())
-        .withColumn("is_first", F.row_number().over(month) == 1)
+        .withColumn("is_first", F.row_number().over(month.orderBy("date_id")) == 1)
         .groupBy("artist_key", "date_id")
         .agg(
             F.count("*").alias("dau"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunemill.functions.dates import touches_months, utc_day, year_and_month
+from tunemill.functions.dates import touches_days, utc_day, year_and_month
 from tunemill.functions.numbers import hours
 from tunemill.sources.scratch import materialize_measured
 from tunemill.sources.stored import StoredTable
@@ -49,10 +49,15 @@ class MonthlyArtistMart:
         Distinct listeners cannot be added up, and recounting also makes a repeated refresh
         harmless. Only the touched months are scanned, and only the touched artists aggregated.
         """
+        first_day = F.make_date("year", "month", F.lit(1))
         touched, seen = materialize_measured(
             _by_month(arrived).select(*_KEY).distinct(),
-            months=F.collect_set(F.make_date("year", "month", F.lit(1))),
+            months=F.collect_set(
+                F.array(F.unix_date(first_day), F.unix_date(F.last_day(first_day)))
+            ),
         )
-        affected = _by_month(plays.where(touches_months(seen["months"], "listened_at")))
+        days = (day for first, last in seen["months"] for day in range(first, last + 1))
+        affected = _by_month(plays.where(touches_days(days, "listened_at")))
         recounted = _totals(affected.join(touched, _KEY, "left_semi"), refreshed=True)
-        self.table.replace(self.table.read().join(touched, _KEY, "left_anti").unionByName(recounted))
+        untouched = self.table.read().join(touched, _KEY, "left_anti")
+        self.table.replace(untouched.unionByName(recounted))

@@ -121,7 +121,7 @@ def warehouse_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_dau_mau_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same mart counting every version's plays, so that a changed artist keeps their history."""
+    """Active listeners over all of an artist's versions, so that a change erases no history."""
     return marts.artist_dau_mau(StoredStar(_after_two_runs(spark, data_dir)), current_only=False)
 
 
@@ -359,7 +359,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_machine_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listeners who start more plays in an hour than a person would, and so inflate the marts."""
+    """The listeners who inflate the marts by playing more in an hour than a person would."""
     return audits.machine_listeners(InputTables(spark, data_dir).plays)
 
 

@@ -10,7 +10,8 @@ WITH sides AS (
     SELECT track_id, unnest(['duration_ms', 'danceability', 'energy', 'valence', 'tempo']) AS field,
            unnest([listed.duration_min * 60000 - registered.duration_ms,
                    listed.danceability - registered.danceability, listed.energy - registered.energy,
-                   listed.valence - registered.valence, listed.tempo - registered.tempo]) AS difference,
+                   listed.valence - registered.valence,
+                   listed.tempo - registered.tempo]) AS difference,
            unnest([1, 0.001, 0.001, 0.001, 0.01]) AS step
     FROM sides
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -12,7 +13,8 @@ from tests.comparing import assert_same_rows, rows_of, sql_rows
 from tunemill.definitions import definition
 from tunemill.networks import queries
 from tunemill.operators.communities import find_communities
-from tunemill.operators.graphs import connected_components, nearest_sources, page_rank
+from tunemill.operators.graphs import connected_components, page_rank
+from tunemill.operators.paths import TAIL_ROWS, nearest_sources
 from tunemill.sources.scratch import materialize
 
 
@@ -44,6 +46,18 @@ def test_the_nearest_source_is_the_least_among_equally_near_ones(spark):
     assert_same_rows(rows_of(nearest_sources(memberships, sources)), expected)
 
 
+@pytest.mark.parametrize(("length", "tail_rows"), [(3000, TAIL_ROWS), (80, 60)])
+def test_long_chains_are_followed_to_their_ends(spark, length, tail_rows):
+    # One chain with a source at each end, and a shorter dead end that leaves from the first source.
+    paths = [range(length + 1), range(0, -25, -1)]
+    links = [link for path in paths for link in pairwise(path)]
+    rows = [(node, group) for group, link in enumerate(links) for node in link]
+    memberships = materialize(spark.createDataFrame(rows, "node int, group int"))
+    sources = spark.createDataFrame([(length,), (0,)], "node int")
+    expected = [(n, *min((abs(n), 0), (length - n, length))) for n in range(-24, length + 1)]
+    assert_same_rows(rows_of(nearest_sources(memberships, sources, tail_rows)), expected)
+
+
 def exact_scores(nodes: list, edges: list[tuple]) -> dict:
     index, size = {node: n for n, node in enumerate(nodes)}, len(nodes)
     moves = np.zeros((size, size))

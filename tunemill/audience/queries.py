@@ -21,7 +21,8 @@ def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_audience_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each artist's reach, loyalty, hours, completion, top track and top country."""
     tables = InputTables(spark, data_dir)
-    rows = profiles.artist_audiences(loadable_plays(tables), tables.artists)
+    plays = loadable_plays(tables, joined_later=["artists"])
+    rows = profiles.artist_audiences(plays, tables.artists)
     return Warehouse.temporary(spark).replace_mart("artists", rows)
 
 
@@ -41,7 +42,7 @@ def plays_by_artist_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's plays and listeners in the first week and four weeks after its release."""
     tables = InputTables(spark, data_dir)
-    return profiles.release_uptake(loadable_plays(tables), tables.tracks)
+    return profiles.release_uptake(loadable_plays(tables, joined_later=["tracks"]), tables.tracks)
 
 
 def completion_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

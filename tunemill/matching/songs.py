@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunemill.catalogue.cleaning import standard_listings
 from tunemill.catalogue.merge import Catalogue
 from tunemill.functions.text import comparable, match_key, primary_artist
-from tunemill.operators.graphs import connected_components
+from tunemill.operators.graphs import connected_components, spokes
 from tunemill.operators.joins import join_summary
 from tunemill.operators.spelling import near_spellings
 from tunemill.sources.scratch import materialize
@@ -55,13 +55,9 @@ def misspelt_entries(catalogue: Catalogue) -> DataFrame:
 
 
 def song_groups(listings: DataFrame) -> DataFrame:
-    """Each track id with its ``song_id``: the least id that shared titles and artists lead to.
-
-    Each id is linked to just the least id of its match key, not to all the others.
-    """
+    """Each track id with its ``song_id``: the least id that shared titles and artists lead to."""
     key = match_key(F.col("track_name"), primary_artist(F.col("artists"))).alias("match_key")
     named = standard_listings(listings).dropna(subset=["track_id", "artists", "track_name"])
     keyed = materialize(named.select("track_id", key).distinct())
-    least = keyed.groupBy("match_key").agg(F.min("track_id").alias("least_id"))
-    spokes = join_summary(keyed, least, ["match_key"]).select("track_id", "least_id")
-    return connected_components(spokes).toDF("track_id", "song_id", "group_size")
+    songs = connected_components(spokes(keyed, "track_id", "match_key"))
+    return songs.toDF("track_id", "song_id", "group_size")

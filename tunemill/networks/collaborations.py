@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.functions.text import credited_names
-from tunemill.operators.graphs import connected_components, nearest_sources
+from tunemill.operators.graphs import connected_components
+from tunemill.operators.paths import nearest_sources
 from tunemill.sources.scratch import materialize
 
 

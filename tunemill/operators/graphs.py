@@ -8,7 +8,6 @@ part of one pass at most.
 from __future__ import annotations
 
 import math
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +16,11 @@ from tunemill.operators.groups import union_all
 from tunemill.operators.joins import join_summary
 from tunemill.sources.scratch import materialize, materialize_measured
 
-# Passes whose results are read as one union before that union is itself stored.
-_UNION_WIDTH = 32
+
+def spokes(memberships: DataFrame, node: str, group: str) -> DataFrame:
+    """Edges that connect each group without pairing it up: every member to the group's least."""
+    least = memberships.groupBy(group).agg(F.min(node).alias("_least"))
+    return join_summary(memberships, least, [group]).select(node, "_least")
 
 
 def _least_nearby(links: DataFrame, salt: int) -> DataFrame:
@@ -69,32 +71,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return join_summary(labels, groups, ["into"]).drop("into")
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """``node``, ``hops`` and the least ``source`` at that distance, for every reachable node.
-
-    ``memberships`` has ``node`` and ``group``; nodes that share a group are one hop apart. The
-    search walks through the groups, so a group's members are never paired up. It reads the
-    memberships at every hop, so they should be materialized.
-    """
-    start = sources.distinct().selectExpr("node", "0 AS hops", "node AS source")
-    frontier = previous = materialize(start)
-    found = [frontier]
-    for hops in count(1):
-        least = F.min("source").alias("source")
-        groups = memberships.join(frontier, "node").groupBy("group").agg(least)
-        # Links go both ways, so a step can only lead back into the last two rings.
-        ring, seen = materialize_measured(
-            join_summary(memberships, groups, ["group"])
-            .groupBy("node")
-            .agg(F.lit(hops).alias("hops"), least)
-            .join(frontier.union(previous), "node", "left_anti")
-        )
-        if not seen["rows"]:
-            return union_all(found)
-        previous, frontier = frontier, ring
-        found = [*found, ring] if hops % _UNION_WIDTH else [materialize(union_all(found)), ring]
-
-
 def page_rank(
     nodes: DataFrame,
     edges: DataFrame,

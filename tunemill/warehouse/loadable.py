@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import timedelta
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from tunemill.functions.dates import Days, shifted
 from tunemill.sources.tables import InputTables
 from tunemill.warehouse.calendar import CALENDAR
 
+Register = Literal["tracks", "artists"]
+
 LATE_AFTER = timedelta(hours=24)
 
 
@@ -20,24 +24,29 @@ def arrived_late(after: timedelta = LATE_AFTER) -> Column:
 
 
 def loadable(
-    plays: DataFrame, tracks: DataFrame, artists: DataFrame, calendar: Days = CALENDAR
+    plays: DataFrame, tracks: DataFrame | None, artists: DataFrame | None, calendar: Days = CALENDAR
 ) -> DataFrame:
     """The plays of a known track and a known artist on a day of the calendar, repeats included.
 
     Both registers grow with the data, so neither is hinted: Spark broadcasts one only if it
     measures it as small, and otherwise shuffles and splits the partitions of hit tracks.
     """
-    return (
-        plays.where(calendar.hold("listened_at"))
-        .join(tracks, "track_id", "left_semi")
-        .join(artists, "artist_id", "left_semi")
-        .select(*plays.columns)
-    )
+    kept = plays.where(calendar.hold("listened_at"))
+    for key, register in (("track_id", tracks), ("artist_id", artists)):
+        if register is not None:
+            kept = kept.join(register, key, "left_semi")
+    return kept.selectExpr(*plays.columns)
+
 
+def loadable_plays(tables: InputTables, joined_later: Collection[Register] = ()) -> DataFrame:
+    """``loadable`` for a folder of input tables.
 
-def loadable_plays(tables: InputTables) -> DataFrame:
-    """``loadable`` for a folder of input tables."""
-    return loadable(tables.plays, tables.tracks, tables.artists)
+    A caller whose own join to a register drops the unknown ids anyway names it in ``joined_later``.
+    That spares the plays a join before they have been aggregated.
+    """
+    tracks = None if "tracks" in joined_later else tables.tracks
+    artists = None if "artists" in joined_later else tables.artists
+    return loadable(tables.plays, tracks, artists)
 
 
 def with_verdict(

@@ -52,7 +52,7 @@ def artist_dau_mau(star: Star, current_only: bool = True) -> DataFrame:
     By default only plays of the artist's current version count, so a new version starts from
     nothing. With ``current_only=False`` all versions count, under the current name.
     """
-    plays, current = star.plays, star.artists.where("is_current")
+    plays, current = star.plays(joined_later=["artists"]), star.artists.where("is_current")
     if not current_only:
         plays = plays.join(star.artists.select("artist_key", "artist_id"), "artist_key")
         plays, current = (r.withColumn("artist_key", F.col("artist_id")) for r in (plays, current))
@@ -77,7 +77,7 @@ def user_retention(
     def distance(day: Column, cohort: Column) -> Column:
         return F.datediff(day_of_key(day), day_of_key(cohort)) if calendar_days else day - cohort
 
-    retention = cohort_retention(star.plays, "user_key", "date_id", distance, horizon=horizon)
+    retention = cohort_retention(star.plays(), "user_key", "date_id", distance, horizon=horizon)
     return retention.withColumnsRenamed({"cohort": "cohort_date_id", "offset": "days_since_first"})
 
 
@@ -103,7 +103,8 @@ def top_tracks(star: Star) -> DataFrame:
     """Plays and completion of each track under each artist name it was played as, hits first."""
     counts = ("total_streams", "completed_streams")
     return (
-        star.plays.groupBy("track_key", "artist_key")
+        star.plays(joined_later=["tracks", "artists"])
+        .groupBy("track_key", "artist_key")
         .agg(F.count("*").alias(counts[0]), F.count_if("completed").alias(counts[1]))
         .join(star.artists.select("artist_key", "artist_name"), "artist_key")
         .groupBy("track_key", "artist_name")

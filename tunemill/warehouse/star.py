@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tunemill.functions.dates import date_key, utc_day
 from tunemill.sources.tables import InputTables
 from tunemill.warehouse.calendar import CALENDAR
-from tunemill.warehouse.loadable import loadable_plays
+from tunemill.warehouse.loadable import Register, loadable_plays
 from tunemill.warehouse.store import Warehouse
 
 
@@ -18,11 +19,15 @@ class StoredStar:
     """The facts and dimensions of a loaded warehouse."""
 
     def __init__(self, warehouse: Warehouse):
-        self.plays = warehouse.read("fact_streams")
+        self._plays = warehouse.read("fact_streams")
         self.subscriptions = warehouse.read("fact_subscriptions")
         self.artists = warehouse.read("dim_artist")
         self.tracks = warehouse.read("dim_track")
 
+    def plays(self, joined_later: Collection[Register] = ()) -> DataFrame:
+        """The play facts. Their keys were checked when they were loaded."""
+        return self._plays
+
 
 def _keyed(rows: DataFrame, *kinds: str) -> DataFrame:
     return rows.withColumns({f"{kind}_key": F.col(f"{kind}_id") for kind in kinds})
@@ -34,10 +39,10 @@ class RawStar:
 
     tables: InputTables
 
-    @property
-    def plays(self) -> DataFrame:
-        """The loadable plays."""
-        dated = loadable_plays(self.tables).withColumn("date_id", date_key(utc_day("listened_at")))
+    def plays(self, joined_later: Collection[Register] = ()) -> DataFrame:
+        """The loadable plays, not yet checked against the dimensions that the mart joins itself."""
+        plays = loadable_plays(self.tables, joined_later)
+        dated = plays.withColumn("date_id", date_key(utc_day("listened_at")))
         return _keyed(dated, "user", "track", "artist")
 
     @property

@@ -77,6 +77,12 @@ def fact_files(warehouse: Warehouse) -> set[Path]:
     return set(Path(warehouse.table("fact_streams").location()).rglob("*.parquet"))
 
 
+def assert_marts_are_complete(warehouse: Warehouse, data_dir: str) -> None:
+    for mart in marts.MARTS:
+        name = "mart_top_tracks_by_plays" if mart == "top_tracks" else f"mart_{mart}"
+        assert_same_rows(rows_of(warehouse.read(mart)), sql_rows(data_dir, definition(name)))
+
+
 def test_the_calendar_covers_the_days_asked_for(spark):
     days = rows_of(calendar_rows(spark, Days(date(2022, 1, 1), date(2022, 1, 3))))
     assert days[0] == (
@@ -128,7 +134,7 @@ def test_a_full_load_gives_the_worked_marts_and_a_rerun_changes_nothing(warehous
         (2024, 2, "premium_start", 1, None),
     ]
     assert [row[4:7] for row in stored["top_tracks"]] == [(6, 4, 66.67)]
-    by_calendar = marts.user_retention(StoredStar(warehouse), calendar_days=True)
+    by_calendar = marts.daily_retention(StoredStar(warehouse).plays(), calendar_days=True)
     assert_same_rows(rows_of(by_calendar), [*stored["user_retention"], (20240130, 2, 1, 2, 50.0)])
 
     again = warehouse_run.full_load(warehouse, raw, TODAY)
@@ -153,9 +159,20 @@ def test_a_load_stopped_while_storing_facts_finishes_on_rerun(
         patched.setattr(stored_tables, "move", move_a_few)
         facts.load_plays(warehouse, raw.plays, CALENDAR)
     warehouse_run.full_load(warehouse, raw, TODAY)
-    for mart in marts.MARTS:
-        name = "mart_top_tracks_by_plays" if mart == "top_tracks" else f"mart_{mart}"
-        assert_same_rows(rows_of(warehouse.read(mart)), sql_rows(odd_dir, definition(name)))
+    assert_marts_are_complete(warehouse, odd_dir)
+
+
+def test_later_runs_recount_only_changed_months_and_equal_a_rebuild(spark, warehouse, odd_dir):
+    raw = RawData.of(InputTables(spark, odd_dir))
+    # Late plays on the calendar's first day also move their listeners to an earlier cohort.
+    first_day = Days(CALENDAR.first, CALENDAR.first)
+    punctual = replace(raw, plays=raw.plays.where(~first_day.hold("listened_at")))
+    warehouse_run.incremental_run(warehouse, punctual, TODAY, CALENDAR)
+    before = set(Path(warehouse.root, "rollup").rglob("*.parquet"))
+    warehouse_run.incremental_run(warehouse, raw, TODAY, first_day)
+    added = set(Path(warehouse.root, "rollup").rglob("*.parquet")) - before
+    assert added and all(file.parent.name.startswith("edition=202201_") for file in added)
+    assert_marts_are_complete(warehouse, odd_dir)
 
 
 def test_a_new_version_starts_from_nothing_unless_all_versions_count(warehouse, raw):

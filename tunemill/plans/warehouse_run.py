@@ -16,8 +16,9 @@ from tunemill.warehouse.calendar import CALENDAR, calendar_rows, stored_calendar
 from tunemill.warehouse.dimensions import load_dimensions
 from tunemill.warehouse.facts import LoadReport, load_plays, load_subscriptions
 from tunemill.warehouse.layout import cluster_raw_plays
-from tunemill.warehouse.marts import MARTS
+from tunemill.warehouse.marts import MARTS, conversion_funnel
 from tunemill.warehouse.model import TABLES
+from tunemill.warehouse.rollups import MonthlyRollups
 from tunemill.warehouse.star import StoredStar
 from tunemill.warehouse.store import RawData, Warehouse
 
@@ -58,6 +59,22 @@ def refresh_marts(warehouse: Warehouse) -> None:
     run_together(warehouse.spark, *jobs)
 
 
+def update_marts(warehouse: Warehouse) -> None:
+    """The same as ``refresh_marts``, but reading only the months of plays that have changed."""
+    rollups = MonthlyRollups(warehouse)
+    builders = {
+        "artist_dau_mau": rollups.artist_dau_mau,
+        "user_retention": rollups.user_retention,
+        "top_tracks": rollups.top_tracks,
+        "conversion_funnel": lambda: conversion_funnel(StoredStar(warehouse)),
+    }
+
+    def publish(name: str) -> None:
+        warehouse.replace_mart(name, builders[name]())
+
+    run_together(warehouse.spark, *(partial(publish, name) for name in builders))
+
+
 def _load_facts(warehouse: Warehouse, raw: RawData, days: Days) -> RunReport:
     loads = [partial(load_plays, warehouse, raw.plays, days)]
     if raw.subscriptions is not None:
@@ -91,5 +108,5 @@ def incremental_run(warehouse: Warehouse, raw: RawData, as_of: date, days: Days)
     load_dimensions(warehouse, raw, as_of)
     report = _load_facts(warehouse, raw, days)
     check_integrity(warehouse, days)
-    refresh_marts(warehouse)
+    update_marts(warehouse)
     return report

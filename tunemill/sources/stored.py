@@ -33,7 +33,7 @@ def read_folder(
     folder: str,
     schema: StructType,
     partition: str | None = None,
-    values: Iterable[int] | None = None,
+    values: Iterable[int | str] | None = None,
 ) -> DataFrame:
     """A Parquet folder that may be absent. With ``values``, no other partition is listed."""
     names = child_names(spark, folder)
@@ -89,7 +89,12 @@ class StoredTable:
         current = self.location()
         return [folder for folder in map(self._folder, self._versions()) if folder < current]
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+    def partitions(self) -> set[str]:
+        """The stored values of the partition column, as text."""
+        names = child_names(self.spark, self.location())
+        return {name.partition("=")[2] for name in names if "=" in name}
+
+    def read(self, partitions: Iterable[int | str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions; none if nothing was written yet."""
         return read_folder(self.spark, self.location(), self.schema, self.partition, partitions)
 

@@ -25,12 +25,13 @@ def daily_audience(plays: DataFrame) -> DataFrame:
     One scan serves both the daily and the monthly count. Plays are first reduced to visits, one per
     listener and day, so a star's audience spreads over all tasks and no window exceeds 31 rows.
     """
-    month = Window.partitionBy("artist_key", "user_key", month_key(F.col("date_id")))
+    in_month = Window.partitionBy("artist_key", "user_key", "month").orderBy("date_id")
     return (
         plays.groupBy("artist_key", "user_key", "date_id")
         .agg(measures.total_ms())
-        .withColumn("is_first", F.row_number().over(month.orderBy("date_id")) == 1)
-        .groupBy("artist_key", "date_id")
+        .withColumn("month", month_key(F.col("date_id")))
+        .withColumn("is_first", F.row_number().over(in_month) == 1)
+        .groupBy("artist_key", "month", "date_id")
         .agg(
             F.count("*").alias("dau"),
             F.count_if("is_first").alias("new_in_month"),
@@ -40,12 +41,19 @@ def daily_audience(plays: DataFrame) -> DataFrame:
 
 
 def with_monthly_audience(daily: DataFrame, artist: str) -> DataFrame:
-    """Add hours, ``mau`` and the ratio. A month's audience is the sum of its days' newcomers."""
-    mau = F.sum("new_in_month").over(Window.partitionBy(artist, month_key(F.col("date_id"))))
+    """Add hours, ``mau`` and the ratio. A ``month``'s audience is the sum of its newcomers."""
+    mau = F.sum("new_in_month").over(Window.partitionBy(artist, "month"))
     daily = daily.withColumns({"listening_hours": hours(F.col("total_ms")), "mau": mau})
     return daily.withColumn("dau_mau_ratio", percent(F.col("dau"), F.col("mau")))
 
 
+def named_audience(audience: DataFrame, artists: DataFrame) -> DataFrame:
+    """The mart's columns, for the audience rows that belong to one of these artist versions."""
+    return audience.join(artists, "artist_key").select(
+        "date_id", "artist_id", "artist_name", "dau", "listening_hours", "mau", "dau_mau_ratio"
+    )
+
+
 def artist_dau_mau(star: Star, current_only: bool = True) -> DataFrame:
     """Each artist's listeners per day and per calendar month, hours, and the ratio of the two.
 
@@ -56,31 +64,30 @@ def artist_dau_mau(star: Star, current_only: bool = True) -> DataFrame:
     if not current_only:
         plays = plays.join(star.artists.select("artist_key", "artist_id"), "artist_key")
         plays, current = (r.withColumn("artist_key", F.col("artist_id")) for r in (plays, current))
-    return (
-        with_monthly_audience(daily_audience(plays), "artist_key")
-        .join(current, "artist_key")
-        .select(
-            "date_id", "artist_id", "artist_name", "dau", "listening_hours", "mau", "dau_mau_ratio"
-        )
-    )
+    return named_audience(with_monthly_audience(daily_audience(plays), "artist_key"), current)
 
 
-def user_retention(
-    star: Star, horizon: int = RETENTION_DAYS, calendar_days: bool = False
+def daily_retention(
+    plays: DataFrame, horizon: int = RETENTION_DAYS, calendar_days: bool = False
 ) -> DataFrame:
     """The share of each day's first-time listeners who play again exactly so many days later.
 
-    The published mart subtracts date keys, so it loses sight of a cohort when its month ends.
+    By default it subtracts date keys, and so loses sight of a cohort when its month ends.
     ``calendar_days=True`` counts real days and is the better choice for new work.
     """
 
     def distance(day: Column, cohort: Column) -> Column:
         return F.datediff(day_of_key(day), day_of_key(cohort)) if calendar_days else day - cohort
 
-    retention = cohort_retention(star.plays(), "user_key", "date_id", distance, horizon=horizon)
+    retention = cohort_retention(plays, "user_key", "date_id", distance, horizon=horizon)
     return retention.withColumnsRenamed({"cohort": "cohort_date_id", "offset": "days_since_first"})
 
 
+def user_retention(star: Star) -> DataFrame:
+    """The published retention mart: ``daily_retention`` by date keys."""
+    return daily_retention(star.plays())
+
+
 def stage_rank(event_type: Column, stages: Sequence[str] = FUNNEL_STAGES) -> Column:
     """An event type's place among the stages, from 1. All unlisted types share the next place."""
     place = F.array_position(F.lit(list(stages)), event_type)
@@ -99,17 +106,21 @@ def conversion_funnel(star: Star, stages: Sequence[str] = FUNNEL_STAGES) -> Data
     )
 
 
-def top_tracks(star: Star) -> DataFrame:
-    """Plays and completion of each track under each artist name it was played as, hits first."""
+def track_counts(plays: DataFrame, *also_by: str) -> DataFrame:
+    """Plays and completed plays per track and artist key."""
+    return plays.groupBy("track_key", "artist_key", *also_by).agg(
+        F.count("*").alias("total_streams"), F.count_if("completed").alias("completed_streams")
+    )
+
+
+def ranked_tracks(counted: DataFrame, artists: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Add up ``track_counts`` per track and artist name, and describe the tracks, hits first."""
     counts = ("total_streams", "completed_streams")
     return (
-        star.plays(joined_later=["tracks", "artists"])
-        .groupBy("track_key", "artist_key")
-        .agg(F.count("*").alias(counts[0]), F.count_if("completed").alias(counts[1]))
-        .join(star.artists.select("artist_key", "artist_name"), "artist_key")
+        counted.join(artists.select("artist_key", "artist_name"), "artist_key")
         .groupBy("track_key", "artist_name")
         .agg(*measures.sums(*counts))
-        .join(star.tracks, "track_key")
+        .join(tracks, "track_key")
         .select(
             "track_id",
             "track_name",
@@ -125,6 +136,12 @@ def top_tracks(star: Star) -> DataFrame:
     )
 
 
+def top_tracks(star: Star) -> DataFrame:
+    """Plays and completion of each track under each artist name that it was played as."""
+    counted = track_counts(star.plays(joined_later=["tracks", "artists"]))
+    return ranked_tracks(counted, star.artists, star.tracks)
+
+
 MARTS = {
     "artist_dau_mau": artist_dau_mau,
     "user_retention": user_retention,

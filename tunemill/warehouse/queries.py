@@ -299,7 +299,7 @@ def mart_top_tracks_by_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_retention_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cohort retention over 30 real days, across month ends."""
-    return marts.user_retention(RawStar(InputTables(spark, data_dir)), calendar_days=True)
+    return marts.daily_retention(RawStar(InputTables(spark, data_dir)).plays(), calendar_days=True)
 
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from tunemill.directory import all_queries, queries_of
 from tunemill.models import listeners, queries, tracks
 from tunemill.models.forecast import PlayForecast
 from tunemill.models.learning import probability_quality, with_probability
+from tunemill.session import run_together
 from tunemill.sources.tables import InputTables
 from tunemill.warehouse.loadable import loadable_plays
 
@@ -134,11 +136,14 @@ def test_outcomes_of_predicted_rows_never_reach_a_model(spark, small_dir):
         ),
         (lambda rows: PlayForecast(rows, date(2024, 3, 31)).predict(), plays, plays.where(~later)),
     ]
-    for model, *inputs in cases:
+
+    def check(model, *inputs) -> None:
         one, other = (sorted((row[0], row[-1]) for row in rows_of(model(rows))) for rows in inputs)
         assert [key for key, _ in one] == [key for key, _ in other]
         assert [value for _, value in one] == pytest.approx([value for _, value in other], abs=1e-6)
 
+    run_together(spark, *(partial(check, *case) for case in cases))
+
 
 @pytest.mark.parametrize("outcome", ["true", "id > 1"], ids=["all alike", "separable"])
 def test_a_degenerate_training_set_still_gives_chances(spark, outcome):

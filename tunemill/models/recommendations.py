@@ -72,7 +72,9 @@ class Recommender:
         return (
             self._played.groupBy("user_id")
             .agg((F.count("*") + count).alias("depth"))
-            .selectExpr("user_id", "explode(sequence(1L, depth)) AS rank")
+            # In two steps, so that no row holds an array as long as a machine's listening.
+            .withColumn("start", F.expr("explode(sequence(1L, depth, 1000))"))
+            .selectExpr("user_id", "explode(sequence(start, least(start + 999, depth))) AS rank")
             .join(self._chart, "rank")
             .selectExpr("user_id", "artist_id", "1 / (rank + 1) AS score")
         )

@@ -22,7 +22,7 @@ MOOD_AXES = ("danceability", "energy", "valence", "tempo")
 # Dividing by this puts tempo on about the same scale as the other axes.
 TEMPO_SCALE = 200
 
-# Every fifth line is held out to judge the models by. It is still predicted.
+# Every fifth line is held out to measure the models on. It is still predicted.
 TEST_EVERY = 5
 
 _SOUND = (*AUDIO_FEATURES, "duration_min", "explicit")

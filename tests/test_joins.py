@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tests.comparing import assert_same_rows, rows_of
 from tunemill.operators.joins import left_join_many
 
@@ -18,3 +20,11 @@ def test_a_tiled_left_join_equals_the_plain_one(spark):
     )
     tiled = left_join_many(left, right, "key", tile_rows=4)
     assert_same_rows(rows_of(tiled), rows_of(left.join(right, "key", "left")))
+
+
+def test_the_pairs_of_one_key_are_spread_over_tasks(spark):
+    left, right = (spark.range(400, numPartitions=1).selectExpr("0 AS key") for _ in range(2))
+    pairs = left_join_many(left, right, "key", tile_rows=40)
+    per_task = [size for _, size in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 400 * 400
+    assert max(per_task) <= 2 * sum(per_task) / min(8, spark.sparkContext.defaultParallelism)

@@ -58,7 +58,10 @@ class Catalogue:
         )
 
     def merged(self) -> DataFrame:
-        """Each track with each matching entry's plays and release date, or once with nulls."""
+        """Each track with each matching entry's plays and release date, or once with nulls.
+
+        Both sides are read more than once, so call this on a ``materialized`` catalogue.
+        """
         entries = self.chart.select("match_key", "platform_streams", "release_date")
         return left_join_many(self.tracks, entries, "match_key").drop("match_key")
 

@@ -103,7 +103,7 @@ def select_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_chart_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selected tracks with the plays and release dates of their chart entries, also staged."""
     merged, counts = materialize_measured(
-        Catalogue.of(InputTables(spark, data_dir)).merged(),
+        Catalogue.of(InputTables(spark, data_dir)).materialized().merged(),
         with_plays=F.count("platform_streams"),
     )
     write_csv(merged, Destination.temporary(spark).stage_csv)
@@ -170,7 +170,7 @@ def catalogue_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     database = Database(spark.conf.get(EXPORT_URL_SETTING, EMBEDDED_DATABASE))
     if database.url == EMBEDDED_DATABASE and spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"Set {EXPORT_URL_SETTING} to a database that every executor can reach")
-    merged = materialize(Catalogue.of(InputTables(spark, data_dir)).merged())
+    merged = materialize(Catalogue.of(InputTables(spark, data_dir)).materialized().merged())
     for _ in range(2):
         database.replace_as_text(merged, MERGED_TABLE)
     # Popularity is never null, so its last digit shares all rows out among ten readers.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tunemill.sources.scratch import materialize, materialize_measured
 
-TILE_ROWS = 2000
+TILE_ROWS = 1000
+TASK_PAIRS = 5_000_000
 
 
 def join_summary(
@@ -33,22 +35,30 @@ def left_join_many(
     is joined as a tile of its own. All other keys take the plain join.
     """
     sides = left.select(key, F.lit(True).alias("_left")).union(right.select(key, F.lit(False)))
+    on_left, on_right = F.count_if("_left"), F.count_if(~F.col("_left"))
     blocks = sides.groupBy(key).agg(
-        F.ceil(F.count_if("_left") / tile_rows).alias("_left_blocks"),
-        F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_right_blocks"),
+        F.ceil(on_left / tile_rows).alias("_left_blocks"),
+        F.ceil(on_right / tile_rows).alias("_right_blocks"),
+        (on_left.cast("double") * on_right).alias("_pairs"),
+    )
+    crowded, found = materialize_measured(
+        blocks.where("_left_blocks * _right_blocks > 1"), pairs=F.sum("_pairs")
     )
-    crowded, found = materialize_measured(blocks.where("_left_blocks * _right_blocks > 1"))
     if not found["rows"]:
         return left.join(right, key, "left")
 
+    # Set by the size of the output. Going by the input, Spark might give all tiles to one task.
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(found["pairs"] / TASK_PAIRS))
+    tile = [key, "_left", "_right"]
+
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         # Stored, so that a repeated task deals each row into the same block.
         block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), f"{own}_blocks")
         dealt = materialize(rows.join(crowded, key).withColumn(own, block))
         copies = dealt.withColumn(other, F.expr(f"explode(sequence(0L, {other}_blocks - 1))"))
-        return copies.drop("_left_blocks", "_right_blocks")
+        return copies.drop("_left_blocks", "_right_blocks", "_pairs").repartition(tasks, *tile)
 
-    tile = [key, "_left", "_right"]
     tiled = tiles(left, "_left", "_right").join(tiles(right, "_right", "_left"), tile)
     other_left, other_right = (rows.join(crowded, key, "left_anti") for rows in (left, right))
     return other_left.join(other_right, key, "left").unionByName(tiled.drop("_left", "_right"))

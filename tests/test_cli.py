@@ -66,13 +66,15 @@ def test_a_warehouse_can_be_run_from_the_command_line_and_queried_in_sql(
     store, as_of = ("--root", tmp_path, "--catalog-prefix", prefix), ("--as-of", "2024-03-02")
     run("bootstrap", *store, "--data", odd_dir)
     run("load-artists", *store, *as_of)
+    with pytest.raises(SystemExit, match="dim_track must be loaded"):
+        run("load-plays", *store, *as_of)
     first_day = json.loads(run("advance", *store, *as_of))["plays"]["inserted"]
     per_day = spark.sql(f"SELECT date_id, count(*) FROM {prefix}dw.fact_streams GROUP BY 1")
     assert rows_of(per_day) == [(20240301, first_day)]
     assert json.loads(run("load-plays", *store, *as_of))["already_stored"] == first_day
-    run("full-load", *store, *as_of)
-    resumed = run("backfill", *store, "--first-day", "2024-01-01", "--last-day", "2024-12-31")
-    assert json.loads(resumed)["inserted"] == 0
+    run("backfill", *store, "--first-day", "2022-01-01", "--last-day", "2025-12-31")
+    run("load-dimensions", *store, *as_of)
+    assert json.loads(run("full-load", *store, *as_of))["plays"]["inserted"] == 0
     run("refresh-marts", *store)
     assert_matches_definition(
         spark.table(f"{prefix}mart.artist_dau_mau"), "mart_artist_dau_mau", odd_dir

@@ -14,8 +14,10 @@ from pyspark.errors import PySparkException
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 from tunemill.catalogue.queries import catalogue_database_export
 from tunemill.definitions import definition
+from tunemill.session import run_together
 from tunemill.sources import scratch
 from tunemill.sources.database import Database, ExportError
+from tunemill.sources.folders import exists
 from tunemill.sources.stored import StoredTable
 
 # Makes a job fail partway, as a lost cluster would.
@@ -74,6 +76,16 @@ def test_output_left_by_a_killed_append_never_joins_the_table(spark, table):
     assert ids(table.read()) == [0, 1, 5]
 
 
+def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
+    def stored() -> str:
+        return scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()[0]
+
+    before = stored()
+    with scratch.scratch_scope(spark):
+        inside = [stored(), *run_together(spark, stored)]
+    assert [exists(spark, file) for file in (before, *inside, stored())] == [1, 0, 0, 1]
+
+
 def cluster(name: str, shared_folder: str | None):
     context = SimpleNamespace(applicationId=name, master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(

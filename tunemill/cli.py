@@ -32,7 +32,7 @@ from tunemill.streaming.plays import FactLoad, PlayDedup
 from tunemill.streaming.registers import ArtistVersions, CatalogueFiles
 from tunemill.streaming.subscribers import SubscriptionState, TrialListening
 from tunemill.streaming.tracks import TrackTotals, TrendingTracks
-from tunemill.warehouse import artists, facts
+from tunemill.warehouse import artists, dimensions, facts
 from tunemill.warehouse.audits import IntegrityError
 from tunemill.warehouse.calendar import CALENDAR
 from tunemill.warehouse.ingest import ingest_plays
@@ -118,20 +118,34 @@ def load_artists(spark: SparkSession, args: Namespace) -> None:
     artists.load_artists(_warehouse(spark, args), _raw(spark, args).artists, args.as_of)
 
 
+def load_dimensions(spark: SparkSession, args: Namespace) -> None:
+    """Bring the calendar and the artist, track and listener dimensions up to date."""
+    dimensions.load_dimensions(_warehouse(spark, args), _raw(spark, args), args.as_of)
+
+
+def _with_listeners(
+    spark: SparkSession, args: Namespace, days: Days
+) -> tuple[Warehouse, DataFrame]:
+    """Late and early plays may come from listeners whom no load has seen yet."""
+    warehouse, plays = _existing(spark, args), _raw(spark, args).plays
+    dimensions.load_users(warehouse, plays.where(days.hold("listened_at")))
+    return warehouse, plays
+
+
 def load_plays(spark: SparkSession, args: Namespace) -> facts.LoadReport:
     """Append the plays of some days that are not stored yet, also to pick up late ones."""
-    return facts.load_plays(_existing(spark, args), _raw(spark, args).plays, _days(args))
+    return facts.load_plays(*_with_listeners(spark, args, _days(args)), _days(args))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> facts.LoadReport:
     """Load a long range of UTC days, resuming where an earlier attempt stopped."""
-    plays = _raw(spark, args).plays
-    return facts.backfill_plays(_existing(spark, args), plays, args.first_day, args.last_day)
+    days = Days(args.first_day, args.last_day)
+    return facts.backfill_plays(*_with_listeners(spark, args, days), days.first, days.last)
 
 
 def refresh_marts(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the four engagement marts from the stored facts."""
-    warehouse_run.refresh_marts(_existing(spark, args))
+    warehouse_run.rebuild_marts(_existing(spark, args))
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -204,6 +218,7 @@ def _parser() -> ArgumentParser:
     command(full_load, store, raw, as_of, calendar)
     command(advance, store, raw, as_of, days)
     command(load_artists, store, raw, as_of)
+    command(load_dimensions, store, raw, as_of)
     command(load_plays, store, raw, as_of, days)
     sub = command(backfill, store, raw)
     sub.add_argument("--first-day", type=day, required=True)

@@ -52,7 +52,7 @@ def bootstrap(warehouse: Warehouse, raw: RawData | None, calendar: Days = CALEND
     run_together(warehouse.spark, *(partial(fill, name, rows) for name, rows in contents.items()))
 
 
-def refresh_marts(warehouse: Warehouse) -> None:
+def rebuild_marts(warehouse: Warehouse) -> None:
     """Replace the four marts with what the stored facts now say."""
     star = StoredStar(warehouse)
     jobs = (partial(warehouse.replace_mart, name, mart(star)) for name, mart in MARTS.items())
@@ -60,7 +60,7 @@ def refresh_marts(warehouse: Warehouse) -> None:
 
 
 def update_marts(warehouse: Warehouse) -> None:
-    """The same as ``refresh_marts``, but reading only the months of plays that have changed."""
+    """The same as ``rebuild_marts``, but reading only the months of plays that have changed."""
     rollups = MonthlyRollups(warehouse)
     builders = {
         "artist_dau_mau": rollups.artist_dau_mau,
@@ -93,7 +93,7 @@ def full_load(
     strays = strays.withColumn("reason", F.lit("outside_calendar"))
     outside = LoadReport(set_aside=warehouse.set_aside(strays, "stray_plays", str(days)))
     check_integrity(warehouse)
-    refresh_marts(warehouse)
+    rebuild_marts(warehouse)
     return replace(report, plays=report.plays + outside)
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -72,5 +73,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once, so that one job's tail does not leave the cluster idle."""
     with ThreadPoolExecutor(max(1, len(jobs))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        # Each job needs its own copy of the caller's Spark properties and context variables.
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
         return [job.result() for job in running]

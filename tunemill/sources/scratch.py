@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +22,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SCRATCH_FORMAT = {"parquet.enable.dictionary": "false", "parquet.block.size": str(16 << 20)}
 
 _own_roots: dict[str, str] = {}
+_own_scope: ContextVar[str] = ContextVar("scratch_scope")
 _lock = threading.Lock()
 
 
@@ -42,16 +46,32 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     with _lock:
         if application not in _own_roots:
             _own_roots[application] = f"{_shared_folder(spark)}/{unique_name('tunemill')}"
-        return f"{_own_roots[application]}/{unique_name(label)}"
+        return f"{_own_scope.get(_own_roots[application])}/{unique_name(label)}"
+
+
+def _remove_own(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch files made inside the block when it ends, so a long job piles none up."""
+    own_folder = scratch_folder(spark, "step")
+    outer = _own_scope.set(own_folder)
+    try:
+        yield
+    finally:
+        _own_scope.reset(outer)
+        _remove_own(spark, own_folder)
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this run made. Frames that read from it stop working."""
     with _lock:
-        root = _own_roots.pop(spark.sparkContext.applicationId, None)
-    if root:
-        file_system, location = locate(spark, root)
-        file_system.delete(location, True)
+        own_root = _own_roots.pop(spark.sparkContext.applicationId, None)
+    if own_root:
+        _remove_own(spark, own_root)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

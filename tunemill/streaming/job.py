@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tunemill.session import prepare
+from tunemill.sources.scratch import scratch_scope
 from tunemill.sources.tables import InputTables
 
 
@@ -47,9 +48,14 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as ``5 minutes``, or else only until caught up."""
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self.store(batch, batch_id)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.foreachBatch(self.store).start(checkpointLocation=f"{self.folder}/checkpoint")
+        return writer.foreachBatch(store).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:
         """Resume from the checkpoint, take in all that has arrived, and stop."""

@@ -19,11 +19,12 @@ from tunemill.functions.dates import Days, date_key, utc_day
 from tunemill.operators.joins import join_summary
 from tunemill.operators.ordered import fill_keys
 from tunemill.session import run_together
-from tunemill.sources.scratch import materialize_measured
+from tunemill.sources.scratch import materialize_measured, scratch_scope
 from tunemill.sources.stored import StoredTable
 from tunemill.warehouse.artists import current_artist_keys
 from tunemill.warehouse.calendar import day_series, stored_calendar
 from tunemill.warehouse.layout import cluster_plays, write_tasks
+from tunemill.warehouse.model import TABLES
 from tunemill.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,6 +63,9 @@ def load_plays(warehouse: Warehouse, plays: DataFrame, days: Days) -> LoadReport
     A play is already stored if a fact has its user and instant, whatever the track. Plays with an
     unknown id are quarantined. Nothing is written if any play's UTC day is outside the calendar.
     """
+    for dimension in TABLES["fact_streams"].references.values():
+        if not warehouse.table(dimension).exists():
+            raise ValueError(f"{dimension} must be loaded before any plays")
     reason = (
         F.when(F.col("track_key").isNull(), "unknown_track")
         .when(F.col("artist_key").isNull(), "unknown_artist")
@@ -140,7 +144,8 @@ def backfill_plays(
     per_day = plays.where(Days(first, last).hold("listened_at")).groupBy(utc_day("listened_at"))
     report = LoadReport()
     for step in _backfill_steps(dict(per_day.count().collect()), finished, step_rows):
-        report += load_plays(warehouse, plays, step)
+        with scratch_scope(spark):
+            report += load_plays(warehouse, plays, step)
         progress.append(day_series(spark, step))
     return report
 

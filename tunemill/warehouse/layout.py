@@ -32,7 +32,7 @@ def cluster_plays(
     """Arrange plays, named by natural ids or by keys, for a table partitioned by ``date_id``.
 
     Each file of a day holds a range of listeners, sorted by artist and time, so Parquet statistics
-    skip files for a listener and row groups for an artist. Ranges are cut by size, so a busy day
+    skip files for a listener and pages for an artist. Ranges are cut by size, so a busy day
     or listener simply gets more files.
     """
     ranges = ("date_id", f"user_{named_by}", f"stream_{named_by}")

@@ -63,12 +63,12 @@ class StreamJob(ABC):
 
 
 class LookupJob(StreamJob):
-    """A job that checks plays against the track and artist registers as they were at its start."""
+    """A job that checks plays against the track and artist registers, read anew for each batch."""
 
-    def __init__(self, spark: SparkSession, folder: str, tracks: DataFrame, artists: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, registers: InputTables):
         super().__init__(spark, folder)
-        self.tracks, self.artists = tracks, artists
+        self.registers = registers
 
     @classmethod
     def over(cls, tables: InputTables, folder: str) -> LookupJob:
-        return cls(tables.spark, folder, tables.tracks, tables.artists)
+        return cls(tables.spark, folder, tables)

@@ -36,8 +36,8 @@ class ActiveListeners(LookupJob):
     visits are new for the day or the month, and adds just those to the stored counts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tracks: DataFrame, artists: DataFrame):
-        super().__init__(spark, folder, tracks, artists)
+    def __init__(self, spark: SparkSession, folder: str, registers: InputTables):
+        super().__init__(spark, folder, registers)
         self.visits = AppendSink(
             spark,
             f"{folder}/visits",
@@ -67,7 +67,7 @@ class ActiveListeners(LookupJob):
             .groupBy("artist_id", "month", "date_id")
             .agg(*measures.sums("dau", "new_in_month", "total_ms"))
         )
-        names = self.artists.select("artist_id", "artist_name")
+        names = self.registers.artists.select("artist_id", "artist_name")
         rows = with_monthly_audience(daily, "artist_id").join(names, "artist_id")
         run_together(
             self.spark,
@@ -78,7 +78,7 @@ class ActiveListeners(LookupJob):
     def _judged_visits(self, batch: DataFrame, batch_id: int) -> DataFrame:
         listener = ["artist_id", "user_id", "month"]
         arrived, seen = materialize_measured(
-            loadable(batch, self.tracks, self.artists)
+            loadable(batch, self.registers.tracks, self.registers.artists)
             .groupBy("artist_id", "user_id", date_key(utc_day("listened_at")).alias("date_id"))
             .agg(measures.total_ms())
             .withColumn("month", month_key(F.col("date_id"))),

@@ -22,8 +22,8 @@ def _dated(plays: DataFrame) -> DataFrame:
 class FactLoad(LookupJob):
     """Appends each loadable play to its day of a fact table, and quarantines every other row."""
 
-    def __init__(self, spark: SparkSession, folder: str, tracks: DataFrame, artists: DataFrame):
-        super().__init__(spark, folder, tracks, artists)
+    def __init__(self, spark: SparkSession, folder: str, registers: InputTables):
+        super().__init__(spark, folder, registers)
         self.facts = AppendSink(
             spark,
             f"{folder}/facts",
@@ -37,7 +37,7 @@ class FactLoad(LookupJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        judged = materialize(with_verdict(batch, self.tracks, self.artists))
+        judged = materialize(with_verdict(batch, self.registers.tracks, self.registers.artists))
         run_together(
             self.spark,
             lambda: self.facts.append(_dated(judged.where("reason IS NULL")), batch_id),

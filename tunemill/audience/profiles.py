@@ -2,51 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemill.functions import measures
 from tunemill.functions.dates import utc_day, year_and_month
 from tunemill.functions.numbers import hours, percent
-from tunemill.operators.groups import first_per_key, union_all
+from tunemill.operators.groups import union_all
 from tunemill.sources.scratch import materialize
 
 CONTEXT = ("source", "device_type", "country_code")
 
 
-def _favourite(plays: DataFrame, column: str, name: str) -> DataFrame:
-    counts = plays.where(F.col(column).isNotNull()).groupBy("artist_id", column).count()
-    top = first_per_key(counts, ["artist_id"], [F.desc("count"), column])
-    return top.select("artist_id", F.col(column).alias(name))
+def _most_played(column: str) -> Column:
+    ranked = F.when(F.col(column).isNotNull(), F.struct(-F.col("plays"), column))
+    return F.min(ranked)[column]
 
 
 def artist_audiences(plays: DataFrame, artists: DataFrame) -> DataFrame:
-    """Every artist's reach, loyalty, hours, completion, top track and top country."""
-    day = utc_day("listened_at").alias("day")
-    kept = ("artist_id", "user_id", "track_id", "country_code", "duration_ms", "completed")
-    plays = materialize(plays.select(*kept, day))
-    totals = (
-        plays.groupBy("artist_id", "user_id")
-        .agg(
-            measures.plays(),
-            measures.completed_plays(),
-            measures.total_ms(),
-            (F.min("day") < F.max("day")).alias("came_back"),
-        )
-        .groupBy("artist_id")
-        .agg(
-            F.sum("plays").alias("plays"),
-            F.count("*").alias("listeners"),
-            F.count_if("came_back").alias("repeat_listeners"),
-            hours(F.sum("total_ms")).alias("listening_hours"),
-            percent(F.sum("completed_plays"), F.sum("plays")).alias("completion_rate"),
-        )
+    """Every artist's reach, loyalty, hours, completion, top track and top country.
+
+    One scan counts each artist's plays by listener, by track and by country side by side.
+    """
+    facets = ("user_id", "track_id", "country_code")
+    counted = plays.groupingSets([["artist_id", facet] for facet in facets], "artist_id", *facets)
+    counted = counted.agg(
+        (F.grouping("user_id") == 0).alias("is_listener"),
+        (utc_day(F.min("listened_at")) < utc_day(F.max("listened_at"))).alias("came_back"),
+        measures.plays(),
+        measures.completed_plays(),
+        measures.total_ms(),
+    )
+
+    def over_listeners(column: str) -> Column:
+        return F.sum(F.when(F.col("is_listener"), F.col(column)))
+
+    completion = percent(over_listeners("completed_plays"), over_listeners("plays"))
+    totals = counted.groupBy("artist_id").agg(
+        over_listeners("plays").alias("plays"),
+        F.count_if("is_listener").alias("listeners"),
+        F.count_if(F.col("is_listener") & F.col("came_back")).alias("repeat_listeners"),
+        hours(over_listeners("total_ms")).alias("listening_hours"),
+        completion.alias("completion_rate"),
+        _most_played("track_id").alias("top_track_id"),
+        _most_played("country_code").alias("top_country"),
     )
     return (
         artists.select("artist_id", "artist_name", "followers")
         .join(totals, "artist_id", "left")
-        .join(_favourite(plays, "track_id", "top_track_id"), "artist_id", "left")
-        .join(_favourite(plays, "country_code", "top_country"), "artist_id", "left")
         .fillna(0, ["plays", "listeners", "repeat_listeners"])
     )
 

@@ -99,12 +99,15 @@ class TrialListening(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch, seen = materialize_measured(batch, days=F.collect_set(day_number("trial_at")))
+        started = batch.select(*self.TRIAL).where("trial_at IS NOT NULL")
         plays = batch.where("trial_at IS NULL").withColumn("day", day_number("listened_at"))
 
         def update_trials() -> None:
             known = materialize(self.trials.lookup(batch.select("user_id"), before=batch_id))
-            new = batch.select(*self.TRIAL).dropna().distinct().join(known, self.TRIAL, "left_anti")
+            new, seen = materialize_measured(
+                started.distinct().join(known, self.TRIAL, "left_anti"),
+                days=F.collect_set(day_number("trial_at")),
+            )
             earlier_plays = self._stored_plays(new, seen["days"], batch_id)
             self.trials.upsert(self._changed(known, new, plays, earlier_plays), batch_id)
 

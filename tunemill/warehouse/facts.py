@@ -71,6 +71,11 @@ def load_plays(warehouse: Warehouse, plays: DataFrame, days: Days) -> LoadReport
         .when(F.col("artist_key").isNull(), "unknown_artist")
         .when(F.col("user_key").isNull(), "unknown_user")
     )
+    # Only the quarantine needs the ids, and they would be most of what is staged.
+    orphan_ids = {
+        name: F.when(F.col("reason").isNotNull(), F.col(name))
+        for name in ("user_id", "track_id", "artist_id")
+    }
     outside = ~stored_calendar(warehouse).hold("listened_at")
     keyed, batch = materialize_measured(
         plays.where(days.hold("listened_at"))
@@ -78,7 +83,8 @@ def load_plays(warehouse: Warehouse, plays: DataFrame, days: Days) -> LoadReport
         .join(current_artist_keys(warehouse), "artist_id", "left")
         .join(warehouse.read("dim_track").select("track_id", "track_key"), "track_id", "left")
         .join(warehouse.read("dim_user").select("user_id", "user_key"), "user_id", "left")
-        .withColumns({"date_id": date_key(utc_day("listened_at")), "reason": reason}),
+        .withColumns({"date_id": date_key(utc_day("listened_at")), "reason": reason})
+        .withColumns(orphan_ids),
         date_ids=F.collect_set("date_id"),
         stray_day=F.min(F.when(outside, F.col("date_id"))),
     )

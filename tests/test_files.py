@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -154,6 +155,20 @@ def test_a_damaged_archive_gives_all_of_its_members_or_none(spark, tmp_path):
     assert all((target / file).read_bytes() == members[member] for _, member, file in stored)
 
 
+def test_an_archive_shared_among_tasks_still_counts_wholly_or_not(spark, tmp_path, monkeypatch):
+    members = {f"{n}.csv": b"track_id,artists,track_name\nt%d,A,Song\n" % n for n in range(7)}
+    packed = zip_bytes(members)
+    (tmp_path / "good.zip").write_bytes(packed)
+    # Made-up damage to the first member only.
+    (tmp_path / "bad.zip").write_bytes(packed[:40] + bytes(8) + packed[48:])
+    in_small_shares = partial(unpack_archives, share_bytes=300)
+    monkeypatch.setattr("tunemill.catalogue.deliveries.unpack_archives", in_small_shares)
+    scan = scan_delivery(spark, str(tmp_path), TRACK_LAYOUT)
+    found = sorted(rows_of(scan.records, "file_name", "track_id"))
+    assert found == [("good.zip", f"t{n}") for n in range(7)]
+    assert rows_of(scan.rejected, "file_name", "reason") == [("bad.zip", "unreadable archive")]
+
+
 def test_written_csv_keeps_awkward_text_and_a_header_when_empty(spark, tmp_path):
     texts = [
         " padded\t",

@@ -73,13 +73,15 @@ def scan_delivery(spark: SparkSession, folder: str, layout: CsvLayout) -> CsvSca
     if not holds_files(spark, unpacked.folder, ".csv"):
         require_csv(spark, folder)
     scan = scan_csv(read_lines(spark.read, [folder, unpacked.folder], layout.encoding), layout)
+    strays = unpacked.strays.selectExpr("stored_name AS file_name")
     origins = unpacked.members.selectExpr(
         "stored_name AS file_name", "file_name AS archive_name", "member_name"
     )
 
     def with_origin(rows: DataFrame) -> DataFrame:
         return (
-            rows.join(origins, "file_name", "left")
+            rows.join(strays, "file_name", "left_anti")
+            .join(origins, "file_name", "left")
             .withColumn("file_name", F.coalesce("archive_name", "file_name"))
             .drop("archive_name")
         )

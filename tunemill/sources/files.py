@@ -28,6 +28,9 @@ from tunemill.sources.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
 
+# An archive is shared among as many tasks as it has pieces of this size.
+SHARE_BYTES = 128 << 20
+
 # How zipfile reports a damaged, encrypted or unsupported archive. A storage failure is an OSError:
 # it fails the task, so that Spark retries it rather than dropping a good archive.
 ARCHIVE_ERRORS = (
@@ -107,14 +110,15 @@ def _blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes
             yield block
 
 
-def _unpack(archive_uri: str, target_uri: str, ending: str) -> list[tuple]:
-    """Stream one archive's members to the target; they get their names once all have been read."""
+def _unpack(archive_uri: str, share: int, shares: int, target_uri: str, ending: str) -> list[tuple]:
+    """Stream a share of an archive's members to the target, naming them once all are read."""
     source_system, source = _open_uri(archive_uri)
     file_system, folder = _open_uri(target_uri)
     drafts, members = {}, []
     try:
         with source_system.open_input_file(source) as stream, zipfile.ZipFile(stream) as archive:
-            for name, member in {m.filename: m for m in archive.infolist()}.items():
+            by_name = {member.filename: member for member in archive.infolist()}
+            for name, member in list(by_name.items())[share::shares]:
                 if not name.endswith(ending):
                     for _ in _blocks(archive, member):
                         pass
@@ -136,40 +140,61 @@ def _unpack(archive_uri: str, target_uri: str, ending: str) -> list[tuple]:
 
 @dataclass(frozen=True)
 class Unpacked:
-    """What ``unpack_archives`` wrote to ``folder`` and which archives it had to pass over."""
+    """What ``unpack_archives`` wrote to ``folder`` and which archives it had to pass over.
+
+    ``strays`` are files in the folder that do not count: another task found their archive damaged.
+    """
 
     folder: str
     members: DataFrame
     unreadable: DataFrame
+    strays: DataFrame
 
 
 def unpack_archives(
-    spark: SparkSession, source: str, target: str, ending: str = ".csv", recursive: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    ending: str = ".csv",
+    recursive: bool = False,
+    share_bytes: int = SHARE_BYTES,
 ) -> Unpacked:
     """Extract the members with that ending from every ``*.zip`` in ``source``, bytes unchanged.
 
-    Archives are spread over tasks by size and read as streams, so none has to fit in memory.
+    Archives are read as streams, so none has to fit in memory, and the members of a large one are
+    dealt out to several tasks.
     """
     target_uri = full_uri(spark, make_folder(spark, target))
-    archives = (
-        spark.read.format("binaryFile")
-        .load(source, pathGlobFilter="*.zip", recursiveFileLookup=recursive)
-        .select("_metadata.file_path")
+    archives = spark.read.load(
+        source, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=recursive
+    )
+    total_bytes = archives.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // share_bytes)
+    shares = F.ceil(F.col("length") / share_bytes)
+    work = archives.select(
+        "_metadata.file_path", F.explode(F.sequence(F.lit(0), shares - 1)), shares
     )
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [row for uri in batch.file_path for row in _unpack(uri, target_uri, ending)]
+            jobs = batch.itertuples(index=False, name=None)
+            rows = [row for job in jobs for row in _unpack(*job, target_uri, ending)]
             yield pd.DataFrame(rows, columns=MEMBER_COLUMNS)
 
-    outcome = materialize(archives.mapInPandas(unpack, MEMBER_SCHEMA)).withColumns(
+    outcome = materialize(work.repartition(tasks).mapInPandas(unpack, MEMBER_SCHEMA)).withColumns(
         {
             "folder": delivered_name(F.col("archive"), levels_up=1),
             "file_name": delivered_name(F.col("archive")),
         }
     )
-    members = outcome.where("error IS NULL").select(
-        "folder", "file_name", "member_name", "byte_count", "sha256", "stored_name"
+    archive = ["folder", "file_name"]
+    written = outcome.where("error IS NULL").select(
+        *archive, "member_name", "byte_count", "sha256", "stored_name"
+    )
+    failures = outcome.where("error IS NOT NULL")
+    return Unpacked(
+        target,
+        members=written.join(failures, archive, "left_anti"),
+        unreadable=failures.groupBy(*archive).agg(F.min("error").alias("error")),
+        strays=written.join(failures, archive, "left_semi"),
     )
-    unreadable = outcome.where("error IS NOT NULL").select("folder", "file_name", "error")
-    return Unpacked(target, members, unreadable)

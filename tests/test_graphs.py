@@ -68,8 +68,15 @@ def exact_scores(nodes: list, edges: list[tuple]) -> dict:
     return dict(zip(nodes, np.linalg.solve(system, np.full(size, 0.15 / size))))
 
 
-def test_page_rank_meets_its_tolerance_with_cycles_and_dead_ends(spark):
-    edges = [(n, n + 1, 1) for n in range(12)] + [(12, 11, 1), (20, 21, 3), (20, 0, 1)]
+@pytest.mark.parametrize(
+    "edges",
+    [
+        [(n, n + 1, 1) for n in range(12)] + [(12, 11, 1), (20, 21, 3), (20, 0, 1)],
+        [(0, n, 1) for n in range(1, 25)] + [(n, 0, 1) for n in range(1, 20)],
+    ],
+    ids=["chain into a cycle", "swinging star"],
+)
+def test_page_rank_meets_its_tolerance_with_cycles_and_dead_ends(spark, edges):
     found = page_rank(
         spark.range(25).toDF("node"), spark.createDataFrame(
             edges, "origin long, target long, weight long"

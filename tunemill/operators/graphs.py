@@ -8,12 +8,14 @@ part of one pass at most.
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.operators.groups import union_all
 from tunemill.operators.joins import join_summary
+from tunemill.operators.ordered import CROWDED_ROWS
 from tunemill.sources.scratch import materialize, materialize_measured
 
 
@@ -83,16 +85,21 @@ def page_rank(
     The scores sum to 1. Nodes without outgoing edges share theirs out evenly. It runs until every
     score is provably within the relative ``tolerance`` of the exact solution.
     """
-    leaving = edges.groupBy("origin").agg(F.sum("weight").alias("leaving"))
+    leaving = edges.groupBy("origin").agg(
+        F.sum("weight").alias("leaving"), F.count("*").alias("degree")
+    )
     share = (damping * F.col("weight") / F.col("leaving")).alias("share")
-    shares = join_summary(edges, leaving, ["origin"]).select("origin", "target", share)
+    shares = join_summary(edges, leaving, ["origin"]).select("origin", "target", share, "degree")
     # A null share marks a node's link to itself, which keeps it in the vector and carries its
     # previous score along.
     links, seen = materialize_measured(
         union_all([shares, nodes.selectExpr("node AS origin", "node AS target")]),
         nodes=F.expr("count_if(share IS NULL)"),
         passed_on=F.expr("zeroifnull(sum(share))"),
+        has_hub=F.max("degree") > CROWDED_ROWS,
     )
+    # Splitting a hub's links costs every step two more shuffles of the scores.
+    links_with = partial(join_summary, links) if seen["has_hub"] else links.join
     size = max(seen["nodes"], 1)
     # A score's relative error is at most the last relative change times the mean length of the
     # walks that feed it, and this bounds that mean.
@@ -103,7 +110,7 @@ def page_rank(
     while True:
         for _ in range(steps_per_pass):
             scores = (
-                join_summary(links, scores.select("origin", "score"), ["origin"])
+                links_with(scores.select("origin", "score"), ["origin"])
                 .groupBy(F.col("target").alias("origin"))
                 .agg(
                     (F.expr("zeroifnull(sum(share * score))") + restart).alias("score"),

@@ -21,6 +21,8 @@ from tunemill.sources.scratch import materialize, materialize_measured
 CROWDED_ROWS_SETTING = "spark.tunemill.crowdedKeyRows"
 CROWDED_ROWS = 100_000
 
+SLICE_ROWS = 2_000_000
+
 # monotonically_increasing_id keeps the partition above these bits and the row's index in them.
 _INDEX_BITS = 33
 
@@ -70,11 +72,13 @@ def look_back(
     rows = rows.withColumn("_key", F.xxhash64(*keys))
     limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(CROWDED_ROWS)))
     sizes = rows.groupBy("_key").count()
-    crowded, found = materialize_measured(sizes.where(F.col("count") > limit).select("_key"))
+    crowded, found = materialize_measured(sizes.where(F.col("count") > limit), held=F.sum("count"))
     if not found["rows"]:
         return _scan_whole(rows, keys, order, steps)
     small = _scan_whole(rows.join(crowded, "_key", "left_anti"), keys, order, steps)
-    large = _scan_sliced(rows.join(crowded, "_key", "left_semi"), keys, order, steps)
+    # Counted in rows: one key's rows compress so well that by bytes they would fill few tasks.
+    slices = max(rows.sparkSession.sparkContext.defaultParallelism, found["held"] // SLICE_ROWS)
+    large = _scan_sliced(rows.join(crowded, "_key", "left_semi"), keys, order, steps, slices)
     return small.unionByName(large)
 
 
@@ -93,24 +97,27 @@ def _scan_whole(
     return rows.drop("_key")
 
 
-def _sliced(rows: DataFrame, cut_by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``_slice`` and ``_position``. Stored, because the cuts differ from run to run."""
-    ranged = rows.repartitionByRange(*cut_by).sortWithinPartitions(*order)
+def _sliced(ranged: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort range-partitioned rows and add ``_slice`` and ``_position``.
+
+    The result is stored, because the ranges differ from one evaluation to the next.
+    """
     return materialize(
-        ranged.withColumns(
+        ranged.sortWithinPartitions(*order).withColumns(
             {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
         )
     )
 
 
 def _scan_sliced(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[Step]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[Step], slices: int
 ) -> DataFrame:
+    rows = _sliced(rows.repartitionByRange(slices, *keys, *order), [*keys, *order])
     # Joining on a struct treats null keys as equal, as a window does.
-    rows = _sliced(rows, [*keys, *order], [*keys, *order])
     rows = rows.withColumn("_key", F.struct("_key", *keys))
     in_slice = _earlier(["_key", "_slice"], ["_position"])
     across_slices = _earlier(["_key"], ["_slice"])
+    placed = rows.repartitionById(slices, "_slice")
     for step in steps:
         carried = (
             rows.groupBy("_key", "_slice")
@@ -122,8 +129,8 @@ def _scan_sliced(
             n: r.combine(r.scan(r.value).over(in_slice), F.col("_carried")[n])
             for n, r in step.items()
         }
-        rows = rows.join(materialize(carried), ["_key", "_slice"])
-        rows = rows.withColumns(columns).drop("_carried")
+        joined = placed.join(materialize(carried), ["_key", "_slice"])
+        rows = placed = joined.withColumns(columns).drop("_carried")
     return rows.drop("_key", "_slice", "_position")
 
 
@@ -135,7 +142,7 @@ def fill_keys(rows: DataFrame, key: str, order: Sequence[str], above: int = 0) -
     """
     if key not in rows.columns:
         rows = rows.withColumn(key, F.lit(None).cast("bigint"))
-    rows = _sliced(rows, order, [F.col(key).isNotNull(), *order])
+    rows = _sliced(rows.repartitionByRange(*order), [F.col(key).isNotNull(), *order])
     slices = (
         rows.groupBy("_slice")
         .agg(F.count_if(F.col(key).isNull()).alias("new"), F.max(key).alias("top"))

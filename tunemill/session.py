@@ -5,8 +5,9 @@ No result depends on a setting here or on the session time zone; they only affec
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -42,6 +43,8 @@ STARTUP_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def open_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -70,6 +73,22 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees a job's shuffle files as soon as the job has ended.
+
+    Otherwise they stay until a garbage collection, so a chain of stored steps holds all at once.
+    """
+    unset = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    if unset:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once, so that one job's tail does not leave the cluster idle."""
     with ThreadPoolExecutor(max(1, len(jobs))) as pool:

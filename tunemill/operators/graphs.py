@@ -53,6 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remain:
         merge = materialize(_least_nearby(links, salt=len(merges)))
         merges.append(merge)
+        earlier_links = links
         links, seen = materialize_measured(
             links.join(merge.toDF("a", "x"), "a")
             .join(merge.toDF("b", "y"), "b")
@@ -60,6 +61,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
             .distinct()
         )
+        release(earlier_links)
         remain = seen["rows"]
 
     nodes = edges.selectExpr("explode(array(a, b)) AS node").distinct()
@@ -67,6 +69,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for mapping in earlier:
         labels = _followed(mapping, labels)
     labels = materialize(labels)
+    release(edges, links, *merges)
     groups = labels.groupBy("into").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -108,6 +111,7 @@ def page_rank(
     scores = links.where("share IS NULL").selectExpr("origin", "1D AS score")
     restart = 1 - seen["passed_on"] / size
     while True:
+        last_pass = scores
         for _ in range(steps_per_pass):
             scores = (
                 links_with(scores.select("origin", "score"), ["origin"])
@@ -123,6 +127,7 @@ def page_rank(
             total_before=F.sum("before"),
             change=F.expr("max(abs(score - before) / score)"),
         )
+        release(last_pass)
         if (seen["change"] or 0) * longest_mean_walk <= tolerance / 2:
             scaled = (F.col("score") / seen["total"]).alias("score")
             return scores.select(F.col("origin").alias("node"), scaled)

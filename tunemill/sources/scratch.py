@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ SCRATCH_FORMAT = {"parquet.enable.dictionary": "false", "parquet.block.size": st
 
 _own_roots: dict[str, str] = {}
 _own_scope: ContextVar[str] = ContextVar("scratch_scope")
+_stored_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -83,7 +85,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.options(**SCRATCH_FORMAT).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    with _lock:
+        _stored_in[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files behind frames that ``materialize`` returned, such as a loop's last pass.
+
+    Any other frame is left alone.
+    """
+    for frame in frames:
+        with _lock:
+            own_folder = _stored_in.pop(frame, None)
+        if own_folder:
+            _remove_own(frame.sparkSession, own_folder)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

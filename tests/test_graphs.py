@@ -14,8 +14,9 @@ from tunemill.definitions import definition
 from tunemill.networks import queries
 from tunemill.operators.communities import find_communities
 from tunemill.operators.graphs import connected_components, page_rank
-from tunemill.operators.paths import TAIL_ROWS, nearest_sources
-from tunemill.sources.scratch import materialize
+from tunemill.operators.paths import nearest_sources
+from tunemill.sources.folders import child_names
+from tunemill.sources.scratch import materialize, scratch_folder, scratch_scope
 
 
 def test_components_span_long_chains_and_hubs(spark):
@@ -46,8 +47,8 @@ def test_the_nearest_source_is_the_least_among_equally_near_ones(spark):
     assert_same_rows(rows_of(nearest_sources(memberships, sources)), expected)
 
 
-@pytest.mark.parametrize(("length", "tail_rows"), [(3000, TAIL_ROWS), (80, 60)])
-def test_long_chains_are_followed_to_their_ends(spark, length, tail_rows):
+def test_long_chains_are_followed_to_their_ends(spark):
+    length = 3000
     # One chain with a source at each end, and a shorter dead end that leaves from the first source.
     paths = [range(length + 1), range(0, -25, -1)]
     links = [link for path in paths for link in pairwise(path)]
@@ -55,7 +56,33 @@ def test_long_chains_are_followed_to_their_ends(spark, length, tail_rows):
     memberships = materialize(spark.createDataFrame(rows, "node int, group int"))
     sources = spark.createDataFrame([(length,), (0,)], "node int")
     expected = [(n, *min((abs(n), 0), (length - n, length))) for n in range(-24, length + 1)]
-    assert_same_rows(rows_of(nearest_sources(memberships, sources, tail_rows)), expected)
+    assert_same_rows(rows_of(nearest_sources(memberships, sources)), expected)
+
+
+def test_distances_match_a_plain_search_among_hubs_chains_and_rings(spark):
+    rng = Random(9)
+    groups = [rng.sample(range(300), rng.choice([1, 2, 2, 2, 3, 6])) for _ in range(170)]
+    groups += [[base + n, base + (n + 1) % 7] for base in (400, 500) for n in range(7)]
+    groups += map(list, pairwise([groups[0][0], *range(600, 620), groups[1][0]]))
+    starts = {400, *(group[0] for group in groups[2:6])}
+    found = ring = {node: (0, node) for node in starts}
+    while ring:
+        steps = ((ring[a], b) for group in groups for a in group if a in ring for b in group)
+        ring = {b: (hops + 1, s) for (hops, s), b in sorted(steps, reverse=True) if b not in found}
+        found = found | ring
+    rows = [(node, number) for number, group in enumerate(groups) for node in group]
+    memberships = materialize(spark.createDataFrame(rows, "node int, group int"))
+    sources = spark.createDataFrame([(node,) for node in starts], "node int")
+    expected = [(node, *nearest) for node, nearest in found.items()]
+    assert_same_rows(rows_of(nearest_sources(memberships, sources)), expected)
+
+
+def test_a_long_iteration_keeps_only_its_last_pass(spark):
+    chain = spark.range(30).selectExpr("id AS origin", "id + 1 AS target", "1 AS weight")
+    with scratch_scope(spark):
+        connected_components(chain.drop("weight"))
+        page_rank(spark.range(31).toDF("node"), chain)
+        assert len(child_names(spark, scratch_folder(spark, "probe").rpartition("/")[0])) == 3
 
 
 def exact_scores(nodes: list, edges: list[tuple]) -> dict:
@@ -116,9 +143,7 @@ def test_planted_tastes_are_recovered_and_islands_stand_alone(spark):
         for fan in range(80)
         for _ in range(12)
     } | {("x/fan", "x/1"), ("y/fan", "y/1"), ("y/fan", "y/2")}
-    found = find_communities(
-        spark.createDataFrame(sorted(links), "fan string, artist string"), seeds=40
-    )
+    found = find_communities(spark.createDataFrame(sorted(links), "fan string, artist string"))
     members = rows_of(found.members, "node", "community")
     assert sorted(node for node, _ in members) == sorted({node for link in links for node in link})
     pairings = Counter((node[0], community) for node, community in members)
@@ -127,6 +152,19 @@ def test_planted_tastes_are_recovered_and_islands_stand_alone(spark):
     assert found.modularity > 0.55
 
 
+def test_niche_tastes_are_found_beside_hundreds_of_bigger_artists(spark):
+    rng, sizes = Random(5), [(150, 1500)] * 2 + [(10, 40)] * 10
+    links = set()
+    for taste, (_, fans) in enumerate(sizes):
+        for fan in list(range(fans)) * 8:
+            played = taste if rng.random() < 0.93 else rng.randrange(2)
+            links.add((taste * 10_000 + fan, played * 10_000 + rng.randrange(sizes[played][0])))
+    found = find_communities(spark.createDataFrame(sorted(links), "fan int, artist int"))
+    artists = rows_of(found.members.where("side = 'artist'"), "node", "community")
+    pairings = {(node // 10_000, community) for node, community in artists}
+    assert len(pairings) == len({community for _, community in pairings}) == 12
+
+
 @pytest.mark.parametrize(("tables", "least_modularity"), [("small_dir", 0.3), ("odd_dir", 0.0)])
 def test_communities_describe_every_listener_and_artist(spark, request, tables, least_modularity):
     data_dir = request.getfixturevalue(tables)

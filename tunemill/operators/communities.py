@@ -1,23 +1,21 @@
 """Communities of a two-sided graph, found by raising its bipartite modularity (Barber, 2007).
 
-The two sides take turns: each node joins the community that holds most of its links beyond what
-chance would give. Between turns, communities with more links between them than chance are merged,
-so their number comes out of the data. Only tables of at most ``seeds`` squared rows are collected.
+Every node of one side starts a community. The two sides then take turns: each node joins the
+community that holds most of its links beyond what chance would give. Between turns, communities
+with more links between them than chance are merged, so their number comes out of the data. Moves
+and merges are joins, and only totals are collected.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.graphs import connected_components
+from tunemill.operators.joins import join_summary
 from tunemill.operators.ordered import fill_keys
-from tunemill.sources.scratch import materialize, materialize_measured
-
-SEEDS = 256
+from tunemill.sources.scratch import materialize, materialize_measured, release
 
 
 @dataclass(frozen=True)
@@ -28,104 +26,85 @@ class Communities:
     modularity: float
 
 
-def _lookup(values: np.ndarray, data_type: str, index: str) -> str:
-    """SQL that picks a community's entry from one value per community."""
-    return f"CAST(array({', '.join(map(repr, values.tolist()))}) AS array<{data_type}>)[{index}]"
-
+def _with_volumes(placed: DataFrame) -> DataFrame:
+    """Add to each node the ``volume`` of its community: the links of all its nodes on this side."""
+    volumes = placed.groupBy("community").agg(F.sum("degree").cast("double").alias("volume"))
+    return join_summary(placed, volumes, ["community"])
 
-def _turn(
-    links: DataFrame, side: str, others: DataFrame, volumes: np.ndarray
-) -> tuple[DataFrame, np.ndarray]:
-    """Place one side, given the other's communities and the links that each of them holds.
 
-    Also returns how many links run from each new community (row) to each of the other's (column).
-    """
-    chance = _lookup(volumes / volumes.sum(), "double", "t.community")
-    gains = f"transform(ties, t -> struct(t.count - degree * {chance}, t.community))"
-    placed = materialize(
-        links.join(others, links.drop(side).columns)
-        .groupBy(side, "community")
+def _turn(links: DataFrame, side: str, other: str, others: DataFrame, total: int) -> DataFrame:
+    """Place one side, given the other. ``gain`` is a node's links inside its choice beyond chance."""
+    gain = F.col("count") - F.col("degree") * F.col("volume") / total
+    homes = _with_volumes(others).select(F.col("node").alias(other), "community", "volume")
+    return materialize(
+        links.join(homes, other)
+        .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community", "volume")
         .count()
-        .groupBy(side)
-        .agg(
-            F.collect_list(F.struct("community", "count")).alias("ties"),
-            F.sum("count").alias("degree"),
-        )
-        .select(side, F.expr(f"array_max({gains}).community").alias("community"), "ties")
+        .groupBy(F.col(side).alias("node"), "degree")
+        .agg(F.max(F.struct(gain, "community"))["community"].alias("community"), F.max(gain))
+        .toDF("node", "degree", "community", "gain")
     )
-    ties = placed.select(F.col("community").alias("own"), F.inline("ties"))
-    between = np.zeros((len(volumes), len(volumes)))
-    for own, other, total in ties.groupBy("own", "community").sum("count").collect():
-        between[own, other] = total
-    return placed.drop("ties"), between
-
-
-def _merges(between: np.ndarray) -> tuple[np.ndarray, float]:
-    """Greedily merge up to half the communities; gives their new numbers and the modularity.
-
-    Merging all at once would join communities whose members have not yet settled.
-    """
-    share = between / between.sum()
-    excess = share - np.outer(share.sum(axis=1), share.sum(axis=0))
-    into = np.arange(len(share))
-    for _ in range(np.count_nonzero(share.sum(axis=1)) // 2):
-        gains = np.triu(excess + excess.T, 1)
-        kept, gone = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[kept, gone] <= 1e-12:
-            break
-        excess[kept] += excess[gone]
-        excess[:, kept] += excess[:, gone]
-        excess[gone] = excess[:, gone] = 0
-        into[into == gone] = kept
-    return into, float(np.trace(excess))
 
 
-def _sided(rows: DataFrame, side: str) -> DataFrame:
-    return rows.select(F.lit(side).alias("side"), F.col(side).alias("node"), "community")
-
-
-def _islands(links: DataFrame, above: int) -> DataFrame:
-    """Each connected part of these links as a community of its own."""
-    ends = [
-        F.struct(F.lit(side).alias("side"), F.col(side).alias("node")) for side in links.columns
-    ]
-    parts = connected_components(links.select(*ends))
-    numbers = fill_keys(parts.select("component").distinct(), "community", ["component"], above)
-    return parts.join(numbers, "component").select("node.*", "community")
+def _merges(links: DataFrame, lefts: DataFrame, rights: DataFrame, total: int) -> DataFrame:
+    """Each ``community`` whose best partner is a larger one, and that partner as ``into``."""
+    ends = links.join(lefts.selectExpr("node AS left", "community AS a"), "left").join(
+        rights.selectExpr("node AS right", "community AS b"), "right"
+    )
+    between = ends.where("a != b").selectExpr("stack(2, a, b, b, a) AS (community, into)")
+    volumes = (
+        lefts.selectExpr("community", "double(degree) AS left", "0D AS right")
+        .union(rights.selectExpr("community", "0D", "double(degree)"))
+        .groupBy("community")
+        .agg(F.expr("struct(sum(left) AS left, sum(right) AS right) AS own"))
+    )
+    pairs = join_summary(between.groupBy("community", "into").count(), volumes, ["community"])
+    chance = F.expr("own.left * theirs.right + own.right * theirs.left") / total
+    larger = F.expr(
+        "struct(theirs.left + theirs.right AS size, into AS id)"
+        " > struct(own.left + own.right AS size, community AS id)"
+    )
+    return (
+        join_summary(pairs, volumes.toDF("into", "theirs"), ["into"])
+        .withColumns({"gain": F.col("count") - chance, "larger": larger})
+        .where("gain > 0")
+        .groupBy("community")
+        .agg(F.max(F.struct("gain", "larger", "into")).alias("best"))
+        .where("best.larger")
+        .select("community", "best.into")
+    )
 
 
-def find_communities(
-    links: DataFrame, seeds: int = SEEDS, least_gain: float = 0.002
-) -> Communities:
+def find_communities(links: DataFrame, least_gain: float = 0.002) -> Communities:
     """Split distinct links, given as two columns, into communities that cover every node.
 
-    The best-linked nodes of the second column start one community each. Parts of the graph that
-    none of these has reached when the modularity stops rising become communities of their own.
-    The links are read at every turn, so they should be materialized.
+    It stops when no two communities would gain by merging and a round of moves has raised the
+    modularity by less than ``least_gain``.
     """
-    left, right = links.columns
-    hubs = links.groupBy(right).count().orderBy(F.desc("count"), right).take(seeds)
-    if not hubs:
-        return Communities(_islands(links, 0), 0.0)
-    volumes = np.array([hub["count"] for hub in hubs], dtype=float)
-    numbered = F.posexplode(F.lit([hub[right] for hub in hubs])).alias("community", right)
-    rights = links.sparkSession.range(1, numPartitions=1).select(numbered)
-
-    modularity, gain = -1.0, 1.0
-    while gain >= least_gain:
-        lefts, between = _turn(links, left, rights, volumes)
-        rights, between = _turn(links, right, lefts, between.sum(axis=1))
-        into, reached = _merges(between)
-        renumbered = F.expr(_lookup(into, "int", "community"))
-        lefts, rights = (side.withColumn("community", renumbered) for side in (lefts, rights))
-        volumes = np.bincount(into, between.sum(axis=1), len(into))
-        modularity, gain = reached, reached - modularity
-
-    members = _sided(lefts, left).union(_sided(rights, right))
-    unreached, seen = materialize_measured(links.join(lefts, left, "left_anti"))
-    if seen["rows"]:
-        islands = _islands(unreached, above=seeds).join(members, ["side", "node"], "left_anti")
-        members = members.unionByName(islands)
-    return Communities(
-        members.withColumn("community", F.col("community").cast("bigint")), modularity
+    names, links = links.columns, links.toDF("left", "right")
+    sized = links
+    for side in links.columns:
+        degrees = links.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
+        sized = join_summary(sized, degrees, [side])
+    links, seen = materialize_measured(sized)
+    total = max(seen["rows"], 1)
+    founders = links.selectExpr("right AS node", "right_degree AS degree").distinct()
+    merged, modularity, spent = fill_keys(founders, "community", ["node"]), -1.0, []
+    while True:
+        lefts = _turn(links, "left", "right", merged, total)
+        rights = _turn(links, "right", "left", lefts, total)
+        release(*spent)
+        modularity, before = (rights.agg(F.sum("gain")).first()[0] or 0) / total, modularity
+        merges, seen = materialize_measured(_merges(links, lefts, rights, total))
+        if not seen["rows"] and modularity - before < least_gain:
+            break
+        # A community joins only one that stays, so that merges form no long chains at once.
+        moving = merges.selectExpr("community AS into")
+        merged = rights.join(merges.join(moving, "into", "left_anti"), "community", "left")
+        merged = merged.selectExpr("node", "degree", "coalesce(into, community) AS community")
+        spent = [lefts, rights, merges]
+    lefts, rights = (
+        side.select(F.lit(name).alias("side"), "node", "community")
+        for name, side in zip(names, (lefts, rights))
     )
+    return Communities(lefts.union(rights), modularity)

@@ -1,88 +1,100 @@
-"""Distances from a set of sources, in a graph given as groups of mutually linked nodes."""
+"""Distances from a set of sources, in a graph given as groups of mutually linked nodes.
 
-from __future__ import annotations
+Nodes and groups are both *vertices*, so a group's members are never paired up. Each stretch of
+vertices with just two links is first made a single *run*, by repeated doubling. The search then
+steps from junction to junction, and a chain of any length costs it one step.
+"""
 
-from collections import defaultdict
-from itertools import count
+from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.graphs import connected_components, spokes
 from tunemill.operators.groups import union_all
 from tunemill.operators.joins import join_summary
-from tunemill.sources.scratch import materialize, materialize_measured
+from tunemill.sources.scratch import materialize_measured, release
 
-# After this many hops the search is in the graph's long tails, which it then tries to cut short.
-TAIL_AFTER_HOPS = 16
-
-# The most memberships that one task searches on its own.
-TAIL_ROWS = 500_000
 
+def _arcs(memberships: DataFrame, starts: DataFrame) -> DataFrame:
+    """Every link in both directions. It is ``open`` if its ``head`` is no junction or source."""
+    shared = memberships.groupBy("group").count().where("count > 1").select("group")
+    arcs = join_summary(memberships, shared, ["group"]).selectExpr(
+        "stack(2, node, group, group, node) AS (tail, head)"
+    )
+    passages = arcs.groupBy("head").count().where("count = 2").join(starts, "head", "left_anti")
+    return join_summary(arcs, passages, ["head"], "left").selectExpr(
+        "tail", "head AS first", "tail AS last", "head", "1 AS length", "count IS NOT NULL AS open"
+    )
 
-def nearest_sources(
-    memberships: DataFrame, sources: DataFrame, tail_rows: int = TAIL_ROWS
-) -> DataFrame:
-    """``node``, ``hops`` and the least ``source`` at that distance, for every reachable node.
 
-    ``memberships`` has ``node`` and ``group``; nodes that share a group are one hop apart. The
-    search walks through the groups, so a group's members are never paired up. It reads the
-    memberships at every hop, so they should be materialized.
-    """
-    start = sources.distinct().selectExpr("node", "0 AS hops", "node AS source")
-    frontier = previous = materialize(start)
-    found = [frontier]
-    for hops in count(1):
-        least = F.min("source").alias("source")
-        groups = memberships.join(frontier, "node").groupBy("group").agg(least)
-        # Links go both ways, so a step can only lead back into the last two rings.
-        ring, seen = materialize_measured(
-            join_summary(memberships, groups, ["group"])
-            .groupBy("node")
-            .agg(F.lit(hops).alias("hops"), least)
-            .join(frontier.union(previous), "node", "left_anti")
+def _runs(arcs: DataFrame) -> tuple[DataFrame, int]:
+    """Extend every arc up to the next junction, and count the runs. Those in a ring stay open."""
+    runs, seen = materialize_measured(arcs, open=F.count_if("open"))
+    before = None
+    while seen["open"] not in (0, before):
+        shorter, before = runs, seen["open"]
+        onward = F.expr("one.head = other.tail AND one.last != other.first")
+        doubled = (
+            runs.where("open")
+            .alias("one")
+            .join(runs.alias("other"), onward)
+            .selectExpr(
+                "one.tail",
+                "one.first",
+                "other.last",
+                "other.head",
+                "one.length + other.length",
+                "other.open",
+            )
         )
-        if not seen["rows"]:
-            return union_all(found)
-        if hops % TAIL_AFTER_HOPS == 0:
-            behind = materialize(union_all(found))
-            ahead = materialize(memberships.join(behind, "node", "left_anti"))
-            finished, memberships = _finish_tails(ahead, ring, tail_rows)
-            found = [behind, finished]
-        found.append(ring)
-        previous, frontier = frontier, ring
+        runs = runs.where("NOT open").union(doubled)
+        runs, seen = materialize_measured(runs, open=F.count_if("open"))
+        release(shorter)
+    return runs, seen["rows"]
 
 
-def _finish_tails(ahead: DataFrame, ring: DataFrame, tail_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Search each small connected part of what lies ahead in a task, not in a job for every hop.
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+    """``node``, ``hops`` and the least ``source`` at that distance, for every reachable node.
 
-    Returns the nodes found that way, and the memberships of the parts that are still too large.
+    ``memberships`` has distinct pairs of ``node`` and ``group``; nodes that share a group are one
+    hop apart. It is read several times, so it should be materialized.
     """
-    parts = connected_components(spokes(ahead, "node", "group")).drop("size")
-    placed = materialize(ahead.join(parts, "node").join(ring, "node", "left"))
-    sizes = placed.groupBy("component").agg(
-        (F.count("*") <= tail_rows).alias("small"), (F.count("hops") > 0).alias("entered")
+    types = dict(memberships.dtypes)
+    as_node, as_group = (
+        F.struct(*(F.expr(n if n == own else "NULL").cast(types[n]).alias(n) for n in types))
+        for own in ("node", "group")
     )
-    placed = join_summary(placed, sizes.where("entered"), ["component"])
-    # Pandas would turn whole numbers with nulls among them into floats.
-    small = placed.where("small").withColumn("source", F.coalesce("source", "node"))
-    finished = small.groupBy("component").applyInPandas(_search_tail, ring.schema)
-    return materialize(finished), materialize(placed.where("NOT small").select("node", "group"))
-
-
-def _search_tail(tail: pd.DataFrame) -> pd.DataFrame:
-    groups_of, members_of = defaultdict(list), defaultdict(list)
-    for node, group in zip(tail["node"], tail["group"]):
-        groups_of[node].append(group)
-        members_of[group].append(node)
-    # Started in order of source, the queue reaches every node first from its least source.
-    entries = tail.dropna().drop_duplicates("node").sort_values("source")
-    queue = list(zip(entries["node"], entries["hops"].astype(int), entries["source"]))
-    reached = set(entries["node"])
-    for node, hops, source in queue:
-        for group in groups_of[node]:
-            fresh = set(members_of.pop(group, ())) - reached
-            reached |= fresh
-            queue += [(member, hops + 1, source) for member in fresh]
-    return pd.DataFrame(queue, columns=["node", "hops", "source"]).iloc[len(entries) :]
+    known = sources.distinct().select(
+        as_node.alias("head"),
+        F.lit(0).alias("steps"),
+        F.col("node").alias("source"),
+        F.lit(True).alias("improved"),
+    )
+    vertices = memberships.select(as_node.alias("node"), as_group.alias("group"))
+    runs, run_count = _runs(_arcs(vertices, known.select("head")))
+    settled, spent = [], []
+    while True:
+        offers = runs.join(known.where("improved"), "head").selectExpr(
+            "tail", "steps + length", "source", "true"
+        )
+        known, seen = materialize_measured(
+            known.withColumn("improved", F.lit(False))
+            .union(offers)
+            .groupBy("head")
+            .agg(F.min(F.struct("steps", "source", "improved")).alias("best"))
+            .select("head", "best.*"),
+            nearest=F.min(F.when(F.col("improved"), F.col("steps"))),
+        )
+        release(*spent)
+        spent = [known]
+        if seen["nearest"] is None:
+            found = union_all([*settled, known]).where("head.node IS NOT NULL")
+            return found.selectExpr("head.node", "int(steps DIV 2) AS hops", "source")
+        # What lies behind the frontier is final. Once that is much, later steps are spared it.
+        if 8 * seen["rows"] >= run_count:
+            behind = F.col("steps") < seen["nearest"]
+            settled.append(known.where(behind))
+            ahead = runs.join(settled[-1].selectExpr("head AS tail"), "tail", "left_anti")
+            spent, known = [runs], known.where(~behind)
+            runs, seen = materialize_measured(ahead.select("tail", "head", "length"))
+            run_count = seen["rows"]

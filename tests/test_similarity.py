@@ -14,6 +14,8 @@ from tunemill.models.tracks import mood_points
 from tunemill.operators.neighbours import nearest_neighbours
 from tunemill.operators.overlaps import SetOverlaps
 from tunemill.operators.spelling import near_spellings
+from tunemill.sources.folders import child_names
+from tunemill.sources.scratch import scratch_folder, scratch_scope
 from tunemill.sources.tables import InputTables
 
 
@@ -55,6 +57,20 @@ def test_overlaps_are_exact_however_the_work_is_split(spark, limits):
     assert_same_rows([(*sorted(p[:2]), *p[2:]) for p in rows_of(overlaps.similar(0.3, 3))], similar)
 
 
+def test_a_few_listeners_of_everything_do_not_pair_all_artists(spark):
+    artists = 4200
+    memberships = spark.range(10 * artists).selectExpr("id DIV 10", "if(id % 10 < 3, id % 10, id)")
+    with scratch_scope(spark):
+        overlaps = SetOverlaps(memberships)
+        assert rows_of(overlaps.similar(0.3, 10)) == []
+        best = rows_of(overlaps.strongest(2), "owner", "other", "shared")
+        scope = scratch_folder(spark, "probe").rpartition("/")[0]
+        staged = [spark.read.parquet(f"{scope}/{name}").count() for name in child_names(spark, scope)]
+    assert max(staged) <= 10 * artists
+    expected = [(a, b, 3) for a in range(artists) for b in [n for n in range(3) if n != a][:2]]
+    assert_same_rows(best, expected)
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

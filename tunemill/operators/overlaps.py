@@ -4,9 +4,10 @@ A member's *basket* lists the sets it belongs to. Each set receives its members'
 counts them with numpy and sends on only the partners that can matter. A set with too many entries
 for one task is counted in parts.
 
-A *wide* member, one in thousands of sets, gets no basket, since its cost would be quadratic. Its
+A *wide* member, one in very many sets, gets no basket, since its cost would be quadratic. Its
 share is added afterwards, only for the pairs still in the running. Pairs that share nothing but
-wide members are found by a separate search. No member and no set is ever left out.
+wide members are found by a separate search, which exact bounds prune and which is joined in tiles.
+No member and no set is ever left out.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.operators.groups import first_per_key, top_per_key
-from tunemill.operators.joins import join_summary
-from tunemill.operators.ordered import fill_keys
+from tunemill.operators.joins import join_summary, left_join_many
+from tunemill.operators.ordered import fill_keys, look_back, total
 from tunemill.sources.scratch import materialize, materialize_measured
 
-BASKET_SETS = 4096
+BASKET_SETS = 1024
 PART_ENTRIES = 1_000_000
 
 
@@ -77,15 +78,16 @@ class SetOverlaps:
         self._wide = None
         if (seen["widest"] or 0) > basket_sets:
             self._wide = materialize(
-                self._pairs.where("is_wide").select("a", "member", "size", "wide")
+                self._pairs.where("is_wide").select("a", "member", "degree", "size", "wide")
             )
 
     def strongest(self, count: int) -> DataFrame:
         """Each set's partners by ``place``: most shared members first, then smaller sets."""
-        pairs = self._narrow_counts(self._pairs, least=F.lit(1), top=count, smaller_only=False)
+        pairs = self._narrow_counts(self._pairs, least=F.lit(1), top=count)
         if self._wide is not None:
-            pairs = materialize(pairs)
-            pairs = self._with_wide(pairs, self._best_by_wide_members(pairs, count))
+            pairs = materialize(self._with_wide(pairs))
+            extra = self._best_by_wide_members(pairs, count).join(pairs, ["a", "b"], "left_anti")
+            pairs = pairs.union(self._with_wide(extra.selectExpr("a", "b", "0L AS shared")))
         return self._described(top_per_key(pairs, ["a"], [F.desc("shared"), "b"], count), "place")
 
     def similar(self, jaccard: float, least_size: int = 1) -> DataFrame:
@@ -94,19 +96,20 @@ class SetOverlaps:
         needed = F.ceil(F.col("size") * (jaccard - 1e-12))
         large = F.col("size") >= least_size
         pairs = self._narrow_counts(
-            self._pairs.where(large), least=needed - F.col("wide"), top=0, smaller_only=True
+            self._pairs.where(large), least=needed - F.col("wide"), top=0, least_size=needed
         )
         if self._wide is not None:
-            mostly_wide = self._wide.where(large & (F.col("wide") >= needed))
-            partners = mostly_wide.selectExpr("member", "a AS b", "size AS b_size")
-            fits = (F.col("b") < F.col("a")) & (F.col("b_size") >= needed)
-            pairs = self._with_wide(pairs, mostly_wide.join(partners, "member").where(fits))
+            extra = self._similar_by_wide_members(self._wide.where(large), jaccard)
+            pairs = self._with_wide(pairs.union(extra.selectExpr("a", "b", "0L")))
         return self._described(pairs).where(F.col("jaccard") >= jaccard)
 
     def _narrow_counts(
-        self, pairs: DataFrame, least: Column, top: int, smaller_only: bool
+        self, pairs: DataFrame, least: Column, top: int, least_size: Column | None = None
     ) -> DataFrame:
-        """``a``, ``b`` and the members they share, leaving out wide members."""
+        """``a``, ``b`` and the members they share, leaving out wide members.
+
+        With ``least_size``, a set receives only the smaller partners that have at least that size.
+        """
         whole = F.col("parts") == 1
         receiver = F.struct(
             "a",
@@ -114,14 +117,19 @@ class SetOverlaps:
             F.when(whole, F.greatest(least, F.lit(1))).otherwise(1).alias("least"),
             F.when(whole, top).otherwise(0).alias("top"),
             "wide",
+            "size",
+            (F.lit(0) if least_size is None else least_size).alias("least_size"),
         )
-        basket = F.slice("basket", 1, "pos") if smaller_only else F.col("basket")
+        basket = F.col("basket")
+        if least_size is not None:
+            smaller = F.slice(basket, 1, "pos")
+            basket = F.filter(smaller, lambda _, n: F.col("sizes")[n] >= F.col("col.least_size"))
         parts = (
             pairs.where("NOT is_wide")
             .groupBy("member")
             .agg(F.sort_array(F.collect_list(receiver)).alias("receivers"))
-            .withColumn("basket", F.col("receivers.a"))
-            .select("basket", F.posexplode("receivers"))
+            .withColumns({"basket": F.col("receivers.a"), "sizes": F.col("receivers.size")})
+            .select("basket", "sizes", F.posexplode("receivers"))
             .select("col.*", basket.alias("basket"))
             .groupBy("a", "part", "least", "top", "wide")
             .agg(F.flatten(F.collect_list("basket")).alias("entries"))
@@ -129,7 +137,29 @@ class SetOverlaps:
         counts = parts.mapInArrow(_count_partners, "a bigint, b bigint, shared bigint")
         return counts.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
-    def _best_by_wide_members(self, narrow: DataFrame, count: int) -> DataFrame:
+    @staticmethod
+    def _similar_by_wide_members(wide: DataFrame, jaccard: float) -> DataFrame:
+        """The pairs that wide members alone might make similar enough.
+
+        With each set's wide members in one order, rarest first, a pair can share no more of them
+        than either has left from the first common one on. That must be ``j / (1 + j)`` of both
+        sizes together, so only the first few members of mostly wide sets are joined at all.
+        """
+        least = jaccard - 1e-12
+        share = least / (1 + least)
+        mostly_wide = wide.where(F.col("wide") >= least * F.col("size"))
+        ordered = look_back(mostly_wide, ["a"], ["degree", "member"], {"passed": total(F.lit(1))})
+        larger = materialize(
+            ordered.selectExpr("member", "a", "size", "wide - passed AS remaining").where(
+                F.col("remaining") >= least * F.col("size")
+            )
+        )
+        smaller = larger.where(F.col("remaining") >= 2 * share * F.col("size"))
+        met = left_join_many(larger, smaller.toDF("member", "b", "b_size", "b_remaining"), "member")
+        room = F.least("remaining", "b_remaining") >= share * (F.col("size") + F.col("b_size"))
+        return met.where((F.col("b") < F.col("a")) & room)
+
+    def _best_by_wide_members(self, counted: DataFrame, count: int) -> DataFrame:
         """Each set's best partners if only wide members counted.
 
         Other members only add to an overlap, so a partner that has none must be among these. Sets
@@ -142,7 +172,7 @@ class SetOverlaps:
         kinds = materialize(wide.groupBy("a", "wide").agg(digest.alias("kind")))
         # A set is settled if enough partners already share more than wide members could give.
         settled = (
-            narrow.join(kinds, "a")
+            counted.join(kinds, "a")
             .where("shared > wide")
             .groupBy("a")
             .count()
@@ -152,18 +182,17 @@ class SetOverlaps:
         asking = first_per_key(open_sets, ["kind"], ["a"]).select("a", "kind").join(wide, "a")
         smallest = top_per_key(kinds, ["kind"], ["a"], count + 1)
         offered = wide.join(smallest, "a", "left_semi").selectExpr("member", "a AS b")
-        shared = asking.join(offered, "member").groupBy("kind", "b").count()
+        met = left_join_many(
+            materialize(asking.select("member", "kind")), materialize(offered), "member"
+        )
+        shared = met.groupBy("kind", "b").count()
         best = top_per_key(shared, ["kind"], [F.desc("count"), "b"], count + 1)
         return join_summary(open_sets, best, ["kind"]).where("a != b")
 
-    def _with_wide(self, narrow: DataFrame, extra: DataFrame) -> DataFrame:
-        """Full counts for both frames' pairs, probing from the set with fewer wide members."""
+    def _with_wide(self, narrow: DataFrame) -> DataFrame:
+        """Add their wide members to pairs' counts, probing from the set with fewer of them."""
         wide = self._wide.select("a", "member")
-        pairs = materialize(
-            narrow.union(extra.selectExpr("a", "b", "0L"))
-            .groupBy("a", "b")
-            .agg(F.max("shared").alias("shared"))
-        )
+        pairs = materialize(narrow.groupBy("a", "b").agg(F.max("shared").alias("shared")))
         found = (
             pairs.join(self._sets.select("a", "wide"), "a")
             .join(self._sets.selectExpr("a AS b", "wide AS b_wide"), "b")

@@ -84,6 +84,33 @@ def test_popularity_is_predicted_better_than_by_the_mean(spark, small_dir):
     assert quality["error"] <= 0.8 * quality["baseline_error"]
 
 
+def test_every_one_of_hundreds_of_genres_tells_on_popularity(spark):
+    listings = spark.range(6000).selectExpr(
+        "id AS line_no",
+        "string(id) AS track_id",
+        "'A' AS artists",
+        "'One' AS track_name",
+        "string(id % 301) AS track_genre",
+        "string(pmod(hash(id % 301), 100)) AS popularity",
+    )
+    assert tracks.popularity_quality(tracks.predict_popularity(listings))["error"] < 0.1
+
+
+def test_plays_of_long_ago_still_reach_the_forecast_and_the_trial_model(spark, tiny_dir):
+    tables = InputTables(spark, tiny_dir)
+    plays, long_ago = loadable_plays(tables), {"listened_at": F.lit(at("2023-11-01"))}
+    more = plays.union(plays.where("hash(user_id) % 2 = 0").withColumns(long_ago))
+    models = (
+        lambda rows: PlayForecast(rows, queries.FORECAST_FROM).predict(),
+        lambda rows: listeners.predict_conversion(
+            tables.subscriptions, rows, queries.FEBRUARY, queries.MARCH
+        ),
+    )
+    for model in models:
+        one, other = ([row[-1] for row in sorted(rows_of(model(rows)))] for rows in (plays, more))
+        assert len(one) == len(other) and one != pytest.approx(other, rel=1e-6)
+
+
 def test_odd_listings_are_all_predicted(spark, odd_dir):
     cleaned = sql_rows(
         odd_dir,

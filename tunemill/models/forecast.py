@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.functions import measures
-from tunemill.functions.dates import Days, utc_day
+from tunemill.functions.dates import midnight, utc_day
 from tunemill.sources.scratch import materialize
 
-HISTORY_DAYS = 112
 HALF_LIFE_DAYS = 14
 ACTIVE_DAYS = 28
 
@@ -20,15 +19,15 @@ class PlayForecast:
     """An artist's recent share of all plays, times all plays expected on that weekday.
 
     Most artists have too few plays to show a weekly rhythm of their own, so they borrow that of
-    the whole service. Both factors weigh recent days more. Nothing after ``last_day`` is learned.
+    the whole service. Both factors use all days up to ``last_day``, and weigh recent ones more.
     """
 
     def __init__(self, plays: DataFrame, last_day: date, horizon: int = 14):
         self.last_day = last_day
         self.ahead = [last_day + timedelta(days=n + 1) for n in range(horizon)]
-        span = Days(last_day - timedelta(days=HISTORY_DAYS - 1), self.ahead[-1])
+        end = midnight(self.ahead[-1] + timedelta(days=1))
         self._daily = materialize(
-            plays.where(span.hold("listened_at"))
+            plays.where(F.col("listened_at") < end)
             .groupBy("artist_id", utc_day("listened_at").alias("day"))
             .agg(measures.plays())
         )

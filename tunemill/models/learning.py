@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,8 +12,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The commonest values of a category get an indicator each; all others share the baseline.
-CATEGORY_LEVELS = 64
+from tunemill.sources.scratch import materialize_measured
+
+log = logging.getLogger(__name__)
 
 # Just enough shrinkage to keep a fit well defined on tiny or collinear data.
 RIDGE = 1e-4
@@ -26,13 +28,65 @@ class Encoding:
     rows: int
 
 
+@dataclass(frozen=True)
+class LevelEffects:
+    """For each category, a table of how far each of its values moves the label from its mean."""
+
+    tables: dict[str, DataFrame]
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that ``attach`` adds."""
+        return [f"{category}_effect" for category in self.tables]
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the effects. Null is a value like any other, and an unseen value has no effect."""
+        for (category, table), column in zip(self.tables.items(), self.columns):
+            joined = rows.join(table, F.col(category).eqNullSafe(F.col("_level")), "left")
+            rows = joined.select(*rows.columns, F.zeroifnull("_effect").alias(column))
+        return rows
+
+
+def learn_level_effects(training: DataFrame, categories: Sequence[str], label: str) -> LevelEffects:
+    """Encode every value of each category, however many there are, by its smoothed mean label.
+
+    A value's mean is shrunk the more, the rarer it is and the more labels vary within values
+    rather than between them.
+    """
+    outcome, rows, mean = F.col(label).cast("double"), F.col("n"), F.col("mean")
+    tables = {}
+    for category in categories:
+        levels, seen = materialize_measured(
+            training.groupBy(F.col(category).alias("_level")).agg(
+                F.count("*").alias("n"), F.avg(outcome).alias("mean"), F.var_pop(outcome).alias("v")
+            ),
+            centre=F.sum(rows * mean) / F.sum(rows),
+            squares=F.sum(rows * mean * mean) / F.sum(rows),
+            within=F.try_divide(F.sum(rows * F.col("v")), F.sum(rows - 1)),
+        )
+        centre = seen["centre"] or 0.0
+        between = (seen["squares"] or 0.0) - centre**2
+        informative = between > 0 and seen["within"] is not None
+        trust = rows / (rows + seen["within"] / between) if informative else F.lit(0.0)
+        tables[category] = levels.select("_level", (trust * (mean - centre)).alias("_effect"))
+    return LevelEffects(tables)
+
+
+def report_fit(name: str, iterations: int, limit: int) -> None:
+    """Log whether a fit converged or was stopped by its iteration limit."""
+    if iterations < limit:
+        log.info("The fit of %s converged after %d iterations", name, iterations)
+    else:
+        log.warning("The fit of %s had not converged after %d iterations", name, iterations)
+
+
 def learn_encoding(
-    training: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()
+    training: DataFrame, numeric: Sequence[str], unscaled: Sequence[str] = ()
 ) -> Encoding:
     """Learn, in one pass, an encoding that copes with null, wild and unseen values.
 
     A number is clipped to its 1st and 99th training percentiles and scaled to that range; a null
-    counts as the median.
+    counts as the median. The ``unscaled`` columns are taken as they are.
     """
     seen = training.agg(
         F.count("*").alias("_rows"),
@@ -40,17 +94,13 @@ def learn_encoding(
             F.percentile_approx(F.col(n).cast("double"), [0.01, 0.5, 0.99], 1000).alias(n)
             for n in numeric
         ),
-        *(F.expr(f"approx_top_k({c}, {CATEGORY_LEVELS}).item").alias(c) for c in categorical),
     ).first()
     parts = []
     for name in numeric:
         low, median, high = seen[name] or (0.0, 0.0, 0.0)
         clipped = f"least(greatest(coalesce(double({name}), {median!r}D), {low!r}D), {high!r}D)"
         parts.append(F.expr(f"({clipped} - {median!r}D) / {(high - low) or 1.0!r}D"))
-    for name in categorical:
-        levels = sorted(level for level in seen[name] if level is not None)
-        parts += [F.col(name).eqNullSafe(level).cast("double") for level in levels]
-    return Encoding(array_to_vector(F.array(*parts)), seen["_rows"])
+    return Encoding(array_to_vector(F.array(*parts, *unscaled)), seen["_rows"])
 
 
 def with_probability(
@@ -65,9 +115,11 @@ def with_probability(
     The fit uses reweighted least squares, which needs a handful of passes over the training rows
     where gradient methods need dozens. Without training rows the chance is one half.
     """
-    encoding = learn_encoding(training, numeric, categorical)
+    effects = learn_level_effects(training, categorical, label)
+    encoding = learn_encoding(training, numeric, effects.columns)
     if not encoding.rows:
         return rows.withColumn("probability", F.lit(0.5))
+    training, rows = effects.attach(training), effects.attach(rows)
     # Pulled in by half an example, so that the fit stays finite even if all outcomes are alike.
     target = (F.col(label).cast("double") * encoding.rows + 0.5) / (encoding.rows + 1)
     examples = training.select(encoding.vector.alias("features"), target.alias("label")).persist()
@@ -78,7 +130,9 @@ def with_probability(
         model = learner.fit(examples)
     finally:
         examples.unpersist()
-    return model.transform(rows.withColumn("features", encoding.vector)).drop("features")
+    report_fit(label, model.summary.numIterations, learner.getMaxIter())
+    scored = model.transform(rows.withColumn("features", encoding.vector))
+    return scored.drop("features", *effects.columns)
 
 
 def probability_quality(scored: DataFrame, label: str) -> dict[str, float | None]:

@@ -127,7 +127,6 @@ def predict_conversion(
     listening = (
         plays.join(users, "user_id")
         .where(F.col("listened_at") < shifted("trial_at", FIRST_WEEK))
-        .where(F.col("listened_at") >= shifted("trial_at", -FIRST_WEEK))
         .groupBy("user_id")
         .agg(
             F.log1p(F.count_if(during)).alias("volume"),

@@ -1,50 +1,70 @@
-"""Recommending artists from the audiences that they share with a listener's own."""
+"""Recommending the artists that listeners of the same taste play."""
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunemill.models.learning import report_fit
 from tunemill.operators.groups import top_per_key
-from tunemill.operators.ordered import fill_keys
-from tunemill.operators.overlaps import SetOverlaps
-from tunemill.sources.scratch import materialize
+from tunemill.operators.ordered import fill_keys, look_back, total
+from tunemill.sources.scratch import materialize, materialize_measured
+
+# The factorisation works on blocks of about this many listener-artist pairs.
+BLOCK_PAIRS = 2_000_000
 
 _PAIR = ["user_id", "artist_id"]
 
 
 class Recommender:
-    """Item-to-item recommendations learned from a set of plays."""
+    """Recommendations learned from every play, without comparing artists or listeners in pairs.
+
+    Implicit matrix factorisation gives each listener a taste vector, and similar vectors are put
+    in one bucket. A listener is offered the unplayed artists that most of their bucket play.
+    """
 
     def __init__(self, plays: DataFrame):
-        self._played = materialize(plays.groupBy(*_PAIR).count())
+        self._played, seen = materialize_measured(plays.groupBy(*_PAIR).count())
+        self._pair_count = seen["rows"]
         audiences = self._played.groupBy("artist_id").agg((-F.count("*")).alias("descending"))
-        self._chart = fill_keys(audiences, "rank", ["descending", "artist_id"]).selectExpr(
-            "artist_id", "rank", "-descending AS listeners"
-        )
+        self._chart = fill_keys(audiences, "rank", ["descending", "artist_id"]).drop("descending")
+        breadths = self._played.groupBy("user_id").agg(F.count("*").alias("artists"))
+        self._listeners = fill_keys(breadths, "number", ["user_id"])
 
-    def recommend(self, count: int = 10, neighbours: int = 15) -> DataFrame:
+    def recommend(self, count: int = 10, buckets: int = 32, factors: int = 16) -> DataFrame:
         """Each listener's best unplayed artists, with their ``place`` and ``score``.
 
-        Every artist played votes for its closest ``neighbours`` with the share of its own audience
-        that also plays them. Popular artists fill any places that are left.
+        The score is the artist's number of listeners in the bucket, plus a fraction that favours
+        popular artists. Those also fill the places that a bucket has no artist for.
         """
-        related = (
-            SetOverlaps(self._played.select("artist_id", "user_id"))
-            .strongest(neighbours)
-            .join(self._chart, F.col("owner") == F.col("artist_id"))
-            # The constant keeps the audience of a barely played artist from voting with certainty.
-            .selectExpr("artist_id", "other", "shared / (listeners + 5) AS pull")
+        tastes = materialize(self._tastes(buckets, factors))
+        followed = materialize(
+            self._played.join(tastes, "user_id")
+            .groupBy("bucket", "artist_id")
+            .agg(F.count("*").alias("fans"))
+            .join(self._chart, "artist_id")
+            .selectExpr("bucket", "artist_id", "-fans AS descending", "rank AS overall")
         )
-        # Whole numbers add up the same in any order, so a rerun gives the same places.
-        votes = self._played.join(materialize(related), "artist_id").selectExpr(
-            "user_id", "other AS artist_id", "double(ceil(1e6 * pull * log1p(count))) AS score"
+        charts = look_back(followed, ["bucket"], ["descending", "overall"], {"n": total(F.lit(1))})
+        charts = charts.selectExpr(
+            "bucket", "n + 1 AS rank", "artist_id", "1 / (overall + 1) - descending AS score"
         )
-        return self._best_unplayed(votes.unionByName(self._popular(count)), count)
+        alike = self._ranks_needed(tastes, count).join(materialize(charts), ["bucket", "rank"])
+        lengths = followed.groupBy("bucket").agg(F.count("*").alias("length"))
+        # One row per bucket, so this side is always small.
+        short = tastes.join(F.broadcast(lengths), "bucket").where(f"length < artists + {count}")
+        offers = self._popular(short, count).union(alike.select(*_PAIR, "score"))
+        return self._best_unplayed(offers, count)
 
     def most_popular(self, count: int = 10) -> DataFrame:
         """The baseline: each listener's unplayed artists with the most listeners."""
-        return self._best_unplayed(self._popular(count), count)
+        return self._best_unplayed(self._popular(self._listeners, count), count)
 
     def quality(
         self, recommended: DataFrame, later_plays: DataFrame, count: int = 10
@@ -54,7 +74,7 @@ class Recommender:
             later_plays.select(*_PAIR)
             .distinct()
             .join(self._played, _PAIR, "left_anti")
-            .join(self._played.select("user_id").distinct(), "user_id")
+            .join(self._listeners, "user_id", "left_semi")
         )
         lists = {"hits": recommended, "baseline_hits": self.most_popular(count)}
         for name, rows in lists.items():
@@ -67,20 +87,40 @@ class Recommender:
         )
         return figures.first().asDict()
 
-    def _popular(self, count: int) -> DataFrame:
-        """For a listener of n artists, the top n + ``count``, of which enough are unplayed."""
-        return (
-            self._played.groupBy("user_id")
-            .agg((F.count("*") + count).alias("depth"))
-            # In two steps, so that no row holds an array as long as a machine's listening.
-            .withColumn("start", F.expr("explode(sequence(1L, depth, 1000))"))
-            .selectExpr("user_id", "explode(sequence(start, least(start + 999, depth))) AS rank")
-            .join(self._chart, "rank")
-            .selectExpr("user_id", "artist_id", "1 / (rank + 1) AS score")
+    def _tastes(self, buckets: int, factors: int) -> DataFrame:
+        """The listeners, each with the ``bucket`` of their taste vector."""
+        if not self._pair_count:
+            return self._listeners.withColumn("bucket", F.lit(0))
+        ratings = self._played.join(self._listeners, "user_id").join(self._chart, "artist_id")
+        ratings = ratings.selectExpr("number AS user", "rank AS item", "log1p(count) AS rating")
+        learner = ALS(rank=factors, maxIter=6, regParam=0.5, implicitPrefs=True, alpha=10, seed=1)
+        learner.setNumBlocks(math.ceil(self._pair_count / BLOCK_PAIRS))
+        vectors = learner.fit(materialize(ratings)).userFactors.select(
+            F.col("id").alias("number"), array_to_vector("features").alias("vector")
         )
+        directions = Normalizer(inputCol="vector", outputCol="features").transform(vectors)
+        directions = materialize(directions.drop("vector"))
+        model = KMeans(k=buckets, seed=1, tol=0.02, solver="row", predictionCol="bucket").fit(
+            directions
+        )
+        report_fit("taste buckets", model.summary.numIter, model.getMaxIter())
+        return self._listeners.join(model.transform(directions).drop("features"), "number")
+
+    @staticmethod
+    def _ranks_needed(listeners: DataFrame, count: int) -> DataFrame:
+        """For a listener of n artists, ranks 1 to n + ``count``, of which enough are unplayed."""
+        depth = F.col("artists") + count
+        # In two steps, so that no row holds an array as long as a machine's listening.
+        starts = listeners.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(1000))))
+        ranks = F.sequence("start", F.least(F.col("start") + 999, depth))
+        return starts.withColumn("rank", F.explode(ranks))
+
+    def _popular(self, listeners: DataFrame, count: int) -> DataFrame:
+        ranked = self._ranks_needed(listeners, count).join(self._chart, "rank")
+        return ranked.selectExpr(*_PAIR, "1 / (rank + 1) AS score")
 
-    def _best_unplayed(self, votes: DataFrame, count: int) -> DataFrame:
-        totals = votes.groupBy(*_PAIR).agg(F.sum("score").alias("score"))
-        unplayed = totals.join(self._played, _PAIR, "left_anti")
+    def _best_unplayed(self, offers: DataFrame, count: int) -> DataFrame:
+        scores = offers.groupBy(*_PAIR).agg(F.max("score").alias("score"))
+        unplayed = scores.join(self._played, _PAIR, "left_anti")
         best = top_per_key(unplayed, ["user_id"], [F.desc("score"), "artist_id"], count)
         return best.select("user_id", "place", "artist_id", "score")

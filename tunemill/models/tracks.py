@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tunemill.catalogue.cleaning import IS_COMPLETE, first_listings, typed_listings
 from tunemill.functions.numbers import parse_number
-from tunemill.models.learning import RIDGE, learn_encoding
+from tunemill.models.learning import RIDGE, learn_encoding, learn_level_effects, report_fit
 from tunemill.operators.neighbours import nearest_neighbours
 from tunemill.schemas import AUDIO_FEATURES
 from tunemill.sources.scratch import materialize
@@ -48,7 +48,9 @@ def moods(tracks: DataFrame, count: int = 8, seed: int = 1) -> DataFrame:
     else:
         # The default solver fails when there are fewer distinct points than clusters.
         learner = KMeans(k=count, seed=seed, maxIter=100, tol=5e-4, solver="row")
-        placed = learner.setPredictionCol("cluster_id").fit(points).transform(points)
+        model = learner.setPredictionCol("cluster_id").fit(points)
+        report_fit("moods", model.summary.numIter, learner.getMaxIter())
+        placed = model.transform(points)
     means = placed.groupBy("cluster_id").agg(*(F.avg(a).alias(f"mean_{a}") for a in MOOD_AXES))
     squares = sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in MOOD_AXES)
     # One row per cluster, so this side is always small.
@@ -82,7 +84,8 @@ def predict_genres(cleaned: DataFrame) -> DataFrame:
         )
     else:
         examples = numbering.transform(training).select("label", encoding.vector.alias("features"))
-        model = LogisticRegression(regParam=RIDGE, maxIter=50, tol=1e-4).fit(examples)
+        model = LogisticRegression(regParam=RIDGE, maxIter=100, tol=1e-4).fit(examples)
+        report_fit("genres", model.summary.totalIterations, model.getMaxIter())
         naming = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=genres)
         predicted = naming.transform(
             model.transform(tracks.withColumn("features", encoding.vector))
@@ -129,8 +132,9 @@ def predict_popularity(listings: DataFrame) -> DataFrame:
     if low == high:
         estimate = F.lit(low).cast("double")
     else:
-        encoding = learn_encoding(tracks.where(teaches), _SOUND, ["genre"])
-        tracks = tracks.withColumn("features", encoding.vector)
+        effects = learn_level_effects(tracks.where(teaches), ["genre"], "popularity")
+        encoding = learn_encoding(tracks.where(teaches), _SOUND, effects.columns)
+        tracks = effects.attach(tracks).withColumn("features", encoding.vector)
         learner = LinearRegression(labelCol="popularity", regParam=0.01, solver="normal")
         tracks = learner.fit(tracks.where(teaches)).transform(tracks)
         estimate = F.expr("least(greatest(prediction, 0D), 100D)")

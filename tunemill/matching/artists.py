@@ -118,7 +118,10 @@ def _guesses(
         .where("share > 0.5")
     )
     known = aliases.where(F.col("method") < _by("missing_word")).withColumnRenamed("name", "alias")
-    by_edits = near_spellings(unknown, known, "name", "alias").where(
+    # A shorter alias may have no edit at all, yet its short keys would match the most.
+    editable = known.where(F.length("alias") >= CHARACTERS_PER_EDIT)
+    long_enough = unknown.where(F.length("name") >= CHARACTERS_PER_EDIT - 1)
+    by_edits = near_spellings(long_enough, editable, "name", "alias").where(
         F.col("edits") * CHARACTERS_PER_EDIT <= F.length("alias")
     )
     found = {

@@ -14,6 +14,7 @@ from tunemill.catalogue.merge import Catalogue
 from tunemill.catalogue.publishing import Destination
 from tunemill.catalogue.roster import Roster
 from tunemill.catalogue.selection import Selection
+from tunemill.catalogue.sound import feature_profile
 from tunemill.definitions import definition
 from tunemill.plans.catalogue_run import run_catalogue
 from tunemill.sources.database import Database
@@ -111,13 +112,20 @@ def test_required_columns_may_not(spark):
         clean_chart_entries(numbered(spark, ["Title"], []))
 
 
-def test_a_roster_too_long_to_inline_finds_the_same_names(spark, odd_dir):
+def test_a_long_roster_finds_the_same_names(spark, odd_dir):
     tables = InputTables(spark, odd_dir)
-    roster, cleaned = Roster(tables.roster, inline_names=2), clean_listings(tables.listings)
+    others = spark.range(3000).selectExpr("concat('Nobody ', id) AS roster_name")
+    roster, cleaned = Roster(tables.roster.union(others)), clean_listings(tables.listings)
     assert_matches_definition(Selection(roster).tracks(cleaned), "select_catalogue", odd_dir)
-    assert_matches_definition(
-        audits.roster_matches(cleaned, roster), "audit_roster_matches", odd_dir
-    )
+    matches = audits.roster_matches(cleaned, roster).where("roster_name NOT LIKE 'Nobody %'")
+    assert_matches_definition(matches, "audit_roster_matches", odd_dir)
+
+
+def test_a_feature_profile_stays_finite_for_huge_values(spark):
+    rows = [(f"t{n}", "A", "One", str(n), f"{n}e300", "pop") for n in (1, 2, 3)]
+    cleaned = clean_listings(numbered(spark, [*LISTING_HEADER[:4], "tempo", "track_genre"], rows))
+    expected = ("pop", "tempo", 3, 2e300, 2e300, 1e300, 1.0)
+    assert_same_rows(rows_of(feature_profile(cleaned)), [expected])
 
 
 def test_an_empty_run_empties_the_merged_outputs_but_keeps_the_marts(spark, catalogue, tmp_path):

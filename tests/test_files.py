@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import hashlib
+import io
+import re
+import zipfile
 from functools import partial
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import deliveries
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, tuples
 from tests.odd_data import csv_bytes, zip_bytes
 from tunemill.catalogue import queries
-from tunemill.catalogue.deliveries import TRACK_LAYOUT, chart_layout, scan_delivery, scan_folder
+from tunemill.catalogue.deliveries import TRACK_LAYOUT, chart_layout, scan_delivery
 from tunemill.sources import csv_files
-from tunemill.sources.files import unpack_archives
+from tunemill.sources.csv_splits import UTF_8, record_texts
+from tunemill.sources.files import files_frame, list_files, unpack_archives
 from tunemill.streaming.queries import stream_catalogue_files
 
 both_folders = pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
@@ -75,7 +81,7 @@ def test_watched_files_give_each_track_its_first_listing(spark, request, tables)
 
 
 @pytest.mark.parametrize("split_bytes", [61, 500])
-def test_a_file_can_be_split_anywhere_even_inside_quotes(spark, settings, tmp_path, split_bytes):
+def test_a_file_can_be_split_anywhere_even_inside_quotes(spark, tmp_path, split_bytes):
     rng = Random(8)
     pieces = [
         "a",
@@ -96,17 +102,77 @@ def test_a_file_can_be_split_anywhere_even_inside_quotes(spark, settings, tmp_pa
     ]
     content = b"\r\n" + csv_bytes(rows[:99]) + b'\n12" Mix,"a"b,c""\n\r\n' + csv_bytes(rows[99:])
     (tmp_path / "large.csv").write_bytes(content)
-    settings(
-        {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 0}
-    )
-    lines = csv_files.read_lines(spark.read, str(tmp_path), csv_files.UTF_8).persist()
-    assert lines.select("split").distinct().count() > 10
-    settings({"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.files.openCostInBytes": "4m"})
-    found = sorted(rows_of(csv_files.csv_records(lines), "record_no", "fields"))
-    lines.unpersist()
+    files = files_frame(spark, list_files(spark, str(tmp_path)))
+    texts = record_texts(files, UTF_8, split_bytes)
+    found = sorted(rows_of(texts.select("record_no", csv_files.split_fields(F.col("text")))))
     assert found == list(enumerate(deliveries.records(content, "utf-8")))
 
 
+@pytest.mark.parametrize("split_bytes", [37, 1 << 20])
+def test_an_unclosed_quote_gives_its_lines_one_by_one(spark, tmp_path, split_bytes):
+    # Made-up damage: one quote closes far too late, and the last never does.
+    stray = ['a,"open', *(f"line,{n}" for n in range(40))]
+    lines = ["h,i", *stray, 'late",b', '"two', 'lines"', *stray]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    (tmp_path / "b.csv").write_text('h\n"open\nend\n')
+    files = files_frame(spark, list_files(spark, str(tmp_path)))
+    found = record_texts(files, UTF_8, split_bytes, max_record_bytes=100)
+    expected = [(0, False, "h,i"), (0, False, "h"), (2, False, '"two\nlines"')]
+    expected += [(1, True, line) for line in (*stray, 'late",b', '"open', "end")]
+    expected += [(3, True, line) for line in stray]
+    assert_same_rows(rows_of(found, "record_no", "unclosed", "text"), expected)
+
+
+def test_every_file_of_a_real_folder_is_read_or_rejected_under_its_own_name(spark, tmp_path):
+    header = b"track_id,artists,track_name\n"
+    readable = ["_late.csv", ".dot.csv", "a%20b.csv", "a b.csv", "a+b:[1]*#?.csv"]
+    contents = {name: header + b"t1,A,One\n" for name in readable}
+    contents |= {"empty.csv": b"", "blank.csv": b"\n\r\n", "void.zip": b"", "notes.txt": b"x"}
+    contents["quote.csv"] = header + b't1,A,"One\nt2,B,Two\n'
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    scan = scan_delivery(spark, str(tmp_path), TRACK_LAYOUT)
+    assert_same_rows(rows_of(scan.records, "file_name"), [(name,) for name in readable])
+    assert sorted(rows_of(scan.rejected, "file_name", "reason")) == [
+        ("blank.csv", "empty file"),
+        ("empty.csv", "empty file"),
+        ("quote.csv", "unclosed quote"),
+        ("quote.csv", "unclosed quote"),
+        ("void.zip", "unreadable archive"),
+    ]
+    assert_same_rows(rows_of(scan.files, "file_name"), [(name,) for name in contents])
+
+
+def accounted_for(folder: str, name: str, content: bytes) -> tuple:
+    """A file's outcome, records, surplus records, play column and whether it lacks one."""
+    if not name.endswith(".csv") or folder not in ("tracks", "chart"):
+        return "ignored", None, None, None, None
+    is_chart = folder == "chart"
+    header, *body = deliveries.records(content, "latin-1" if is_chart else "utf-8-sig") or [[]]
+    names = [field.lower().replace(" ", "_") for field in header]
+    if not ({"track"} if is_chart else {"track_id", "artists", "track_name"}) <= set(names):
+        return "missing_column" if header else "empty", None, None, None, None
+    surplus = sum(len(record) > len(header) for record in body)
+    plays = next((name for name in names if re.search("platform_stream|^streams$", name)), None)
+    return "read", len(body) - surplus, surplus, *((plays, not plays) if is_chart else [None] * 2)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+def test_the_manifest_accounts_for_every_file_and_member(spark, request, tables):
+    data_dir, expected = request.getfixturevalue(tables), []
+    for name, folder, content in tuples(pq.read_table(f"{data_dir}/landing_files.parquet")):
+        outcome, *details = accounted_for(folder, name, content)
+        if name.endswith(".zip"):
+            outcome = "unpacked" if zipfile.is_zipfile(io.BytesIO(content)) else "unreadable"
+        expected.append((folder, name, None, outcome, *details))
+        if outcome == "unpacked":
+            archive = zipfile.ZipFile(io.BytesIO(content))
+            for member in archive.namelist():
+                account = accounted_for(folder, member, archive.read(member))
+                expected.append((folder, name, member, *account))
+    assert_same_rows(rows_of(queries.delivery_manifest(spark, data_dir)), expected)
+
+
 def test_rejected_files_records_and_archives_are_reported(spark, tmp_path):
     good = b"track_id,artists,track_name\nt1,A,One\nt2,B,Two,\n"
     (tmp_path / "a.csv").write_bytes(b"Track Name,artist\nOne,A\n")
@@ -126,7 +192,7 @@ def test_rejected_files_records_and_archives_are_reported(spark, tmp_path):
 
 def test_the_play_counter_of_another_platform_can_be_named(spark, tmp_path):
     (tmp_path / "chart.csv").write_bytes(b"Track,Radio Streams,Jukebox Streams\nOne,1,2\n")
-    scan = scan_folder(spark, str(tmp_path), chart_layout("jukebox_stream"))
+    scan = scan_delivery(spark, str(tmp_path), chart_layout("jukebox_stream"))
     assert rows_of(scan.records, "platform_streams") == [("2",)]
 
 
@@ -147,8 +213,9 @@ def test_a_damaged_archive_gives_all_of_its_members_or_none(spark, tmp_path):
         (source / f"{spot}.zip").write_bytes(
             packed[:spot] + bytes([byte ^ 0x84]) + packed[spot + 1 :]
         )
-    unpacked = unpack_archives(spark, str(source), str(target))
-    stored = rows_of(unpacked.members, "file_name", "member_name", "stored_name")
+    unpacked = unpack_archives(spark, list_files(spark, str(source)), str(target))
+    stored_name = F.substring_index("uri", "/", -1)
+    stored = rows_of(unpacked.members.select("file_name", "member_name", stored_name))
     unreadable = {name for name, in rows_of(unpacked.unreadable, "file_name")}
     assert stored and unreadable and not unreadable & {row[0] for row in stored}
     assert {file.name for file in (tmp_path / "deep").rglob("*.*")} == {row[2] for row in stored}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tunemill.catalogue.cleaning import (
@@ -13,41 +13,59 @@ from tunemill.catalogue.cleaning import (
     clean_chart_entries,
     first_listings,
     standard_listings,
+    typed_listings,
 )
-from tunemill.catalogue.marts import coverage
 from tunemill.catalogue.merge import Catalogue
 from tunemill.catalogue.roster import Roster
 from tunemill.catalogue.selection import Selection
+from tunemill.functions.numbers import sum_or_zero
 from tunemill.functions.text import credit_pieces
-from tunemill.operators.groups import union_all
+from tunemill.session import run_together
+from tunemill.sources.scratch import materialize, materialize_measured
 
 
-def stage_counts(
-    listings: DataFrame,
-    entries: DataFrame,
-    selection: Selection,
-    catalogue: Catalogue,
-    order: Sequence[str] = LINE_ORDER,
-) -> DataFrame:
-    """``stage`` and ``row_count`` for each step from the raw inputs to their ``catalogue``."""
-    firsts = selection.with_tests(first_listings(listings, order))
-    tallies = [
-        listings.selectExpr("count(*) AS tracks_read", "count(*) AS tracks_duplicate"),
-        firsts.withColumn("complete", F.expr(IS_COMPLETE)).selectExpr(
-            "-count(*) AS tracks_duplicate",
-            "count_if(complete) AS tracks_cleaned",
-            "count_if(complete AND by_genre) AS tracks_by_genre",
-            "count_if(complete AND by_roster) AS tracks_by_roster",
-            "count_if(complete AND (by_genre OR by_roster)) AS tracks_selected",
-        ),
-        entries.selectExpr("count(*) AS chart_read"),
-        clean_chart_entries(entries).selectExpr("count(*) AS chart_cleaned"),
-        catalogue.chart.selectExpr("count(*) AS chart_selected"),
-        coverage(catalogue),
-    ]
-    stacked = union_all(tallies)
-    totals = stacked.agg(*(F.sum(stage).alias(stage) for stage in stacked.columns))
-    return totals.unpivot([], None, "stage", "row_count")
+def counted_catalogue(
+    listings: DataFrame, entries: DataFrame, selection: Selection, order: Sequence[str] = LINE_ORDER
+) -> tuple[Catalogue, dict[str, int]]:
+    """The stored catalogue of these inputs, and the rows at each step on the way to it.
+
+    The steps are counted while they run, so none of them runs twice.
+    """
+    tracks_seen, chart_seen = Observation(), Observation()
+    complete = F.expr(IS_COMPLETE)
+    firsts = selection.with_tests(first_listings(listings, order)).observe(
+        tracks_seen,
+        F.count("*").alias("firsts"),
+        F.count_if(complete).alias("tracks_cleaned"),
+        F.count_if(complete & F.col("by_genre")).alias("tracks_by_genre"),
+        F.count_if(complete & F.col("by_roster")).alias("tracks_by_roster"),
+        F.count_if(complete & F.expr("by_genre OR by_roster")).alias("tracks_selected"),
+    )
+    titled = clean_chart_entries(entries).observe(chart_seen, F.count("*").alias("chart_cleaned"))
+    selected = Catalogue.of_cleaned(typed_listings(firsts.where(complete)), titled, selection)
+    tracks, (chart, kept), tracks_read, chart_read = run_together(
+        listings.sparkSession,
+        lambda: materialize(selected.tracks),
+        lambda: materialize_measured(selected.chart),
+        listings.count,
+        entries.count,
+    )
+    weights, merged = materialize_measured(
+        Catalogue(tracks, chart).weighted(),
+        merged=sum_or_zero("weight"),
+        with_plays=sum_or_zero("counted_rows"),
+    )
+    track_steps = tracks_seen.get
+    return Catalogue(tracks, chart, weights), {
+        "tracks_read": tracks_read,
+        "tracks_duplicate": tracks_read - track_steps.pop("firsts"),
+        **track_steps,
+        "chart_read": chart_read,
+        **chart_seen.get,
+        "chart_selected": kept["rows"],
+        "merged": merged["merged"],
+        "merged_with_plays": merged["with_plays"],
+    }
 
 
 def match_fanout(catalogue: Catalogue) -> DataFrame:

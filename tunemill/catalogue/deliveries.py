@@ -2,31 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.catalogue.cleaning import ABSENT_FIELD_TEXT
 from tunemill.operators.groups import union_all
 from tunemill.schemas import LISTING_FIELDS
-from tunemill.sources.csv_files import (
-    LATIN_1,
-    UTF_8,
-    CsvLayout,
-    CsvScan,
-    named,
-    read_lines,
-    require_csv,
-    scan_csv,
-)
-from tunemill.sources.files import unpack_archives
-from tunemill.sources.folders import holds_files
-from tunemill.sources.scratch import scratch_folder
+from tunemill.sources.csv_files import SURPLUS_FIELDS, CsvLayout, named, scan_csv
+from tunemill.sources.csv_splits import LATIN_1, UTF_8
+from tunemill.sources.files import DeliveredFile, files_frame, list_files, unpack_archives
+from tunemill.sources.scratch import materialize_measured, scratch_folder
 
 # The order of the records in a delivery, which decides the first listing of a track.
 DELIVERY_ORDER = ("file_name", "member_name", "record_no")
 
 PLAYS_HEADER = "platform_stream"
 
+_ORIGIN = ("folder", "file_name", "member_name")
+
 TRACK_LAYOUT = CsvLayout(
     encoding=UTF_8,
     columns={field: named(field) for field in LISTING_FIELDS},
@@ -52,44 +48,89 @@ def chart_layout(plays_header: str = PLAYS_HEADER) -> CsvLayout:
     )
 
 
-def scan_folder(spark: SparkSession, folder: str, layout: CsvLayout) -> CsvScan:
-    """Scan the CSV files that lie directly in a folder."""
-    require_csv(spark, folder)
-    return scan_csv(read_lines(spark.read, folder, layout.encoding), layout)
-
+@dataclass(frozen=True)
+class Delivery:
+    """What became of delivered files. An archive's member has the archive's ``file_name``.
 
-def scan_delivery(spark: SparkSession, folder: str, layout: CsvLayout) -> CsvScan:
-    """Scan a folder's CSV files together with the CSV members of its ZIP archives.
-
-    A member's records carry the archive's ``file_name`` and their own ``member_name``. An archive
-    that cannot be read is listed among the rejects.
+    ``files`` has the ``outcome`` of every file and member: that of a ``CsvScan``, or unpacked,
+    unreadable or ignored. ``rejected`` also lists the unreadable archives.
     """
-    if not holds_files(spark, folder, ".zip"):
-        scan = scan_folder(spark, folder, layout)
-        no_member = {"member_name": F.lit(None).cast("string")}
-        return CsvScan(scan.records.withColumns(no_member), scan.rejected.withColumns(no_member))
-
-    unpacked = unpack_archives(spark, folder, scratch_folder(spark, "unpacked"))
-    if not holds_files(spark, unpacked.folder, ".csv"):
-        require_csv(spark, folder)
-    scan = scan_csv(read_lines(spark.read, [folder, unpacked.folder], layout.encoding), layout)
-    strays = unpacked.strays.selectExpr("stored_name AS file_name")
-    origins = unpacked.members.selectExpr(
-        "stored_name AS file_name", "file_name AS archive_name", "member_name"
-    )
 
-    def with_origin(rows: DataFrame) -> DataFrame:
-        return (
-            rows.join(strays, "file_name", "left_anti")
-            .join(origins, "file_name", "left")
-            .withColumn("file_name", F.coalesce("archive_name", "file_name"))
-            .drop("archive_name")
+    files: DataFrame
+    records: DataFrame
+    rejected: DataFrame
+    csv_count: int
+
+    def manifest(self) -> DataFrame:
+        """``files``, with the ``records`` of each that was read and those it had to ``set_aside``."""
+        marks = [
+            self.files,
+            self.records.selectExpr(*_ORIGIN, "true AS records"),
+            self.rejected.selectExpr(*_ORIGIN, f"reason = '{SURPLUS_FIELDS}' AS set_aside"),
+        ]
+        was_read = F.max("outcome") == "read"
+        details = self.files.drop(*_ORIGIN, "outcome").columns
+        return union_all(marks).groupBy(*_ORIGIN).agg(
+            F.max("outcome").alias("outcome"),
+            *(F.when(was_read, F.count_if(name)).alias(name) for name in ("records", "set_aside")),
+            *(F.when(was_read, F.max(name)).alias(name) for name in details),
         )
 
-    unreadable = unpacked.unreadable.selectExpr(
-        "file_name", "'unreadable archive' AS reason", "array(error) AS fields"
+
+def _with_members(spark: SparkSession, files: Sequence[DeliveredFile]) -> DataFrame:
+    """The files, each archive with its ``error`` if any, and the members of the readable ones."""
+    listed = files_frame(spark, files)
+    if not any(file.file_name.endswith(".zip") for file in files):
+        return listed.selectExpr("*", "string(NULL) AS member_name", "string(NULL) AS error")
+    unpacked = unpack_archives(spark, files, scratch_folder(spark, "unpacked"))
+    judged = listed.join(unpacked.unreadable, ["folder", "file_name"], "left")
+    return union_all([judged, unpacked.members])
+
+
+def _outcome_unread() -> Column:
+    archive = F.col("member_name").isNull() & F.col("file_name").endswith(".zip")
+    outcome = F.when(F.col("error").isNotNull(), "unreadable").when(archive, "unpacked")
+    return outcome.otherwise("ignored").alias("outcome")
+
+
+def receive(spark: SparkSession, files: Sequence[DeliveredFile], layout: CsvLayout) -> Delivery:
+    """Scan the CSV files of a listing together with the CSV members of its ZIP archives."""
+    is_csv = F.coalesce("member_name", "file_name").endswith(".csv")
+    entries, seen = materialize_measured(_with_members(spark, files), csv=F.count_if(is_csv))
+    scan = scan_csv(entries.where(is_csv).select(*_ORIGIN, "uri", "size"), layout)
+    others = entries.where(~is_csv).select(*_ORIGIN, _outcome_unread())
+    unreadable = entries.where("error IS NOT NULL").selectExpr(
+        *_ORIGIN, "'unreadable archive' AS reason", "array(error) AS fields"
     )
-    return CsvScan(with_origin(scan.records), union_all([with_origin(scan.rejected), unreadable]))
+    rejected = union_all([scan.rejected, unreadable])
+    return Delivery(union_all([scan.files, others]), scan.records, rejected, seen["csv"])
+
+
+def scan_delivery(
+    spark: SparkSession, folder: str, layout: CsvLayout, archives: bool = True
+) -> Delivery:
+    """``receive`` a folder's files, or all but its archives. Having no CSV file is an error."""
+    files = [f for f in list_files(spark, folder) if archives or not f.file_name.endswith(".zip")]
+    delivery = receive(spark, files, layout)
+    if not delivery.csv_count:
+        raise FileNotFoundError(f"No CSV file in {folder}")
+    return delivery
+
+
+def delivery_manifest(tracks: Delivery, chart: Delivery) -> DataFrame:
+    """Both manifests, with the header that gives a chart's plays and whether it ``lacks_plays``."""
+    shared = (*_ORIGIN, "outcome", "records", "set_aside")
+    charts = chart.manifest().selectExpr(
+        *shared,
+        "platform_streams_header AS play_column",
+        "if(outcome = 'read', platform_streams_header IS NULL, NULL) AS lacks_plays",
+    )
+    return union_all([tracks.manifest().select(*shared), charts])
+
+
+def misplaced_manifest(spark: SparkSession, files: Sequence[DeliveredFile]) -> DataFrame:
+    """The outcomes of files in folders that nothing reads. Their archives are only checked."""
+    return _with_members(spark, files).select(*_ORIGIN, _outcome_unread())
 
 
 def as_listings(records: DataFrame) -> DataFrame:

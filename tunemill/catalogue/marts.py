@@ -12,18 +12,18 @@ from tunemill.operators.groups import top_per_key, union_all
 
 TOP_TRACKS = 50
 
-_SOUND = ("danceability", "energy", "valence", "tempo")
+SOUND = ("danceability", "energy", "valence", "tempo")
+
+
+def merged_mean(column: str) -> Column:
+    """Over ``weighted`` tracks, the mean that a column has in the merged table."""
+    value, weight = F.col(column).cast("double"), F.col("weight")
+    return F.sum(value * weight) / F.sum(F.when(value.isNotNull(), weight))
 
 
 def _count_and_means(*columns: str, places: int) -> list[Column]:
-    weight = F.col("weight")
-    measures = [F.sum(weight).alias("track_count")]
-    for name in columns:
-        mean = F.sum(F.col(name).cast("double") * weight) / F.sum(
-            F.when(F.col(name).isNotNull(), weight)
-        )
-        measures.append(round_half_even(mean, places).alias(f"avg_{name}"))
-    return measures
+    means = (round_half_even(merged_mean(name), places).alias(f"avg_{name}") for name in columns)
+    return [F.sum("weight").alias("track_count"), *means]
 
 
 def _by_popularity() -> list[Column]:
@@ -44,7 +44,7 @@ def top_tracks(catalogue: Catalogue, count: int = TOP_TRACKS) -> DataFrame:
         .orderBy(*_by_popularity(), by_plays)
         .limit(count)
         .select(
-            "track_name", "primary_artist", "popularity", "platform_streams", *_SOUND, "track_genre"
+            "track_name", "primary_artist", "popularity", "platform_streams", *SOUND, "track_genre"
         )
     )
 
@@ -55,7 +55,7 @@ def artist_profile(catalogue: Catalogue) -> DataFrame:
     return (
         catalogue.weighted()
         .groupBy("primary_artist")
-        .agg(*_count_and_means("popularity", *_SOUND, places=3), plays)
+        .agg(*_count_and_means("popularity", *SOUND, places=3), plays)
         .orderBy(F.desc("total_streams"), "primary_artist")
     )
 
@@ -105,14 +105,6 @@ def artist_chart_plays(catalogue: Catalogue) -> DataFrame:
     )
 
 
-def coverage(catalogue: Catalogue) -> DataFrame:
-    """One row: the merged rows, and how many of them have a play count."""
-    return catalogue.weighted().agg(
-        sum_or_zero("weight").alias("merged"),
-        sum_or_zero("counted_rows").alias("merged_with_plays"),
-    )
-
-
 def run_summary(catalogue: Catalogue) -> DataFrame:
     """One row, even for an empty catalogue: size, coverage, plays, top track and top artist."""
     totals = catalogue.weighted().agg(

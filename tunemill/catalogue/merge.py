@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ class Catalogue:
 
     tracks: DataFrame
     chart: DataFrame
+    stored_weights: DataFrame | None = None
 
     @classmethod
     def select(
@@ -39,10 +40,16 @@ class Catalogue:
         order: Sequence[str] = LINE_ORDER,
     ) -> Catalogue:
         """Clean both inputs and apply the selection."""
+        cleaned = clean_listings(listings, order), clean_chart_entries(entries)
+        return cls.of_cleaned(*cleaned, selection)
+
+    @classmethod
+    def of_cleaned(cls, listings: DataFrame, entries: DataFrame, selection: Selection) -> Catalogue:
+        """Apply the selection to inputs that are already clean."""
         key = match_key(F.col("track_name"), F.col("primary_artist"))
         return cls(
-            selection.tracks(clean_listings(listings, order)).withColumn("match_key", key),
-            selection.chart(clean_chart_entries(entries)).withColumn("match_key", key),
+            selection.tracks(listings).withColumn("match_key", key),
+            selection.chart(entries).withColumn("match_key", key),
         )
 
     @classmethod
@@ -57,6 +64,10 @@ class Catalogue:
             *run_together(spark, lambda: materialize(self.tracks), lambda: materialize(self.chart))
         )
 
+    def with_stored_weights(self) -> Catalogue:
+        """The same catalogue with ``weighted`` computed once, for a run with several marts."""
+        return replace(self, stored_weights=materialize(self.weighted()))
+
     def merged(self) -> DataFrame:
         """Each track with each matching entry's plays and release date, or once with nulls.
 
@@ -76,5 +87,7 @@ class Catalogue:
 
     def weighted(self) -> DataFrame:
         """One row per track with its ``chart_totals`` and ``weight``, its number of merged rows."""
+        if self.stored_weights is not None:
+            return self.stored_weights
         tracks = join_summary(self.tracks, self.chart_totals(), ["match_key"], "left")
         return tracks.withColumn("weight", F.coalesce("chart_rows", F.lit(1)))

@@ -7,21 +7,24 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.catalogue import audits, deliveries, marts
+from tunemill.catalogue import audits, dashboard, deliveries, marts
 from tunemill.catalogue.cleaning import clean_chart_entries, clean_listings
 from tunemill.catalogue.merge import Catalogue
-from tunemill.catalogue.publishing import MERGED_TABLE, Destination
+from tunemill.catalogue.publishing import MANIFEST_TABLE, MERGED_TABLE, Destination
 from tunemill.catalogue.roster import Roster
 from tunemill.catalogue.selection import TRACKED_GENRES, Selection
 from tunemill.catalogue.sound import feature_profile
-from tunemill.plans.catalogue_run import run_catalogue
+from tunemill.plans.catalogue_run import account_for, run_catalogue
 from tunemill.schemas import LISTING_FIELDS
-from tunemill.sources.csv_files import LATIN_1, CsvLayout, count_records, read_lines, write_csv
+from tunemill.session import run_together
+from tunemill.sources.csv_files import CsvLayout, write_csv
+from tunemill.sources.csv_splits import UTF_8, record_texts
 from tunemill.sources.database import Database
-from tunemill.sources.files import delivered_name, land_files, unpack_archives
+from tunemill.sources.files import land_files, list_files, unpack_archives
 from tunemill.sources.quarantine import set_aside
 from tunemill.sources.scratch import materialize, materialize_measured, scratch_folder
 from tunemill.sources.tables import InputTables
+from tunemill.warehouse.loadable import loadable_plays
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +45,7 @@ def _landed(files: DataFrame) -> str:
 
 def _scan(tables: InputTables, folder: str, layout: CsvLayout) -> DataFrame:
     root = _landed(tables.files.where(F.col("folder") == folder))
-    scan = deliveries.scan_folder(tables.spark, f"{root}/{folder}", layout)
+    scan = deliveries.scan_delivery(tables.spark, f"{root}/{folder}", layout, archives=False)
     set_aside(scan.rejected, scratch_folder(tables.spark, "rejects"))
     return scan.records
 
@@ -67,15 +70,39 @@ def chart_files_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the CSV members of all delivered archives; list their size, digest and records."""
     root = _landed(InputTables(spark, data_dir).files.where("endswith(file_name, '.zip')"))
-    unpacked = unpack_archives(spark, root, scratch_folder(spark, "unpacked"), recursive=True)
+    archives = list_files(spark, root, nested=True)
+    unpacked = unpack_archives(spark, archives, scratch_folder(spark, "unpacked"))
     unreadable = unpacked.unreadable.withColumnRenamed("error", "reason")
     set_aside(unreadable, scratch_folder(spark, "rejects"))
-    # Any bytes are valid Latin-1, and record boundaries are the same in both encodings.
-    counts = count_records(read_lines(spark.read, unpacked.folder, LATIN_1)).select(
-        delivered_name(F.col("path")).alias("stored_name"), "record_count"
+    members = unpacked.members.where("uri IS NOT NULL")
+    counts = record_texts(members, UTF_8).groupBy("uri").agg(F.max("record_no").alias("last"))
+    return members.join(counts, "uri", "left").selectExpr(
+        "folder",
+        "file_name",
+        "member_name",
+        "size AS byte_count",
+        "sha256",
+        "zeroifnull(last) AS record_count",
     )
-    members = unpacked.members.join(counts, "stored_name", "left")
-    return members.drop("stored_name").fillna(0, ["record_count"])
+
+
+def delivery_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every delivered file and archive member, and which charts lack plays."""
+    files = list_files(spark, _landed(InputTables(spark, data_dir).files), nested=True)
+    layouts = {"tracks": deliveries.TRACK_LAYOUT, "chart": deliveries.chart_layout()}
+
+    def receive(folder: str) -> deliveries.Delivery:
+        return deliveries.receive(spark, [f for f in files if f.folder == folder], layouts[folder])
+
+    tracks, chart, misplaced = run_together(
+        spark,
+        lambda: receive("tracks"),
+        lambda: receive("chart"),
+        lambda: deliveries.misplaced_manifest(spark, [f for f in files if f.folder not in layouts]),
+    )
+    destination = Destination.temporary(spark)
+    account_for(tracks, chart, destination, misplaced)
+    return destination.table(MANIFEST_TABLE)
 
 
 def clean_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +158,13 @@ def mart_explicit_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published_mart(spark, data_dir, "mart_explicit_analysis")
 
 
+def dashboard_artist_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each selected artist's catalogue and chart figures beside those of their plays."""
+    tables = InputTables(spark, data_dir)
+    rows = dashboard.artist_metrics(Catalogue.of(tables), tables.roster, loadable_plays(tables))
+    return Destination.temporary(spark).publish_mart("mart_dashboard", rows)
+
+
 def artist_chart_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's chart plays without the double counting of the merged table."""
     return marts.artist_chart_plays(Catalogue.of(InputTables(spark, data_dir)))
@@ -144,9 +178,8 @@ def catalogue_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each step of the catalogue job reads, removes and keeps."""
     tables = InputTables(spark, data_dir)
-    listings, entries, selection = tables.listings, tables.chart, _selection(tables)
-    catalogue = Catalogue.select(listings, entries, selection)
-    return audits.stage_counts(listings, entries, selection, catalogue)
+    _, counts = audits.counted_catalogue(tables.listings, tables.chart, _selection(tables))
+    return spark.createDataFrame(counts.items(), "stage string, row_count bigint")
 
 
 def catalogue_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +194,7 @@ def catalogue_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the roster's tracks alone, then widen to the tracked genres; list the outputs."""
     tables, destination = InputTables(spark, data_dir), Destination.temporary(spark)
     for genres in ((), TRACKED_GENRES):
-        destination.publish(Catalogue.of(tables, genres).materialized())
+        destination.publish(Catalogue.of(tables, genres).materialized().with_stored_weights())
     return destination.inventory()
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.joins import join_summary
-
-INLINE_NAMES = 500
+# The names become part of the query, so there must be a bound on them.
+MAX_NAMES = 10_000
 
 
 def _literal_pattern(text: str) -> str:
@@ -15,44 +14,21 @@ def _literal_pattern(text: str) -> str:
 
 
 class Roster:
-    """The tracked artists. A credit mentions one if it contains the name anywhere, in any case.
-
-    A roster of up to ``inline_names`` names becomes part of the query, and testing a row needs no
-    join. A longer one stays a table and is equi-joined to the substrings of each distinct credit.
-    """
+    """The tracked artists. A credit mentions one if it contains the name anywhere, in any case."""
 
-    def __init__(self, names: DataFrame, inline_names: int = INLINE_NAMES):
+    def __init__(self, names: DataFrame):
         self.names = names.select("roster_name", F.lower("roster_name").alias("needle")).dropna()
-        head = self.names.take(inline_names + 1)
-        self._inline = sorted({row.needle for row in head}) if len(head) <= inline_names else None
+        listed = self.names.take(MAX_NAMES + 1)
+        if len(listed) > MAX_NAMES:
+            raise ValueError(f"A roster may have at most {MAX_NAMES} names")
+        self._needles = sorted({row.needle for row in listed})
 
     def with_flag(self, rows: DataFrame, credit: str, flag: str) -> DataFrame:
         """Add ``flag``: whether the credit mentions any name. It is false for a null credit."""
-        if self._inline:
-            found = F.lower(credit).rlike("|".join(map(_literal_pattern, self._inline)))
-        else:
-            rows, found = self.with_mentions(rows, credit), F.size("mentions") > 0
-        return rows.withColumn(flag, F.coalesce(found, F.lit(False))).drop("mentions")
+        pattern = "|".join(["(?!)", *map(_literal_pattern, self._needles)])
+        return rows.withColumn(flag, F.coalesce(F.lower(credit).rlike(pattern), F.lit(False)))
 
     def with_mentions(self, rows: DataFrame, credit: str) -> DataFrame:
-        """Add ``mentions``: the distinct lower-cased names in the credit, empty or null if none."""
-        rows = rows.withColumn("_credit", F.lower(credit))
-        if self._inline is None:
-            return join_summary(rows, self._mentions(rows), ["_credit"], "left").drop("_credit")
-        needles = F.lit(self._inline).cast("array<string>")
-        mentions = F.filter(needles, lambda needle: F.col("_credit").contains(needle))
-        return rows.withColumn("mentions", mentions).drop("_credit")
-
-    def _mentions(self, rows: DataFrame) -> DataFrame:
-        sizes = [size for size, in self.names.select(F.length("needle")).distinct().collect()]
-        return (
-            rows.select("_credit")
-            .distinct()
-            .withColumn("size", F.explode(F.lit(sizes)))
-            .where("size <= length(_credit)")
-            .withColumn("start", F.expr("explode(sequence(1, length(_credit) - size + 1))"))
-            .withColumn("needle", F.expr("substring(_credit, start, size)"))
-            .join(self.names, "needle", "left_semi")
-            .groupBy("_credit")
-            .agg(F.collect_set("needle").alias("mentions"))
-        )
+        """Add ``mentions``: the distinct lower-cased names in the credit."""
+        needles = F.lit(self._needles).cast("array<string>")
+        return rows.withColumn("mentions", F.filter(needles, lambda n: F.lower(credit).contains(n)))

@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.operators.ordered import exact_medians
 from tunemill.schemas import AUDIO_FEATURES
 from tunemill.sources.scratch import materialize
 
+# Squares of values beyond the first would overflow, so those groups are measured in the second.
+HUGE = 1e100
+HUGE_UNIT = 2.0**600
+
+
+def _moments(unit: float) -> Column:
+    value = F.col("value") / unit
+    # Spark's corr raises an error, in ANSI mode, when one side is constant.
+    both_vary = (F.min("value") < F.max("value")) & (F.min("popularity") < F.max("popularity"))
+    correlation = F.try_divide(
+        F.covar_pop(value, "popularity"), F.stddev_pop(value) * F.stddev_pop("popularity")
+    )
+    return F.struct(
+        (F.avg(value) * unit).alias("mean_value"),
+        (F.stddev_samp(value) * unit).alias("std_dev"),
+        F.when(both_vary, correlation).alias("popularity_corr"),
+    )
+
 
 def feature_profile(cleaned: DataFrame) -> DataFrame:
     """Mean, exact median, spread and correlation with popularity, per genre and feature."""
@@ -19,16 +37,11 @@ def feature_profile(cleaned: DataFrame) -> DataFrame:
         .unpivot(["genre", "popularity"], list(AUDIO_FEATURES), "feature", "value")
         .where(F.col("value").isNotNull())
     )
-    # Spark's corr raises an error, in ANSI mode, when one side is constant.
-    both_vary = (F.min("value") < F.max("value")) & (F.min("popularity") < F.max("popularity"))
-    correlation = F.try_divide(
-        F.covar_pop("value", "popularity"), F.stddev_pop("value") * F.stddev_pop("popularity")
-    )
-    moments = values.groupBy(*keys).agg(
-        F.count("*").alias("tracks"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_dev"),
-        F.when(both_vary, correlation).alias("popularity_corr"),
+    measured = F.when(F.max(F.abs("value")) > HUGE, _moments(HUGE_UNIT)).otherwise(_moments(1.0))
+    moments = (
+        values.groupBy(*keys)
+        .agg(F.count("*").alias("tracks"), measured.alias("measured"))
+        .select(*keys, "tracks", "measured.*")
     )
     return moments.join(exact_medians(values, keys, "value", "median_value"), keys).select(
         *keys, "tracks", "mean_value", "median_value", "std_dev", "popularity_corr"

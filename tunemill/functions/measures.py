@@ -41,6 +41,11 @@ def listening_hours() -> Column:
     return hours(F.sum("duration_ms")).alias("listening_hours")
 
 
+def day_mask(day_of_month: Column) -> Column:
+    """The days of one month that have a row, as the bits of one number."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), day_of_month)).alias("days")
+
+
 def sums(*names: str) -> list[Column]:
     """The sums of earlier aggregates, under the same names."""
     return [F.sum(name).alias(name) for name in names]

@@ -9,13 +9,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tunemill.catalogue import deliveries
-from tunemill.catalogue.audits import stage_counts
+from tunemill.catalogue.audits import counted_catalogue
+from tunemill.catalogue.deliveries import Delivery
 from tunemill.catalogue.marts import run_summary
-from tunemill.catalogue.merge import Catalogue
-from tunemill.catalogue.publishing import MERGED_TABLE, Destination
+from tunemill.catalogue.publishing import MANIFEST_TABLE, MERGED_TABLE, Destination
 from tunemill.catalogue.selection import Selection
+from tunemill.operators.groups import union_all
 from tunemill.session import prepare, run_together
-from tunemill.sources.csv_files import CsvLayout
 from tunemill.sources.database import Database
 from tunemill.sources.quarantine import set_aside
 
@@ -27,10 +27,35 @@ class CatalogueReport:
     """The figures of one run. The rejects themselves lie in the destination's rejects folder."""
 
     rejected: dict[str, int]
+    charts_without_plays: int
     stage_counts: dict[str, int]
     summary: dict[str, Any]
 
 
+def account_for(
+    tracks: Delivery, chart: Delivery, destination: Destination, *other_files: DataFrame
+) -> tuple[dict[str, int], int]:
+    """Quarantine both deliveries' rejects and store the manifest of all files.
+
+    Returns the rejects of each, and the number of chart files in which no header gives the plays.
+    """
+
+    def store_manifest() -> int:
+        manifest = union_all([deliveries.delivery_manifest(tracks, chart), *other_files])
+        destination.replace_table(MANIFEST_TABLE, manifest)
+        return destination.table(MANIFEST_TABLE).where("lacks_plays").count()
+
+    playless, *rejects = run_together(
+        destination.spark,
+        store_manifest,
+        lambda: set_aside(tracks.rejected, f"{destination.rejects_dir}/tracks"),
+        lambda: set_aside(chart.rejected, f"{destination.rejects_dir}/chart"),
+    )
+    if playless:
+        log.warning("%d chart files have no play column; see the table %s", playless, MANIFEST_TABLE)
+    return dict(zip(("tracks", "chart"), rejects)), playless
+
+
 def run_catalogue(
     tracks_dir: str,
     chart_dir: str,
@@ -44,29 +69,25 @@ def run_catalogue(
     Inputs are only read and every output is replaced, so a run can be repeated or restarted freely.
     """
     spark = prepare(destination.spark)
-
-    def receive(name: str, folder: str, layout: CsvLayout) -> tuple[DataFrame, int]:
-        scan = deliveries.scan_delivery(spark, folder, layout)
-        return scan.records, set_aside(scan.rejected, f"{destination.rejects_dir}/{name}")
-
-    (tracks, tracks_rejected), (chart, chart_rejected) = run_together(
+    tracks, chart = run_together(
         spark,
-        lambda: receive("tracks", tracks_dir, deliveries.TRACK_LAYOUT),
-        lambda: receive("chart", chart_dir, deliveries.chart_layout(plays_header)),
+        lambda: deliveries.scan_delivery(spark, tracks_dir, deliveries.TRACK_LAYOUT),
+        lambda: deliveries.scan_delivery(spark, chart_dir, deliveries.chart_layout(plays_header)),
     )
-    listings, entries = deliveries.as_listings(tracks), deliveries.as_chart(chart)
-    order = deliveries.DELIVERY_ORDER
-    catalogue = Catalogue.select(listings, entries, selection, order).materialized()
 
-    _, stages, summary = run_together(
-        spark,
-        lambda: destination.publish(catalogue),
-        lambda: dict(stage_counts(listings, entries, selection, catalogue, order).collect()),
-        lambda: run_summary(catalogue).first().asDict(),
+    def publish() -> tuple[dict[str, int], dict[str, Any]]:
+        inputs = deliveries.as_listings(tracks.records), deliveries.as_chart(chart.records)
+        catalogue, stages = counted_catalogue(*inputs, selection, deliveries.DELIVERY_ORDER)
+        _, summary = run_together(
+            spark, lambda: destination.publish(catalogue), lambda: run_summary(catalogue).first()
+        )
+        return stages, summary.asDict()
+
+    published, accounts = run_together(
+        spark, publish, lambda: account_for(tracks, chart, destination)
     )
     if export_to is not None:
         export_to.replace_as_text(destination.table(MERGED_TABLE), MERGED_TABLE)
-
-    report = CatalogueReport({"tracks": tracks_rejected, "chart": chart_rejected}, stages, summary)
+    report = CatalogueReport(*accounts, *published)
     log.info("Catalogue published: %s", report)
     return report

@@ -1,8 +1,8 @@
 """CSV files that each bring their own header and may hold line breaks inside quotes.
 
 Spark's CSV source applies one header to a whole folder, cannot number records, and gives a file
-with quoted line breaks to a single task. Here files are read as plain lines instead, so a large
-one is split like any text file, and windows put the lines back together into numbered records.
+with quoted line breaks to a single task. So ``csv_splits`` cuts files into records, and here they
+are split into fields and matched with their own file's header.
 """
 
 from __future__ import annotations
@@ -10,22 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tunemill.functions.text import null_if_missing
-from tunemill.sources.files import delivered_name
-from tunemill.sources.folders import holds_files
+from tunemill.sources.csv_splits import FIELD, QUOTED, record_texts
 from tunemill.sources.scratch import materialize
 
-UTF_8 = "UTF-8"
-LATIN_1 = "ISO-8859-1"
-
-# A quote is special only at the start of a field, so a title such as 12" Mix needs none.
-_QUOTED = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED}"[^,]*+|[^",][^,]*+|)'
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
+SURPLUS_FIELDS = "surplus fields"
 
 HeaderTest = Callable[[Column], Column]
 
@@ -50,170 +42,67 @@ class CsvLayout:
 
 @dataclass(frozen=True)
 class CsvScan:
-    """The outcome of a scan. Every frame names its file by ``path`` and ``file_name``.
+    """The outcome of a scan. Every frame has the columns that named its file in the input.
 
-    ``records`` has ``record_no``, the layout's columns as text and a ``has_<column>`` flag for
-    each. ``rejected`` has a ``reason`` and the ``fields`` as read: the header (record 0) of a
-    rejected file, or a record with more fields than its header.
+    ``files`` has each file's ``outcome`` (read, empty or missing_column) and the header taken as
+    ``<column>_header``. ``records`` has ``record_no``, the layout's columns as text and a
+    ``has_<column>`` flag for each. ``rejected`` has a ``reason`` and the ``fields`` as read: for
+    each file not read, each record with surplus fields and each line under an unclosed quote.
     """
 
+    files: DataFrame
     records: DataFrame
     rejected: DataFrame
 
 
-def require_csv(spark: SparkSession, folder: str) -> None:
-    """Fail with a plain message rather than carry on with an empty delivery."""
-    if not holds_files(spark, folder, ".csv"):
-        raise FileNotFoundError(f"No CSV file in {folder}")
-
-
-def read_lines(
-    reader: DataFrameReader | DataStreamReader, folders: str | list[str], encoding: str
-) -> DataFrame:
-    """The decoded lines of every ``*.csv`` file, with the file and the split they come from."""
-    if encoding == UTF_8:
-        text = F.make_valid_utf8("value")
-    else:
-        text = F.decode(F.col("value").cast("binary"), encoding)
-    return reader.text(folders, lineSep="\n", pathGlobFilter="*.csv").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        text.alias("text"),
-    )
-
-
-def _with_quote_state(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Work out whether each piece of text, a line or a whole split, begins inside quotes.
-
-    ``leaves_0`` and ``leaves_1`` say whether a piece ends inside quotes if it begins outside (0)
-    or inside (1) them. So it keeps the state, flips it, or fixes it whatever it was. The results
-    ``inside_0`` and ``inside_1`` hold if the window's first piece begins outside or inside.
-    """
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    from_outside, from_inside = F.col("leaves_0"), F.col("leaves_1")
-    fixed = F.when(from_outside == from_inside, from_outside.cast("int") - F.col("flips"))
-    return (
-        pieces.withColumn("flips", F.count_if(from_outside & ~from_inside).over(earlier))
-        .withColumn("fixed", F.last(fixed, ignorenulls=True).over(earlier))
-        .withColumns(
-            {f"inside_{s}": F.expr(f"pmod(coalesce(fixed, {s}) + flips, 2) = 1") for s in (0, 1)}
-        )
-        .drop("flips", "fixed")
-    )
-
+def split_fields(record: Column) -> Column:
+    """A record's fields, without their quotes."""
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its ``record_no`` and say whether it begins and ends inside quotes.
-
-    A split cannot know the state it starts in, so it is numbered for both. One row per split then
-    settles which applies and how many records came before.
-    """
-    text = F.col("text")
-    in_split = Window.partitionBy("path", "split").orderBy("position")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, 0)
-    lines = lines.withColumns(
-        {
-            "position": F.monotonically_increasing_id(),
-            "blank": text.isin("", "\r"),
-            "leaves_0": text.contains('"') & text.rlike(_ENDS_INSIDE_QUOTES),
-            "leaves_1": ~text.contains('"') | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES),
-        }
-    )
-    either_way = {}
-    for s in (0, 1):
-        either_way[f"open_{s}"] = F.expr(f"if(inside_{s}, leaves_1, leaves_0)")
-        either_way[f"begun_{s}"] = F.expr(f"count_if(NOT inside_{s} AND NOT blank)").over(so_far)
-    lines = _with_quote_state(lines, in_split).withColumns(either_way)
-    lines = materialize(lines.drop("leaves_0", "leaves_1"))
-
-    in_file = Window.partitionBy("path").orderBy("split")
-    splits = lines.groupBy("path", "split").agg(
-        *(F.max_by(f"open_{s}", "position").alias(f"leaves_{s}") for s in (0, 1)),
-        *(F.max(f"begun_{s}").alias(f"begun_{s}") for s in (0, 1)),
-    )
-    before = F.expr("sum(if(inside_0, begun_1, begun_0))").over(
-        in_file.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    splits = _with_quote_state(splits, in_file).select(
-        "path", "split", F.col("inside_0").alias("resumes"), F.zeroifnull(before).alias("before")
-    )
-    return lines.join(splits, ["path", "split"]).selectExpr(
-        "path",
-        "before + if(resumes, begun_1, begun_0) - 1 AS record_no",
-        "if(resumes, inside_1 OR open_1, inside_0 OR open_0) AS partial",
-        "blank",
-        "split",
-        "position",
-        "text",
-    )
-
-
-def _fields(record: Column) -> Column:
     def unquoted(field: Column) -> Column:
-        inner, rest = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED})"(.*)', n) for n in (1, 2))
+        inner, rest = (F.regexp_extract(field, rf'(?s)\A"({QUOTED})"(.*)', n) for n in (1, 2))
         value = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
         return F.when(field.startswith('"'), value).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({FIELD}),"), 1)
     return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(
         F.split(record, ",")
     )
 
 
-def csv_records(lines: DataFrame) -> DataFrame:
-    """``path``, ``record_no`` and ``fields`` of every record. A file's header is record 0."""
-    lines = _number_lines(lines)
-    whole = lines.where("NOT partial AND NOT blank").select("path", "record_no", "text")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "text")))
-    rejoined = (
-        lines.where("partial")
-        .groupBy("path", "record_no")
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
-    )
-    text = F.col("text")
-    unterminated = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def _with_headers(files: DataFrame, records: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Add each file's ``header``, what it ``lacks``, and the place ``at_<column>`` of each column."""
+    headers = records.where("record_no = 0 AND NOT unclosed").selectExpr("uri", "fields AS header")
+    names = F.transform("header", lambda name: F.replace(F.lower(name), F.lit(" "), F.lit("_")))
+    places = {
+        f"at_{name}": F.array_position(F.transform("names", fits), True).cast("int")
+        for name, fits in layout.columns.items()
+    }
+    lacks = F.array_except(F.lit(list(layout.required)), "names")
     return (
-        whole.unionByName(rejoined)
-        .withColumn("text", unterminated)
-        .select("path", "record_no", _fields(text).alias("fields"))
+        files.join(headers, "uri", "left")
+        .withColumn("names", names)
+        .withColumns({**places, "width": F.array_size("names"), "lacks": lacks})
     )
 
 
-def count_records(lines: DataFrame) -> DataFrame:
-    """``path`` and ``record_count``, the records after the header, of each file that has lines."""
-    last = F.greatest(F.max("record_no"), F.lit(0))
-    return _number_lines(lines).groupBy("path").agg(last.alias("record_count"))
-
-
-def scan_csv(lines: DataFrame, layout: CsvLayout) -> CsvScan:
-    """Read the layout's columns from each file by that file's own header.
+def scan_csv(files: DataFrame, layout: CsvLayout) -> CsvScan:
+    """Read the layout's columns from ``files`` (``uri``, ``size``), each by its own header.
 
     Values stay untrimmed text. Missing markers, absent columns and the tail of a short record
     are null.
     """
-    records = materialize(csv_records(lines))
-    names = F.transform("fields", lambda name: F.replace(F.lower(name), F.lit(" "), F.lit("_")))
+    origin = files.drop("uri", "size").columns
+    fields = F.when(F.col("unclosed"), F.array("text")).otherwise(split_fields(F.col("text")))
+    texts = record_texts(files, layout.encoding)
+    records = materialize(texts.withColumn("fields", fields).drop("text"))
+    outcome = "CASE WHEN header IS NULL THEN 'empty' WHEN size(lacks) > 0 THEN 'missing_column'"
     headers = materialize(
-        records.where("record_no = 0")
-        .withColumn("names", names)
-        .select(
-            "path",
-            delivered_name(F.col("path")).alias("file_name"),
-            F.col("fields").alias("header"),
-            F.size("names").alias("width"),
-            F.array_except(F.lit(list(layout.required)), "names").alias("lacks"),
-            *(
-                F.array_position(F.transform("names", fits), True).cast("int").alias(f"at_{name}")
-                for name, fits in layout.columns.items()
-            ),
-        )
+        _with_headers(files, records, layout).selectExpr("*", f"{outcome} ELSE 'read' END outcome")
     )
-    accepted = headers.where("size(lacks) = 0").drop("header", "lacks")
-    body = records.where("record_no > 0").join(accepted, "path")
 
-    good = body.where("size(fields) <= width").select(
-        "path",
-        "file_name",
+    body = records.where("record_no > 0 OR unclosed").join(headers, "uri")
+    good = body.where("outcome = 'read' AND NOT unclosed AND size(fields) <= width").select(
+        *origin,
         "record_no",
         *(F.expr(f"at_{name} > 0 AS has_{name}") for name in layout.columns),
         *(
@@ -221,13 +110,14 @@ def scan_csv(lines: DataFrame, layout: CsvLayout) -> CsvScan:
             for name in layout.columns
         ),
     )
-    surplus = body.where("size(fields) > width").selectExpr(
-        "path", "file_name", "record_no", "'surplus fields' AS reason", "fields"
+    faulty = body.where("unclosed OR outcome = 'read' AND size(fields) > width").selectExpr(
+        *origin, "record_no", f"if(unclosed, 'unclosed quote', '{SURPLUS_FIELDS}') reason", "fields"
     )
-    unusable = headers.where("size(lacks) > 0").selectExpr(
-        "path", "file_name", "0L", "concat('file lacks ', array_join(lacks, ', '))", "header"
+    unusable = headers.where("outcome != 'read'").selectExpr(
+        *origin, "0L", "coalesce('file lacks ' || array_join(lacks, ', '), 'empty file')", "header"
     )
-    return CsvScan(good, surplus.union(unusable))
+    taken = (f"get(names, at_{name} - 1) AS {name}_header" for name in layout.columns)
+    return CsvScan(headers.selectExpr(*origin, "outcome", *taken), good, faulty.union(unusable))
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

@@ -1,8 +1,8 @@
-"""Writing whole files from tasks: landing delivered bytes and unpacking ZIP archives.
+"""Whole files: listing a delivery, landing delivered bytes and unpacking ZIP archives.
 
-Spark has no sink for raw bytes, so these tasks use Arrow's file systems. A file is written under
-a hidden name and renamed when complete: a repeated task writes the same file again, and a reader
-never sees half of one.
+Spark's file sources pass over empty files and names that start with ``_`` or ``.``, and it has no
+sink for raw bytes, so this uses Arrow's file systems. A file is written under a draft name and
+renamed when complete: a repeated task writes the same file again, and no reader sees half of one.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ import struct
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 import pandas as pd
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.sources.folders import full_uri, make_folder
@@ -31,6 +33,9 @@ BLOCK_BYTES = 4 << 20
 # An archive is shared among as many tasks as it has pieces of this size.
 SHARE_BYTES = 128 << 20
 
+# Starts the stored form of a name that no folder can hold as it is.
+ESCAPED = "%escaped%"
+
 # How zipfile reports a damaged, encrypted or unsupported archive. A storage failure is an OSError:
 # it fails the task, so that Spark retries it rather than dropping a good archive.
 ARCHIVE_ERRORS = (
@@ -43,35 +48,60 @@ ARCHIVE_ERRORS = (
     ValueError,
 )
 
-MEMBER_COLUMNS = ("archive", "member_name", "stored_name", "byte_count", "sha256", "error")
-MEMBER_SCHEMA = (
-    "archive string, member_name string, stored_name string, byte_count bigint, sha256 string, "
-    "error string"
-)
+_MEMBER_COLUMNS = {
+    "folder": "string",
+    "file_name": "string",
+    "member_name": "string",
+    "uri": "string",
+    "size": "bigint",
+    "sha256": "string",
+    "error": "string",
+}
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+class DeliveredFile(NamedTuple):
+    """A file under the names that it and its folder were delivered with."""
 
+    folder: str
+    file_name: str
+    uri: str
+    size: int
 
-def delivered_name(uri: Column, levels_up: int = 0) -> Column:
-    """The name a file, or a folder above it, was delivered under.
 
-    Undoes the escapes of the URI and then those that ``land_files`` gives to awkward names.
-    """
-    return _percent_decoded(_percent_decoded(F.element_at(F.split(uri, "/"), -1 - levels_up)))
+def _storable(name: str) -> str:
+    fits = name not in ("", ".", "..") and not re.search(f"[/\0]|^{ESCAPED}", name)
+    return name if fits else ESCAPED + quote(name, safe="")
 
 
-def _storable(name: str) -> str:
-    """The name as one path element that Spark takes neither for a pattern nor for hidden."""
-    return re.sub(r"^[._]", lambda lead: f"%{ord(lead[0]):02X}", quote(name, safe=""))
+def _as_delivered(name: str) -> str:
+    return unquote(name.removeprefix(ESCAPED)) if name.startswith(ESCAPED) else name
 
 
-def _open_uri(uri: str) -> tuple[FileSystem, str]:
+def open_uri(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system behind a URI in Spark's spelling, and the path within it."""
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def _hidden_path(folder: str) -> str:
+def list_files(spark: SparkSession, folder: str, nested: bool = False) -> list[DeliveredFile]:
+    """Every file in a folder, whatever its name or size; if ``nested``, those in its folders."""
+    root_uri = full_uri(spark, folder).rstrip("/")
+    file_system, root = open_uri(root_uri)
+    found = []
+    for entry in file_system.get_file_info(FileSelector(root, True, nested)):
+        below = entry.path.removeprefix(root)
+        if entry.is_file and below.count("/") == 1 + nested:
+            names = map(_as_delivered, entry.path.split("/")[-2:])
+            found.append(DeliveredFile(*names, root_uri + quote(below), entry.size))
+    return sorted(found)
+
+
+def files_frame(spark: SparkSession, files: Sequence[DeliveredFile]) -> DataFrame:
+    """A listing as a frame."""
+    schema = pa.schema(zip(DeliveredFile._fields, ["string", "string", "string", "int64"]))
+    return spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in files], schema))
+
+
+def _draft_path(folder: str) -> str:
     return f"{folder}/.{uuid.uuid4().hex}.part"
 
 
@@ -89,12 +119,12 @@ def land_files(files: DataFrame, root: str) -> None:
     root_uri = full_uri(files.sparkSession, make_folder(files.sparkSession, root))
 
     def land(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        file_system, base = _open_uri(root_uri)
+        file_system, base = open_uri(root_uri)
         for batch in batches:
             for file in batch.itertuples():
                 folder = f"{base}/{_storable(file.folder)}"
                 file_system.create_dir(folder)
-                draft = _hidden_path(folder)
+                draft = _draft_path(base)
                 _write(file_system, draft, [file.content])
                 file_system.move(draft, f"{folder}/{_storable(file.file_name)}")
             yield batch[["file_name"]]
@@ -112,27 +142,26 @@ def _blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes
 
 def _unpack(archive_uri: str, share: int, shares: int, target_uri: str, ending: str) -> list[tuple]:
     """Stream a share of an archive's members to the target, naming them once all are read."""
-    source_system, source = _open_uri(archive_uri)
-    file_system, folder = _open_uri(target_uri)
+    source_system, source = open_uri(archive_uri)
+    file_system, folder = open_uri(target_uri)
     drafts, members = {}, []
     try:
         with source_system.open_input_file(source) as stream, zipfile.ZipFile(stream) as archive:
             by_name = {member.filename: member for member in archive.infolist()}
             for name, member in list(by_name.items())[share::shares]:
                 if not name.endswith(ending):
-                    for _ in _blocks(archive, member):
-                        pass
+                    members.append((name, None, sum(map(len, _blocks(archive, member))), None, None))
                     continue
                 # Member names are never used as paths: they may clash or point outside the target.
                 tag = hashlib.sha256(f"{archive_uri}\0{name}".encode()).hexdigest()[:32]
                 stored_name = f"{tag}_{re.sub(r'[^A-Za-z0-9._-]', '_', name)[-100:]}"
-                drafts[stored_name] = _hidden_path(folder)
+                drafts[stored_name] = _draft_path(folder)
                 size, sha256 = _write(file_system, drafts[stored_name], _blocks(archive, member))
-                members.append((archive_uri, name, stored_name, size, sha256, None))
+                members.append((name, f"{target_uri}/{stored_name}", size, sha256, None))
     except ARCHIVE_ERRORS as error:
         for draft in drafts.values():
             file_system.delete_file(draft)
-        return [(archive_uri, None, None, 0, None, f"{type(error).__name__}: {error}")]
+        return [(None, None, 0, None, f"{type(error).__name__}: {error}")]
     for stored_name, draft in drafts.items():
         file_system.move(draft, f"{folder}/{stored_name}")
     return members
@@ -140,61 +169,47 @@ def _unpack(archive_uri: str, share: int, shares: int, target_uri: str, ending:
 
 @dataclass(frozen=True)
 class Unpacked:
-    """What ``unpack_archives`` wrote to ``folder`` and which archives it had to pass over.
+    """The outcome of ``unpack_archives``; both frames name the archive's ``folder`` and file.
 
-    ``strays`` are files in the folder that do not count: another task found their archive damaged.
+    ``members`` has every member of the archives that could be read completely, with its ``size``
+    and, if it was extracted, its ``uri`` and ``sha256``. ``unreadable`` has the others' ``error``.
     """
 
-    folder: str
     members: DataFrame
     unreadable: DataFrame
-    strays: DataFrame
 
 
 def unpack_archives(
     spark: SparkSession,
-    source: str,
+    files: Sequence[DeliveredFile],
     target: str,
     ending: str = ".csv",
-    recursive: bool = False,
     share_bytes: int = SHARE_BYTES,
 ) -> Unpacked:
-    """Extract the members with that ending from every ``*.zip`` in ``source``, bytes unchanged.
+    """Extract the members with that ending from every ``*.zip`` among the files, bytes unchanged.
 
     Archives are read as streams, so none has to fit in memory, and the members of a large one are
     dealt out to several tasks.
     """
     target_uri = full_uri(spark, make_folder(spark, target))
-    archives = spark.read.load(
-        source, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=recursive
-    )
-    total_bytes = archives.agg(F.sum("length")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // share_bytes)
-    shares = F.ceil(F.col("length") / share_bytes)
-    work = archives.select(
-        "_metadata.file_path", F.explode(F.sequence(F.lit(0), shares - 1)), shares
+    archives = [file for file in files if file.file_name.endswith(".zip")]
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, len(archives)), sum(file.size for file in archives) // share_bytes)
+    shares = F.greatest(F.ceil(F.col("size") / share_bytes), F.lit(1))
+    work = files_frame(spark, archives).select(
+        "folder", "file_name", "uri", F.explode(F.sequence(F.lit(0), shares - 1)), shares
     )
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            jobs = batch.itertuples(index=False, name=None)
-            rows = [row for job in jobs for row in _unpack(*job, target_uri, ending)]
-            yield pd.DataFrame(rows, columns=MEMBER_COLUMNS)
-
-    outcome = materialize(work.repartition(tasks).mapInPandas(unpack, MEMBER_SCHEMA)).withColumns(
-        {
-            "folder": delivered_name(F.col("archive"), levels_up=1),
-            "file_name": delivered_name(F.col("archive")),
-        }
-    )
-    archive = ["folder", "file_name"]
-    written = outcome.where("error IS NULL").select(
-        *archive, "member_name", "byte_count", "sha256", "stored_name"
-    )
-    failures = outcome.where("error IS NOT NULL")
+            for folder, name, *share in batch.itertuples(index=False, name=None):
+                rows = [(folder, name, *row) for row in _unpack(*share, target_uri, ending)]
+                yield pd.DataFrame(rows, columns=list(_MEMBER_COLUMNS))
+
+    schema = ", ".join(map(" ".join, _MEMBER_COLUMNS.items()))
+    outcome = materialize(work.repartition(tasks).mapInPandas(unpack, schema))
+    archive, failures = ["folder", "file_name"], outcome.where("error IS NOT NULL")
     return Unpacked(
-        target,
-        members=written.join(failures, archive, "left_anti"),
+        members=outcome.join(failures, archive, "left_anti").drop("error"),
         unreadable=failures.groupBy(*archive).agg(F.min("error").alias("error")),
-        strays=written.join(failures, archive, "left_semi"),
     )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import re
+import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -48,11 +49,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def holds_files(spark: SparkSession, folder: str, ending: str) -> bool:
-    """Whether any name in the folder has that ending."""
-    literal_folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder)
-    file_system, pattern = locate(spark, f"{literal_folder}/*{ending}")
-    return bool(file_system.globStatus(pattern))
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which gets its name only once it is complete."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    file_system, location = locate(spark, draft)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
 
 
 def full_uri(spark: SparkSession, path: str) -> str:

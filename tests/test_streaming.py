@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
+import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_definition, rows_of
 from tunemill.session import run_together
+from tunemill.sources.quarantine import read_set_aside
 from tunemill.sources.tables import InputTables
 from tunemill.streaming.listeners import ActiveListeners, LiveSessions
 from tunemill.streaming.plays import FactLoad, PlayDedup
 from tunemill.streaming.registers import ArtistVersions, CatalogueFiles
 from tunemill.streaming.replay import in_deliveries, replay
-from tunemill.streaming.sinks import UpsertSink
+from tunemill.streaming.sinks import AppendSink, UpsertSink
 from tunemill.streaming.subscribers import SubscriptionState, TrialListening
 from tunemill.streaming.tracks import TrackTotals, TrendingTracks
+from tunemill.warehouse.loadable import loadable_plays
 
 
 def crashing(job):
@@ -98,4 +103,49 @@ def test_upserts_and_removals_outlast_compaction(spark, tmp_path):
             sink.upsert(rows, batch_id, removed=gone)
         assert sorted(rows_of(sink.read())) == sorted(expected.items())
         assert dict(rows_of(sink.read(before=batch_id))) == before
-    assert [folder[-9:] for folder in sink.superseded()] == ["000_whole", "1_changes", "2_changes"]
+    assert [int(Path(folder).parent.name[:12]) for folder in sink.superseded()] == [0, 1, 2]
+
+
+def test_appended_rows_are_compacted_only_where_batches_touch(spark, tmp_path):
+    sink = AppendSink(spark, str(tmp_path), "id bigint, day int", "day", compact_every=2)
+    sink.append(spark.sql("SELECT -1 AS id, 1 AS day"), 0)
+    untouched = sink.read([1]).inputFiles()
+    for batch_id in range(1, 7):
+        sink.append(spark.sql(f"SELECT {batch_id} AS id, 2 AS day"), batch_id)
+    assert sorted(rows_of(sink.read([2]), "id")) == [(n,) for n in range(1, 7)]
+    assert sorted(rows_of(sink.read(before=3), "id")) == [(-1,), (1,), (2,)]
+    assert len(sink.read([2]).inputFiles()) == 2 and sink.read([1]).inputFiles() == untouched
+
+
+@pytest.mark.parametrize(("kind", "tables_read"), [(ActiveListeners, 2), (LiveSessions, 1)])
+def test_a_batch_of_one_play_opens_one_partition_of_each_table(
+    spark, tiny_dir, tmp_path, monkeypatch, kind, tables_read
+):
+    tables = InputTables(spark, tiny_dir)
+    job, plays, opened = kind.over(tables, str(tmp_path)), loadable_plays(tables), []
+    job.store(job.transform(plays), 0)
+    parquet = DataFrameReader.parquet
+
+    def watched(reader, *paths):
+        opened.extend(path for path in paths if "/part=" in path)
+        return parquet(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", watched)
+    job.store(job.transform(plays.orderBy(F.desc("listened_at"), "stream_id").limit(1)), 1)
+    assert len(opened) == len(list(tmp_path.glob("*/data/*1_*/part=*"))) == tables_read
+    assert len(list(tmp_path.glob("*/data/*0_*/part=*"))) > 50
+
+
+def test_a_watched_folder_misses_no_file_for_its_name_or_size(spark, tmp_path):
+    job = CatalogueFiles(spark, str(tmp_path / "job"))
+    stream = job.source(InputTables(spark, str(tmp_path)).arriving())
+    names = ["_late.csv", "a b.csv", "a%20b.csv", "a+b:c.csv"]
+    for name in names:
+        (tmp_path / "tracks" / name).write_text(f"track_id,artists,track_name\n{name},A,One\n")
+    (tmp_path / "tracks" / "empty.csv").touch()
+    for _ in range(2):
+        job.catch_up(stream)
+    found = sorted(rows_of(job.read(), "track_id", "file_name", "listings"))
+    assert found == [(name, name, 1) for name in names]
+    rejected = read_set_aside(spark, f"{tmp_path}/job/rejects/batch_id=0")
+    assert rows_of(rejected, "file_name", "reason") == [("empty.csv", "empty file")]

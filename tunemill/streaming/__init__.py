@@ -1,6 +1,7 @@
 """Tables kept current by Structured Streaming.
 
 Plays can arrive weeks late and clocks can be decades wrong, so no job uses a watermark: it would
-drop rows. State that grows with time lives in stored tables, of which a batch reads only the part
-that it touches.
+drop rows. State that grows with time lives in stored tables, partitioned by day, month or key
+bucket. A batch reads and compacts only the partitions that its own rows fall in; for sessions,
+also the later months of its listeners' buckets.
 """

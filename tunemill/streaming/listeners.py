@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunemill.audience.sessions import SESSION_GAP
@@ -43,12 +43,15 @@ class ActiveListeners(LookupJob):
             f"{folder}/visits",
             "artist_id string, user_id string, date_id int, month int",
             partition="month",
+            bucket_by="user_id",
         )
         self.mart = UpsertSink(
             spark,
             f"{folder}/mart",
             f"{TABLES['artist_dau_mau'].columns}, month int, new_in_month bigint, total_ms bigint",
             keys=["artist_id", "month", "date_id"],
+            partition="month",
+            bucket_by="artist_id",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -77,15 +80,14 @@ class ActiveListeners(LookupJob):
 
     def _judged_visits(self, batch: DataFrame, batch_id: int) -> DataFrame:
         listener = ["artist_id", "user_id", "month"]
-        arrived, seen = materialize_measured(
+        arrived = materialize(
             loadable(batch, self.registers.tracks, self.registers.artists)
             .groupBy("artist_id", "user_id", date_key(utc_day("listened_at")).alias("date_id"))
             .agg(measures.total_ms())
-            .withColumn("month", month_key(F.col("date_id"))),
-            months=F.collect_set("month"),
+            .withColumn("month", month_key(F.col("date_id")))
         )
         known = (
-            self.visits.read(seen["months"], before=batch_id)
+            self.visits.read(self.visits.partitions_of(arrived), before=batch_id)
             .join(arrived, listener, "left_semi")
             .groupBy(*listener)
             .agg(F.expr("bit_or(shiftleft(1L, date_id % 100)) AS known_days"))
@@ -106,6 +108,7 @@ class LiveSessions(StreamJob):
 
     Spark's session windows emit a session only once a watermark has closed it, so the sessions
     are merged here instead: a batch's plays with the stored sessions that lie close to them.
+    Sessions are stored by the month in which they end and by a bucket of their listener.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
@@ -115,8 +118,10 @@ class LiveSessions(StreamJob):
             spark,
             f"{folder}/sessions",
             """user_id string, session_start timestamp, last_play_at timestamp, plays bigint,
-            total_ms bigint""",
-            keys=["user_id", "session_start"],
+            total_ms bigint, month int""",
+            keys=["user_id", "session_start", "month"],
+            partition="month",
+            bucket_by="user_id",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -140,8 +145,9 @@ class LiveSessions(StreamJob):
         )
         days = {day for first, last in seen["reached"] for day in range(first, last + 1)}
         stored = self._stored_near(pieces, days, batch_id)
+        both = materialize(union_all([pieces, stored.withColumn("arrived", F.lit(False))]))
         spans = with_session(
-            materialize(union_all([pieces, stored.withColumn("arrived", F.lit(False))])),
+            both,
             ["user_id"],
             ["session_start", "arrived"],
             "last_play_at",
@@ -151,10 +157,10 @@ class LiveSessions(StreamJob):
         merged = spans.groupBy("user_id", F.col("session").alias("session_start")).agg(
             F.max("last_play_at").alias("last_play_at"),
             *measures.sums("plays", "total_ms"),
-            F.bool_or("arrived").alias("changed"),
         )
-        absorbed = spans.where("NOT arrived AND session != session_start")
-        self.sessions.upsert(merged.where("changed"), batch_id, removed=absorbed)
+        # A session that grows may get another start or month, and so another key.
+        merged = merged.withColumn("month", _month_of(F.col("last_play_at")))
+        self.sessions.upsert(merged, batch_id, removed=both.where("NOT arrived"))
 
     def _stored_near(self, pieces: DataFrame, days: set[int], batch_id: int) -> DataFrame:
         """A session only ever grows, so if one version of it is near, the later ones are too."""
@@ -164,9 +170,27 @@ class LiveSessions(StreamJob):
         )
         near = F.expr("user_id = listener AND last_play_at >= earliest AND session_start <= latest")
         recent = touches_days(days, "session_start", "last_play_at")
+        reached = self.sessions.partitions_of(
+            pieces.withColumn("month", _month_of(shifted("session_start", -self.gap)))
+        )
+        # Such a session ends no earlier than the month that a play reaches back into.
+        since = {bucket: month for month, bucket in sorted(map(_numbers, reached), reverse=True)}
+        partitions = [
+            f"{month}_{bucket}"
+            for month, bucket in map(_numbers, self.sessions.partitions(batch_id))
+            if bucket in since and month >= since[bucket]
+        ]
         return self.sessions.read(
-            batch_id, lambda rows: rows.where(recent).join(reach, near, "left_semi")
+            batch_id, lambda rows: rows.where(recent).join(reach, near, "left_semi"), partitions
         )
 
     def read(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("month")
+
+
+def _month_of(instant: Column) -> Column:
+    return month_key(date_key(utc_day(instant)))
+
+
+def _numbers(partition: str) -> tuple[int, ...]:
+    return tuple(map(int, partition.split("_")))

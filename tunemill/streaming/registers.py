@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tunemill.catalogue.deliveries import TRACK_LAYOUT
 from tunemill.functions import measures
 from tunemill.operators.groups import union_all
 from tunemill.operators.ordered import fill_keys
 from tunemill.session import run_together
-from tunemill.sources.csv_files import read_lines, scan_csv
+from tunemill.sources.csv_files import scan_csv
 from tunemill.sources.folders import make_folder
 from tunemill.sources.quarantine import set_aside
-from tunemill.sources.tables import InputTables, stream_reader
+from tunemill.sources.tables import InputTables
 from tunemill.streaming.job import StreamJob
 from tunemill.streaming.sinks import UpsertSink
+from tunemill.streaming.watch import FolderWatch
 from tunemill.warehouse.artists import ANY_CHANGE, ATTRIBUTES, with_validity
 from tunemill.warehouse.model import TABLES
 
@@ -26,7 +28,11 @@ class ArtistVersions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.versions = UpsertSink(
-            spark, f"{folder}/versions", TABLES["dim_artist"].columns, ["artist_id", "valid_from"]
+            spark,
+            f"{folder}/versions",
+            TABLES["dim_artist"].columns,
+            keys=["artist_id", "valid_from"],
+            bucket_by="artist_id",
         )
 
     def source(self, arriving: InputTables) -> DataFrame:
@@ -47,7 +53,8 @@ class ArtistVersions(StreamJob):
             .drop("previous")
         )
         changed = with_validity(openings).where("artist_key IS NULL OR NOT is_current")
-        highest_key = self.versions.highest("artist_key", before=batch_id) or 0
+        # Every batch that writes opens a version, so the last one to write has the highest key.
+        highest_key = self.versions.last_written(batch_id).agg(F.max("artist_key")).first()[0] or 0
         keyed = fill_keys(changed, "artist_key", ["valid_from", "artist_id"], above=highest_key)
         self.versions.upsert(keyed, batch_id)
 
@@ -68,14 +75,21 @@ class CatalogueFiles(StreamJob):
             """track_id string, file_name string, record_no bigint, artists string,
             track_name string, track_genre string, listings bigint""",
             keys=["track_id"],
+            bucket_by="track_id",
         )
 
     def source(self, arriving: InputTables) -> DataFrame:
-        """The lines of each CSV file that lands in the data folder's ``tracks`` folder."""
+        """The CSV files that land in the data folder's ``tracks`` folder."""
         landing = make_folder(self.spark, f"{arriving.data_dir}/tracks")
-        return read_lines(stream_reader(self.spark), landing, TRACK_LAYOUT.encoding)
+        self._watch = FolderWatch(self.spark, landing, f"{self.folder}/notes", ".csv")
+        return self._watch.stream()
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._watch.note_overlooked()
+        return super().start(stream, every)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._watch.note_overlooked()
         scan = scan_csv(batch, TRACK_LAYOUT)
         listed = scan.records.where("track_id IS NOT NULL").select(
             "track_id", *self.FIRST, F.lit(1).alias("listings")

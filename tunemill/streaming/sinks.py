@@ -1,119 +1,218 @@
-"""Parquet sinks in which repeating a batch has no further effect."""
+"""Partitioned Parquet sinks in which repeating a batch has no further effect.
+
+A batch writes one new folder, and then a small manifest that names the folders of every partition.
+So a batch counts wholly or not at all, a reader opens only the partitions it asks for, and only
+partitions that a batch touches are ever compacted.
+"""
 
 from __future__ import annotations
 
+import json
+import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunemill.operators.groups import first_per_key, union_all
 from tunemill.operators.joins import join_summary
-from tunemill.sources.folders import child_names
-from tunemill.sources.stored import MARK_FINISHED, cast_to, empty_frame, is_finished, read_folder
+from tunemill.sources.folders import child_names, exists, read_text, write_text
+from tunemill.sources.scratch import materialize_measured
+from tunemill.sources.stored import cast_to, empty_frame
 
 COMPACT_EVERY = 20
 
+# How many buckets a new table spreads its keys over. A table keeps the number it began with.
+KEY_BUCKETS_SETTING = "spark.tunemill.keyBuckets"
+KEY_BUCKETS = 16
 
-class AppendSink:
-    """Rows that never change, stored as ``<partition>=<value>/batch_id=<id>``."""
-
-    def __init__(self, spark: SparkSession, path: str, columns: str, partition: str):
-        self.spark, self.path, self.partition = spark, path, partition
-        self.schema = StructType.fromDDL(f"{columns}, batch_id bigint")
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, in place of any that an earlier try of the same batch left."""
-        rows = cast_to(rows.withColumn("batch_id", F.lit(batch_id)), self.schema)
-        writer = rows.hint("rebalance", self.partition).write.mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition, "batch_id").parquet(self.path)
-
-    def read(self, partitions: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
-        """All rows, or only those of some partitions or of the batches before one."""
-        rows = read_folder(self.spark, self.path, self.schema, self.partition, partitions)
-        if before is not None:
-            rows = rows.where(F.col("batch_id") < before)
-        return rows.drop("batch_id")
-
+# A partition's folders, oldest first, each with the number of batches that it holds.
+Folders = list[tuple[str, int]]
 
-class UpsertSink:
-    """One row per key. A batch writes only the rows it changes, and readers take the newest.
 
-    Every ``compact_every``-th batch writes the whole table, which bounds the folders to merge.
-    """
+class _Sink(ABC):
+    """Rows partitioned by the column ``partition``, by a hash bucket of ``bucket_by``, or both."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         columns: str,
-        keys: Sequence[str],
+        partition: str | None = None,
+        bucket_by: str | None = None,
         compact_every: int = COMPACT_EVERY,
     ):
-        self.spark, self.path, self.keys = spark, path, list(keys)
+        self.spark, self.path, self.schema = spark, path, StructType.fromDDL(columns)
         self.compact_every = compact_every
-        self.schema = StructType.fromDDL(f"{columns}, batch_id bigint, removed boolean")
+        self._buckets = int(spark.conf.get(KEY_BUCKETS_SETTING, str(KEY_BUCKETS)))
+        self._buckets = self._manifest(None)["buckets"]
+        levels = [F.col(partition)] if partition else []
+        levels += [F.pmod(F.xxhash64(bucket_by), F.lit(self._buckets))] if bucket_by else []
+        self._partitioned = bool(levels)
+        self._part = F.concat_ws("_", *(level.cast("string") for level in levels or [F.lit("all")]))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that these rows belong in, named ``<value>_<bucket>``."""
+        return rows.agg(F.collect_set(self._part)).first()[0]
+
+    def partitions(self, before: int | None = None) -> list[str]:
+        """The stored partitions, now or before a batch."""
+        return list(self._manifest(before)["partitions"])
+
+    def superseded(self) -> list[str]:
+        """Folders that neither readers nor a repeat of the latest batch still need."""
+        latest = max(self._batch_ids(), default=0)
+        needed = {path for before in (latest, None) for path in self._paths(self._stored(before))}
+        data = f"{self.path}/data"
+        written = (f"{data}/{n}" for n in child_names(self.spark, data) if int(n[:12]) <= latest)
+        parts = (f"{batch}/{name}" for batch in written for name in child_names(self.spark, batch))
+        return [path for path in parts if "/part=" in path and path not in needed]
+
+    @abstractmethod
+    def _absorbed(self, folders: Folders) -> Folders:
+        """Those newest folders of a partition that the next batch to touch it takes in."""
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """The rows to keep of a batch and the folders that it takes in."""
+        return rows
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        rows = cast_to(rows, self.schema)
+        if exists(self.spark, self._manifest_path(batch_id)):
+            # A stream's own state advances only if its batch is computed.
+            rows.write.format("noop").mode("append").save()
+            return
+        stored = self._stored(batch_id)
+        due = {part: old for part, folders in stored.items() if (old := self._absorbed(folders))}
+        if due:
+            rows, seen = materialize_measured(rows, parts=F.collect_set(self._part))
+            due = {part: due[part] for part in seen["parts"] if part in due}
+            compacted = self._part.isin(list(due))
+            merged = self._merged(rows.where(compacted).union(self._scan(due)))
+            rows = rows.where(~compacted).union(merged)
+
+        name, rows = f"{batch_id:012d}_{uuid.uuid4().hex[:8]}", rows.withColumn("part", self._part)
+        rows = rows.hint("rebalance", "part") if self._partitioned else rows
+        rows.write.parquet(f"{self.path}/data/{name}", partitionBy="part")
+        for child in child_names(self.spark, f"{self.path}/data/{name}"):
+            if part := child.partition("=")[2]:
+                absorbed = due.get(part, [])
+                kept = [folder for folder in stored.get(part, []) if folder not in absorbed]
+                stored[part] = [*kept, (name, 1 + sum(batches for _, batches in absorbed))]
+        manifest = {"buckets": self._buckets, "partitions": stored}
+        write_text(self.spark, self._manifest_path(batch_id), json.dumps(manifest))
+
+    def _manifest_path(self, batch_id: int) -> str:
+        return f"{self.path}/manifests/{batch_id:012d}"
+
+    def _batch_ids(self) -> list[int]:
+        return [int(n) for n in child_names(self.spark, f"{self.path}/manifests") if n.isdigit()]
+
+    def _manifest(self, before: int | None) -> dict:
+        if before and exists(self.spark, self._manifest_path(before - 1)):
+            earlier = [before - 1]
+        else:
+            earlier = [n for n in self._batch_ids() if before is None or n < before]
+        if not earlier:
+            return {"buckets": self._buckets, "partitions": {}}
+        return json.loads(read_text(self.spark, self._manifest_path(earlier[-1])))
+
+    def _stored(
+        self, before: int | None, partitions: Iterable[int | str] | None = None
+    ) -> dict[str, Folders]:
+        stored = self._manifest(before)["partitions"]
+        wanted = stored if partitions is None else map(str, partitions)
+        return {part: stored[part] for part in wanted if part in stored}
+
+    def _paths(self, stored: dict[str, Folders]) -> list[str]:
+        return [f"{self.path}/data/{name}/part={p}" for p in stored for name, _ in stored[p]]
+
+    def _scan(self, stored: dict[str, Folders]) -> DataFrame:
+        if not (paths := self._paths(stored)):
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+class AppendSink(_Sink):
+    """Rows that never change.
+
+    Whenever a partition has ``compact_every`` folders of equally many batches, they become one. So
+    its folders, and the times that a row is rewritten, grow only with the logarithm of the batches.
+    """
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows, unless an earlier try of the same batch already has."""
+        self._write(rows, batch_id)
+
+    def read(
+        self, partitions: Iterable[int | str] | None = None, before: int | None = None
+    ) -> DataFrame:
+        """All rows, or only those of some partitions or of the batches before one."""
+        return self._scan(self._stored(before, partitions))
+
+    def _absorbed(self, folders: Folders) -> Folders:
+        kept, size, peers = len(folders), 1, self.compact_every - 1
+        while 0 < peers <= kept and folders[kept - peers][1] == size:
+            kept, size = kept - peers, size * self.compact_every
+        return folders[kept:]
+
+
+class UpsertSink(_Sink):
+    """One row per key. A batch writes only the rows it changes, and readers take the newest.
+
+    The partitioning columns must be among the keys. A partition is written whole when it would
+    otherwise have more than ``compact_every`` folders.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str], **layout):
+        super().__init__(spark, path, f"{columns}, batch_id bigint, removed boolean", **layout)
+        self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` and take out the keys in ``removed``, all in one step."""
+        """Take out the keys in ``removed``, and insert or replace ``rows``, all in one step."""
         changes = [rows.withColumn("removed", F.lit(False))]
         if removed is not None:
             changes.append(removed.withColumn("removed", F.lit(True)))
-        written = cast_to(union_all(changes).withColumn("batch_id", F.lit(batch_id)), self.schema)
-        kind = "changes" if batch_id % self.compact_every else "whole"
-        if kind == "whole" and (earlier := self._folders(before=batch_id)):
-            written = self._newest(self._scan(earlier).unionByName(written)).where("NOT removed")
-        folder = f"{self.path}/{batch_id:012d}_{kind}"
-        written.write.options(**MARK_FINISHED).parquet(folder, mode="overwrite")
+        self._write(union_all(changes).withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def read(
-        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        before: int | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        partitions: Iterable[str] | None = None,
     ) -> DataFrame:
-        """The table now, or as it was before a batch.
+        """The table or some of its partitions, now or as they were before a batch.
 
         ``narrow`` filters the stored rows ahead of the merge, so that only they are shuffled. If it
         keeps one version of a key, it must keep the later ones too.
         """
-        folders = self._folders(before)
-        rows = self._scan(folders)
+        stored = self._stored(before, partitions)
+        rows = self._scan(stored)
         if narrow is not None:
             rows = narrow(rows).select(*rows.columns)
-        if len(folders) > 1:
-            rows = self._newest(rows)
+        if any(len(folders) > 1 for folders in stored.values()):
+            rows = self._merged(rows)
         return rows.where("NOT removed").drop("batch_id", "removed")
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows, before a batch, that agree with ``wanted``, which holds only key columns."""
         keys = wanted.distinct()
-        return self.read(before, lambda rows: join_summary(rows, keys, wanted.columns, "left_semi"))
-
-    def highest(self, column: str, before: int) -> int | None:
-        """The greatest value stored in a column before a batch. It needs no merge of versions."""
-        return self._scan(self._folders(before)).agg(F.max(column)).first()[0]
-
-    def superseded(self) -> list[str]:
-        """Folders that neither readers nor a repeat of the latest batch still need."""
-        names = child_names(self.spark, self.path)
-        needed = self._folders(before=int(names[-1].partition("_")[0])) if names else []
-        return [f"{self.path}/{n}" for n in names if needed and f"{self.path}/{n}" < needed[-1]]
-
-    def _folders(self, before: int | None) -> list[str]:
-        folders = []
-        for name in reversed(child_names(self.spark, self.path)):
-            number, _, kind = name.partition("_")
-            folder = f"{self.path}/{name}"
-            if (before is None or int(number) < before) and is_finished(self.spark, folder):
-                folders.append(folder)
-                if kind == "whole":
-                    break
-        return folders
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.keys, [F.desc("batch_id")])
+        return self.read(
+            before,
+            lambda rows: join_summary(rows, keys, wanted.columns, "left_semi"),
+            self.partitions_of(wanted),
+        )
+
+    def last_written(self, before: int) -> DataFrame:
+        """The stored rows of the last batch before this one that wrote any."""
+        stored = self._stored(before)
+        last = max((folders[-1][0] for folders in stored.values()), default=None)
+        return self._scan({part: own[-1:] for part, own in stored.items() if own[-1][0] == last})
+
+    def _absorbed(self, folders: Folders) -> Folders:
+        return folders if len(folders) >= self.compact_every else []
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, [F.desc("batch_id"), "removed"]).where("NOT removed")

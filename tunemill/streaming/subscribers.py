@@ -38,6 +38,7 @@ class SubscriptionState(StreamJob):
             """user_id string, first_event_at timestamp, last_event_at timestamp,
             last_event_type string, plan_type string""",
             keys=["user_id"],
+            bucket_by="user_id",
         )
 
     def source(self, arriving: InputTables) -> DataFrame:
@@ -85,7 +86,11 @@ class TrialListening(StreamJob):
         )
         counts = ", ".join(f"{name} bigint" for name in self.COUNTS)
         self.trials = UpsertSink(
-            spark, f"{folder}/trials", f"user_id string, trial_at timestamp, {counts}", self.TRIAL
+            spark,
+            f"{folder}/trials",
+            f"user_id string, trial_at timestamp, {counts}",
+            keys=self.TRIAL,
+            bucket_by="user_id",
         )
 
     def source(self, arriving: InputTables) -> DataFrame:

@@ -20,6 +20,8 @@ TABLES = (
     "artist_snapshots",
     "raw_subscriptions",
     "play_inbox",
+    "track_inbox",
+    "artist_inbox",
     "track_listings",
     "chart_entries",
     "landing_files",

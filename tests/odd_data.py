@@ -24,6 +24,8 @@ SCHEMAS = {
     "artist_snapshots": schemas.SNAPSHOTS,
     "raw_subscriptions": schemas.SUBSCRIPTIONS,
     "play_inbox": schemas.INBOX,
+    "track_inbox": schemas.TRACK_INBOX,
+    "artist_inbox": schemas.ARTIST_INBOX,
     "track_listings": schemas.LISTINGS,
     "chart_entries": schemas.CHART,
     "landing_files": schemas.FILES,
@@ -350,9 +352,37 @@ def _files(rng: Random) -> list[tuple]:
         ("no_artist.csv", "chart", chart(["track"])),
         ("no_track.csv", "chart", chart(["Title", "Artist"])),
         ("more.zip", "chart", zip_bytes({"more.csv": chart(full_chart), "about.txt": b"hello"})),
+        ("a%20b.csv", "chart", b"\r\n\n"),
+        ("a b.csv", "chart", b"track\n"),
+        ("up/../.csv", "chart", b"track\n"),
+        ("void.zip", "chart", b""),
+        ("bare.zip", "chart", zip_bytes({})),
+        ("astray.csv", "..", b"track\nOne\n"),
+        ("astray.zip", "", zip_bytes({"in.csv": b"track\nOne\n", "in.zip": b"", "folder/": b""})),
     ]
 
 
+def _register_inboxes(rng: Random) -> dict[str, list[tuple]]:
+    first, second, third = days = [date(2024, 5, day) for day in (2, 9, 16)]
+    ids = [None, "x" * 64, "x" * 65, " a1"]
+    tracks = [
+        (rng.choice(days), rng.choice([*ids, *TRACKS[:9]]), rng.choice([*ids, *ARTISTS]), *rest)
+        for _, _, *rest, _ in _tracks(rng)
+    ] + [
+        (first, "unknown", "a1", "Alpha", "\U0001f3b5" * 513),
+        (second, "unknown", "a1", "\U0001f3b5" * 512),
+        (third, "unknown", "a1", None),
+    ]
+    artists = [
+        (rng.choice(days), rng.choice([*ids, *ARTISTS[:6]]), *_attributes(rng)[:-1])
+        for _ in range(40)
+    ] + [(first, ARTISTS[-2], "é" * 256), (third, ARTISTS[-1], "é" * 257)]
+    return {
+        name: [(line_no, *row) for line_no, row in zip(rng.sample(range(-9, 99), len(rows)), rows)]
+        for name, rows in (("track_inbox", tracks), ("artist_inbox", artists))
+    }
+
+
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Rows with nulls, repeats, hot keys, near-equal ids and values on every boundary."""
     rng = Random(seed)
@@ -381,4 +411,5 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "chart_entries": [(line_no, *_entry(rng)) for line_no in range(200)],
         "landing_files": _files(rng),
         "artist_roster": [(name,) for name in ROSTER],
+        **_register_inboxes(rng),
     }

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import shutil
+from datetime import date
 
 import pytest
 
-from tests.comparing import assert_matches_definition, rows_of
+from tests.comparing import assert_matches_definition, at, rows_of
+from tests.odd_data import write_tables
 from tunemill.cli import main
 from tunemill.directory import all_queries
 from tunemill.sources.folders import exists
@@ -53,10 +55,11 @@ def test_the_catalogue_command_reports_or_fails_plainly(run, tmp_path):
     with pytest.raises(SystemExit, match="No CSV file in .*chart"):
         run("catalogue", *arguments)
     (tmp_path / "chart" / "a.csv").write_text('Track,Artist,Jukebox Streams\nOne,Orrin,"1,200"\n')
-    report = run(
-        "catalogue", *arguments, "--plays-header", "jukebox", "--database", unique_name("cli")
-    )
-    assert list(json.loads(report)["summary"].values())[:4] == [1, 1, 1, 1200.0]
+    arguments += ["--database", unique_name("cli")]
+    assert json.loads(run("catalogue", *arguments))["charts_without_plays"] == 1
+    report = json.loads(run("catalogue", *arguments, "--plays-header", "jukebox"))
+    assert list(report["summary"].values())[:4] == [1, 1, 1, 1200.0]
+    assert report["charts_without_plays"] == 0
 
 
 def test_a_warehouse_can_be_run_from_the_command_line_and_queried_in_sql(
@@ -68,7 +71,7 @@ def test_a_warehouse_can_be_run_from_the_command_line_and_queried_in_sql(
     run("load-artists", *store, *as_of)
     with pytest.raises(SystemExit, match="dim_track must be loaded"):
         run("load-plays", *store, *as_of)
-    first_day = json.loads(run("advance", *store, *as_of))["plays"]["inserted"]
+    first_day = json.loads(run("load-days", *store, *as_of))["plays"]["inserted"]
     per_day = spark.sql(f"SELECT date_id, count(*) FROM {prefix}dw.fact_streams GROUP BY 1")
     assert rows_of(per_day) == [(20240301, first_day)]
     assert json.loads(run("load-plays", *store, *as_of))["already_stored"] == first_day
@@ -84,6 +87,40 @@ def test_a_warehouse_can_be_run_from_the_command_line_and_queried_in_sql(
     assert spark.table(f"{prefix}raw.streams").count() > before
 
 
+def test_the_daily_loop_takes_in_a_changed_register_late_events_and_orphans(spark, run, tmp_path):
+    prefix = f"{unique_name('cli')}_"
+    store = "--root", tmp_path / "warehouse", "--catalog-prefix", prefix
+
+    def folder(name: str, **tables: list[tuple]) -> str:
+        (tmp_path / name).mkdir()
+        return write_tables(tmp_path / name, tables)
+
+    def stored(table: str, *columns: str) -> list[tuple]:
+        return sorted(rows_of(spark.table(prefix + table), *columns))
+
+    plays = [(1, "u1", "t1", "a1", at("2024-02-10"))]
+    first = folder("first", raw_artists=[("a1", "Vexley", 10, 50)], raw_streams=plays)
+    run("bootstrap", *store, "--data", first)
+    run("full-load", *store, "--as-of", "2024-03-01")
+
+    late = [("u1", "trial_start", at("2024-01-15"), None, at("2024-03-01T08:00"))]
+    second = folder(
+        "second",
+        raw_artists=[("a1", "Vexley", 11, 50)],
+        raw_subscriptions=late,
+        track_inbox=[(1, date(2024, 3, 1), "t1", "a1", "Alpha")],
+    )
+    run("land", *store, "--data", second)
+    report = run("ingest-registers", *store, "--tracks", f"{second}/track_inbox.parquet")
+    assert json.loads(report)["tracks"]["2024-03-01"]["added"] == 1
+    run("advance", *store, "--as-of", "2024-03-02")
+    assert stored("dw.dim_artist", "followers", "is_current") == [(10, False), (11, True)]
+    assert stored("mart.conversion_funnel") == [(2024, 1, "trial_start", 1, None)]
+    assert stored("dw.fact_subscriptions", "date_id") == [(20240115,)]
+    assert json.loads(run("recover", *store, "--attempt", "first")) == {"recovered": 1}
+    assert stored("mart.top_tracks", "track_id", "total_streams") == [("t1", 1)]
+
+
 def test_wrong_folders_are_refused_before_anything_is_written(run, tiny_dir, tmp_path):
     with pytest.raises(SystemExit, match="no warehouse in"):
         run("refresh-marts", "--root", tmp_path / "typo")

@@ -15,6 +15,7 @@ from tunemill.definitions import definition
 from tunemill.functions.dates import Days
 from tunemill.plans import warehouse_run
 from tunemill.sources import stored as stored_tables
+from tunemill.sources.scratch import scratch_folder, scratch_scope
 from tunemill.sources.tables import InputTables
 from tunemill.warehouse import artists, facts, marts
 from tunemill.warehouse.audits import IntegrityError
@@ -253,6 +254,27 @@ def test_replaying_snapshots_equals_loading_them_in_turn(spark, warehouse, odd_d
     assert_same_rows(rows_of(warehouse.read("dim_artist")), loaded)
 
 
+def test_a_history_replay_never_changes_the_artist_of_a_stored_play(spark, warehouse, raw):
+    load_dimensions(warehouse, raw, TODAY)
+    facts.load_day(warehouse, raw.plays, TODAY)
+    own = raw.artists.withColumn("snapshot_date", F.lit(TODAY))
+    older = own.withColumns({"artist_id": F.lit("a0"), "snapshot_date": F.lit(date(2024, 1, 1))})
+    with pytest.raises(ValueError, match="refers to artist versions"):
+        artists.rebuild_artists(warehouse, older)
+    artists.rebuild_artists(warehouse, older.union(own))
+    versions = warehouse.read("dim_artist")
+    played = warehouse.read("fact_streams").join(versions, "artist_key")
+    assert versions.count() == 2 and rows_of(played, "artist_id") == [("a1",)] * 2
+
+
+def test_a_load_stages_none_of_the_plays_that_it_stores(spark, warehouse, raw):
+    load_dimensions(warehouse, raw, TODAY)
+    with scratch_scope(spark):
+        assert facts.load_plays(warehouse, raw.plays, CALENDAR).inserted == 6
+        scope = scratch_folder(spark, "probe").rpartition("/")[0]
+        assert rows_of(spark.read.parquet(f"{scope}/*")) == [("track", "t9")]
+
+
 def test_tracks_keep_their_keys_and_outlive_a_load_that_omits_them(spark, warehouse):
     def load(*tracks: tuple) -> None:
         load_tracks(
@@ -284,9 +306,12 @@ def test_repeating_a_monthly_refresh_changes_nothing(spark, warehouse, odd_dir):
     plays, mart = loadable_plays(InputTables(spark, odd_dir)), MonthlyArtistMart(warehouse)
     late = (F.col("artist_id") == "a1") & (F.col("listened_at") >= at("2024-03-31"))
     mart.build(plays)
-    rebuilt = rows_of(mart.table.read())
+    rebuilt = rows_of(mart.read())
     mart.build(plays.where(~late))
+    files = set(mart.read().inputFiles())
     for _ in range(2):
         mart.refresh(plays, plays.where(late))
+    earlier = {file for file in files if file.partition("edition=")[2] < "202403"}
+    assert earlier and earlier <= set(mart.read().inputFiles())
     expected = [(*row[:-1], row[0] == "a1" and row[1:3] >= (2024, 3)) for row in rebuilt]
-    assert_same_rows(rows_of(mart.table.read()), expected)
+    assert_same_rows(rows_of(mart.read()), expected)

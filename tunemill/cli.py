@@ -12,7 +12,7 @@ from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfoNotFoundError
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tunemill import schemas
 from tunemill.catalogue.deliveries import PLAYS_HEADER
@@ -25,17 +25,22 @@ from tunemill.plans import warehouse_run
 from tunemill.plans.catalogue_run import CatalogueReport, run_catalogue
 from tunemill.session import open_session
 from tunemill.sources.database import Database, ExportError
+from tunemill.sources.folders import exists
 from tunemill.sources.scratch import release_scratch
+from tunemill.sources.stored import empty_frame
 from tunemill.sources.tables import InputTables
 from tunemill.streaming.listeners import ActiveListeners, LiveSessions
 from tunemill.streaming.plays import FactLoad, PlayDedup
 from tunemill.streaming.registers import ArtistVersions, CatalogueFiles
 from tunemill.streaming.subscribers import SubscriptionState, TrialListening
 from tunemill.streaming.tracks import TrackTotals, TrendingTracks
-from tunemill.warehouse import artists, dimensions, facts
+from tunemill.warehouse import artists, dimensions, facts, landing
 from tunemill.warehouse.audits import IntegrityError
 from tunemill.warehouse.calendar import CALENDAR
 from tunemill.warehouse.ingest import ingest_plays
+from tunemill.warehouse.model import TABLES
+from tunemill.warehouse.recovery import recover_plays
+from tunemill.warehouse.registers import RegisterReport, ingest_register
 from tunemill.warehouse.store import RawData, Warehouse
 
 # Failures whose message says all that a user needs, without a traceback.
@@ -77,6 +82,21 @@ def _raw(spark: SparkSession, args: Namespace) -> RawData:
     return RawData.of(InputTables(spark, args.data)) if args.data else _existing(spark, args).raw()
 
 
+def _arrived(spark: SparkSession, data_dir: str) -> RawData:
+    """Whichever of the four raw tables a folder of new data has."""
+    sources = {
+        "streams": "raw_streams",
+        "artists": "raw_artists",
+        "tracks": "raw_tracks",
+        "user_subscriptions": "raw_subscriptions",
+    }
+    paths = {name: f"{data_dir}/{table}.parquet" for name, table in sources.items()}
+    present = {name: spark.read.parquet(p) for name, p in paths.items() if exists(spark, p)}
+    if not present:
+        raise FileNotFoundError(f"{data_dir} has none of {', '.join(sources.values())}")
+    return RawData(*(present.get(n) or empty_frame(spark, TABLES[n].schema) for n in sources))
+
+
 def _days(args: Namespace) -> Days:
     first = args.first_day or args.as_of - timedelta(days=1)
     return Days(first, args.last_day or first, args.zone)
@@ -107,7 +127,20 @@ def full_load(spark: SparkSession, args: Namespace) -> warehouse_run.RunReport:
     return warehouse_run.full_load(warehouse, _raw(spark, args), args.as_of, calendar)
 
 
+def land(spark: SparkSession, args: Namespace) -> None:
+    """Bring new register rows, plays and subscription events into the raw layer."""
+    landing.land(_existing(spark, args), _arrived(spark, args.data))
+
+
 def advance(spark: SparkSession, args: Namespace) -> warehouse_run.RunReport:
+    """The daily run: load all that was landed or ingested since the last, and refresh the marts."""
+    if args.data is None:
+        return warehouse_run.arrival_run(_existing(spark, args), args.as_of)
+    arrived = _arrived(spark, args.data)
+    return warehouse_run.arrival_run(_warehouse(spark, args), args.as_of, arrived)
+
+
+def load_days(spark: SparkSession, args: Namespace) -> warehouse_run.RunReport:
     """Apply the registers, append some days of the logs, and refresh the marts."""
     warehouse = _warehouse(spark, args)
     return warehouse_run.incremental_run(warehouse, _raw(spark, args), args.as_of, _days(args))
@@ -154,6 +187,23 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     ingest_plays(_existing(spark, args), records, args.delivery)
 
 
+def ingest_registers(spark: SparkSession, args: Namespace) -> dict[str, dict[str, RegisterReport]]:
+    """Check deliveries of artists or tracks and upsert the valid rows into the raw layer."""
+    paths = {name: path for name in ("artists", "tracks") if (path := getattr(args, name))}
+    if not paths:
+        raise ValueError("Name a delivery with --artists or --tracks")
+    warehouse = _existing(spark, args)
+    return {n: ingest_register(warehouse, n, spark.read.parquet(path)) for n, path in paths.items()}
+
+
+def recover(spark: SparkSession, args: Namespace) -> dict[str, int]:
+    """Load the quarantined plays whose track and artist are now known, and refresh the marts."""
+    warehouse = _existing(spark, args)
+    outcomes = dict(recover_plays(warehouse, args.attempt).groupBy("outcome").count().collect())
+    warehouse_run.update_marts(warehouse)
+    return outcomes
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that arrive in a data folder."""
     tables = InputTables(spark, args.data)
@@ -216,7 +266,10 @@ def _parser() -> ArgumentParser:
 
     command(bootstrap, store, calendar).add_argument("--data", help="the input tables to land")
     command(full_load, store, raw, as_of, calendar)
-    command(advance, store, raw, as_of, days)
+    new_data = "a folder with new rows of any of the four raw tables"
+    command(land, store).add_argument("--data", required=True, help=new_data)
+    command(advance, store, as_of).add_argument("--data", help=f"{new_data}, to land first")
+    command(load_days, store, raw, as_of, days)
     command(load_artists, store, raw, as_of)
     command(load_dimensions, store, raw, as_of)
     command(load_plays, store, raw, as_of, days)
@@ -227,6 +280,11 @@ def _parser() -> ArgumentParser:
     sub = command(ingest, store)
     sub.add_argument("--records", required=True, help="the delivery, as Parquet with text columns")
     sub.add_argument("--delivery", required=True, help="its name; a name is ingested only once")
+    sub = command(ingest_registers, store)
+    sub.add_argument("--artists", help="artist deliveries, as Parquet shaped like artist_inbox")
+    sub.add_argument("--tracks", help="track deliveries, as Parquet shaped like track_inbox")
+    sub = command(recover, store)
+    sub.add_argument("--attempt", required=True, help="its name; a repeat only finishes that one")
 
     sub = command(stream)
     sub.add_argument("job", choices=STREAM_JOBS)
@@ -257,4 +315,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     finally:
         release_scratch(spark)
     if report is not None:
-        print(json.dumps(asdict(report)))
+        print(json.dumps(report, default=asdict))

@@ -32,6 +32,11 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def key_of_day(day: date) -> int:
+    """``date_key`` for a single day."""
+    return day.year * 10_000 + day.month * 100 + day.day
+
+
 def day_of_key(date_id: Column) -> Column:
     """The day that a date key stands for."""
     month = month_key(date_id)
@@ -76,8 +81,7 @@ def date_keys_between(start: datetime, end: datetime) -> list[int]:
     """The keys of the UTC days from ``start``, included, to ``end``, excluded."""
     first = start.astimezone(UTC).date()
     last = (end.astimezone(UTC) - timedelta(microseconds=1)).date()
-    days = (first + timedelta(days=n) for n in range((last - first).days + 1))
-    return [day.year * 10_000 + day.month * 100 + day.day for day in days]
+    return [key_of_day(first + timedelta(days=n)) for n in range((last - first).days + 1)]
 
 
 @dataclass(frozen=True)

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import logging
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tunemill.functions.dates import Days
+from tunemill.functions.dates import Days, key_of_day
+from tunemill.operators.groups import union_all
 from tunemill.session import run_together
-from tunemill.warehouse.audits import check_integrity
+from tunemill.warehouse.audits import check_integrity, overlong_values
 from tunemill.warehouse.calendar import CALENDAR, calendar_rows, stored_calendar
 from tunemill.warehouse.dimensions import load_dimensions
-from tunemill.warehouse.facts import LoadReport, load_plays, load_subscriptions
+from tunemill.warehouse.facts import (
+    LoadReport,
+    load_any_day,
+    load_plays,
+    load_subscriptions,
+    plays_per_day,
+)
+from tunemill.warehouse.landing import RawLog, land
 from tunemill.warehouse.layout import cluster_raw_plays
 from tunemill.warehouse.marts import MARTS, conversion_funnel
 from tunemill.warehouse.model import TABLES
@@ -22,13 +30,16 @@ from tunemill.warehouse.rollups import MonthlyRollups
 from tunemill.warehouse.star import StoredStar
 from tunemill.warehouse.store import RawData, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunReport:
-    """What one run did to the two fact tables."""
+    """What one run did to the fact tables, and how many ``overlong`` values it let through."""
 
     plays: LoadReport
     subscriptions: LoadReport = LoadReport()
+    overlong: dict[str, int] = field(default_factory=dict)
 
 
 def bootstrap(warehouse: Warehouse, raw: RawData | None, calendar: Days = CALENDAR) -> None:
@@ -55,8 +66,11 @@ def bootstrap(warehouse: Warehouse, raw: RawData | None, calendar: Days = CALEND
 def rebuild_marts(warehouse: Warehouse) -> None:
     """Replace the four marts with what the stored facts now say."""
     star = StoredStar(warehouse)
-    jobs = (partial(warehouse.replace_mart, name, mart(star)) for name, mart in MARTS.items())
-    run_together(warehouse.spark, *jobs)
+
+    def publish(name: str) -> None:
+        warehouse.replace_mart(name, MARTS[name](star))
+
+    run_together(warehouse.spark, *(partial(publish, name) for name in MARTS))
 
 
 def update_marts(warehouse: Warehouse) -> None:
@@ -75,11 +89,14 @@ def update_marts(warehouse: Warehouse) -> None:
     run_together(warehouse.spark, *(partial(publish, name) for name in builders))
 
 
-def _load_facts(warehouse: Warehouse, raw: RawData, days: Days) -> RunReport:
-    loads = [partial(load_plays, warehouse, raw.plays, days)]
-    if raw.subscriptions is not None:
-        loads.append(partial(load_subscriptions, warehouse, raw.subscriptions, str(days)))
-    return RunReport(*run_together(warehouse.spark, *loads))
+def _reported_lengths(raw: RawData) -> dict[str, int]:
+    if overlong := overlong_values(raw):
+        log.warning("Values longer than their column allows were loaded as they are: %s", overlong)
+    return overlong
+
+
+def _load_events(warehouse: Warehouse, events: DataFrame | None, load: str) -> LoadReport:
+    return LoadReport() if events is None else load_subscriptions(warehouse, events, load)
 
 
 def full_load(
@@ -88,25 +105,69 @@ def full_load(
     """Load all raw data: dimensions, then facts, then the checks, and only then the marts."""
     load_dimensions(warehouse, raw, as_of, calendar)
     days = stored_calendar(warehouse)
-    report = _load_facts(warehouse, raw, days)
-    strays = raw.plays.where(~days.hold("listened_at"))
-    strays = strays.withColumn("reason", F.lit("outside_calendar"))
-    outside = LoadReport(set_aside=warehouse.set_aside(strays, "stray_plays", str(days)))
+    outcomes = run_together(
+        warehouse.spark,
+        lambda: load_any_day(warehouse, raw.plays, days, str(days)),
+        lambda: _load_events(warehouse, raw.subscriptions, str(days)),
+        lambda: _reported_lengths(raw),
+    )
     check_integrity(warehouse)
     rebuild_marts(warehouse)
-    return replace(report, plays=report.plays + outside)
+    return RunReport(*outcomes)
 
 
 def incremental_run(warehouse: Warehouse, raw: RawData, as_of: date, days: Days) -> RunReport:
-    """Advance by one run: apply the registers, append the logs of ``days``, refresh the marts.
+    """Advance by some days: apply the registers, append those days' logs, refresh the marts.
 
-    Only those days of the logs are read. Earlier facts keep their files and their keys.
+    Subscription events that arrived on those days are offered too, whenever they happened. Earlier
+    facts keep their files and their keys.
     """
     raw = replace(raw, plays=raw.plays.where(days.hold("listened_at")))
     if raw.subscriptions is not None:
-        raw = replace(raw, subscriptions=raw.subscriptions.where(days.hold("event_at")))
+        due = days.hold("event_at") | days.hold("loaded_at")
+        raw = replace(raw, subscriptions=raw.subscriptions.where(due))
+    load_dimensions(warehouse, raw, as_of)
+    outcomes = run_together(
+        warehouse.spark,
+        lambda: load_plays(warehouse, raw.plays, days),
+        lambda: _load_events(warehouse, raw.subscriptions, str(days)),
+        lambda: _reported_lengths(raw),
+    )
+    check_integrity(warehouse, days.date_keys())
+    update_marts(warehouse)
+    return RunReport(*outcomes)
+
+
+def arrival_run(warehouse: Warehouse, as_of: date, arrived: RawData | None = None) -> RunReport:
+    """The daily loop: land what has ``arrived``, then load every delivery not yet loaded.
+
+    Late plays and events go to their own days, so nobody names days to reload. Without new data
+    it loads what was landed or ingested earlier, and so also finishes a run that was stopped.
+    """
+    if arrived is not None:
+        land(warehouse, arrived)
+    logs = RawLog(warehouse, "streams"), RawLog(warehouse, "user_subscriptions")
+    plays, events = (raw_log.pending() for raw_log in logs)
+    raw = warehouse.raw()
+    raw = replace(
+        raw,
+        plays=union_all([raw.plays.limit(0), *plays.values()]),
+        subscriptions=union_all([raw.subscriptions.limit(0), *events.values()]),
+    )
     load_dimensions(warehouse, raw, as_of)
-    report = _load_facts(warehouse, raw, days)
-    check_integrity(warehouse, days)
+    calendar = stored_calendar(warehouse)
+    play_loads = (load_any_day(warehouse, rows, calendar, name) for name, rows in plays.items())
+    event_loads = (load_subscriptions(warehouse, rows, name) for name, rows in events.items())
+    days, *outcomes = run_together(
+        warehouse.spark,
+        lambda: plays_per_day(raw.plays.where(calendar.hold("listened_at"))),
+        lambda: sum(play_loads, LoadReport()),
+        lambda: sum(event_loads, LoadReport()),
+        lambda: _reported_lengths(raw),
+    )
+    check_integrity(warehouse, map(key_of_day, days))
+    for raw_log, deliveries in zip(logs, (plays, events)):
+        for name in deliveries:
+            raw_log.mark_loaded(name)
     update_marts(warehouse)
-    return report
+    return RunReport(*outcomes)

@@ -74,6 +74,14 @@ ARTISTS = """
     artist_id string, artist_name string, followers bigint, popularity smallint,
     monthly_listeners bigint, verified boolean, loaded_at timestamp"""
 
+
+def _register_inbox(register: str) -> str:
+    return f"line_no bigint, delivery_date date, {register.removesuffix(', loaded_at timestamp')}"
+
+
+TRACK_INBOX = _register_inbox(TRACKS)
+ARTIST_INBOX = _register_inbox(ARTISTS)
+
 SNAPSHOTS = """
     artist_id string, snapshot_date date, artist_name string, followers bigint,
     popularity smallint, monthly_listeners bigint, verified boolean, loaded_at timestamp"""

@@ -19,6 +19,11 @@ def set_aside(rows: DataFrame, folder: str) -> int:
     return count
 
 
+def has_set_aside(spark: SparkSession, folder: str) -> bool:
+    """Whether ``set_aside`` has ever finished in a folder."""
+    return StoredTable(spark, folder, StructType()).exists()
+
+
 def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
     """The rows last set aside in a folder."""
     return spark.read.parquet(StoredTable(spark, folder, StructType()).location())

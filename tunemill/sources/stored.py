@@ -5,17 +5,29 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunemill.sources.folders import child_names, exists, locate, make_folder, move
+from tunemill.sources.folders import (
+    child_names,
+    exists,
+    locate,
+    make_folder,
+    move,
+    read_text,
+    write_text,
+)
 
 # Makes Spark leave a _SUCCESS file behind a finished write, whatever the cluster's default is.
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# On an object store a move is a copy, so many run at once.
+MOVE_THREADS = 16
+
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a write with ``MARK_FINISHED`` has completed in this folder."""
@@ -108,23 +120,30 @@ class StoredTable:
         """Add ``rows`` as new files, leaving stored files untouched. Returns their count."""
         if not self.exists():
             return self.replace(rows)
-        own_folder = f"{self.path}/incoming/{uuid.uuid4().hex}"
-        count = self._write(rows, own_folder)
-        self.settle()
-        file_system, emptied = locate(self.spark, own_folder)
-        file_system.delete(emptied, True)
-        return count
+        return self._stage_and_settle(rows, "")
+
+    def append_once(self, rows: DataFrame, name: str) -> None:
+        """``append``, unless an append of that name has already been fully written."""
+        if not self.exists():
+            self.replace(rows.limit(0))
+        if name not in self.settle().appended():
+            self._stage_and_settle(rows, name)
+
+    def appended(self) -> set[str]:
+        """The names of the settled appends of ``append_once``."""
+        return set(child_names(self.spark, f"{self.path}/appended"))
 
     def settle(self) -> StoredTable:
         """Move in the files of every fully written append, including one that was cut short.
 
         A job that decides what to append from what is stored calls this first.
         """
-        incoming = f"{self.path}/incoming"
-        for folder in (f"{incoming}/{name}" for name in child_names(self.spark, incoming)):
+        for staged in child_names(self.spark, f"{self.path}/incoming"):
+            folder = f"{self.path}/incoming/{staged}"
             if is_finished(self.spark, folder):
-                self._move_in(folder, self.location())
-                self.register()
+                self._move_in(folder)
+                if name := staged.partition("_")[2]:
+                    make_folder(self.spark, f"{self.path}/appended/{name}")
         return self
 
     def register(self) -> None:
@@ -161,10 +180,37 @@ class StoredTable:
         rows.write.options(**MARK_FINISHED).parquet(folder, partitionBy=self.partition)
         return written.get["rows"]
 
-    def _move_in(self, source: str, target: str) -> None:
+    def _stage_and_settle(self, rows: DataFrame, name: str) -> int:
+        own_folder = f"{self.path}/incoming/{uuid.uuid4().hex}_{name}"
+        count = self._write(rows, own_folder)
+        self.settle()
+        file_system, emptied = locate(self.spark, own_folder)
+        file_system.delete(emptied, True)
+        return count
+
+    def _move_in(self, source: str) -> None:
+        """Move a staged append's files into the table, and list its partitions in the catalog."""
+        target, names = self.location(), child_names(self.spark, source)
+        partitions = [name for name in names if name.startswith(f"{self.partition}=")]
         present = set(child_names(self.spark, target))
-        for name in child_names(self.spark, source):
-            if name not in present:
-                move(self.spark, f"{source}/{name}", f"{target}/{name}")
-            elif name.startswith(f"{self.partition}="):
-                self._move_in(f"{source}/{name}", f"{target}/{name}")
+        moves = [name for name in names if name not in present]
+        for name in present.intersection(partitions):
+            moves += [f"{name}/{file}" for file in child_names(self.spark, f"{source}/{name}")]
+        # Noted before any folder moves, so that a restart still knows all of them.
+        notes = f"{source}/_partitions"
+        if self.catalog_name and not exists(self.spark, notes):
+            write_text(self.spark, notes, "\n".join(partitions))
+        with ThreadPoolExecutor(MOVE_THREADS) as pool:
+            visible = [name for name in moves if name[0] not in "._"]
+            list(pool.map(lambda n: move(self.spark, f"{source}/{n}", f"{target}/{n}"), visible))
+        if self.catalog_name:
+            self._list_partitions(read_text(self.spark, notes).splitlines())
+
+    def _list_partitions(self, folders: list[str]) -> None:
+        if not self.spark.catalog.tableExists(self.catalog_name):
+            self.register()
+        elif folders:
+            values = (_quoted(folder.partition("=")[2]) for folder in folders)
+            added = " ".join(f"PARTITION ({self.partition} = {value})" for value in values)
+            self.spark.sql(f"ALTER TABLE {self.catalog_name} ADD IF NOT EXISTS {added}")
+        self.spark.catalog.refreshTable(self.catalog_name)

@@ -44,6 +44,8 @@ class InputTables:
     snapshots = _table("artist_snapshots", schemas.SNAPSHOTS, "Dated copies of the register.")
     subscriptions = _table("raw_subscriptions", schemas.SUBSCRIPTIONS, "Subscription events.")
     inbox = _table("play_inbox", schemas.INBOX, "Play records as sent, all text.")
+    track_inbox = _table("track_inbox", schemas.TRACK_INBOX, "Later deliveries of tracks.")
+    artist_inbox = _table("artist_inbox", schemas.ARTIST_INBOX, "Later deliveries of artists.")
     listings = _table("track_listings", schemas.LISTINGS, "Catalogue records, all text.")
     chart = _table("chart_entries", schemas.CHART, "Chart records, all text.")
     files = _table("landing_files", schemas.FILES, "Delivered CSV and ZIP files, as bytes.")

@@ -11,9 +11,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunemill.operators.constraints import repeated_keys
+from tunemill.operators.constraints import missing_parents, repeated_keys
 from tunemill.operators.groups import union_all
 from tunemill.operators.ordered import fill_keys
+from tunemill.warehouse.model import TABLES
 from tunemill.warehouse.store import Warehouse
 
 ATTRIBUTES = ("artist_name", "followers", "popularity", "monthly_listeners", "verified")
@@ -114,11 +115,23 @@ def replay_versions(snapshots: DataFrame, rule: ChangeRule = REACH_CHANGES) -> D
 def rebuild_artists(
     warehouse: Warehouse, snapshots: DataFrame, rule: ChangeRule = REACH_CHANGES
 ) -> None:
-    """Replace the stored dimension with the snapshots' whole history, under fresh keys."""
-    versions = fill_keys(
-        replay_versions(snapshots, rule), "artist_key", ["valid_from", "artist_id"]
-    )
-    warehouse.table("dim_artist").replace(versions)
+    """Replace the stored dimension with the snapshots' whole history.
+
+    A stored version that the history also has keeps its key. If a play or a track refers to any
+    other, nothing is changed, since that row would lose its artist.
+    """
+    table, version = warehouse.table("dim_artist"), ["valid_from", "artist_id"]
+    stored = table.read()
+    keys = stored.groupBy(*version).agg(F.max("artist_key").alias("artist_key"))
+    highest_key = stored.agg(F.max("artist_key")).first()[0] or 0
+    versions = replay_versions(snapshots, rule).join(keys, version, "left")
+    versions = fill_keys(versions, "artist_key", version, above=highest_key)
+    for name, spec in TABLES.items():
+        if "dim_artist" in spec.references.values():
+            referring = warehouse.table(name).settle().read()
+            if not missing_parents(referring, versions, "artist_key").isEmpty():
+                raise ValueError(f"{name} refers to artist versions that the snapshots do not give")
+    table.replace(versions)
 
 
 def compare_registers(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -165,29 +165,67 @@ def track_drift(cleaned: DataFrame, tracks: DataFrame) -> DataFrame:
     return sides.select("track_id", F.inline(F.array(*comparisons))).where("field IS NOT NULL")
 
 
-def _faults(tables: Mapping[str, DataFrame]) -> Iterator[tuple[str, DataFrame]]:
-    for name, rows in tables.items():
-        spec = TABLES[name]
-        filled = spec.unique + spec.required
-        yield f"{name}: a required column is null", rows.where(
-            " OR ".join(f"{column} IS NULL" for column in filled)
-        )
-        for key in spec.unique:
-            yield f"{name}: {key} repeats", repeated_keys(rows, [key])
-        for key, parent in spec.references.items():
-            yield f"{name}: {key} is not in {parent}", missing_parents(rows, tables[parent], key)
-    current = tables["dim_artist"].where("is_current")
-    yield "dim_artist: several current versions", repeated_keys(current, ["artist_id"])
+def _key_words(name: str, rows: DataFrame) -> DataFrame:
+    """A table's whole-number keys, from one scan, as ``bits`` in words of 64 neighbouring values.
+
+    Keys lie close together, so they combine many to one before the shuffle. Rows that lack a
+    required value are counted under the key ``required``.
+    """
+    spec, types = TABLES[name], dict(rows.dtypes)
+    unfilled = " OR ".join(f"{column} IS NULL" for column in spec.unique + spec.required)
+    values = {key: key for key in (*spec.unique, *spec.references) if types[key] != "string"}
+    values["required"] = f"if({unfilled}, 0, NULL)"
+    entries = (f"'{key}', {key in spec.unique}, bigint({value})" for key, value in values.items())
+    return (
+        rows.selectExpr(f"stack({len(values)}, {', '.join(entries)}) AS (key, own, value)")
+        .where("value IS NOT NULL")
+        .groupBy("key", "own", F.expr("shiftright(value, 6) AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(value & 63))) AS bits"), F.expr("count(*) AS copies"))
+        .withColumn("table", F.lit(name))
+    )
+
 
+def _repeated_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How many text ids occur more than once in each dimension's current rows."""
+    current = {**tables, "dim_artist": tables["dim_artist"].where("is_current")}
+    ids = union_all(
+        current[f"dim_{kind}"].selectExpr(f"'dim_{kind}' table", f"'{kind}_id' key", f"{kind}_id id")
+        for kind in ("artist", "track", "user")
+    )
+    return repeated_keys(ids, ids.columns).selectExpr("table", "key", "1L AS faults")
+
+
+def _fault(table: str, key: str) -> str:
+    if parent := TABLES[table].references.get(key):
+        return f"{table}: {key} is not in {parent}"
+    return f"{table}: a required column is null" if key == "required" else f"{table}: {key} repeats"
 
-def check_integrity(warehouse: Warehouse, play_days: Days | None = None) -> None:
+
+def check_integrity(warehouse: Warehouse, play_days: Iterable[int] | None = None) -> None:
     """Raise ``IntegrityError`` unless dimensions and facts keep their keys and references.
 
-    Stored plays never change, so a run that only added ``play_days`` need check no others.
+    Each fact table is scanned once. Stored plays never change, so a run that only added to the
+    date keys ``play_days`` need check no others.
     """
-    tables = {name: warehouse.read(name) for name in tables_of("dw")}
-    if play_days is not None:
-        tables["fact_streams"] = warehouse.table("fact_streams").read(play_days.date_keys())
-    faults = _ruled({fault: rows.select() for fault, rows in _faults(tables)})
-    if found := faults.groupBy("rule").count().collect():
-        raise IntegrityError("; ".join(f"{rule} ({count})" for rule, count in sorted(found)))
+    tables = {name: warehouse.read(name) for name in tables_of("dw") if name != "fact_streams"}
+    tables["fact_streams"] = warehouse.table("fact_streams").read(play_days)
+    faults = union_all(_key_words(name, rows) for name, rows in tables.items()).selectExpr(
+        "table",
+        "key",
+        """CASE WHEN key = 'required' THEN copies WHEN own THEN copies - bit_count(bits)
+        ELSE bit_count(bits & ~bit_or(if(own, bits, 0)) OVER (PARTITION BY key, word)) END faults""",
+    )
+    faults = faults.where("faults > 0").union(_repeated_ids(tables))
+    if found := faults.groupBy("table", "key").sum("faults").collect():
+        raise IntegrityError("; ".join(sorted(f"{_fault(*where)} ({n})" for *where, n in found)))
+
+
+def overlong_values(raw: RawData) -> dict[str, int]:
+    """How many artist names, event types and plans exceed their column's length, if any do."""
+    checked = {"artists": raw.artists, "user_subscriptions": raw.subscriptions}
+    counts = union_all(
+        count_violations(rows, TABLES[name].length_rules())
+        for name, rows in checked.items()
+        if rows is not None
+    )
+    return dict(counts.where("violations > 0").select("column_name", "violations").collect())

@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunemill.functions.dates import Days, date_key, utc_day
+from tunemill.functions.dates import Days, date_key, key_of_day, utc_day
+from tunemill.operators.groups import union_all
 from tunemill.operators.joins import join_summary
 from tunemill.operators.ordered import fill_keys
 from tunemill.session import run_together
-from tunemill.sources.scratch import materialize_measured, scratch_scope
+from tunemill.sources.scratch import materialize, materialize_measured, scratch_scope
 from tunemill.sources.stored import StoredTable
 from tunemill.warehouse.artists import current_artist_keys
 from tunemill.warehouse.calendar import day_series, stored_calendar
-from tunemill.warehouse.layout import cluster_plays, write_tasks
+from tunemill.warehouse.layout import cluster_facts, write_tasks
 from tunemill.warehouse.model import TABLES
 from tunemill.warehouse.store import Warehouse
 
@@ -32,6 +33,8 @@ log = logging.getLogger(__name__)
 # A backfill records its progress after about this many plays.
 BACKFILL_STEP_ROWS = 10_000_000_000
 
+PLAY_IDENTITY = ["user_key", "listened_at"]
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -57,55 +60,106 @@ def _not_yet_stored(
     return join_summary(rows, stored, identity, "left_anti")
 
 
-def load_plays(warehouse: Warehouse, plays: DataFrame, days: Days) -> LoadReport:
+def _key_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The id and key of each kind of member, in the order in which a missing one is blamed."""
+    return {
+        "track": warehouse.read("dim_track").select("track_id", "track_key"),
+        "artist": current_artist_keys(warehouse),
+        "user": warehouse.read("dim_user").select("user_id", "user_key"),
+    }
+
+
+def with_keys(warehouse: Warehouse, plays: DataFrame, how: str = "left") -> DataFrame:
+    """Add ``date_id``, the three surrogate keys, and as ``reason`` the first that is unknown."""
+    reasons = []
+    for kind, keys in _key_tables(warehouse).items():
+        plays = plays.join(keys, f"{kind}_id", how)
+        reasons.append(F.when(F.col(f"{kind}_key").isNull(), f"unknown_{kind}"))
+    date_id = date_key(utc_day("listened_at"))
+    return plays.withColumns({"date_id": date_id, "reason": F.coalesce(*reasons)})
+
+
+def _orphans(warehouse: Warehouse, plays: DataFrame) -> DataFrame:
+    """The plays with an unknown id, and their ``reason``.
+
+    They are joined only to the unknown ids. Those are usually so few that no play is shuffled.
+    """
+    members = _key_tables(warehouse)
+    ids = ", ".join(f"'{kind}', {kind}_id" for kind in members)
+    known = union_all(
+        keys.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS id") for kind, keys in members.items()
+    )
+    named = plays.selectExpr(f"stack({len(members)}, {ids}) AS (kind, id)").distinct()
+    unknown = materialize(named.join(known, ["kind", "id"], "left_anti"))
+    judged, reasons = plays, []
+    for kind in members:
+        missing = unknown.where(F.col("kind") == kind).toDF(kind, f"{kind}_id")
+        judged = judged.join(missing, f"{kind}_id", "left")
+        lacking = F.col(kind).isNotNull() | F.col(f"{kind}_id").isNull()
+        reasons.append(F.when(lacking, f"unknown_{kind}"))
+    judged = judged.select(*plays.columns, F.coalesce(*reasons).alias("reason"))
+    return judged.where("reason IS NOT NULL")
+
+
+def plays_per_day(plays: DataFrame) -> dict[date, int]:
+    """The number of plays on each UTC day, from a scan of one column."""
+    return dict(plays.groupBy(utc_day("listened_at")).count().collect())
+
+
+def append_plays(
+    warehouse: Warehouse, plays: DataFrame, sizes: dict[date, int] | None = None
+) -> int:
+    """Write the plays with known ids that are not stored yet, in one pass, and count them."""
+    sizes = plays_per_day(plays) if sizes is None else sizes
+    table = warehouse.table("fact_streams").settle()
+    if not sizes:
+        return 0
+    # A play's own id is already unique, so the largest table needs no numbering pass.
+    facts = with_keys(warehouse, plays, "inner").withColumnRenamed("stream_id", "stream_key")
+    facts = _not_yet_stored(facts, table, PLAY_IDENTITY, list(map(key_of_day, sizes)))
+    return table.append(cluster_facts(facts, sizes))
+
+
+def load_plays(
+    warehouse: Warehouse, plays: DataFrame, days: Days, load: str | None = None
+) -> LoadReport:
     """Append the plays of these days under the keys of their user, track and current artist.
 
     A play is already stored if a fact has its user and instant, whatever the track. Plays with an
-    unknown id are quarantined. Nothing is written if any play's UTC day is outside the calendar.
+    unknown id are quarantined under the name ``load``, by default that of the days. Nothing is
+    written if any play's UTC day is outside the calendar.
     """
     for dimension in TABLES["fact_streams"].references.values():
         if not warehouse.table(dimension).exists():
             raise ValueError(f"{dimension} must be loaded before any plays")
-    reason = (
-        F.when(F.col("track_key").isNull(), "unknown_track")
-        .when(F.col("artist_key").isNull(), "unknown_artist")
-        .when(F.col("user_key").isNull(), "unknown_user")
-    )
-    # Only the quarantine needs the ids, and they would be most of what is staged.
-    orphan_ids = {
-        name: F.when(F.col("reason").isNotNull(), F.col(name))
-        for name in ("user_id", "track_id", "artist_id")
-    }
-    outside = ~stored_calendar(warehouse).hold("listened_at")
-    keyed, batch = materialize_measured(
-        plays.where(days.hold("listened_at"))
-        .drop("country_code", "device_type", "loaded_at")
-        .join(current_artist_keys(warehouse), "artist_id", "left")
-        .join(warehouse.read("dim_track").select("track_id", "track_key"), "track_id", "left")
-        .join(warehouse.read("dim_user").select("user_id", "user_key"), "user_id", "left")
-        .withColumns({"date_id": date_key(utc_day("listened_at")), "reason": reason})
-        .withColumns(orphan_ids),
-        date_ids=F.collect_set("date_id"),
-        stray_day=F.min(F.when(outside, F.col("date_id"))),
+    plays, load = plays.where(days.hold("listened_at")), load or str(days)
+    sizes, calendar = run_together(
+        warehouse.spark, lambda: plays_per_day(plays), lambda: stored_calendar(warehouse)
     )
-    if batch["stray_day"] is not None:
-        raise ValueError(f"Plays of {batch['stray_day']} lie outside the warehouse's calendar")
-
-    table = warehouse.table("fact_streams").settle()
-    # A play's own id is already unique, so the largest table needs no numbering pass.
-    facts = keyed.where("reason IS NULL").withColumnRenamed("stream_id", "stream_key")
-    facts = _not_yet_stored(facts, table, ["user_key", "listened_at"], batch["date_ids"])
-    tasks = write_tasks(warehouse.spark, batch["rows"], batch["date_ids"])
+    if strays := [day for day in sizes if not calendar.first <= day <= calendar.last]:
+        raise ValueError(f"Plays of {key_of_day(min(strays))} lie outside the warehouse's calendar")
     inserted, orphans = run_together(
         warehouse.spark,
-        lambda: table.append(cluster_plays(facts, "key", tasks)),
-        lambda: warehouse.set_aside(keyed.where("reason IS NOT NULL"), "plays", str(days)),
+        lambda: append_plays(warehouse, plays, sizes),
+        lambda: warehouse.set_aside(_orphans(warehouse, plays), "plays", load),
     )
-    report = LoadReport(inserted, batch["rows"] - inserted - orphans, orphans)
-    log.info("Plays of %s: %s", days, report)
+    report = LoadReport(inserted, sum(sizes.values()) - inserted - orphans, orphans)
+    log.info("Plays of %s: %s", load, report)
     return report
 
 
+def load_any_day(warehouse: Warehouse, plays: DataFrame, calendar: Days, load: str) -> LoadReport:
+    """Load plays whatever their day, setting aside those outside the calendar."""
+    strays = plays.where(~calendar.hold("listened_at"))
+    strays = strays.withColumn("reason", F.lit("outside_calendar"))
+    report, outside = run_together(
+        warehouse.spark,
+        lambda: load_plays(warehouse, plays, calendar, load),
+        lambda: warehouse.set_aside(strays, "stray_plays", load),
+    )
+    return report + LoadReport(set_aside=outside)
+
+
 def load_day(
     warehouse: Warehouse,
     plays: DataFrame,
@@ -147,9 +201,9 @@ def backfill_plays(
     spark, schema = warehouse.spark, StructType.fromDDL("full_date date")
     progress = StoredTable(spark, f"{warehouse.root}/progress/backfilled_days", schema)
     finished = {row.full_date for row in progress.read().collect()}
-    per_day = plays.where(Days(first, last).hold("listened_at")).groupBy(utc_day("listened_at"))
+    sizes = plays_per_day(plays.where(Days(first, last).hold("listened_at")))
     report = LoadReport()
-    for step in _backfill_steps(dict(per_day.count().collect()), finished, step_rows):
+    for step in _backfill_steps(sizes, finished, step_rows):
         with scratch_scope(spark):
             report += load_plays(warehouse, plays, step)
         progress.append(day_series(spark, step))

@@ -6,16 +6,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tunemill import schemas
 from tunemill.functions.numbers import parse_flag, parse_whole
-from tunemill.operators.constraints import Rule, broken_rules, max_length, required
+from tunemill.operators.constraints import Rule, broken_rules, required
 from tunemill.operators.ordered import fill_keys
 from tunemill.sources.scratch import materialize
-from tunemill.sources.stored import StoredTable
-from tunemill.warehouse.layout import cluster_raw_plays
-from tunemill.warehouse.model import MAX_LENGTH, TABLES
+from tunemill.warehouse.landing import RawLog
+from tunemill.warehouse.model import TABLES
 from tunemill.warehouse.store import Warehouse
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -32,14 +29,7 @@ def parse_instant(text: Column) -> Column:
 
 def text_rules() -> list[Rule]:
     """The raw play table's rules that need no typing: required fields and lengths."""
-    return [
-        *map(required, TABLES["streams"].required),
-        *(
-            max_length(name, MAX_LENGTH[name])
-            for name in schemas.INBOX_FIELDS
-            if name in MAX_LENGTH
-        ),
-    ]
+    return [*map(required, TABLES["streams"].required), *TABLES["streams"].length_rules()]
 
 
 def check_records(records: DataFrame) -> DataFrame:
@@ -65,12 +55,11 @@ def ingest_plays(
     """Append a delivery's valid records to the raw plays and quarantine the rest.
 
     Returns the receipt: the appended plays with their ``line_no``, numbered on from the highest
-    stored id in line order. The receipt is stored first, so ingesting the same ``delivery`` again
-    only completes an interrupted append and never adds a play twice.
+    stored id in line order. Every interrupted delivery is completed before a new one is numbered,
+    so no id is given out twice, and ingesting the same ``delivery`` again adds nothing.
     """
-    raw = warehouse.table("streams").settle()
-    schema = StructType.fromDDL(f"line_no bigint, {schemas.PLAYS}")
-    receipt = StoredTable(warehouse.spark, f"{warehouse.root}/receipts/{delivery}", schema)
+    plays = RawLog(warehouse, "streams")
+    raw, receipt = plays.complete(), plays.receipt(delivery)
     if not receipt.exists():
         checked = materialize(check_records(records))
         warehouse.set_aside(checked.where("reason IS NOT NULL").drop("typed"), "inbox", delivery)
@@ -82,9 +71,5 @@ def ingest_plays(
         )
         highest_id = raw.read().agg(F.max("stream_id")).first()[0] or 0
         receipt.replace(fill_keys(accepted, "stream_id", ["line_no"], above=highest_id))
-
-    numbered = receipt.read()
-    lowest_id = numbered.agg(F.min("stream_id")).first()[0]
-    appended = raw.read().where(F.col("stream_id") >= F.lit(lowest_id))
-    raw.append(cluster_raw_plays(numbered.join(appended, "stream_id", "left_anti")))
-    return numbered
+        plays.complete()
+    return receipt.read()

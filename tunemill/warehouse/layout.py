@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sized
-from datetime import datetime
-from typing import Literal
+from collections.abc import Iterable, Mapping, Sized
+from datetime import date, datetime, timedelta
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,18 +26,34 @@ def write_tasks(spark: SparkSession, rows: int, days: Sized) -> int:
     )
 
 
-def cluster_plays(
-    plays: DataFrame, named_by: Literal["id", "key"], tasks: int | None = None
-) -> DataFrame:
-    """Arrange plays, named by natural ids or by keys, for a table partitioned by ``date_id``.
+def cluster_facts(facts: DataFrame, sizes: Mapping[date, int]) -> DataFrame:
+    """Arrange play facts for their day folders, given about how many fall on each UTC day.
 
-    Each file of a day holds a range of listeners, sorted by artist and time, so Parquet statistics
-    skip files for a listener and pages for an artist. Ranges are cut by size, so a busy day
-    or listener simply gets more files.
+    The days are laid end to end and cut into equal tasks, so no pass is spent on sampling. Within
+    a day, runs of neighbouring ids are dealt out by hash, which no listener or artist can skew.
     """
-    ranges = ("date_id", f"user_{named_by}", f"stream_{named_by}")
-    ranged = plays.repartitionByRange(*([tasks] if tasks else []), *ranges)
-    return ranged.sortWithinPartitions("date_id", f"artist_{named_by}", "listened_at")
+    first, total = min(sizes), sum(sizes.values())
+    counts = [sizes.get(first + timedelta(n), 0) for n in range((max(sizes) - first).days + 1)]
+    tasks = write_tasks(facts.sparkSession, total, sizes)
+
+    def of_day(values: Iterable[int]) -> Column:
+        by_day = F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+        return by_day[F.datediff(utc_day("listened_at"), F.lit(first))]
+
+    run = F.xxhash64(F.shiftright("stream_key", 10))
+    place = of_day(accumulate(counts, initial=0)) + F.pmod(run, of_day(counts))
+    dealt = facts.repartitionById(tasks, F.floor(place / total * tasks).cast("int"))
+    return dealt.sortWithinPartitions("date_id", "artist_key", "user_key", "listened_at")
+
+
+def _cluster_by_listener(plays: DataFrame) -> DataFrame:
+    """Each file of a day holds a range of listeners, sorted by artist and time.
+
+    So Parquet statistics skip files for a listener and pages for an artist. Ranges are cut by
+    size, so a busy day or listener simply gets more files.
+    """
+    ranged = plays.repartitionByRange("date_id", "user_id", "stream_id")
+    return ranged.sortWithinPartitions("date_id", "artist_id", "listened_at")
 
 
 def cluster_raw_plays(plays: DataFrame) -> DataFrame:
@@ -60,7 +76,7 @@ class PlayArchive:
     def replace(self, plays: DataFrame) -> None:
         """Store these plays in place of any earlier ones."""
         dated = plays.withColumn("date_id", date_key(utc_day("listened_at")))
-        self.table.replace(cluster_plays(dated, "id"))
+        self.table.replace(_cluster_by_listener(dated))
 
     def find(
         self,

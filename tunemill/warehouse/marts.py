@@ -22,20 +22,23 @@ FUNNEL_STAGES = ("trial_start", "premium_start", "premium_cancel")
 def daily_audience(plays: DataFrame) -> DataFrame:
     """Per ``artist_key`` and day: ``dau``, ``total_ms`` and the listeners who are ``new_in_month``.
 
-    One scan serves both the daily and the monthly count. Plays are first reduced to visits, one per
-    listener and day, so a star's audience spreads over all tasks and no window exceeds 31 rows.
+    One scan and one shuffle of listeners serve both counts: a listener's month becomes a mask of
+    days, so a star's audience spreads over all tasks. Time is summed per day on the way.
     """
-    in_month = Window.partitionBy("artist_key", "user_key", "month").orderBy("date_id")
+    month, date_id = month_key(F.col("date_id")), F.col("date_id")
+    by_listener, by_day = ["artist_key", "month", "user_key"], ["artist_key", "month", "date_id"]
     return (
-        plays.groupBy("artist_key", "user_key", "date_id")
-        .agg(measures.total_ms())
-        .withColumn("month", month_key(F.col("date_id")))
-        .withColumn("is_first", F.row_number().over(in_month) == 1)
-        .groupBy("artist_key", "month", "date_id")
+        plays.withColumns({"month": month, "day": date_id % 100})
+        .groupingSets([by_listener, by_day], *by_listener, "date_id")
+        .agg(measures.day_mask(F.col("day")), measures.total_ms())
+        .withColumn("first_day", F.expr("bit_count((days & -days) - 1)"))
+        .withColumn("day", F.expr("explode(sequence(first_day, length(bin(days)) - 1))"))
+        .where("bit_get(days, day) = 1")
+        .groupBy("artist_key", "month", F.expr("month * 100 + day AS date_id"))
         .agg(
-            F.count("*").alias("dau"),
-            F.count_if("is_first").alias("new_in_month"),
-            *measures.sums("total_ms"),
+            F.count_if(date_id.isNull()).alias("dau"),
+            F.count_if(date_id.isNull() & F.expr("day = first_day")).alias("new_in_month"),
+            F.sum(F.when(date_id.isNotNull(), F.col("total_ms"))).alias("total_ms"),
         )
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunemill import schemas
+from tunemill.operators.constraints import Rule, max_length
 from tunemill.sources.stored import cast_to
 
 DEFAULT_PLAN = "free"
@@ -48,6 +49,10 @@ class TableSpec:
         """The columns as a Spark type."""
         return StructType.fromDDL(self.columns)
 
+    def length_rules(self) -> list[Rule]:
+        """The limits of the table's text columns."""
+        return [max_length(n, MAX_LENGTH[n]) for n in self.schema.names if n in MAX_LENGTH]
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's shape. An omitted column takes its default; a given null stays."""
         schema = self.schema

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunemill.functions.dates import touches_days, utc_day, year_and_month
+from tunemill.functions.dates import Days, add_months, utc_day, year_and_month
 from tunemill.functions.numbers import hours
 from tunemill.sources.scratch import materialize_measured
 from tunemill.sources.stored import StoredTable
@@ -23,6 +28,14 @@ def _by_month(plays: DataFrame) -> DataFrame:
     return plays.select("*", *year_and_month(utc_day("listened_at")))
 
 
+def _month_key() -> Column:
+    return F.col("year").cast("int") * 100 + F.col("month")
+
+
+def _as_edition(rows: DataFrame, number: int) -> DataFrame:
+    return rows.withColumn("edition", F.concat(_month_key().cast("string"), F.lit(f"_{number}")))
+
+
 def _totals(plays: DataFrame, refreshed: bool) -> DataFrame:
     return plays.groupBy(*_KEY).agg(
         F.count("*").alias("plays"),
@@ -33,15 +46,27 @@ def _totals(plays: DataFrame, refreshed: bool) -> DataFrame:
 
 
 class MonthlyArtistMart:
-    """Plays, exact listeners and hours per artist and month."""
+    """Plays, exact listeners and hours per artist and month.
+
+    Each month is stored in numbered *editions*, of which the latest counts. A refresh adds an
+    edition of the months it touches and leaves the files of all others alone.
+    """
 
     def __init__(self, warehouse: Warehouse):
-        path = f"{warehouse.root}/mart/artist_months"
-        self.table = StoredTable(warehouse.spark, path, StructType.fromDDL(COLUMNS))
+        path, schema = f"{warehouse.root}/mart/artist_months", f"{COLUMNS}, edition string"
+        self.table = StoredTable(
+            warehouse.spark, path, StructType.fromDDL(schema), partition="edition"
+        )
+
+    def read(self, months: Collection[int] | None = None) -> DataFrame:
+        """The mart, or only some months, given as YYYYMM."""
+        latest = self._editions().items()
+        wanted = (f"{month}_{n}" for month, n in latest if months is None or month in months)
+        return self.table.read(wanted).drop("edition")
 
     def build(self, plays: DataFrame) -> None:
         """Compute the whole mart from these plays."""
-        self.table.replace(_totals(_by_month(plays), refreshed=False))
+        self.table.replace(_as_edition(_totals(_by_month(plays), refreshed=False), 0))
 
     def refresh(self, plays: DataFrame, arrived: DataFrame) -> None:
         """Recount the artist-months that ``arrived`` touches, from ``plays``, which includes them.
@@ -49,15 +74,18 @@ class MonthlyArtistMart:
         Distinct listeners cannot be added up, and recounting also makes a repeated refresh
         harmless. Only the touched months are scanned, and only the touched artists aggregated.
         """
-        first_day = F.make_date("year", "month", F.lit(1))
         touched, seen = materialize_measured(
-            _by_month(arrived).select(*_KEY).distinct(),
-            months=F.collect_set(
-                F.array(F.unix_date(first_day), F.unix_date(F.last_day(first_day)))
-            ),
+            _by_month(arrived).select(*_KEY).distinct(), months=F.collect_set(_month_key())
         )
-        days = (day for first, last in seen["months"] for day in range(first, last + 1))
-        affected = _by_month(plays.where(touches_days(days, "listened_at")))
+        firsts = (date(*divmod(month, 100), 1) for month in seen["months"])
+        spans = (Days(first, add_months(first, 1) - timedelta(days=1)) for first in firsts)
+        within = reduce(or_, (span.hold("listened_at") for span in spans), F.lit(False))
+        affected = _by_month(plays.where(within))
         recounted = _totals(affected.join(touched, _KEY, "left_semi"), refreshed=True)
-        untouched = self.table.read().join(touched, _KEY, "left_anti")
-        self.table.replace(untouched.unionByName(recounted))
+        self.table.settle()
+        untouched = self.read(seen["months"]).join(touched, _KEY, "left_anti")
+        number = max(self._editions().values(), default=0) + 1
+        self.table.append(_as_edition(untouched.unionByName(recounted), number))
+
+    def _editions(self) -> dict[int, int]:
+        return dict(sorted(tuple(map(int, name.split("_"))) for name in self.table.partitions()))

@@ -8,15 +8,17 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.catalogue.cleaning import clean_listings
+from tunemill.functions import measures
 from tunemill.functions.dates import Days, date_key, midnight, shifted, utc_day
 from tunemill.functions.numbers import sum_or_zero
 from tunemill.operators.groups import union_all
-from tunemill.plans.warehouse_run import bootstrap, full_load, incremental_run
+from tunemill.plans.warehouse_run import arrival_run, bootstrap, full_load, incremental_run
 from tunemill.session import run_together
 from tunemill.sources.scratch import materialize
 from tunemill.sources.tables import InputTables
@@ -24,12 +26,20 @@ from tunemill.warehouse import audits, marts
 from tunemill.warehouse.artists import compare_registers, load_artists, rebuild_artists
 from tunemill.warehouse.calendar import CALENDAR, load_calendar
 from tunemill.warehouse.dimensions import load_dimensions, load_tracks, load_users
-from tunemill.warehouse.facts import backfill_plays, load_day, load_plays, load_subscriptions
+from tunemill.warehouse.facts import (
+    backfill_plays,
+    load_any_day,
+    load_day,
+    load_plays,
+    load_subscriptions,
+)
 from tunemill.warehouse.ingest import ingest_plays
 from tunemill.warehouse.layout import PlayArchive, cluster_raw_plays
 from tunemill.warehouse.loadable import loadable_plays
 from tunemill.warehouse.model import tables_of
 from tunemill.warehouse.monthly import MonthlyArtistMart
+from tunemill.warehouse.recovery import recover_plays
+from tunemill.warehouse.registers import delivery_dates, ingest_register, ingest_register_delivery
 from tunemill.warehouse.star import RawStar, StoredStar
 from tunemill.warehouse.store import RawData, Warehouse
 
@@ -40,6 +50,8 @@ LAST_SNAPSHOT = date(2024, 4, 16)
 # A day's plays are loaded this long after the day ends.
 LOAD_DELAY = timedelta(hours=2)
 
+TRACK_FEATURES = ("danceability", "energy", "valence", "tempo")
+
 # The column of each mart whose sum is reported for reconciliation.
 CONTROL_COLUMNS = {
     "artist_dau_mau": "dau",
@@ -90,10 +102,7 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.inventory()
 
 
-def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load everything into an empty warehouse; give each table's rows and each mart's total."""
-    warehouse = Warehouse.temporary(spark)
-    full_load(warehouse, _raw(spark, data_dir), AS_OF)
+def _control_totals(warehouse: Warehouse) -> DataFrame:
     totals = {name: sum_or_zero(column) for name, column in CONTROL_COLUMNS.items()}
     return union_all(
         warehouse.read(name).agg(
@@ -105,6 +114,29 @@ def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load everything into an empty warehouse; give each table's rows and each mart's total."""
+    warehouse = Warehouse.temporary(spark)
+    full_load(warehouse, _raw(spark, data_dir), AS_OF)
+    return _control_totals(warehouse)
+
+
+def warehouse_arrival_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily loop three times on what has arrived since; size each table after each run."""
+    tables, warehouse = InputTables(spark, data_dir), Warehouse.temporary(spark)
+    runs = [LAST_SNAPSHOT, LAST_SNAPSHOT + timedelta(days=1), date(2024, 6, 1)]
+    landed, totals = F.lit(False), []
+    for as_of in runs:
+        due = F.lit(True) if as_of == runs[-1] else _arrived_before(as_of)
+        artists = tables.artists if as_of == runs[-1] else _earlier_register(tables)
+        stamped = tables.plays, tables.tracks, tables.subscriptions
+        plays, tracks, events = (rows.where(due & ~landed) for rows in stamped)
+        arrival_run(warehouse, as_of, RawData(plays, artists, tracks, events))
+        sizes = _control_totals(warehouse).select(F.lit(as_of).alias("as_of"), "*")
+        landed, totals = due, [*totals, materialize(sizes)]
+    return union_all(totals)
+
+
 def _after_two_runs(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse run on the day of the last snapshot, and again on that of the register."""
     tables, warehouse, eve = InputTables(spark, data_dir), Warehouse.temporary(spark), timedelta(1)
@@ -132,6 +164,55 @@ def raw_streams_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_plays(warehouse, tables.inbox, "inbox", run_time=midnight(date(2024, 7, 1)))
 
 
+def _with_registers(tables: InputTables) -> tuple[Warehouse, dict[str, DataFrame]]:
+    """A warehouse whose raw layer holds the two registers, and the inbox of each."""
+    warehouse = Warehouse.temporary(tables.spark)
+    run_together(
+        tables.spark,
+        lambda: warehouse.table("artists").replace(tables.artists),
+        lambda: warehouse.table("tracks").replace(tables.tracks),
+    )
+    return warehouse, {"artists": tables.artist_inbox, "tracks": tables.track_inbox}
+
+
+def raw_registers_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the later deliveries of artists and tracks, upsert them, and list both registers."""
+    warehouse, inboxes = _with_registers(InputTables(spark, data_dir))
+    run_together(spark, *(partial(ingest_register, warehouse, *inbox) for inbox in inboxes.items()))
+    stored = union_all(
+        warehouse.read(f"{kind}s").selectExpr(
+            f"'{kind}s' AS register", f"{kind}_id AS record_id", f"{kind}_name AS record_name", "*"
+        )
+        for kind in ("artist", "track")
+    )
+    stored = stored.withColumns({name: F.col(name).cast("double") for name in TRACK_FEATURES})
+    shown = stored.drop("artist_name", "track_id", "track_name", "loaded_at").columns
+    return stored.select(*shown, "loaded_at")
+
+
+def orphan_plays_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retry the quarantined plays after each register delivery; count the outcomes per day."""
+    tables = InputTables(spark, data_dir)
+    warehouse, inboxes = _with_registers(tables)
+    load_dimensions(warehouse, RawData.of(tables, with_subscriptions=False), AS_OF)
+    load_any_day(warehouse, tables.plays, CALENDAR, "first")
+    outcomes = []
+    for day in delivery_dates(*inboxes.values()):
+        deliver = partial(ingest_register_delivery, warehouse, day=day)
+        run_together(spark, *(partial(deliver, *inbox) for inbox in inboxes.items()))
+        load_artists(warehouse, warehouse.read("artists"), day)
+        load_tracks(warehouse, warehouse.read("tracks"))
+        outcomes.append(recover_plays(warehouse, str(day)).withColumn("delivery_date", F.lit(day)))
+    waiting = warehouse.quarantined("plays", "first").selectExpr(
+        "user_id", "listened_at", "reason AS outcome", "date(NULL) AS delivery_date"
+    )
+    return (
+        union_all([waiting, *outcomes])
+        .groupBy(date_key(utc_day("listened_at")).alias("date_id"), "outcome", "delivery_date")
+        .agg(measures.plays(), measures.listeners())
+    )
+
+
 def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the calendar dimension, and show the number of raw plays on each of its days."""
     warehouse = Warehouse.temporary(spark)
@@ -183,7 +264,7 @@ def dim_track_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         "release_date",
         "duration_ms",
         "explicit",
-        *(F.col(name).cast("double") for name in ("danceability", "energy", "valence", "tempo")),
+        *(F.col(name).cast("double") for name in TRACK_FEATURES),
     )
 
 
@@ -308,7 +389,7 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = MonthlyArtistMart(Warehouse.temporary(spark))
     mart.build(plays.where(early))
     mart.refresh(plays, arrived=plays.where(~early))
-    return mart.table.read()
+    return mart.read()
 
 
 def play_layout_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,14 +19,14 @@ class StoredStar:
     """The facts and dimensions of a loaded warehouse."""
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+        self._plays = warehouse.read("fact_streams")
         self.subscriptions = warehouse.read("fact_subscriptions")
         self.artists = warehouse.read("dim_artist")
         self.tracks = warehouse.read("dim_track")
 
     def plays(self, joined_later: Collection[Register] = ()) -> DataFrame:
         """The play facts. Their keys were checked when they were loaded."""
-        return self._warehouse.read("fact_streams")
+        return self._plays
 
 
 def _keyed(rows: DataFrame, *kinds: str) -> DataFrame:

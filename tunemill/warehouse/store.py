@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tunemill.operators.groups import union_all
 from tunemill.session import prepare
-from tunemill.sources.quarantine import read_set_aside, set_aside
+from tunemill.sources.folders import child_names
+from tunemill.sources.quarantine import has_set_aside, read_set_aside, set_aside
 from tunemill.sources.scratch import scratch_folder, unique_name
 from tunemill.sources.stored import StoredTable
 from tunemill.sources.tables import InputTables
@@ -100,5 +101,12 @@ class Warehouse:
         """What the latest run of a load set aside, each row with its ``reason``."""
         return read_set_aside(self.spark, f"{self.root}/quarantine/{kind}/{load}")
 
+    def all_quarantined(self, kind: str) -> dict[str, DataFrame]:
+        """The rows of one kind that are still set aside, by the load that they came from."""
+        folder = f"{self.root}/quarantine/{kind}"
+        loads = child_names(self.spark, folder)
+        finished = (load for load in loads if has_set_aside(self.spark, f"{folder}/{load}"))
+        return {load: self.quarantined(kind, load) for load in finished}
+
     def _catalog_name(self, layer: str, name: str) -> str | None:
         return None if self.catalog_prefix is None else f"{self.catalog_prefix}{layer}.{name}"

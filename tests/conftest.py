@@ -10,6 +10,9 @@ from tests.odd_data import odd_tables, write_tables
 from tunemill.session import open_session
 from tunemill.sources.scratch import release_scratch
 
+# Thousands of tiny jobs never earn back what the JVM's optimising compiler spends on them.
+SHORT_JOB_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {SHORT_JOB_OPTIONS}",
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.log.level": "ERROR",
             # Far from UTC and with clock changes, so that any reliance on the zone shows.
@@ -49,19 +52,25 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+def _sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -34,6 +34,8 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column takes longer than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job of many steps has more than the default hundred generated classes, and reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Observed metrics arrive through this queue, which drops events when many tasks fill it.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "500000",
     # Keeps streaming state, a row per user or track, on disk instead of on the executors' heaps.

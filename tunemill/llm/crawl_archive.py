@@ -84,16 +84,12 @@ def restore_pages(spark: SparkSession, folder: str, **contents: Column) -> DataF
         F.col("target_uri").alias("url"),
         "record_type",
     )
-    responses = materialize(
-        read_warc(spark, folder)
-        .where("record_type = 'response'")
-        .select(*page, "record_id", *(value.alias(name) for name, value in contents.items()))
-    )
-    revisits, found = materialize_measured(
-        read_warc(spark, folder, payloads=False)
-        .where("record_type = 'revisit'")
-        .select(*page, F.col("refers_to").alias("record_id"))
-    )
+    responses = read_warc(spark, folder, "record_type = 'response'")
+    named = (value.alias(name) for name, value in contents.items())
+    responses = materialize(responses.select(*page, "record_id", *named))
+    revisits = read_warc(spark, folder, "record_type = 'revisit'", payloads=False)
+    revisits = revisits.select(*page, F.col("refers_to").alias("record_id"))
+    revisits, found = materialize_measured(revisits)
     restored = responses.withColumn("refers_to", F.lit(None).cast("long"))
     if found["rows"]:
         originals = responses.select("record_id", F.col("page_id").alias("refers_to"), *contents)

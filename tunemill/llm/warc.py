@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import io
 import operator
-import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,13 +20,14 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tunemill.llm.warc_records import BLANK_LINE, RecordStream, encode_record
 from tunemill.session import prepare
+from tunemill.sources.files import open_uri
 from tunemill.sources.folders import full_uri, make_folder
 
 # The header fields that have a column of their own. The others are in the map ``headers``.
@@ -86,10 +86,6 @@ def _holds(condition: datasource.Filter, row: dict[str, Any]) -> bool | None:
     return None if value is None else _COMPARISONS[type(condition)](value, condition.value)
 
 
-def _storage(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
-
 @dataclass
 class FileRanges(datasource.InputPartition):
     """One task's work: for some files, the path, the byte range and whether there is an index."""
@@ -112,7 +108,7 @@ class WarcReader(datasource.DataSourceReader):
         return [condition for condition in filters if not _can_push(condition)]
 
     def partitions(self) -> list[FileRanges]:
-        storage, root = _storage(self.uri)
+        storage, root = open_uri(self.uri)
         if storage.get_file_info(root).is_file:
             listed = storage.get_file_info([root, root + INDEX_ENDING])
         else:
@@ -131,7 +127,7 @@ class WarcReader(datasource.DataSourceReader):
         return planned
 
     def read(self, partition: FileRanges) -> Iterator[pa.RecordBatch]:
-        storage, _ = _storage(self.uri)
+        storage, _ = open_uri(self.uri)
         rows, held = [], 0
         for file_range in partition.ranges:
             for row in self._records(storage, *file_range):
@@ -190,7 +186,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         self.job = uuid.uuid4().hex[:12]
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> datasource.WriterCommitMessage:
-        storage, folder = _storage(self.uri)
+        storage, folder = open_uri(self.uri)
         ending = ENDINGS[self.level is not None]
         path = f"{folder}/part-{self.job}-{TaskContext.get().partitionId():05}{ending}"
         draft = f"{folder}/.{uuid.uuid4().hex}"
@@ -241,21 +237,25 @@ def _register(spark: SparkSession) -> None:
 
 
 def read_warc(
-    spark: SparkSession, path: str, payloads: bool = True, partition_bytes: int | None = None
+    spark: SparkSession,
+    path: str,
+    where: Column | str = "true",
+    payloads: bool = True,
+    partition_bytes: int | None = None,
 ) -> DataFrame:
     """A row with ``READ_COLUMNS`` for each record of a WARC file, or of all those in a folder.
 
-    An HTTP block is split into ``http_headers`` and ``payload``; without ``payloads`` both are null
-    and no block is read. An absent header field is null, and a damaged file is an error. Tasks get
+    The parts of ``where`` that test header columns are pushed down into the reader. An HTTP block
+    is split into ``http_headers`` and ``payload``; without ``payloads`` both are null and no block
+    is read. An absent header field is null, and a damaged file is an error. Tasks get
     ``partition_bytes`` each, by default as many as Spark gives to other file scans.
-
-    Spark keeps one set of pushed-down predicates per loaded source, so call this once for every
-    differently filtered use.
     """
     _register(spark)
     size = partition_bytes or spark._jconf.filesMaxPartitionBytes()
     reader = spark.read.format("warc").options(payloads=payloads, partitionBytes=size)
-    return reader.load(full_uri(spark, path))
+    # Spark remembers the last predicates pushed into a loaded source and applies them to every
+    # later use of it. No filter moves past this always-true one, so they stay the same.
+    return reader.load(full_uri(spark, path)).where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: str, gzip: bool = True) -> None:

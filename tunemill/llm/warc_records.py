@@ -94,7 +94,10 @@ class RecordStream:
                 self._packed = self._inflater.unused_data
                 self._inflater = zlib.decompressobj(_GZIP)
             packed = self._packed or self._file.read(max(_READ_STEP, most // 2))
-            content = self._inflater.decompress(packed, most)
+            try:
+                content = self._inflater.decompress(packed, most)
+            except zlib.error as error:
+                raise ValueError(f"{self._name} is damaged: {error}") from error
             self._packed = self._inflater.unconsumed_tail
             if content or not packed:
                 return content

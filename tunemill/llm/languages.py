@@ -34,6 +34,9 @@ LENGTH_BANDS = 32
 # A centroid of fewer texts would describe those texts rather than their language.
 TEXTS_PER_CENTROID = 20
 
+# Centroids with at least this cosine between them describe the same kind of text.
+TWIN_COSINE = 0.9
+
 _MATRIX_ROWS = 128
 
 
@@ -149,8 +152,8 @@ def _clustered(sample: DataFrame, idf: np.ndarray, clusters: int) -> pa.Table:
 def _calibrated(model: LanguageModel, examples: DataFrame) -> LanguageModel:
     """Measure the usual cosines on all examples, and drop the centroids of mislabelled texts.
 
-    Those are the ones that draw more texts of other languages than of their own. Every language
-    keeps its best centroid.
+    Those are the ones that, together with their twins, draw more texts of other languages than of
+    their own. Every language keeps its best centroid.
     """
     judged = examples.select("lang", model.verdict(examples.sparkSession).alias("verdict"))
     right = F.col("lang") == F.col("verdict.language")
@@ -161,7 +164,9 @@ def _calibrated(model: LanguageModel, examples: DataFrame) -> LanguageModel:
     for centroid, band, *measures in cells.collect():
         tally[:, centroid, band] = measures
     drawn, own, cosines = tally
-    purity = own.sum(1) / np.maximum(drawn.sum(1), 1)
+    twins = model.centroids @ model.centroids.T >= TWIN_COSINE
+    allies = twins & (model.languages[:, None] == model.languages)
+    purity = allies @ own.sum(1) / np.maximum(twins @ drawn.sum(1), 1)
     usual, kept = np.zeros_like(model.usual), purity >= 0.5
     for language in set(model.languages):
         rows = np.flatnonzero(model.languages == language)

@@ -69,7 +69,7 @@ HANDWRITTEN_VOTERS = (
     Voter("masked_profanity", pattern=r"(?i)\b(f[*@#]+c?k|sh[*@#!1]t|b[*@#!1]tch|a[$*]{2}hole)"),
 )
 
-# The classifier has a lexicon of words and one of stems for the terms from each of these lifts up.
+# The classifier has two lexicons, without and with stems, from each of these lifts up.
 LIFT_TIERS = (0.0, 40.0, 150.0)
 
 
@@ -96,6 +96,16 @@ def _mined_voters(terms: Sequence[Row]) -> list[Voter]:
     return [voter for voter in voters if voter.terms]
 
 
+def _tiers(terms: Sequence[Row], voters: Sequence[Voter]) -> tuple[frozenset[str], ...]:
+    """The classifier's lexicons. Hand-listed terms too rare to be mined are in the weakest."""
+    lifts = {term: 0.0 for voter in voters for term in voter.terms} | dict(terms)
+    return tuple(
+        frozenset(term for term in lifts if lifts[term] >= least and (stems or term[-1] != "*"))
+        for stems in (False, True)
+        for least in LIFT_TIERS
+    )
+
+
 def votes_of(voters: Sequence[Voter]) -> Column:
     """For the column ``text``, a number whose bit n tells whether voter n fires."""
 
@@ -159,13 +169,7 @@ def train_toxicity(
     target = F.coalesce(F.col("label").cast("double"), label_model.posterior(F.col("votes")))
     examples = _sampled_texts(docs, voted.select("doc_id", target.alias("target")), max_examples)
 
-    terms = mine_terms(examples)
-    tiers = (
-        frozenset(row.term for row in terms if row.lift >= lift and row.term.endswith("*") == stems)
-        for stems in (False, True)
-        for lift in LIFT_TIERS
-    )
-    lexicons = (frozenset().union(*(voter.terms for voter in voters)), *tiers)
+    lexicons = _tiers(mine_terms(examples), voters)
     table = examples.select(_features(lexicons).alias("features"), "target").toArrow()
     features = as_matrix(table["features"], 2 * len(lexicons) + 1)
     classifier = fit_logistic(features, table["target"].to_numpy(), ridge=0.5, with_bias=True)

@@ -8,6 +8,7 @@ renamed when complete: a repeated task writes the same file again, and no reader
 from __future__ import annotations
 
 import hashlib
+import io
 import lzma
 import re
 import struct
@@ -16,7 +17,7 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote, unquote
 
 import pandas as pd
@@ -132,6 +133,16 @@ def land_files(files: DataFrame, root: str) -> None:
     files.mapInPandas(land, "file_name string").write.format("noop").mode("append").save()
 
 
+def _opened(uri: str) -> BinaryIO:
+    """A small file is read whole, since Arrow refuses the seeks that zipfile tries in a tiny one."""
+    file_system, path = open_uri(uri)
+    file = file_system.open_input_file(path)
+    if file.size() > BLOCK_BYTES:
+        return file
+    with file:
+        return io.BytesIO(file.read())
+
+
 def _blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes]:
     if member.header_offset < 0:
         raise zipfile.BadZipFile(f"{member.filename} starts before the archive does")
@@ -142,11 +153,10 @@ def _blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes
 
 def _unpack(archive_uri: str, share: int, shares: int, target_uri: str, ending: str) -> list[tuple]:
     """Stream a share of an archive's members to the target, naming them once all are read."""
-    source_system, source = open_uri(archive_uri)
     file_system, folder = open_uri(target_uri)
     drafts, members = {}, []
     try:
-        with source_system.open_input_file(source) as stream, zipfile.ZipFile(stream) as archive:
+        with _opened(archive_uri) as stream, zipfile.ZipFile(stream) as archive:
             by_name = {member.filename: member for member in archive.infolist()}
             for name, member in list(by_name.items())[share::shares]:
                 if not name.endswith(ending):

@@ -11,7 +11,7 @@ from tests.comparing import assert_same_rows, at, rows_of
 from tests.odd_data import write_tables
 from tunemill.functions.dates import Days
 from tunemill.plans import warehouse_run
-from tunemill.plans.warehouse_run import RunReport, arrival_run
+from tunemill.plans.warehouse_run import RunReport, arrival_run, incremental_run
 from tunemill.sources.stored import StoredTable
 from tunemill.sources.tables import InputTables
 from tunemill.warehouse.facts import LoadReport
@@ -71,15 +71,16 @@ def test_a_stopped_delivery_keeps_its_ids_when_another_comes_between(warehouse,
 
 def test_a_run_by_days_also_takes_the_events_that_arrived_on_them(warehouse, tables):
     arrival = at("2024-03-02T09:00")
-    events = [("u1", "trial_start", at(time), None, arrival) for time in ("2024-03-01", "1970-01-01")]
+    instants = at("2024-03-01"), at("1970-01-01")
+    events = [("u1", "trial_start", instant, None, arrival) for instant in instants]
     raw = RawData.of(tables(**REGISTERS, raw_subscriptions=events))
-    runs = (warehouse_run.incremental_run(warehouse, raw, THIRD, Days(d, d)) for d in (SECOND, FIRST))
+    runs = (incremental_run(warehouse, raw, THIRD, Days(day, day)) for day in (SECOND, FIRST))
     assert [run.subscriptions for run in runs] == [LoadReport(1, 0, 1), LoadReport(0, 1, 0)]
 
 
 def test_late_rows_land_once_however_a_run_is_stopped_or_repeated(warehouse, tables, stopped_at):
-    trial = ("u1", "trial_start", NOON)
-    first = tables(**REGISTERS, raw_streams=[(1, "u1", "t1", "a1", NOON)], raw_subscriptions=[trial])
+    play, trial = (1, "u1", "t1", "a1", NOON), ("u1", "trial_start", NOON)
+    first = tables(**REGISTERS, raw_streams=[play], raw_subscriptions=[trial])
     arrival_run(warehouse, FIRST, RawData.of(first))
     second = RawData.of(
         tables(
@@ -150,4 +151,5 @@ def test_orphans_are_recovered_once_even_if_the_recovery_stops(warehouse, tables
     assert rows_of(recover_plays(warehouse, "tuesday")) == []
     assert sorted(rows_of(warehouse.read("fact_streams"), "stream_key")) == [(1,), (3,), (4,)]
     [waiting] = warehouse.all_quarantined("plays").values()
-    assert dict(rows_of(waiting, "stream_id", "reason")) == {5: "unknown_artist", 6: "unknown_track"}
+    reasons = dict(rows_of(waiting, "stream_id", "reason"))
+    assert reasons == {5: "unknown_artist", 6: "unknown_track"}

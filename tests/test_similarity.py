@@ -65,7 +65,7 @@ def test_a_few_listeners_of_everything_do_not_pair_all_artists(spark):
         assert rows_of(overlaps.similar(0.3, 10)) == []
         best = rows_of(overlaps.strongest(2), "owner", "other", "shared")
         scope = scratch_folder(spark, "probe").rpartition("/")[0]
-        staged = [spark.read.parquet(f"{scope}/{name}").count() for name in child_names(spark, scope)]
+        staged = [spark.read.parquet(f"{scope}/{n}").count() for n in child_names(spark, scope)]
     assert max(staged) <= 10 * artists
     expected = [(a, b, 3) for a in range(artists) for b in [n for n in range(3) if n != a][:2]]
     assert_same_rows(best, expected)

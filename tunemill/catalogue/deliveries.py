@@ -62,7 +62,7 @@ class Delivery:
     csv_count: int
 
     def manifest(self) -> DataFrame:
-        """``files``, with the ``records`` of each that was read and those it had to ``set_aside``."""
+        """``files``, with the ``records`` of each that was read and those ``set_aside``."""
         marks = [
             self.files,
             self.records.selectExpr(*_ORIGIN, "true AS records"),

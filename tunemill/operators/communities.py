@@ -33,7 +33,7 @@ def _with_volumes(placed: DataFrame) -> DataFrame:
 
 
 def _turn(links: DataFrame, side: str, other: str, others: DataFrame, total: int) -> DataFrame:
-    """Place one side, given the other. ``gain`` is a node's links inside its choice beyond chance."""
+    """Place one side, given the other. ``gain`` is a node's inner links beyond chance."""
     gain = F.col("count") - F.col("degree") * F.col("volume") / total
     homes = _with_volumes(others).select(F.col("node").alias(other), "community", "volume")
     return materialize(

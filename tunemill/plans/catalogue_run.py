@@ -52,7 +52,7 @@ def account_for(
         lambda: set_aside(chart.rejected, f"{destination.rejects_dir}/chart"),
     )
     if playless:
-        log.warning("%d chart files have no play column; see the table %s", playless, MANIFEST_TABLE)
+        log.warning("%d chart files have no play column; see table %s", playless, MANIFEST_TABLE)
     return dict(zip(("tracks", "chart"), rejects)), playless
 
 

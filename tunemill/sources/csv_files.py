@@ -70,7 +70,7 @@ def split_fields(record: Column) -> Column:
 
 
 def _with_headers(files: DataFrame, records: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add each file's ``header``, what it ``lacks``, and the place ``at_<column>`` of each column."""
+    """Add each file's ``header``, what it ``lacks``, and each column's place ``at_<column>``."""
     headers = records.where("record_no = 0 AND NOT unclosed").selectExpr("uri", "fields AS header")
     names = F.transform("header", lambda name: F.replace(F.lower(name), F.lit(" "), F.lit("_")))
     places = {
@@ -95,10 +95,9 @@ def scan_csv(files: DataFrame, layout: CsvLayout) -> CsvScan:
     fields = F.when(F.col("unclosed"), F.array("text")).otherwise(split_fields(F.col("text")))
     texts = record_texts(files, layout.encoding)
     records = materialize(texts.withColumn("fields", fields).drop("text"))
-    outcome = "CASE WHEN header IS NULL THEN 'empty' WHEN size(lacks) > 0 THEN 'missing_column'"
-    headers = materialize(
-        _with_headers(files, records, layout).selectExpr("*", f"{outcome} ELSE 'read' END outcome")
-    )
+    outcome = F.when(F.col("header").isNull(), "empty").when(F.size("lacks") > 0, "missing_column")
+    headers = _with_headers(files, records, layout).withColumn("outcome", outcome.otherwise("read"))
+    headers = materialize(headers)
 
     body = records.where("record_no > 0 OR unclosed").join(headers, "uri")
     good = body.where("outcome = 'read' AND NOT unclosed AND size(fields) <= width").select(

@@ -123,9 +123,8 @@ def _later_splits(files: DataFrame, encoding: str, split_bytes: int, tasks: int)
     stops = files.where(F.col("size") > step).select(
         "uri", F.explode(F.sequence(step, F.col("size") - 1, step))
     )
-    summaries = stops.repartition(tasks).mapInPandas(
-        summarise, "uri string, stop long, from_inside boolean, begun long, inside boolean, held long"
-    )
+    cases = "uri string, stop long, from_inside boolean, begun long, inside boolean, held long"
+    summaries = stops.repartition(tasks).mapInPandas(summarise, cases)
     schema = "uri string, start long, before long, carried long"
     return materialize(summaries.groupBy("uri").applyInPandas(_standings, schema))
 

@@ -134,7 +134,7 @@ def land_files(files: DataFrame, root: str) -> None:
 
 
 def _opened(uri: str) -> BinaryIO:
-    """A small file is read whole, since Arrow refuses the seeks that zipfile tries in a tiny one."""
+    """A small file is read whole: Arrow refuses the seeks that zipfile tries in a tiny one."""
     file_system, path = open_uri(uri)
     file = file_system.open_input_file(path)
     if file.size() > BLOCK_BYTES:
@@ -160,7 +160,8 @@ def _unpack(archive_uri: str, share: int, shares: int, target_uri: str, ending:
             by_name = {member.filename: member for member in archive.infolist()}
             for name, member in list(by_name.items())[share::shares]:
                 if not name.endswith(ending):
-                    members.append((name, None, sum(map(len, _blocks(archive, member))), None, None))
+                    size = sum(map(len, _blocks(archive, member)))
+                    members.append((name, None, size, None, None))
                     continue
                 # Member names are never used as paths: they may clash or point outside the target.
                 tag = hashlib.sha256(f"{archive_uri}\0{name}".encode()).hexdigest()[:32]

@@ -189,7 +189,9 @@ def _repeated_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
     """How many text ids occur more than once in each dimension's current rows."""
     current = {**tables, "dim_artist": tables["dim_artist"].where("is_current")}
     ids = union_all(
-        current[f"dim_{kind}"].selectExpr(f"'dim_{kind}' table", f"'{kind}_id' key", f"{kind}_id id")
+        current[f"dim_{kind}"]
+        .select(F.lit(f"dim_{kind}"), F.lit(f"{kind}_id"), f"{kind}_id")
+        .toDF("table", "key", "id")
         for kind in ("artist", "track", "user")
     )
     return repeated_keys(ids, ids.columns).selectExpr("table", "key", "1L AS faults")
@@ -209,13 +211,15 @@ def check_integrity(warehouse: Warehouse, play_days: Iterable[int] | None = None
     """
     tables = {name: warehouse.read(name) for name in tables_of("dw") if name != "fact_streams"}
     tables["fact_streams"] = warehouse.table("fact_streams").read(play_days)
-    faults = union_all(_key_words(name, rows) for name, rows in tables.items()).selectExpr(
-        "table",
-        "key",
-        """CASE WHEN key = 'required' THEN copies WHEN own THEN copies - bit_count(bits)
-        ELSE bit_count(bits & ~bit_or(if(own, bits, 0)) OVER (PARTITION BY key, word)) END faults""",
+    parents_bits = F.expr("bit_or(if(own, bits, 0)) OVER (PARTITION BY key, word)")
+    count = (
+        F.when(F.col("key") == "required", F.col("copies"))
+        .when(F.col("own"), F.col("copies") - F.bit_count("bits"))
+        .otherwise(F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(parents_bits))))
     )
-    faults = faults.where("faults > 0").union(_repeated_ids(tables))
+    words = union_all(_key_words(name, rows) for name, rows in tables.items())
+    faults = words.select("table", "key", count.alias("faults")).where("faults > 0")
+    faults = faults.union(_repeated_ids(tables))
     if found := faults.groupBy("table", "key").sum("faults").collect():
         raise IntegrityError("; ".join(sorted(f"{_fault(*where)} ({n})" for *where, n in found)))
 

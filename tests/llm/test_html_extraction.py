@@ -39,13 +39,23 @@ CASES = {
         <main><article><header><h1>Title</h1></header><p>Yes.</p><div class="ad-slot">{MORE}</div>
         <p>{KEYWORDS}</p><form>{MEDIUM}</form><ul><li>One<li>Two</ul><p>{LONG}</p>
         <h3>Elsewhere</h3>{LINKS}</article>
-        <section id="userComments"><article>{MORE}</article></section></main><aside>{MORE}</aside>""",
+        <section id="userComments"><article>{MORE}</article></section></main>
+        <aside>{MORE}</aside>""",
         ["Title", "Yes.", KEYWORDS, "One", "Two", LONG],
     ),
     "title outside its article": (
         f'<div><h1>Title</h1><div class="entry-content"><p>{LONG}</p></div></div><p>{MEDIUM}</p>',
         ["Title", LONG],
     ),
+    "article known only by its title": (
+        f"""<div class="k1"><p>{LONG}</p></div><div class="k2"><h1>Title</h1><p>{MORE}</p>
+        <p>Yes.</p></div><div><div><p>{LONG}</p></div><div><p>{MEDIUM}</p></div></div>""",
+        ["Title", MORE, "Yes."],
+    ),
+    "comments known only by their heading": (
+        f"<div><p>{LONG}</p><h3>2 Comments</h3><div><p>{MORE}</p></div><p>{MORE}</p></div>",
+        [LONG],
+    ),
     "wrapping form": (f"<form><h1>Title</h1><p>{LONG}</p></form>", ["Title", LONG]),
     "short blocks inherit": (
         f"""{LINKS}<div>Between menus</div>{LINKS}<div><h2>Heading</h2><p>{LONG}</p><p>Between.</p>

@@ -29,11 +29,18 @@ FURNITURE_WORDS = set(
     header masthead footer contentinfo sidebar aside complementary widget related recommended
     cookie cookies consent gdpr notice disclaimer copyright modal popup dialog alertdialog
     newsletter subscribe signup login search share sharing social
-    comment comments commentlist reply replies respond""".split()
+    byline meta tags comment comments commentlist reply replies respond""".split()
 )
 ARTICLE_WORDS = set("article articlebody post entry story".split())
 MAIN_WORDS = set("main content".split())
 
+# A heading under which readers speak, in English, German, French or Spanish.
+COMMENTS_HEADING = re.compile(
+    r"[\W\d]*((reader )?comments?|leave a (comment|reply)|kommentare?|commentaires?|comentarios?)"
+    r"[\W\d]*",
+    re.I,
+)
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)
@@ -56,6 +63,7 @@ class _Box:
     tag: str
     parent: int
     mark: int
+    header: bool = False
     chars: int = 0
     titled: bool = False
 
@@ -120,7 +128,8 @@ class _Page:
         mark, hides = _marks(tag, attributes)
         _, box, linked, hidden = self.open[-1]
         if not inline:
-            self.boxes.append(_Box(tag, box, mark, titled=tag == "h1"))
+            header = tag == "header" or "header" in attributes.lower()
+            self.boxes.append(_Box(tag, box, mark, header, titled=tag == "h1"))
             box = len(self.boxes) - 1
         links = (tag == "a" and "href" in attributes.lower()) or (inline and mark == FURNITURE)
         self.open.append((tag, box, linked or links, hidden or hides or tag == "button"))
@@ -136,21 +145,50 @@ class _Page:
             self.depths[self.open.pop()[0]] -= 1
 
     def zones(self) -> list[int]:
-        """The zone of each box. Furniture that holds the title and most text is a mere wrapper."""
+        """The zone of each box, as declared or as its headings show."""
         for text, _, box in self.blocks:
             self.boxes[box].chars += len(text)
         for box in reversed(self.boxes[1:]):
             self.boxes[box.parent].chars += box.chars
             self.boxes[box.parent].titled |= box.titled
+        self._mark_comments()
+        self._mark_titled_article(self._inherited())
+        return self._inherited()
+
+    def _inherited(self) -> list[int]:
+        """Marks pass inwards. Furniture that holds the title and most text is a mere wrapper."""
         zones = [UNMARKED]
         for box in self.boxes[1:]:
             outer = zones[box.parent]
-            wrapper = box.tag in ("div", "form") and 2 * box.chars > self.boxes[0].chars
-            exempt = box.titled and (wrapper or (box.tag == "header" and outer > UNMARKED))
+            wrapper = not box.header and 2 * box.chars > self.boxes[0].chars
+            exempt = box.titled and (wrapper or (box.header and outer > UNMARKED))
             furniture = outer == FURNITURE or (box.mark == FURNITURE and not exempt)
             zones.append(FURNITURE if furniture else max(outer, box.mark))
         return zones
 
+    def _mark_comments(self) -> None:
+        """A comments heading, and all that follows it in its container, is furniture."""
+        begins = {
+            self.boxes[box].parent: box
+            for text, _, box in reversed(self.blocks)
+            if re.fullmatch("h[2-6]", self.boxes[box].tag) and COMMENTS_HEADING.fullmatch(text)
+        }
+        for number, box in enumerate(self.boxes):
+            if number >= begins.get(box.parent, len(self.boxes)):
+                box.mark = FURNITURE
+
+    def _mark_titled_article(self, zones: list[int]) -> None:
+        """A part of the page with a title and one of the longest runs of prose is an article."""
+        prose = Counter()
+        for text, link_chars, box in self.blocks:
+            if zones[box] != FURNITURE and self.boxes[box].tag != "h1":
+                prose[self.boxes[box].parent] += len(text) - link_chars
+        most = max(prose.values(), default=0)
+        for number in {box.parent for box in self.boxes if box.tag == "h1"}:
+            box = self.boxes[number]
+            if 3 * prose[number] > most and box.chars < self.boxes[0].chars:
+                box.mark = ARTICLE
+
 
 def page_blocks(markup: str) -> list[tuple[str, int, str, int, int]]:
     """The visible blocks of a page in order, as ``BLOCK_TYPE``. Any string is accepted.

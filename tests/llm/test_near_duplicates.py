@@ -101,7 +101,8 @@ def test_a_large_family_is_connected_by_few_pairs_each_verified_once(spark, monk
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other = prose(30, 200), prose(31, 200)
     staying = [(2, text), (2, prose(32, 99)), (None, other), (8, None), (9, None)]
-    docs = documents(spark, [*staying, (2, text), (5, f"{text} More."), (None, text), (None, other)])
+    going = [(2, text), (5, f"{text} More."), (None, text), (None, other)]
+    docs = documents(spark, staying + going)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert_same_rows(rows_of(kept, "doc_id", "text"), staying)

@@ -15,11 +15,16 @@ from tokenizers import Tokenizer
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.samples import ODD_ROWS, documents, table_rows
 from tunemill.llm import queries
-from tunemill.llm.packing import assemble_sequences, best_fit_decreasing, pack_pieces
+from tunemill.llm.packing import (
+    TOKENIZER_FILE,
+    assemble_sequences,
+    best_fit_decreasing,
+    pack_pieces,
+)
 from tunemill.llm.tokens import token_pieces
 
 
-def tokenizer_file(name: str = queries.TOKENIZER_FILE) -> str:
+def tokenizer_file(name: str = TOKENIZER_FILE) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -43,7 +48,7 @@ def sequence_count(packed, capacity: int) -> int:
     return len(ends)
 
 
-@pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
+@pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_pieces_hold_exactly_the_ids_of_the_whole_text(spark, name):
     rng = Random(5)
     bits = [*"aZ  \n.,!#'1İΣé́ \x1c\x85語—", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]

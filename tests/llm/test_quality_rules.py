@@ -50,8 +50,8 @@ def numbered(count: int) -> str:
 
 
 def test_measures_match_brute_force_on_odd_texts_and_at_the_limits(spark):
-    texts = ["a a a", "a a a a", "a b c A b c", "x\nx\r\nx\n \n \nx <#>", numbered(49), numbered(50)]
-    texts += [f"{numbered(25)} {'a ' * count}" for count in (25, 26)]
+    texts = ["a a a", "a a a a", "a b c A b c", "x\nx\r\nx\n \n \nx <#>"]
+    texts += [numbered(49), numbered(50), *(f"{numbered(25)} {'a ' * n}" for n in (25, 26))]
     rows = [*ODD_ROWS, *enumerate(texts)]
     found = assess_quality(documents(spark, rows))
     assert_same_rows(rows_of(found, *MEASURES), [counted(*row) for row in rows])

@@ -32,7 +32,7 @@ from tunemill.operators.graphs import connected_components
 from tunemill.operators.groups import first_per_key
 from tunemill.operators.joins import join_summary
 from tunemill.session import shuffles_released
-from tunemill.sources.scratch import materialize, materialize_measured
+from tunemill.sources.scratch import materialize, materialize_measured, release
 
 # Hub rounds stop once the full join would make no more than this many matches per posting.
 MATCHES_PER_POSTING = 200
@@ -109,7 +109,7 @@ def _prepared(docs: DataFrame, width: int, similarity: float) -> _Corpus:
     elements = of_text(lambda texts: lists(*Words(texts).shingle_sets(width)), "array<long>")
     records = materialize(rare_first(nodes.select("node", elements.alias("elements"))))
     postings = materialize(prefix_postings(records, threshold))
-    return _Corpus(threshold, rows, nodes.drop("text"), records, postings)
+    return _Corpus(threshold, rows, nodes, records, postings)
 
 
 def _hub_matches(postings: DataFrame, salt: int) -> DataFrame:
@@ -201,10 +201,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     """
     with shuffles_released(docs.sparkSession):
         corpus = _prepared(docs, width, similarity)
-        linked = corpus.nodes.join(_linked_groups(corpus), "node").drop("node")
+        linked = corpus.nodes.join(_linked_groups(corpus), "node").select("digest", "group")
         worded = join_summary(corpus.rows.where("n_shingles > 0"), linked, ["digest"], "left")
         key = F.coalesce(F.col("group").cast("string"), "digest").alias("key")
         members = materialize(worded.select("doc_id", "n_shingles", key))
+        release(corpus.nodes, corpus.records, corpus.postings)
     groups = members.groupBy("key").agg(
         F.min("doc_id").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -225,11 +226,12 @@ def similar_pairs(
         corpus = _prepared(docs, width, similarity)
     keyed = corpus.postings.withColumnRenamed("element", "key")
     pairs = candidates(joined_prefixes(keyed, keyed, corpus.threshold), corpus.threshold)
+    digests = corpus.nodes.select("node", "digest")
     links = (
         verified(pairs, corpus.records, corpus.threshold)
         .where("linked")
-        .join(corpus.nodes.toDF("a", "x"), "a")
-        .join(corpus.nodes.toDF("b", "y"), "b")
+        .join(digests.toDF("a", "x"), "a")
+        .join(digests.toDF("b", "y"), "b")
         .selectExpr("least(x, y) AS text_a", "greatest(x, y) AS text_b", "jaccard")
     )
     return links, corpus.rows.selectExpr("doc_id", "digest AS text_id")

@@ -6,8 +6,6 @@ also shows how well it does on texts it has not seen.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,21 +15,16 @@ from tunemill.llm.decontamination import find_contamination
 from tunemill.llm.html_extraction import extract_main_text
 from tunemill.llm.languages import identify_languages, train_languages
 from tunemill.llm.near_duplicates import near_duplicate_groups
-from tunemill.llm.packing import pack_pieces
+from tunemill.llm.packing import packing_plan
 from tunemill.llm.ppm import bits_per_byte, train_ppm
 from tunemill.llm.quality_ranking import rank_quality
 from tunemill.llm.quality_rules import assess_quality
 from tunemill.llm.tables import read_table
-from tunemill.llm.tokens import token_pieces
 from tunemill.llm.toxicity import score_toxicity, train_toxicity
 from tunemill.llm.unigrams import train_unigrams
 from tunemill.session import shuffles_released
 from tunemill.sources.scratch import scratch_folder
 
-TOKENIZER_FILE = "word_bpe_49k.json"
-END_OF_DOCUMENT = 1
-SEQUENCE_TOKENS = 4096
-
 QUALITY_FROM = 0.5
 TOXIC_FROM = 0.7
 
@@ -137,16 +130,6 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", _held_out(), language, "score", "rejected")
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each token piece of ``docs`` lies in the sequences, with a checksum of its ids.
-
-    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
-    """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
-
-
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan that packs all documents into as few training sequences as it can."""
     return packing_plan(read_table(spark, data_dir, "documents"))

@@ -14,6 +14,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunemill.operators.joins import left_join_many
+
 MAX_EDITS = 2
 SEGMENTS = 5
 
@@ -61,11 +63,16 @@ def near_spellings(
         for shift in (-1, 0, 1)
         for more in (-1, 0, 1)
     }
+    sought = _with_remainders(texts, scope, text, sorted(edited))
+    offered = _with_remainders(known, scope, known_text, unedited)
+    if scope:
+        met = sought.join(offered, [*scope, "_remainder"])
+    else:
+        # Without a scope, names that follow one pattern crowd the same keys on both sides.
+        met = left_join_many(offered, sought, "_remainder").select(text, known_text)
     return (
-        _with_remainders(texts, scope, text, sorted(edited))
-        .join(_with_remainders(known, scope, known_text, unedited), [*scope, "_remainder"])
-        .drop("_remainder")
-        .distinct()
+        met.drop("_remainder")
         .withColumn("edits", F.levenshtein(text, known_text, MAX_EDITS))
         .where("edits >= 0")
+        .distinct()
     )

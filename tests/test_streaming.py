@@ -131,7 +131,8 @@ def test_a_batch_of_one_play_opens_one_partition_of_each_table(
         return parquet(reader, *paths)
 
     monkeypatch.setattr(DataFrameReader, "parquet", watched)
-    job.store(job.transform(plays.orderBy(F.desc("listened_at"), "stream_id").limit(1)), 1)
+    latest = plays.orderBy(F.desc("listened_at"), "stream_id").limit(1)
+    job.store(job.transform(latest.withColumn("user_id", F.lit("newcomer"))), 1)
     assert len(opened) == len(list(tmp_path.glob("*/data/*1_*/part=*"))) == tables_read
     assert len(list(tmp_path.glob("*/data/*0_*/part=*"))) > 50
 

@@ -35,7 +35,7 @@ def listing(line_no, track_id, artists, title, genre, popularity="0", danceabili
 
 
 WORLD = {
-    "raw_artists": [("a1", "Vexley", 10, 50), ("a2", "Orrin", None, 5), ("a3", "Quiet", 1, 1)],
+    "raw_artists": [("a1", "Vexley", 10, 50), ("a2", "Orrin", None, 5), ("a3", "Q" * 257, 1, 1)],
     "artist_snapshots": [
         ("a1", day("01-01"), "Vexley", 9, 50),
         ("a1", day("02-01"), "Vexley", 8, 50),
@@ -113,7 +113,7 @@ ANSWERS = {
     "artist_audience_mart": [
         ("a1", "Vexley", 10, 6, 2, 2, 2.0, 66.67, "t1", "GB"),
         ("a2", "Orrin", None, 1, 1, 0, 0.5, 0.0, "t2", None),
-        ("a3", "Quiet", 1, 0, 0, 0, None, None, None, None),
+        ("a3", "Q" * 257, 1, 0, 0, 0, None, None, None, None),
     ],
     "genre_listening_mart": [
         (2024, 1, "grime", 1, 1, 1, 1.0, 100.0),
@@ -235,6 +235,7 @@ ANSWERS = {
         ("play_inbox", "country_code", "length", 1, 2),
         ("play_inbox", "duration_ms", "range", 1, 2),
     ],
+    "audit_raw_columns": [("artists", "artist_name", "length", 1, 3)],
     "audit_match_fanout": [("alpha|vexley", 2, 2, 4, 1400.0, 1400.0)],
     "audit_roster_matches": [("Vexley", 4, 2, 1, 1), ("Orrin", 0, 0, 0, 0)],
     "audit_dedup_losses": [("t2", 2, 3, 2, "incomplete"), ("t6", 7, 8, 2, "not_selected")],
@@ -288,6 +289,7 @@ PARTS = {
     "completion_breakdown": "rolled_up IN (3, 7)",
     "daily_paying_subscribers": "started + ended > 0",
     "audit_columns": "violations > 0",
+    "audit_raw_columns": "violations > 0",
     "stream_fact_load": "stream_id % 2 = 1",
     "stream_trending_tracks": "unix_seconds(window_start) % 86400 = 0",
 }

@@ -2,6 +2,6 @@
 
 Plays can arrive weeks late and clocks can be decades wrong, so no job uses a watermark: it would
 drop rows. State that grows with time lives in stored tables, partitioned by day, month or key
-bucket. A batch reads and compacts only the partitions that its own rows fall in; for sessions,
-also the later months of its listeners' buckets.
+bucket. A batch opens only the partitions that its rows can affect, and compacts only those it
+writes to. The track totals and the trend ranking, which no batch reads, are one partition each.
 """

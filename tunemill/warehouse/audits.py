@@ -111,6 +111,20 @@ def column_violations(inbox: DataFrame, listings: DataFrame) -> DataFrame:
     return union_all(rows.select(F.lit(n).alias("table_name"), "*") for n, rows in checks.items())
 
 
+def raw_violations(raw: RawData) -> DataFrame:
+    """How many values in each raw table are missing or too long, by the table's own rules."""
+    tables = {
+        "streams": raw.plays,
+        "artists": raw.artists,
+        "tracks": raw.tracks,
+        "user_subscriptions": raw.subscriptions,
+    }
+    return union_all(
+        count_violations(rows, TABLES[name].rules()).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in tables.items()
+    )
+
+
 def reconcile_plays(raw: RawData, calendar: Days = CALENDAR) -> DataFrame:
     """Per UTC day, where each raw play ends up, and how many loadable ones are suspect."""
     loads = F.col("reason").isNull()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunemill import schemas
-from tunemill.operators.constraints import Rule, max_length
+from tunemill.operators.constraints import Rule, max_length, required
 from tunemill.sources.stored import cast_to
 
 DEFAULT_PLAN = "free"
@@ -53,6 +53,10 @@ class TableSpec:
         """The limits of the table's text columns."""
         return [max_length(n, MAX_LENGTH[n]) for n in self.schema.names if n in MAX_LENGTH]
 
+    def rules(self) -> list[Rule]:
+        """That keys and required columns are filled, and the ``length_rules``."""
+        return [*map(required, self.unique + self.required), *self.length_rules()]
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's shape. An omitted column takes its default; a given null stays."""
         schema = self.schema

@@ -434,6 +434,11 @@ def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.column_violations(tables.inbox, tables.listings)
 
 
+def audit_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of the four raw tables are missing or too long for their column."""
+    return audits.raw_violations(_raw(spark, data_dir))
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw plays against loadable ones for each day, with counts of late and re-sent plays."""
     return audits.reconcile_plays(_raw(spark, data_dir))

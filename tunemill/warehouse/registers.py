@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.functions.dates import midnight
-from tunemill.operators.constraints import broken_rules, required
+from tunemill.operators.constraints import broken_rules
 from tunemill.operators.groups import first_per_key, union_all
 from tunemill.session import run_together
 from tunemill.warehouse.landing import upsert_register
@@ -47,8 +47,8 @@ def ingest_register_delivery(
     line of each id replaces that id's whole row or is added. Repeating this changes nothing.
     """
     spec = TABLES[name]
-    rules = [*map(required, spec.unique + spec.required), *spec.length_rules()]
-    checked = inbox.where(F.col("delivery_date") == day).withColumn("reason", broken_rules(rules))
+    checked = inbox.where(F.col("delivery_date") == day)
+    checked = checked.withColumn("reason", broken_rules(spec.rules()))
     latest = first_per_key(checked.where("reason = ''"), spec.unique, [F.desc("line_no")])
     latest = latest.withColumn("loaded_at", F.lit(midnight(day)))
     (added, replaced), rejected, delivered = run_together(

@@ -160,6 +160,7 @@ class WarcReader(datasource.DataSourceReader):
                 wanted = all(_holds(condition, row) for condition in self.conditions)
                 if wanted and self.payloads:
                     row.update(_split_block(stream.block(length), row["content_type"]))
+                    stream.verify()
                 elif not indexed:
                     stream.skip(length)
                 if wanted:

@@ -85,6 +85,11 @@ class RecordStream:
         while length:
             length -= len(self.block(min(length, _SKIP_STEP)))
 
+    def verify(self) -> None:
+        """After a block, read just past the record's end, so that gzip tests its checksum."""
+        for _ in range(len(BLANK_LINE) + 1):
+            self._ready += self._next(1)
+
     def _next(self, most: int) -> bytes:
         """Up to ``most`` further bytes of content; none at the file's end."""
         if not self._compressed:

@@ -8,7 +8,7 @@ pick a wider vocabulary and train the linear classifier that does the final scor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,6 +72,9 @@ HANDWRITTEN_VOTERS = (
 # The classifier has two lexicons, without and with stems, from each of these lifts up.
 LIFT_TIERS = (0.0, 40.0, 150.0)
 
+# The lexicons overlap, and this keeps their weights from cancelling each other out.
+RIDGE_PER_EXAMPLE = 0.002
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -96,9 +99,13 @@ def _mined_voters(terms: Sequence[Row]) -> list[Voter]:
     return [voter for voter in voters if voter.terms]
 
 
-def _tiers(terms: Sequence[Row], voters: Sequence[Voter]) -> tuple[frozenset[str], ...]:
-    """The classifier's lexicons. Hand-listed terms too rare to be mined are in the weakest."""
-    lifts = {term: 0.0 for voter in voters for term in voter.terms} | dict(terms)
+def _tiers(proven: Sequence[Row], suspected: Iterable[str]) -> tuple[frozenset[str], ...]:
+    """The classifier's lexicons. Only true labels lift a term above the weakest of them.
+
+    Judged by the label model, the voters' own words would always look the strongest, and the
+    classifier would learn nothing but to echo the voters.
+    """
+    lifts = dict.fromkeys(suspected, 0.0) | dict(proven)
     return tuple(
         frozenset(term for term in lifts if lifts[term] >= least and (stems or term[-1] != "*"))
         for stems in (False, True)
@@ -161,7 +168,8 @@ def train_toxicity(
         labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     )
     labelled = _sampled_texts(docs, known.withColumnRenamed("label", "target"), max_examples)
-    panel = (*voters, *_mined_voters(mine_terms(labelled)))
+    proven = mine_terms(labelled)
+    panel = (*voters, *_mined_voters(proven))
 
     voted = docs.select("doc_id", votes_of(panel).alias("votes"))
     voted = materialize(voted.join(known, "doc_id", "left"))
@@ -169,10 +177,12 @@ def train_toxicity(
     target = F.coalesce(F.col("label").cast("double"), label_model.posterior(F.col("votes")))
     examples = _sampled_texts(docs, voted.select("doc_id", target.alias("target")), max_examples)
 
-    lexicons = _tiers(mine_terms(examples), voters)
+    listed = [term for voter in voters for term in voter.terms]
+    lexicons = _tiers(proven, listed + [row.term for row in mine_terms(examples)])
     table = examples.select(_features(lexicons).alias("features"), "target").toArrow()
     features = as_matrix(table["features"], 2 * len(lexicons) + 1)
-    classifier = fit_logistic(features, table["target"].to_numpy(), ridge=0.5, with_bias=True)
+    ridge = RIDGE_PER_EXAMPLE * max(len(table), 1)
+    classifier = fit_logistic(features, table["target"].to_numpy(), ridge, with_bias=True)
     return ToxicityModel(panel, label_model, lexicons, classifier)
 
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -13,21 +13,6 @@ from pyspark.sql import DataFrame
 
 from tunemill.definitions import definition
 
-TABLES = (
-    "raw_streams",
-    "raw_tracks",
-    "raw_artists",
-    "artist_snapshots",
-    "raw_subscriptions",
-    "play_inbox",
-    "track_inbox",
-    "artist_inbox",
-    "track_listings",
-    "chart_entries",
-    "landing_files",
-    "artist_roster",
-)
-
 SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -53,11 +38,9 @@ def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each input table of the folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for table in TABLES:
-        path = f"{data_dir}/{table}.parquet"
-        if os.path.exists(path):
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

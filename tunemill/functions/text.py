@@ -22,7 +22,8 @@ UNKNOWN_ARTIST = "Unknown"
 
 def null_if_missing(text: Column) -> Column:
     """Null where the untrimmed text is exactly a missing marker."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    markers = F.expr(f"array{MISSING_MARKERS}")
+    return F.when(~F.array_contains(markers, text), text)
 
 
 def strip(text: Column, characters: str = WHITE_SPACE) -> Column:

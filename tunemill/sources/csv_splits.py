@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.sources.files import open_uri
+from tunemill.sources.files import file_tasks, open_uri
 from tunemill.sources.scratch import materialize
 
 UTF_8 = "UTF-8"
@@ -141,8 +141,7 @@ def record_texts(
     within the file or ``max_record_bytes``, each line of its record is an ``unclosed`` row.
     """
     count, size, largest = files.agg(F.count("*"), F.sum("size"), F.max("size")).first()
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, count), (size or 0) // SPLIT_BYTES)
+    tasks = file_tasks(files.sparkSession, count, size or 0, SPLIT_BYTES)
     splits = files.selectExpr("uri", "0L AS start", "0L AS before", "0L AS carried")
     if (largest or 0) > split_bytes:
         splits = splits.union(_later_splits(files, encoding, split_bytes, tasks))

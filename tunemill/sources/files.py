@@ -31,6 +31,9 @@ from tunemill.sources.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
 
+# Opening a file takes about as long as reading this much.
+OPEN_COST_BYTES = 32 << 10
+
 # An archive is shared among as many tasks as it has pieces of this size.
 SHARE_BYTES = 128 << 20
 
@@ -102,6 +105,13 @@ def files_frame(spark: SparkSession, files: Sequence[DeliveredFile]) -> DataFram
     return spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in files], schema))
 
 
+def file_tasks(spark: SparkSession, count: int, size: int, task_bytes: int) -> int:
+    """Tasks for so many files of that total size: more for idle cores, but none for a trifle."""
+    cost = size + count * OPEN_COST_BYTES
+    busy_cores = min(spark.sparkContext.defaultParallelism, cost // BLOCK_BYTES)
+    return max(1, busy_cores, size // task_bytes)
+
+
 def _draft_path(folder: str) -> str:
     return f"{folder}/.{uuid.uuid4().hex}.part"
 
@@ -204,8 +214,7 @@ def unpack_archives(
     """
     target_uri = full_uri(spark, make_folder(spark, target))
     archives = [file for file in files if file.file_name.endswith(".zip")]
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, len(archives)), sum(file.size for file in archives) // share_bytes)
+    tasks = file_tasks(spark, len(archives), sum(file.size for file in archives), share_bytes)
     shares = F.greatest(F.ceil(F.col("size") / share_bytes), F.lit(1))
     work = files_frame(spark, archives).select(
         "folder", "file_name", "uri", F.explode(F.sequence(F.lit(0), shares - 1)), shares

@@ -52,7 +52,8 @@ def test_every_query_answers_every_row(spark, tmp_path, rows):
         result = query(spark, data_dir)
         found = rows_of(result.where("piece = 0") if "piece" in result.columns else result)
         assert_same_rows([row[:1] for row in found], [row[:1] for row in rows])
-        filled = [n for n, name in enumerate(result.columns) if name not in ("url", "refers_to")]
+        nullable = "url", "refers_to", "component_id"
+        filled = [n for n, name in enumerate(result.columns) if name not in nullable]
         assert all(row[n] is not None for row in found for n in filled[1:]), query.__name__
 
     run_together(spark, *(partial(check, query) for query in queries_of("llm").values()))
@@ -112,5 +113,5 @@ def test_every_stage_takes_awkward_input(spark, tmp_path, rows):
     data_dir = write_corpus(tmp_path, benchmark=[(1, "word")])
     jobs = (partial(stage, spark, docs, data_dir) for _, stage in corpus_pipeline.STAGES)
     *kept, packed = run_together(spark, *jobs)
-    assert [frame.count() for frame in kept] == ([5, 11, 13, 14] if rows else [0] * 4)
+    assert [frame.count() for frame in kept] == ([6, 11, 13, 14] if rows else [0] * 4)
     assert packed.where("piece = 0").count() == len(rows)

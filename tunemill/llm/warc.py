@@ -234,6 +234,8 @@ class WarcSource(datasource.DataSource):
 
 def _register(spark: SparkSession) -> None:
     prepare(spark).conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark looks a Python source up in the thread's active session, which a new thread lacks.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcSource)
 
 

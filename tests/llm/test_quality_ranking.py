@@ -40,7 +40,7 @@ def test_pairs_grow_with_the_examples_and_not_with_their_square(spark):
     examples = spark.range(3000).selectExpr(
         "array(float(least(id, 2000))) AS features", "least(id, 2000) % 4 > 0 AS good"
     )
-    pairs = rows_of(preference_pairs(examples, rounds=2))
+    pairs = rows_of(preference_pairs(examples, deals=2))
     assert 2000 < len(pairs) < 4000
     assert all(better[0] % 4 and not worse[0] % 4 for better, worse in pairs)
 

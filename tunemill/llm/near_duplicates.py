@@ -34,7 +34,7 @@ from tunemill.operators.joins import join_summary
 from tunemill.session import shuffles_released
 from tunemill.sources.scratch import materialize, materialize_measured, release
 
-# Hub rounds stop once the full join would make no more than this many matches per posting.
+# Hub passes stop once the full join would make no more than this many matches per posting.
 MATCHES_PER_POSTING = 200
 
 

@@ -76,20 +76,20 @@ def quality_features(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", of_text(_features, "array<float>").alias("features"))
 
 
-def preference_pairs(examples: DataFrame, rounds: int = 4) -> DataFrame:
+def preference_pairs(examples: DataFrame, deals: int = 4) -> DataFrame:
     """``better`` and ``worse`` features, from ``examples`` (``features``, boolean ``good``).
 
-    In each round the examples are dealt to as many tables as the rarer class has members, and only
-    those at one table meet. So there are about ``rounds`` pairs per example, never all pairs.
+    Each deal seats the examples at as many tables as the rarer class has members, and only those
+    at one table meet. So there are about ``deals`` pairs per example, never all pairs.
     """
     distinct, seen = materialize_measured(examples.distinct(), good=F.count_if("good"))
     tables = max(1, min(seen["good"], seen["rows"] - seen["good"]))
-    seated = distinct.withColumn("round", F.explode(F.lit(list(range(rounds))))).withColumn(
-        "table", F.pmod(F.xxhash64("features", "round"), F.lit(tables))
+    seated = distinct.withColumn("deal", F.explode(F.lit(list(range(deals))))).withColumn(
+        "table", F.pmod(F.xxhash64("features", "deal"), F.lit(tables))
     )
-    better = seated.where("good").select("round", "table", F.col("features").alias("better"))
-    worse = seated.where("NOT good").select("round", "table", F.col("features").alias("worse"))
-    return better.join(worse, ["round", "table"]).select("better", "worse")
+    better = seated.where("good").select("deal", "table", F.col("features").alias("better"))
+    worse = seated.where("NOT good").select("deal", "table", F.col("features").alias("worse"))
+    return better.join(worse, ["deal", "table"]).select("better", "worse")
 
 
 def fit_bradley_terry(pairs: DataFrame, max_pairs: int = 50_000, ridge: float = 1.0) -> LinearModel:

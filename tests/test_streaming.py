@@ -106,6 +106,13 @@ def test_upserts_and_removals_outlast_compaction(spark, tmp_path):
     assert [int(Path(folder).parent.name[:12]) for folder in sink.superseded()] == [0, 1, 2]
 
 
+def test_a_partition_emptied_by_its_compaction_stays_empty(spark, tmp_path):
+    sink = UpsertSink(spark, str(tmp_path), "id bigint", ["id"], partition="id", compact_every=1)
+    sink.upsert(spark.range(2), 0)
+    sink.upsert(spark.range(2, 3), 1, removed=spark.range(1))
+    assert sorted(rows_of(sink.read())) == [(1,), (2,)]
+
+
 def test_appended_rows_are_compacted_only_where_batches_touch(spark, tmp_path):
     sink = AppendSink(spark, str(tmp_path), "id bigint, day int", "day", compact_every=2)
     sink.append(spark.sql("SELECT -1 AS id, 1 AS day"), 0)

@@ -78,7 +78,7 @@ def _merges(links: DataFrame, lefts: DataFrame, rights: DataFrame, total: int) -
 def find_communities(links: DataFrame, least_gain: float = 0.002) -> Communities:
     """Split distinct links, given as two columns, into communities that cover every node.
 
-    It stops when no two communities would gain by merging and a round of moves has raised the
+    It stops when no two communities would gain by merging and a turn of each side has raised the
     modularity by less than ``least_gain``.
     """
     names, links = links.columns, links.toDF("left", "right")

@@ -96,12 +96,14 @@ class _Sink(ABC):
         name, rows = f"{batch_id:012d}_{uuid.uuid4().hex[:8]}", rows.withColumn("part", self._part)
         rows = rows.hint("rebalance", "part") if self._partitioned else rows
         rows.write.parquet(f"{self.path}/data/{name}", partitionBy="part")
+        for part, absorbed in due.items():
+            stored[part] = stored[part][: -len(absorbed)]
         for child in child_names(self.spark, f"{self.path}/data/{name}"):
             if part := child.partition("=")[2]:
-                absorbed = due.get(part, [])
-                kept = [folder for folder in stored.get(part, []) if folder not in absorbed]
-                stored[part] = [*kept, (name, 1 + sum(batches for _, batches in absorbed))]
-        manifest = {"buckets": self._buckets, "partitions": stored}
+                batches = 1 + sum(held for _, held in due.get(part, []))
+                stored.setdefault(part, []).append((name, batches))
+        filled = {part: folders for part, folders in stored.items() if folders}
+        manifest = {"buckets": self._buckets, "partitions": filled}
         write_text(self.spark, self._manifest_path(batch_id), json.dumps(manifest))
 
     def _manifest_path(self, batch_id: int) -> str:

@@ -5,6 +5,7 @@ Everything is a built-in expression over one row, so the job is a single scan wi
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -101,27 +102,43 @@ def _judged_lines(text: Column, rules: QualityRules) -> Column:
     )
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that the text has more than once."""
-    count = F.size(words) - 2
-    windows = F.transform(
-        F.slice(words, 1, count),
-        lambda word, at: F.struct(
-            F.concat_ws(" ", word, words[at + 1], words[at + 2]).alias("window"), at.alias("at")
-        ),
-    )
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with another. They must sort by that key first."""
 
-    def covered(ordered: Column) -> Column:
-        # Sorting has put equal windows side by side.
-        twins = F.filter(
-            F.sequence(F.lit(1), count - 1),
-            lambda i: ordered[i]["window"] == ordered[i - 1]["window"],
+    def twinned(ordered: Column, keys: Column) -> Column:
+        return F.filter(
+            ordered, lambda _, i: (keys[i] == F.get(keys, i - 1)) | (keys[i] == F.get(keys, i + 1))
         )
-        starts = F.transform(twins, lambda i: F.array(ordered[i - 1]["at"], ordered[i]["at"]))
-        places = F.transform(F.array_distinct(F.flatten(starts)), lambda at: F.sequence(at, at + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
 
-    return F.when(count >= 2, let(F.sort_array(windows), covered)).otherwise(0)
+    return let(
+        F.sort_array(entries),
+        lambda ordered: let(F.transform(ordered, key), lambda keys: twinned(ordered, keys)),
+    )
+
+
+def _repeated_words(words: Column) -> Column:
+    """How many words lie in a three-word window that the text has more than once.
+
+    Numbers sort far faster than words, so only windows with equal hashes are compared as words.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
+
+    hashed = F.transform(
+        F.sequence(F.lit(0), F.size(words) - 3),
+        lambda at: F.shiftleft(F.hash(*window(at)).cast("long"), 32) + at,
+    )
+    suspects = F.transform(
+        _with_twins(hashed, lambda entry: F.shiftright(entry, 32)),
+        lambda entry: entry.bitwiseAND(0xFFFFFFFF).cast("int"),
+    )
+    spelled = F.transform(
+        suspects, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
+    )
+    starts = _with_twins(spelled, lambda entry: entry["words"])["at"]
+    places = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(places))).otherwise(0)
 
 
 def _measures(text: Column, words: Column, lines: Column) -> Column:

@@ -57,6 +57,12 @@ def test_pieces_hold_exactly_the_ids_of_the_whole_text(spark, name):
     assert_same_rows(rows_of(found), expected_pieces(rows, tokenizer_file(name), 50))
 
 
+def test_a_capital_keeps_the_accent_that_only_its_small_letter_would_absorb(spark):
+    rows = list(enumerate(["J\u030c j\u030c", "aW\u030a aw\u030a", "T\u0308e. t\u0308e."]))
+    found = token_pieces(documents(spark, rows), tokenizer_file(), 1, 50)
+    assert_same_rows(rows_of(found), expected_pieces(rows, tokenizer_file(), 50))
+
+
 def test_an_item_goes_where_it_leaves_the_least_room():
     bins, offsets = best_fit_decreasing(np.array([1, 5, 7, 4, 3]), 10)
     assert (bins.tolist(), offsets.tolist()) == ([1, 1, 2, 1, 2], [9, 0, 0, 5, 7])

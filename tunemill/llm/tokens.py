@@ -22,7 +22,8 @@ ID_BYTES = 4
 REMEMBERED_WORDS = 700_000
 REMEMBERED_WORD_BYTES = 32
 
-_PLAIN_WORD = re.compile(rb"([A-Za-z\x80-\xFF]+)((?<=[A-Za-z])[.,;:!?#*$%&]+)?")
+# Bytes CC and CD begin the combining accents, some of which merge with a small letter only.
+_PLAIN_WORD = re.compile(rb"([A-Za-z\x80-\xCB\xCE-\xFF]+)((?<=[A-Za-z])[.,;:!?#*$%&]+)?")
 
 # Made up to show whether a tokenizer heeds case, white space or what stands beside a word.
 _PROBE = "The Quick,  red FOX.\nIt's 12.5% (naïve) Éclair!!\tThe end; the\r\nEnd? x$ y& a*b c# d:"

@@ -7,6 +7,7 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.samples import ODD_ROWS, documents, prose, words_of
@@ -98,6 +99,13 @@ def test_a_large_family_is_connected_by_few_pairs_each_verified_once(spark, monk
     assert len(set(checked)) == len(checked) < 20 * len(rows)
 
 
+def test_texts_whose_short_names_collide_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_owner", lambda: F.lit(0).cast("long").alias("owner"))
+    rows = [(1, prose(1, 200)), (2, f"{prose(1, 200)} More."), (3, prose(3, 2000))]
+    found = near_duplicate_groups(documents(spark, rows))
+    assert_same_rows(rows_of(found, "doc_id", "group_id"), [(1, 1), (2, 1), (3, 3)])
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other = prose(30, 200), prose(31, 200)
     staying = [(2, text), (2, prose(32, 99)), (None, other), (8, None), (9, None)]

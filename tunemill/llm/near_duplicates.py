@@ -49,6 +49,11 @@ class _Corpus:
     postings: DataFrame
 
 
+def _owner() -> Column:
+    """A short name for the text with a ``digest``. Among billions of texts, a few share one."""
+    return F.xxhash64("digest").alias("owner")
+
+
 def _own_shingles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """For each ``owner``, a lower bound on how many of its shingles no other text has.
 
@@ -78,11 +83,11 @@ def _linkable(texts: DataFrame, rows: DataFrame, width: int, threshold: Fraction
     size = F.col("n_shingles")
     shared = size - F.zeroifnull("own")
     owners, seen = materialize_measured(
-        rows.select(F.xxhash64("digest").alias("owner"), size)
-        .where(size > 0)
-        .distinct()
+        rows.where(size > 0)
+        .groupBy(_owner())
+        .agg(F.max(size).alias("n_shingles"), (F.min("digest") != F.max("digest")).alias("mixed"))
         .join(_own_shingles(texts, width, threshold), "owner", "left")
-        .where(shared * threshold.denominator >= size * threshold.numerator)
+        .where(F.col("mixed") | (shared * threshold.denominator >= size * threshold.numerator))
         .select("owner")
     )
     wanted = broadcast_filter(owners, seen["rows"])
@@ -103,8 +108,7 @@ def _prepared(docs: DataFrame, width: int, similarity: float) -> _Corpus:
     digest = F.md5(whole_text()).alias("digest")
     size = of_text(lambda texts: pa.array(np.diff(Words(texts).shingle_sets(width)[1])), "long")
     rows = materialize(docs.select("doc_id", digest, size.alias("n_shingles")))
-    texts = docs.select(digest, whole_text().alias("text"))
-    texts = texts.withColumn("owner", F.xxhash64("digest"))
+    texts = docs.select(digest, whole_text().alias("text")).select("*", _owner())
     nodes = _linkable(texts, rows, width, threshold)
     elements = of_text(lambda texts: lists(*Words(texts).shingle_sets(width)), "array<long>")
     records = materialize(rare_first(nodes.select("node", elements.alias("elements"))))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import gzip
+import io
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -12,6 +14,7 @@ from pyspark.errors import PySparkException
 from tests.comparing import assert_same_rows, rows_of
 from tunemill.llm.crawl_archive import archive_pages, restore_pages
 from tunemill.llm.warc import read_warc, write_warc
+from tunemill.llm.warc_records import RecordStream
 
 
 def record(kind: str, block: bytes, *fields: str) -> bytes:
@@ -75,6 +78,42 @@ def test_files_from_other_writers_are_read_without_an_index(spark, tmp_path, nam
     ]
 
 
+@pytest.mark.parametrize(("per_member", "tasks"), [(None, 6), (1, 6), (7, 6), (70, 1)])
+def test_a_file_without_an_index_is_split_on_request(spark, tmp_path, per_member, tasks):
+    rng = Random(3)
+    # Made-up payloads that begin as a record or a gzip member does.
+    decoys = b"\nWARC/1.0\r\n\r\n" + gzip.compress(b"<html>") + b"\x1f\x8b\x08"
+    bodies = [decoys + rng.randbytes(rng.randrange(4000)) if n % 9 else b"" for n in range(70)]
+    parts = [record("response", body) for body in bodies]
+    if per_member:
+        members = (b"".join(parts[n : n + per_member]) for n in range(0, len(parts), per_member))
+        parts = [gzip.compress(member, 0) for member in members]
+    size = (tmp_path / "crawl").write_bytes(b"".join(parts)) // 6 + 1
+    found = read_warc(spark, str(tmp_path / "crawl"), partition_bytes=size, split_unindexed=True)
+    rows = rows_of(found.selectExpr("payload", "spark_partition_id()"))
+    assert [body for body, _ in rows] == bodies and len({task for _, task in rows}) == tasks
+
+
+@pytest.mark.parametrize("packed", [bytes, partial(gzip.compress, compresslevel=0)])
+@pytest.mark.parametrize("nested", [False, True])
+def test_a_cut_at_any_byte_gives_every_record_once_or_fails(packed, nested):
+    bodies = [b"one", b"\n" + (packed(record("response", b"inner")) if nested else b"two"), b""]
+    content = b"".join(packed(record("response", body)) for body in bodies)
+
+    def read(start: int, stop: int) -> list[bytes]:
+        stream = RecordStream(io.BytesIO(content), "crawl")
+        stream.confine(start, stop)
+        return [stream.block(int(head["content-length"])) for head in iter(stream.headers, None)]
+
+    failures = 0
+    for cut in range(1, len(content)):
+        try:
+            assert read(0, cut) + read(cut, len(content)) == bodies
+        except ValueError:
+            failures += 1
+    assert bool(failures) == nested
+
+
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     rng = Random(2)

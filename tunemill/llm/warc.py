@@ -3,7 +3,8 @@
 The reader plans tasks of about equal size, tests pushed-down predicates on each record's header,
 and only then touches its payload. The writer puts an index of record offsets beside each file.
 With it a file is split among tasks, and an unwanted payload is not even inflated. A file without
-an index is read by one task, because only an index tells where a record surely starts.
+an index is read by one task, because only an index tells where a record surely starts. On request
+it is split too: each task then searches for its first record, and the task before it confirms it.
 """
 
 from __future__ import annotations
@@ -101,6 +102,7 @@ class WarcReader(datasource.DataSourceReader):
         self.uri = options["path"]
         self.partition_bytes = int(options.get("partitionBytes", PARTITION_BYTES))
         self.payloads = options.get("payloads", "true") == "true"
+        self.split_unindexed = options.get("splitUnindexed", "false") == "true"
         self.conditions: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
@@ -117,11 +119,12 @@ class WarcReader(datasource.DataSourceReader):
         planned, room = [FileRanges([])], self.partition_bytes
         for path in sorted(path for path in sizes if path == root or path.endswith(ENDINGS)):
             indexed, start = path + INDEX_ENDING in sizes, 0
+            split = indexed or self.split_unindexed
             while start < sizes[path]:
                 if room <= 0:
                     planned.append(FileRanges([]))
                     room = self.partition_bytes
-                stop = min(start + room, sizes[path]) if indexed else sizes[path]
+                stop = min(start + room, sizes[path]) if split else sizes[path]
                 planned[-1].ranges.append((path, start, stop, indexed))
                 room, start = room - (stop - start), stop
         return planned
@@ -149,6 +152,8 @@ class WarcReader(datasource.DataSourceReader):
             offsets = known[(known >= start) & (known < stop)].tolist()
         with storage.open_input_file(path) as raw:
             stream = RecordStream(io.BufferedReader(raw, READ_AHEAD_BYTES), path)
+            if not indexed:
+                stream.confine(start, stop)
             for offset in offsets:
                 if indexed:
                     stream.jump(offset)
@@ -245,6 +250,7 @@ def read_warc(
     where: Column | str = "true",
     payloads: bool = True,
     partition_bytes: int | None = None,
+    split_unindexed: bool = False,
 ) -> DataFrame:
     """A row with ``READ_COLUMNS`` for each record of a WARC file, or of all those in a folder.
 
@@ -252,10 +258,15 @@ def read_warc(
     is split into ``http_headers`` and ``payload``; without ``payloads`` both are null and no block
     is read. An absent header field is null, and a damaged file is an error. Tasks get
     ``partition_bytes`` each, by default as many as Spark gives to other file scans.
+
+    ``split_unindexed`` also splits files without an index, unless they are one gzip stream. The
+    rows are the same, but the job fails if a cut falls into a payload that is itself a WARC file.
     """
     _register(spark)
     size = partition_bytes or spark._jconf.filesMaxPartitionBytes()
-    reader = spark.read.format("warc").options(payloads=payloads, partitionBytes=size)
+    reader = spark.read.format("warc").options(
+        payloads=payloads, partitionBytes=size, splitUnindexed=split_unindexed
+    )
     # Spark remembers the last predicates pushed into a loaded source and applies them to every
     # later use of it. No filter moves past this always-true one, so they stay the same.
     return reader.load(full_uri(spark, path)).where(where).where(F.spark_partition_id() >= 0)

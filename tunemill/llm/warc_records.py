@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import re
 import zlib
 from collections.abc import Mapping
@@ -13,6 +14,8 @@ BLANK_LINE = b"\r\n\r\n"
 MAX_HEADER_BYTES = 16 << 20
 
 _GZIP = 31
+_GZIP_START = b"\x1f\x8b\x08"
+_RECORD_START = b"WARC/"
 _HEADER_STEP = 512
 _READ_STEP = 4096
 _SKIP_STEP = 1 << 20
@@ -38,12 +41,23 @@ class RecordStream:
 
     def __init__(self, file: BinaryIO, name: str):
         self._file, self._name = file, name
-        self._compressed = file.read(2) == b"\x1f\x8b"
+        self._compressed = file.read(len(_GZIP_START)) == _GZIP_START
+        self._end = file.seek(0, io.SEEK_END)
         self.jump(0)
 
+    def confine(self, start: int, stop: int) -> None:
+        """Read only the records that seem to begin from byte ``start`` up to ``stop``.
+
+        The stream ends exactly where that of the following bytes begins. If a record inside a
+        payload was mistaken for that place, the outer record is thus cut off, which is an error.
+        """
+        first = self._search(start, stop) if start else 0
+        self._end = self._search(stop, self._end) if first < stop else first
+        self.jump(first)
+
     def jump(self, offset: int) -> None:
         """Go to the record that starts at a byte of the file."""
-        self._file.seek(offset)
+        self._place = self._file.seek(offset)
         self._inflater = zlib.decompressobj(_GZIP)
         self._packed = self._ready = b""
 
@@ -80,7 +94,7 @@ class RecordStream:
         """Pass over a block without keeping it. Only gzip has to be read to find its end."""
         unread = length - len(self._ready)
         if not self._compressed and unread > 1:
-            self.jump(self._file.tell() + unread - 1)
+            self.jump(self._place + unread - 1)
             length = 1
         while length:
             length -= len(self.block(min(length, _SKIP_STEP)))
@@ -90,15 +104,39 @@ class RecordStream:
         for _ in range(len(BLANK_LINE) + 1):
             self._ready += self._next(1)
 
+    def _search(self, start: int, stop: int) -> int:
+        """The first byte from ``start`` on where a record seems to begin, at most ``stop``."""
+        mark, lead = (_GZIP_START, 0) if self._compressed else (b"\n" + _RECORD_START, 1)
+        for base in range(start, stop, _SKIP_STEP):
+            self._file.seek(base - lead)
+            chunk = self._file.read(min(_SKIP_STEP, stop - base) + len(mark) - 1)
+            for found in re.finditer(re.escape(mark), chunk):
+                if self._begins_record(base + found.start()):
+                    return base + found.start()
+        return stop
+
+    def _begins_record(self, offset: int) -> bool:
+        self.jump(offset)
+        try:
+            self._ready = self.block(len(_RECORD_START))
+            return self._ready == _RECORD_START and bool(self.headers())
+        except ValueError:
+            return False
+
+    def _read(self, most: int) -> bytes:
+        data = self._file.read(max(0, min(most, self._end - self._place)))
+        self._place += len(data)
+        return data
+
     def _next(self, most: int) -> bytes:
-        """Up to ``most`` further bytes of content; none at the file's end."""
+        """Up to ``most`` further bytes of content; none at the stream's end."""
         if not self._compressed:
-            return self._file.read(most)
+            return self._read(most)
         while True:
             if self._inflater.eof:
                 self._packed = self._inflater.unused_data
                 self._inflater = zlib.decompressobj(_GZIP)
-            packed = self._packed or self._file.read(max(_READ_STEP, most // 2))
+            packed = self._packed or self._read(max(_READ_STEP, most // 2))
             try:
                 content = self._inflater.decompress(packed, most)
             except zlib.error as error:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.samples import ODD_ROWS, documents, prose, words_of
-from tunemill.llm import near_duplicates
+from tunemill.llm import near_duplicates, prefix_join
 from tunemill.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
 
 
@@ -106,6 +106,13 @@ def test_texts_whose_short_names_collide_keep_their_links(spark, monkeypatch):
     assert_same_rows(rows_of(found, "doc_id", "group_id"), [(1, 1), (2, 1), (3, 3)])
 
 
+def test_a_hub_is_joined_last_whatever_its_number(spark):
+    star = [(min(n, 50), max(n, 50)) for n in range(100) if n != 50]
+    pairs = spark.createDataFrame([*star, (200, 201)], "a long, b long")
+    expected = [(n, 50) for n in range(100) if n != 50]
+    assert_same_rows(rows_of(prefix_join.busier_last(pairs)), [*expected, (200, 201)])
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other = prose(30, 200), prose(31, 200)
     staying = [(2, text), (2, prose(32, 99)), (None, other), (8, None), (9, None)]

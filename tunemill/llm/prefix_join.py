@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tunemill.llm.batches import offsets_of, slices, spread, structs
 from tunemill.operators.joins import join_summary, left_join_many
+from tunemill.sources.scratch import materialize
 
 # A suffix is summarised by the parity of its number of elements in each of 256 parts of the hash
 # range. Two suffixes differ in at least as many elements as their summaries do in bits.
@@ -122,15 +123,31 @@ def joined_prefixes(indexed: DataFrame, probing: DataFrame, threshold: Fraction)
     )
 
 
+def busier_last(pairs: DataFrame) -> DataFrame:
+    """The same pairs (``a``, ``b``), each turned so that ``b`` is in at least as many as ``a``."""
+    pairs = materialize(pairs)
+    degrees = pairs.selectExpr("explode(array(a, b)) AS node").groupBy("node").count()
+    for end in "ab":
+        pairs = join_summary(pairs, degrees.toDF(end, f"{end}_pairs"), [end])
+    return pairs.selectExpr("if(a_pairs > b_pairs, b, a) AS a", "if(a_pairs > b_pairs, a, b) AS b")
+
+
 def verified(pairs: DataFrame, records: DataFrame, threshold: Fraction) -> DataFrame:
-    """``a``, ``b``, their exact ``jaccard`` similarity, and whether they are ``linked``."""
-    both = pairs.join(records.toDF("a", "a_size", "a_shared"), "a").join(
-        records.toDF("b", "b_size", "b_shared"), "b"
+    """``a`` < ``b``, their exact ``jaccard`` similarity, and whether they are ``linked``.
+
+    Bare pairs are too small for adaptive execution to notice a hub among them, and one task would
+    copy the hub's record for each. So a hub is joined last, when the rows have their true weight
+    and can be split, and its record is never shuffled pair by pair.
+    """
+    both = (
+        busier_last(pairs)
+        .join(records.toDF("a", "a_size", "a_shared"), "a")
+        .join(records.toDF("b", "b_size", "b_shared"), "b")
     )
     sizes, overlap = F.col("a_size") + F.col("b_size"), F.col("overlap")
     return both.withColumn("overlap", F.size(F.array_intersect("a_shared", "b_shared"))).select(
-        "a",
-        "b",
+        F.least("a", "b").alias("a"),
+        F.greatest("a", "b").alias("b"),
         (overlap / (sizes - overlap)).alias("jaccard"),
         _enough(overlap, sizes, threshold).alias("linked"),
     )

@@ -113,6 +113,13 @@ def test_a_hub_is_joined_last_whatever_its_number(spark):
     assert_same_rows(rows_of(prefix_join.busier_last(pairs)), [*expected, (200, 201)])
 
 
+def test_few_duplicates_are_dropped_without_moving_any_text(spark):
+    rows = [(n, prose(n % 9, 60)) for n in range(12)]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(rows_of(kept, "doc_id", "text"), rows[:9])
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other = prose(30, 200), prose(31, 200)
     staying = [(2, text), (2, prose(32, 99)), (None, other), (8, None), (9, None)]

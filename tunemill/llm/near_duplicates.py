@@ -242,10 +242,21 @@ def similar_pairs(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Of each group, the one row with the least ``doc_id``, unchanged. Null ids come last."""
+    """Of each group, the one row with the least ``doc_id``, unchanged. Null ids come last.
+
+    The rows meet only the list of those that go, and are not shuffled while that list is small.
+    """
     identified = docs.select(row_identity().alias("doc_id"), "text")
     groups = near_duplicate_groups(identified, width, similarity)
-    leaders = groups.where("doc_id = group_id").selectExpr("doc_id AS identity").distinct()
+    uses = groups.selectExpr("doc_id AS identity", "doc_id = group_id AS leads")
+    surplus, seen = materialize_measured(
+        uses.groupBy("identity", "leads").count().where("NOT leads OR count > 1"),
+        repeated_leaders=F.count_if("leads"),
+    )
     rows = docs.select(row_identity().alias("identity"), F.struct("*").alias("row"))
-    once = first_per_key(rows, ["identity"], [F.xxhash64(F.col("row").cast("string"))])
-    return once.join(leaders, "identity", "left_semi").select("row.*")
+    kept = rows.join(surplus, "identity", "left_anti")
+    if seen["repeated_leaders"]:
+        repeats = rows.join(surplus.where("leads"), "identity", "left_semi")
+        order = [F.xxhash64(F.col("row").cast("string"))]
+        kept = kept.union(first_per_key(repeats, ["identity"], order))
+    return kept.select("row.*")

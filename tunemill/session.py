@@ -1,6 +1,6 @@
 """Spark session settings, and running independent jobs side by side.
 
-No result depends on a setting here or on the session time zone; they only affect speed.
+No result depends on a setting here or on the session time zone; they only affect speed and memory.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default, INT96, has no Parquet statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A batch for Python is held several times outside the heap, and by default may have 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 STARTUP_SETTINGS = {

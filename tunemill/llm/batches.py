@@ -36,7 +36,7 @@ def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
 def slices(sizes: np.ndarray, max_size: int, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Consecutive runs of rows within both limits. A larger row is a run of its own.
 
-    After each run Arrow gives back its freed memory, which even an idle worker would keep.
+    After the last run Arrow gives back its freed memory, which even an idle worker would keep.
     """
     before = offsets_of(sizes)
     start = 0
@@ -44,8 +44,8 @@ def slices(sizes: np.ndarray, max_size: int, max_rows: int = SLICE_ROWS) -> Iter
         fitting = int(np.searchsorted(before, before[start] + max_size, "right")) - 1
         stop = max(start + 1, min(fitting, start + max_rows))
         yield slice(start, stop)
-        pa.default_memory_pool().release_unused()
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(texts: pa.Array, max_rows: int = SLICE_ROWS) -> Iterator[slice]:

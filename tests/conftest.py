@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+from types import SimpleNamespace
 
 import pytest
 
@@ -52,6 +54,41 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shuffled(spark, settings, tmp_path_factory):
+    """Run a job as if no table could be broadcast, and read what it shuffled from an event log."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+
+    def measure(job) -> SimpleNamespace:
+        folder = tmp_path_factory.mktemp("events")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "job", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            result = job()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "job").read_bytes().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        writes = [task["Shuffle Write Metrics"] for task in tasks]
+        return SimpleNamespace(
+            result=result,
+            rows=sum(write["Shuffle Records Written"] for write in writes),
+            size=sum(write["Shuffle Bytes Written"] for write in writes),
+            most_read=max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+        )
+
+    return measure
+
+
 def _sample_dir(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)

@@ -13,6 +13,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm.samples import ODD_ROWS, documents, prose, words_of
 from tunemill.llm import near_duplicates, prefix_join
 from tunemill.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from tunemill.operators import parcels
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -128,3 +129,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert_same_rows(rows_of(kept, "doc_id", "text"), staying)
+
+
+def test_shingles_are_shuffled_in_parcels_and_not_row_by_row(spark, shuffled, monkeypatch):
+    monkeypatch.setattr(parcels, "ADDRESS_RECORDS", 10_000)
+    rows = [(n, " ".join(f"w{n % 30}x{k}" for k in range(3000 + n))) for n in range(40)]
+    work = shuffled(lambda: rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id"))
+    assert_same_rows(work.result, [(n,) for n in range(30)])
+    assert work.rows < 40 * 3000

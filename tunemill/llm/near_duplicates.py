@@ -14,10 +14,11 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.llm.batches import lists, map_texts, of_text
+from tunemill.llm.batches import of_text, slices, structs
 from tunemill.llm.bloom import broadcast_filter
 from tunemill.llm.columns import row_identity, whole_text
 from tunemill.llm.prefix_join import (
@@ -31,12 +32,25 @@ from tunemill.llm.words import Words
 from tunemill.operators.graphs import connected_components
 from tunemill.operators.groups import first_per_key
 from tunemill.operators.joins import join_summary
+from tunemill.operators.parcels import (
+    ADDRESS_RECORDS,
+    PARCELS,
+    address_count,
+    deliver,
+    pack,
+    run_bytes,
+    run_starts,
+    unpack,
+)
 from tunemill.session import shuffles_released
 from tunemill.sources.scratch import materialize, materialize_measured, release
 
 # Hub passes stop once the full join would make no more than this many matches per posting.
 MATCHES_PER_POSTING = 200
 
+_CLAIM = np.dtype([("shingle", "u4"), ("owner", "i8")])
+_OWNER = np.dtype([("owner", "i8")])
+
 
 @dataclass(frozen=True)
 class _Corpus:
@@ -49,36 +63,69 @@ class _Corpus:
     postings: DataFrame
 
 
+def _digest() -> Column:
+    return F.md5(whole_text()).alias("digest")
+
+
 def _owner() -> Column:
     """A short name for the text with a ``digest``. Among billions of texts, a few share one."""
     return F.xxhash64("digest").alias("owner")
 
 
-def _own_shingles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """For each ``owner``, a lower bound on how many of its shingles no other text has.
-
-    Most texts have so many that their whole prefix is their own. Counting exactly within one part
-    of the hash range is enough to prove that, at a fraction of the shuffle.
-    """
+def _sampled(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Each row's ``digest``, ``n_shingles`` and as ``sample`` its shingles in one hash range."""
     last = int(min(1, (1 - threshold) * 7 / 4) * (2**64 - 1)) - 2**63
 
-    def counted(batch: pa.RecordBatch) -> dict:
-        shingles, offsets = Words(batch["text"]).shingle_sets(width)
+    def measured(texts: pa.Array) -> pa.Array:
+        shingles, offsets = Words(texts).shingle_sets(width)
         places = np.flatnonzero(shingles <= last)
-        owners = np.repeat(batch["owner"].to_numpy(), np.diff(np.searchsorted(places, offsets)))
-        return {"shingle": shingles[places], "owner": owners}
-
-    return (
-        map_texts(texts.select("owner", "text"), counted, "shingle long, owner long")
-        .groupBy("shingle")
-        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
-        .where("owner = last_owner")
-        .groupBy("owner")
-        .agg(F.count("*").alias("own"))
-    )
+        sample = run_bytes(shingles[places], np.searchsorted(places, offsets))
+        return structs(n_shingles=np.diff(offsets), sample=sample)
 
+    found = of_text(measured, "n_shingles long, sample binary").alias("found")
+    return docs.select("doc_id", _digest(), found).select("doc_id", "digest", "found.*")
 
-def _linkable(texts: DataFrame, rows: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+
+def _own_shingles(samples: DataFrame, addresses: int) -> DataFrame:
+    """For each ``owner``, a lower bound on how many of its shingles no other text has.
+
+    Most texts have so many that their whole prefix is their own. Counting within one part of the
+    hash range is enough to prove that, at a fraction of the shuffle. A shingle travels as its
+    address and 32 more bits; where two agree in those, the bound merely comes out lower.
+    """
+
+    def extremes(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+        order = np.argsort(shingles)
+        starts, owners = run_starts(shingles[order]), owners[order]
+        least, greatest = (end.reduceat(owners, starts) for end in (np.minimum, np.maximum))
+        return shingles[order[starts]], least, greatest
+
+    def claimed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.binary_length(batch["sample"]).to_numpy() // 8
+            for rows in slices(sizes, ADDRESS_RECORDS):
+                owners = np.repeat(batch["owner"][rows].to_numpy(), sizes[rows])
+                shingles = unpack(batch["sample"][rows], np.int64)
+                shingles, least, greatest = extremes(shingles, owners)
+                shingles = np.concatenate([shingles, shingles[least != greatest]])
+                owners = np.concatenate([least, greatest[least != greatest]])
+                yield from pack(shingles % addresses, _CLAIM, shingles >> 20, owners).to_batches()
+
+    def undisputed(parcels: pa.Table) -> pa.Table:
+        claims = unpack(parcels["parcel"], _CLAIM)
+        _, least, greatest = extremes(claims["shingle"], claims["owner"])
+        owners = least[least == greatest]
+        return pack(owners % addresses, _OWNER, owners)
+
+    def counted(parcels: pa.Table) -> pa.Table:
+        owners, counts = np.unique(unpack(parcels["parcel"], _OWNER)["owner"], return_counts=True)
+        return pa.table({"owner": owners, "own": counts})
+
+    claims = samples.select(_owner(), "sample").mapInArrow(claimed, PARCELS)
+    return deliver(deliver(claims, undisputed, PARCELS), counted, "owner long, own long")
+
+
+def _linkable(texts: DataFrame, rows: DataFrame, own: DataFrame, threshold: Fraction) -> DataFrame:
     """One numbered row for each distinct text that is not proven to be without links."""
     size = F.col("n_shingles")
     shared = size - F.zeroifnull("own")
@@ -86,7 +133,7 @@ def _linkable(texts: DataFrame, rows: DataFrame, width: int, threshold: Fraction
         rows.where(size > 0)
         .groupBy(_owner())
         .agg(F.max(size).alias("n_shingles"), (F.min("digest") != F.max("digest")).alias("mixed"))
-        .join(_own_shingles(texts, width, threshold), "owner", "left")
+        .join(own, "owner", "left")
         .where(F.col("mixed") | (shared * threshold.denominator >= size * threshold.numerator))
         .select("owner")
     )
@@ -105,13 +152,16 @@ def _prepared(docs: DataFrame, width: int, similarity: float) -> _Corpus:
     threshold = Fraction(similarity).limit_denominator(10_000)
     if not 0 < threshold <= 1:
         raise ValueError("The similarity must be above 0 and at most 1")
-    digest = F.md5(whole_text()).alias("digest")
-    size = of_text(lambda texts: pa.array(np.diff(Words(texts).shingle_sets(width)[1])), "long")
-    rows = materialize(docs.select("doc_id", digest, size.alias("n_shingles")))
-    texts = docs.select(digest, whole_text().alias("text")).select("*", _owner())
-    nodes = _linkable(texts, rows, width, threshold)
-    elements = of_text(lambda texts: lists(*Words(texts).shingle_sets(width)), "array<long>")
-    records = materialize(rare_first(nodes.select("node", elements.alias("elements"))))
+    samples, seen = materialize_measured(
+        _sampled(docs, width, threshold), size=F.zeroifnull(F.sum(F.length("sample")))
+    )
+    rows = materialize(samples.drop("sample"))
+    texts = docs.select(_digest(), whole_text().alias("text")).select("*", _owner())
+    own = _own_shingles(samples, address_count(seen["size"] // 8))
+    nodes = _linkable(texts, rows, own, threshold)
+    release(samples)
+    elements = of_text(lambda texts: run_bytes(*Words(texts).shingle_sets(width)), "binary")
+    records = rare_first(nodes.select("node", elements.alias("elements")))
     postings = materialize(prefix_postings(records, threshold))
     return _Corpus(threshold, rows, nodes, records, postings)
 

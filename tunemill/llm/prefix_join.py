@@ -13,12 +13,14 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.llm.batches import offsets_of, slices, spread, structs
+from tunemill.llm.batches import lists, offsets_of, slices, spread, structs
 from tunemill.operators.joins import join_summary, left_join_many
-from tunemill.sources.scratch import materialize
+from tunemill.operators.parcels import PARCELS, address_count, deliver, pack, unpack
+from tunemill.sources.scratch import materialize, materialize_measured, release
 
 # A suffix is summarised by the parity of its number of elements in each of 256 parts of the hash
 # range. Two suffixes differ in at least as many elements as their summaries do in bits.
@@ -27,22 +29,54 @@ SKETCH_FIELDS = tuple(f"parity_{word}" for word in range(4))
 _POSTING_FIELDS = ("position", "node", "size", "previous", *SKETCH_FIELDS)
 _SLICE_ELEMENTS = 250_000
 
+_BLOCK_COUNT = np.dtype([("element", "i8"), ("count", "u4"), ("block", "u4")])
+_FREQUENCY = np.dtype([("element", "i8"), ("count", "i8")])
+
+
+def _frequencies(parcels: pa.Table) -> pa.Table:
+    """Add up the blocks' counts, and tell each block the totals of its shared elements."""
+    counts = unpack(parcels["parcel"], _BLOCK_COUNT)
+    _, element = np.unique(counts["element"], return_inverse=True)
+    totals = np.bincount(element, counts["count"])[element]
+    shared = totals > 1
+    return pack(counts["block"][shared], _FREQUENCY, counts["element"][shared], totals[shared])
+
+
+def _records(sets: pa.Table, parcels: pa.Table) -> pa.Table:
+    """The records of one block of sets, given the frequencies of its shared elements."""
+    known = unpack(parcels["parcel"], _FREQUENCY)
+    in_order = known["element"][np.lexsort((known["element"], known["count"]))]
+    sizes = pc.binary_length(sets["elements"]).to_numpy() // 8
+    ranks = pc.index_in(unpack(sets["elements"], np.int64), pa.array(in_order))
+    ranks = ranks.fill_null(-1).to_numpy()
+    record = np.repeat(np.arange(len(sizes)), sizes)[ranks >= 0]
+    ranks = np.sort(record << 32 | ranks[ranks >= 0]).astype(np.uint32)
+    counts = np.bincount(record, minlength=len(sizes))
+    shared = lists(in_order[ranks], offsets_of(counts))
+    return pa.table({"node": sets["node"], "size": sizes, "shared": shared}).filter(counts > 0)
+
 
 def rare_first(sets: DataFrame) -> DataFrame:
-    """Records from ``sets`` (``node``, distinct 64-bit ``elements``), which are read twice.
+    """Stored records from ``sets``: ``node``, and the bytes of its distinct 64-bit ``elements``.
 
     A record has its ``node``, its ``size``, and as ``shared`` those elements that other sets have
-    too. The rest come first in the order and match nothing, so only their number matters.
+    too. The rest come first in the order and match nothing, so only their number matters. The sets
+    are dealt into blocks, and a block asks once about an element, however many of its sets have it.
     """
-    members = sets.selectExpr("node", "size(elements) AS size", "explode(elements) AS element")
-    frequencies = members.groupBy("element").count().where("count > 1")
-    in_order = F.sort_array(F.collect_list(F.struct("count", "element")))
-    return (
-        join_summary(members, frequencies, ["element"])
-        .repartition("node")
-        .groupBy("node", "size")
-        .agg(in_order["element"].alias("shared"))
-    )
+    sets, seen = materialize_measured(sets, size=F.zeroifnull(F.sum(F.length("elements"))))
+    addresses = address_count(seen["size"] // 8)
+    blocks = sets.withColumn("address", F.pmod(F.xxhash64("node"), F.lit(addresses)))
+
+    def counted(block: pa.Table) -> pa.Table:
+        elements, counts = np.unique(unpack(block["elements"], np.int64), return_counts=True)
+        sender = np.full(len(elements), block["address"][0].as_py())
+        return pack(elements % addresses, _BLOCK_COUNT, elements, counts, sender)
+
+    answers = deliver(deliver(blocks, counted, PARCELS), _frequencies, PARCELS)
+    both = blocks.groupBy("address").cogroup(answers.groupBy("address"))
+    records = materialize(both.applyInArrow(_records, "node long, size int, shared array<long>"))
+    release(sets)
+    return records
 
 
 def prefix_postings(records: DataFrame, threshold: Fraction) -> DataFrame:

@@ -137,3 +137,22 @@ def test_shingles_are_shuffled_in_parcels_and_not_row_by_row(spark, shuffled, mo
     work = shuffled(lambda: rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id"))
     assert_same_rows(work.result, [(n,) for n in range(30)])
     assert work.rows < 40 * 3000
+
+
+def test_distant_relatives_of_a_family_are_not_matched_with_all_its_members(spark, monkeypatch):
+    rng, rows, matches = Random(4), [], []
+    for doc_id in range(300):
+        words = [f"w{n}" for n in range(204)]
+        for spot in rng.sample(range(5, 200, 5), 1 if doc_id < 150 else 6):
+            words[spot] = f"own{doc_id}"
+        rows.append((doc_id, " ".join(words)))
+    candidates = near_duplicates.candidates
+
+    def counting(met, *rest):
+        matches.append(met.count())
+        return candidates(met, *rest)
+
+    monkeypatch.setattr(near_duplicates, "candidates", counting)
+    found = near_duplicate_groups(documents(spark, rows))
+    assert_same_rows(rows_of(found), all_groups(rows, 5, 80))
+    assert sum(matches) < 30 * len(rows)

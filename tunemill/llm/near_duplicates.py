@@ -27,6 +27,7 @@ from tunemill.llm.prefix_join import (
     prefix_postings,
     rare_first,
     verified,
+    within_reach,
 )
 from tunemill.llm.words import Words
 from tunemill.operators.graphs import connected_components
@@ -162,7 +163,9 @@ def _prepared(docs: DataFrame, width: int, similarity: float) -> _Corpus:
     release(samples)
     elements = of_text(lambda texts: run_bytes(*Words(texts).shingle_sets(width)), "binary")
     records = rare_first(nodes.select("node", elements.alias("elements")))
-    postings = materialize(prefix_postings(records, threshold))
+    prefixes = materialize(prefix_postings(records, threshold))
+    postings = materialize(within_reach(prefixes, threshold))
+    release(prefixes)
     return _Corpus(threshold, rows, nodes, records, postings)
 
 

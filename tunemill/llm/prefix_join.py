@@ -118,6 +118,21 @@ def _enough(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
     return overlap.cast("long") * weight >= sizes.cast("long") * threshold.numerator
 
 
+def within_reach(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The postings that leave enough overlap for the smallest set that has their element.
+
+    No other is the first common element of a similar pair. So a heavily edited member of a large
+    family is dismissed here once, and not again for every other member. The input is read twice.
+    """
+    size, position = F.col("posting.size"), F.col("posting.position")
+    smallest = postings.groupBy("element").agg(F.min(size).alias("smallest"))
+    return (
+        join_summary(postings, smallest, ["element"])
+        .where(_enough(size - position, size + F.col("smallest"), threshold))
+        .drop("smallest")
+    )
+
+
 def candidates(matches: DataFrame, threshold: Fraction) -> DataFrame:
     """Distinct nodes ``a`` < ``b``, from postings ``x`` and ``y`` that have the same element.
 

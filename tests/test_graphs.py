@@ -12,6 +12,7 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 from tunemill.definitions import definition
 from tunemill.networks import queries
+from tunemill.operators import graphs
 from tunemill.operators.communities import find_communities
 from tunemill.operators.graphs import connected_components, page_rank
 from tunemill.operators.paths import nearest_sources
@@ -197,3 +198,13 @@ def test_communities_describe_every_listener_and_artist(spark, request, tables,
     assert_same_rows(found, expected)
     by_chance = sum(volumes["listener", c] * volumes["artist", c] for c in set(home.values()))
     assert inside.total() / degree.total() - by_chance >= least_modularity - 1e-9
+
+
+def test_page_rank_does_not_shuffle_the_links_at_every_step(spark, shuffled, monkeypatch):
+    monkeypatch.setattr(graphs, "TILE_LINKS", 3000, raising=False)
+    edges = [(a, b, 1 + a * b % 3) for a in range(200) for b in range(a)]
+    links = spark.createDataFrame(edges, "origin long, target long, weight long")
+    work = shuffled(lambda: dict(rows_of(page_rank(spark.range(202).toDF("node"), links))))
+    assert work.result == pytest.approx(exact_scores(list(range(202)), edges), rel=1e-3)
+    assert work.rows < 3 * len(edges)
+    assert work.size < 100 * len(edges)

@@ -8,16 +8,26 @@ part of one pass at most.
 from __future__ import annotations
 
 import math
-from functools import partial
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.operators.groups import union_all
 from tunemill.operators.joins import join_summary
-from tunemill.operators.ordered import CROWDED_ROWS
+from tunemill.operators.ordered import fill_keys
+from tunemill.operators.parcels import PARCELS, deliver, pack, unpack
 from tunemill.sources.scratch import materialize, materialize_measured, release
 
+# About the most links that one task of a PageRank step holds, and the most scores.
+TILE_LINKS = 4_000_000
+BLOCK_NODES = 1_000_000
+
+_LINK = np.dtype([("origin", "i4"), ("target", "i4"), ("share", "f8")])
+_VECTOR = "block long, scores binary, total double, total_before double, change double"
+
 
 def spokes(memberships: DataFrame, node: str, group: str) -> DataFrame:
     """Edges that connect each group without pairing it up: every member to the group's least."""
@@ -76,6 +86,72 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return join_summary(labels, groups, ["into"]).drop("into")
 
 
+def _by_tile(rows: DataFrame, blocks: int) -> DataFrame:
+    """Never a single partition, which Spark would shuffle again."""
+    return rows.repartition(max(2, blocks**2), "address")
+
+
+def _tiles(edges: DataFrame, numbered: DataFrame, blocks: int, damping: float) -> DataFrame:
+    """The links as parcels, addressed by the block of their origin and that of their target."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            origin, target, share = (column.to_numpy() for column in batch.columns)
+            tile = origin % blocks * blocks + target % blocks
+            yield from pack(tile, _LINK, origin // blocks, target // blocks, share).to_batches()
+
+    return _by_tile(
+        edges.join(numbered.selectExpr("node AS origin", "number AS a", "leaving"), "origin")
+        .join(numbered.selectExpr("node AS target", "number AS b"), "target")
+        .select("a", "b", F.zeroifnull(damping * F.col("weight") / F.col("leaving")).alias("share"))
+        .mapInArrow(packed, PARCELS),
+        blocks,
+    )
+
+
+def _step(tiles: DataFrame, vector: DataFrame, blocks: int, restart: float) -> DataFrame:
+    """The next scores. Each block of them is sent to its tiles, which stay where they are."""
+
+    def pass_on(tile: pa.Table, origins: pa.Table) -> pa.Table:
+        links, scores = unpack(tile["parcel"], _LINK), unpack(origins["scores"], np.float64)
+        origin, target = divmod(origins["address"][0].as_py(), blocks)
+        inflow = np.bincount(links["target"], links["share"] * scores[links["origin"]])
+        before = scores.tobytes() if origin == target else b""
+        return pa.table({"address": [target], "inflow": [inflow.tobytes()], "before": [before]})
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        before = unpack(parts["before"], np.float64)
+        scores = np.full(len(before), restart)
+        for inflow in map(np.frombuffer, parts["inflow"].to_pylist()):
+            scores[: len(inflow)] += inflow
+        summary = {
+            "block": parts["address"][0].as_py(),
+            "scores": scores.tobytes(),
+            "total": scores.sum(),
+            "total_before": before.sum(),
+            "change": (np.abs(scores - before) / scores).max(initial=0),
+        }
+        return pa.Table.from_pylist([summary])
+
+    wanted = f"explode(sequence(block * {blocks}, (block + 1) * {blocks} - 1)) AS address"
+    sent = _by_tile(vector.selectExpr(wanted, "scores"), blocks)
+    met = tiles.groupBy("address").cogroup(sent.groupBy("address"))
+    parts = met.applyInArrow(pass_on, "address long, inflow binary, before binary")
+    return deliver(parts, add_up, _VECTOR)
+
+
+def _numbered_scores(vector: DataFrame, blocks: int, total: float) -> DataFrame:
+    """Each node's ``number``, and its ``score`` as a share of the total."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            scores = np.frombuffer(part["scores"])
+            numbers = np.arange(len(scores)) * blocks + part["block"]
+            yield pa.record_batch({"number": numbers, "score": scores / total})
+
+    return vector.mapInArrow(rows, "number long, score double")
+
+
 def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -87,50 +163,49 @@ def page_rank(
 
     The scores sum to 1. Nodes without outgoing edges share theirs out evenly. It runs until every
     score is provably within the relative ``tolerance`` of the exact solution.
+
+    Nodes are dealt into blocks, and the links between two blocks form a tile. Links are shuffled
+    into their tiles once and cached there, so a step moves only scores.
     """
-    leaving = edges.groupBy("origin").agg(
-        F.sum("weight").alias("leaving"), F.count("*").alias("degree")
+    ends = edges.selectExpr("stack(2, origin, double(weight), target, 0D) AS (node, weight)")
+    members = union_all([ends, nodes.select("node")]).groupBy("node")
+    members, graph = materialize_measured(
+        members.agg(F.sum("weight").alias("leaving"), F.count("weight").alias("ends")),
+        ends=F.zeroifnull(F.sum("ends")),
+        senders=F.expr("count_if(leaving > 0)"),
     )
-    share = (damping * F.col("weight") / F.col("leaving")).alias("share")
-    shares = join_summary(edges, leaving, ["origin"]).select("origin", "target", share, "degree")
-    # A null share marks a node's link to itself, which keeps it in the vector and carries its
-    # previous score along.
-    links, seen = materialize_measured(
-        union_all([shares, nodes.selectExpr("node AS origin", "node AS target")]),
-        nodes=F.expr("count_if(share IS NULL)"),
-        passed_on=F.expr("zeroifnull(sum(share))"),
-        has_hub=F.max("degree") > CROWDED_ROWS,
-    )
-    # Splitting a hub's links costs every step two more shuffles of the scores.
-    links_with = partial(join_summary, links) if seen["has_hub"] else links.join
-    size = max(seen["nodes"], 1)
+    numbered = fill_keys(members.drop("ends"), "number", ["node"], above=-1)
+    release(members)
+    size = max(graph["rows"], 1)
+    blocks = math.ceil(max(size / BLOCK_NODES, math.sqrt(graph["ends"] / 2 / TILE_LINKS)))
     # A score's relative error is at most the last relative change times the mean length of the
     # walks that feed it, and this bounds that mean.
     longest_mean_walk = math.log((1 - damping) / size, damping) + 1 / (1 - damping)
 
-    scores = links.where("share IS NULL").selectExpr("origin", "1D AS score")
-    restart = 1 - seen["passed_on"] / size
-    while True:
-        last_pass = scores
-        for _ in range(steps_per_pass):
-            scores = (
-                links_with(scores.select("origin", "score"), ["origin"])
-                .groupBy(F.col("target").alias("origin"))
-                .agg(
-                    (F.expr("zeroifnull(sum(share * score))") + restart).alias("score"),
-                    F.expr("max(if(share IS NULL, score, NULL)) AS before"),
-                )
+    one, held = np.ones(1).tobytes().hex(), f"int(({size + blocks - 1} - id) div {blocks})"
+    vector = nodes.sparkSession.range(blocks, numPartitions=blocks)
+    vector = vector.selectExpr("id AS block", f"unhex(repeat('{one}', {held})) AS scores")
+    restart = 1 - damping * graph["senders"] / size
+    tiles = _tiles(edges, numbered, blocks, damping).persist()
+    try:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        tiles.count()
+        while True:
+            last_pass = vector
+            for _ in range(steps_per_pass):
+                vector = _step(tiles, vector, blocks, restart)
+            vector, seen = materialize_measured(
+                vector,
+                total=F.sum("total"),
+                total_before=F.sum("total_before"),
+                change=F.max("change"),
             )
-        scores, seen = materialize_measured(
-            scores,
-            total=F.sum("score"),
-            total_before=F.sum("before"),
-            change=F.expr("max(abs(score - before) / score)"),
-        )
-        release(last_pass)
-        if (seen["change"] or 0) * longest_mean_walk <= tolerance / 2:
-            scaled = (F.col("score") / seen["total"]).alias("score")
-            return scores.select(F.col("origin").alias("node"), scaled)
-        # Any even restart gives the same scores up to scale. Handing back exactly what a step
-        # loses keeps the total steady, which is what makes the iteration converge quickly.
-        restart += (seen["total_before"] - seen["total"]) / size
+            release(last_pass)
+            if seen["change"] * longest_mean_walk <= tolerance / 2:
+                scores = _numbered_scores(vector, blocks, seen["total"])
+                return numbered.join(scores, "number").select("node", "score")
+            # Any even restart gives the same scores up to scale. Handing back exactly what a step
+            # loses keeps the total steady, which is what makes the iteration converge quickly.
+            restart += (seen["total_before"] - seen["total"]) / size
+    finally:
+        tiles.unpersist()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import timedelta
 from typing import Literal
 
@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.functions.dates import Days, shifted
+from tunemill.operators.groups import union_all
+from tunemill.operators.sieve import Sieve
+from tunemill.sources.scratch import materialize_measured
 from tunemill.sources.tables import InputTables
 from tunemill.warehouse.calendar import CALENDAR
 
@@ -17,6 +20,9 @@ Register = Literal["tracks", "artists"]
 
 LATE_AFTER = timedelta(hours=24)
 
+# Smaller registers are joined at once, since a pass over the ids would cost more than it saves.
+SIFT_FROM_ROWS = 50_000
+
 
 def arrived_late(after: timedelta = LATE_AFTER) -> Column:
     """Whether a play arrived more than that long after it began; false if that is unknown."""
@@ -38,6 +44,28 @@ def loadable(
     return kept.selectExpr(*plays.columns)
 
 
+def sift(
+    plays: DataFrame, registers: Mapping[str, DataFrame], named: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The plays whose ids are certainly in the ``registers`` of those id columns, and the rest.
+
+    Only distinct ids are shuffled; they are taken from ``named`` if the caller has them already.
+    The rest are all plays with an unknown id and a few others, so they still need the exact joins.
+    """
+    ids = ", ".join(f"'{key}', {key}" for key in registers)
+    named = plays if named is None else named
+    named = named.selectExpr(f"stack({len(registers)}, {ids}) AS (key, id)").distinct()
+    known = union_all(r.selectExpr(f"'{k}' AS key", f"{k} AS id") for k, r in registers.items())
+    unknown, seen = materialize_measured(
+        named.join(known, ["key", "id"], "left_anti").select(F.xxhash64("key", "id").alias("hash"))
+    )
+    sieve, marked, doubtful = Sieve(unknown, seen["rows"]), plays, F.lit(False)
+    for key in registers:
+        marked = sieve.mark(marked, F.xxhash64(F.lit(key), key), f"_doubtful_{key}")
+        doubtful |= F.col(f"_doubtful_{key}") | F.col(key).isNull()
+    return tuple(marked.where(side).select(*plays.columns) for side in (~doubtful, doubtful))
+
+
 def loadable_plays(tables: InputTables, joined_later: Collection[Register] = ()) -> DataFrame:
     """``loadable`` for a folder of input tables.
 
@@ -46,7 +74,11 @@ def loadable_plays(tables: InputTables, joined_later: Collection[Register] = ())
     """
     tracks = None if "tracks" in joined_later else tables.tracks
     artists = None if "artists" in joined_later else tables.artists
-    return loadable(tables.plays, tracks, artists)
+    registers = {k: r for k, r in (("track_id", tracks), ("artist_id", artists)) if r is not None}
+    if all(register.count() < SIFT_FROM_ROWS for register in registers.values()):
+        return loadable(tables.plays, tracks, artists)
+    certain, doubtful = sift(tables.plays.where(CALENDAR.hold("listened_at")), registers)
+    return certain.union(loadable(doubtful, tracks, artists))
 
 
 def with_verdict(

@@ -12,7 +12,7 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 from tunemill.definitions import definition
 from tunemill.networks import queries
-from tunemill.operators import graphs
+from tunemill.operators import communities, graphs
 from tunemill.operators.communities import find_communities
 from tunemill.operators.graphs import connected_components, page_rank
 from tunemill.operators.paths import nearest_sources
@@ -208,3 +208,15 @@ def test_page_rank_does_not_shuffle_the_links_at_every_step(spark, shuffled, mon
     assert work.result == pytest.approx(exact_scores(list(range(202)), edges), rel=1e-3)
     assert work.rows < 3 * len(edges)
     assert work.size < 100 * len(edges)
+
+
+@pytest.mark.parametrize("hub_links", [100, 100_000])
+def test_a_turn_shuffles_each_link_once_with_or_without_hubs(
+    spark, shuffled, monkeypatch, hub_links
+):
+    monkeypatch.setattr(communities, "CROWDED_ROWS", hub_links, raising=False)
+    links = spark.range(400 * 60).selectExpr("id % 400 AS fan", "id div 400 * 2 + id % 2 AS artist")
+    work = shuffled(lambda: rows_of(find_communities(links).members, "side", "node", "community"))
+    assert len(work.result) == 400 + 120
+    assert {(node % 2, community) for _, node, community in work.result} == {(0, 119), (1, 120)}
+    assert work.rows < 12 * 400 * 60

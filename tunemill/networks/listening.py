@@ -86,17 +86,14 @@ def taste_communities(plays: DataFrame) -> DataFrame:
     links = materialize(plays.selectExpr("user_id AS listener", "artist_id AS artist").distinct())
     found = find_communities(links)
     log.info("The taste communities have a modularity of %.3f", found.modularity)
-    for side in links.columns:
-        homes = found.members.where(F.col("side") == side)
-        links = links.join(homes.selectExpr(f"node AS {side}", f"community AS {side}_home"), side)
     members = materialize(
-        links.selectExpr(
-            "stack(2, 'listener', listener, listener_home, 'artist', artist, artist_home)"
-            " AS (member_type, member_id, community_id)",
-            "CAST(listener_home = artist_home AS int) AS inside",
+        found.members.selectExpr(
+            "side AS member_type",
+            "node AS member_id",
+            "community AS community_id",
+            "degree AS links",
+            "inside / degree AS affinity",
         )
-        .groupBy("member_type", "member_id", "community_id")
-        .agg(F.count("*").alias("links"), F.avg("inside").alias("affinity"))
     )
     is_artist = F.col("member_type") == "artist"
     anchor = F.min(F.when(is_artist, F.struct(-F.col("links"), "member_id")))["member_id"]

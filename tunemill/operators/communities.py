@@ -3,54 +3,95 @@
 Every node of one side starts a community. The two sides then take turns: each node joins the
 community that holds most of its links beyond what chance would give. Between turns, communities
 with more links between them than chance are merged, so their number comes out of the data. Moves
-and merges are joins, and only totals are collected.
+and merges are joins, and only totals are collected. The links are cached as pairs of numbers, once
+in the order of each side, so that a join with that side's nodes moves only the nodes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.operators.joins import join_summary
-from tunemill.operators.ordered import fill_keys
+from tunemill.operators.ordered import CROWDED_ROWS, fill_keys
+from tunemill.session import run_together
 from tunemill.sources.scratch import materialize, materialize_measured, release
 
+TASK_LINKS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Communities:
-    """``members`` has ``side`` (a column name of the links), ``node`` and ``community``."""
+    """``members`` has ``side`` (a column name of the links), ``node`` and ``community``.
+
+    It also has the node's number of links as ``degree``, and how many are ``inside`` its community.
+    """
 
     members: DataFrame
     modularity: float
 
 
+@dataclass(frozen=True)
+class _Side:
+    """``nodes`` has each ``name``, its ``degree`` and its number as ``node``."""
+
+    nodes: DataFrame
+    has_hub: bool
+
+
+def _numbered(links: DataFrame, side: str) -> _Side:
+    """Number the nodes in the order of their names. A hub's number is negated."""
+    named = links.where(F.col(side).isNotNull()).groupBy(F.col(side).alias("name"))
+    hub = F.col("degree") > CROWDED_ROWS
+    nodes, seen = materialize_measured(named.count().toDF("name", "degree"), hubs=F.count_if(hub))
+    number = F.when(hub, -F.col("node")).otherwise(F.col("node"))
+    return _Side(fill_keys(nodes, "node", ["name"]).withColumn("node", number), seen["hubs"] > 0)
+
+
 def _with_volumes(placed: DataFrame) -> DataFrame:
     """Add to each node the ``volume`` of its community: the links of all its nodes on this side."""
     volumes = placed.groupBy("community").agg(F.sum("degree").cast("double").alias("volume"))
     return join_summary(placed, volumes, ["community"])
 
 
-def _turn(links: DataFrame, side: str, other: str, others: DataFrame, total: int) -> DataFrame:
-    """Place one side, given the other. ``gain`` is a node's inner links beyond chance."""
+def _turn(links: DataFrame, side: _Side, others: DataFrame, total: int) -> DataFrame:
+    """Place one side, given the other. ``gain`` is a node's inner links beyond chance.
+
+    A node's links meet in one task, so one shuffle does. Only a hub's are counted beforehand.
+    """
     gain = F.col("count") - F.col("degree") * F.col("volume") / total
-    homes = _with_volumes(others).select(F.col("node").alias(other), "community", "volume")
+    homes = _with_volumes(others).selectExpr("node AS own", "community", "volume")
+    votes = links.join(homes, "own").selectExpr("far AS node", "community", "volume")
+    if side.has_hub:
+        of_hubs = votes.where("node < 0").groupBy(*votes.columns).count()
+        counted = votes.where("node > 0").withColumn("count", F.lit(1)).union(of_hubs)
+    else:
+        counted = votes.withColumn("count", F.lit(1))
     return materialize(
-        links.join(homes, other)
-        .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community", "volume")
-        .count()
-        .groupBy(F.col(side).alias("node"), "degree")
-        .agg(F.max(F.struct(gain, "community"))["community"].alias("community"), F.max(gain))
-        .toDF("node", "degree", "community", "gain")
+        counted.repartition("node")
+        .groupBy(*votes.columns)
+        .agg(F.sum("count").alias("count"))
+        .join(side.nodes.select("node", "degree"), "node")
+        .groupBy("node", "degree")
+        .agg(F.max(F.struct(gain.alias("gain"), "community")).alias("best"))
+        .select("node", "degree", "best.community", "best.gain")
+    )
+
+
+def _ends(links: DataFrame, lefts: DataFrame, rights: DataFrame) -> DataFrame:
+    """The links from the left side, each with its two communities as ``a`` and ``b``."""
+    return links.join(lefts.selectExpr("node AS own", "community AS a"), "own").join(
+        rights.selectExpr("node AS far", "community AS b"), "far"
     )
 
 
 def _merges(links: DataFrame, lefts: DataFrame, rights: DataFrame, total: int) -> DataFrame:
     """Each ``community`` whose best partner is a larger one, and that partner as ``into``."""
-    ends = links.join(lefts.selectExpr("node AS left", "community AS a"), "left").join(
-        rights.selectExpr("node AS right", "community AS b"), "right"
-    )
+    ends = _ends(links, lefts, rights)
     between = ends.where("a != b").selectExpr("stack(2, a, b, b, a) AS (community, into)")
     volumes = (
         lefts.selectExpr("community", "double(degree) AS left", "0D AS right")
@@ -75,36 +116,66 @@ def _merges(links: DataFrame, lefts: DataFrame, rights: DataFrame, total: int) -
     )
 
 
-def find_communities(links: DataFrame, least_gain: float = 0.002) -> Communities:
-    """Split distinct links, given as two columns, into communities that cover every node.
-
-    It stops when no two communities would gain by merging and a turn of each side has raised the
-    modularity by less than ``least_gain``.
-    """
-    names, links = links.columns, links.toDF("left", "right")
-    sized = links
-    for side in links.columns:
-        degrees = links.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-        sized = join_summary(sized, degrees, [side])
-    links, seen = materialize_measured(sized)
-    total = max(seen["rows"], 1)
-    founders = links.selectExpr("right AS node", "right_degree AS degree").distinct()
-    merged, modularity, spent = fill_keys(founders, "community", ["node"]), -1.0, []
+def _settled(
+    from_left: DataFrame, from_right: DataFrame, left: _Side, right: _Side, least_gain: float
+) -> tuple[DataFrame, float]:
+    """Each node's ``place`` (0 on the left), ``community`` and links ``inside``; the modularity."""
+    # Counting fills both caches. Only then does Spark rely on their partitioning.
+    total = max(1, *run_together(from_left.sparkSession, from_left.count, from_right.count))
+    merged = right.nodes.selectExpr("node", "degree", "abs(node) AS community")
+    modularity, spent = -1.0, []
     while True:
-        lefts = _turn(links, "left", "right", merged, total)
-        rights = _turn(links, "right", "left", lefts, total)
+        lefts = _turn(from_right, left, merged, total)
+        rights = _turn(from_left, right, lefts, total)
         release(*spent)
         modularity, before = (rights.agg(F.sum("gain")).first()[0] or 0) / total, modularity
-        merges, seen = materialize_measured(_merges(links, lefts, rights, total))
+        merges, seen = materialize_measured(_merges(from_left, lefts, rights, total))
+        spent = [lefts, rights, merges]
         if not seen["rows"] and modularity - before < least_gain:
             break
         # A community joins only one that stays, so that merges form no long chains at once.
         moving = merges.selectExpr("community AS into")
         merged = rights.join(merges.join(moving, "into", "left_anti"), "community", "left")
         merged = merged.selectExpr("node", "degree", "coalesce(into, community) AS community")
-        spent = [lefts, rights, merges]
+    members = materialize(
+        _ends(from_left, lefts, rights)
+        .selectExpr("stack(2, 0, own, a, 1, far, b) AS (place, node, community)", "a = b AS inside")
+        .groupBy("place", "node", "community")
+        .agg(F.count_if("inside").alias("inside"))
+    )
+    release(*spent)
+    return members, modularity
+
+
+def find_communities(links: DataFrame, least_gain: float = 0.002) -> Communities:
+    """Split distinct links, given as two columns, into communities that cover every node.
+
+    It stops when no two communities would gain by merging and a turn of each side has raised the
+    modularity by less than ``least_gain``.
+    """
+    names, links = links.columns, links.toDF("own", "far").dropna()
+    sides = run_together(links.sparkSession, *(partial(_numbered, links, e) for e in links.columns))
+    pairs = links
+    for end, side in zip(links.columns, sides):
+        pairs = pairs.join(side.nodes.selectExpr(f"name AS {end}", "node"), end)
+        pairs = pairs.drop(end).withColumnRenamed("node", end)
+    pairs = materialize(pairs)
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, pairs.count() // TASK_LINKS)
+    cached = [
+        way.repartition(tasks, "own").sortWithinPartitions("own").persist(StorageLevel.DISK_ONLY)
+        for way in (pairs, pairs.selectExpr("far AS own", "own AS far"))
+    ]
+    try:
+        members, modularity = _settled(*cached, *sides, least_gain)
+    finally:
+        for way in cached:
+            way.unpersist()
+    release(pairs)
     lefts, rights = (
-        side.select(F.lit(name).alias("side"), "node", "community")
-        for name, side in zip(names, (lefts, rights))
+        members.where(F.col("place") == place)
+        .join(side.nodes, "node")
+        .withColumns({"side": F.lit(name), "node": F.col("name")})
+        .select("side", "node", "community", "degree", "inside")
+        for place, (name, side) in enumerate(zip(names, sides))
     )
     return Communities(lefts.union(rights), modularity)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from hashlib import md5
 
 import pytest
@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, at, rows_of
 from tests.odd_data import write_tables
 from tunemill.operators import sieve
+from tunemill.operators.joins import CodedIds
 from tunemill.sources.tables import InputTables
 from tunemill.warehouse import loadable
+from tunemill.warehouse.calendar import CALENDAR
+from tunemill.warehouse.dimensions import load_dimensions
+from tunemill.warehouse.facts import LoadReport, append_plays, load_plays
+from tunemill.warehouse.landing import RawLog
+from tunemill.warehouse.store import RawData, Warehouse
 
 PLAYS = 20_000
 LOADABLE = [n for n in range(PLAYS) if n % 50 and n % 100 != 1]
@@ -56,3 +62,35 @@ def test_only_doubtful_plays_are_shuffled_to_the_registers(spark, data_dir, shuf
     work = shuffled(lambda: rows_of(loadable.loadable_plays(tables), "stream_id"))
     assert_same_rows(work.result, [(n,) for n in LOADABLE])
     assert work.rows < PLAYS / 4
+
+
+@pytest.fixture
+def raw(spark, data_dir) -> RawData:
+    return RawData.of(InputTables(spark, data_dir), with_subscriptions=False)
+
+
+@pytest.fixture
+def warehouse(spark, raw) -> Warehouse:
+    ready = Warehouse.temporary(spark)
+    load_dimensions(ready, raw, date(2024, 3, 1))
+    return ready
+
+
+def test_a_delivery_lands_without_a_shuffle(spark, raw, shuffled):
+    empty = Warehouse.temporary(spark)
+    assert shuffled(lambda: RawLog(empty, "streams").land(raw.plays)).rows < 100
+    assert empty.read("streams").count() == PLAYS
+
+
+def test_plays_get_their_three_keys_in_two_shuffles(warehouse, raw, shuffled):
+    work = shuffled(lambda: append_plays(warehouse, raw.plays))
+    assert work.result == len(LOADABLE)
+    assert work.rows < 3.2 * PLAYS
+    again = load_plays(warehouse, raw.plays, CALENDAR)
+    assert again == LoadReport(0, len(LOADABLE), PLAYS - len(LOADABLE))
+
+
+def test_ids_with_one_hash_get_different_codes(spark):
+    rows = spark.createDataFrame([("x", None), (None, "x"), ("x", None)], "a string, b string")
+    assert rows.select(F.xxhash64("a", "b")).distinct().count() == 1
+    assert rows.select(CodedIds(rows, "a", "b").code).distinct().count() == 2

@@ -1,11 +1,11 @@
-"""The two kinds of join whose skew adaptive execution cannot handle without help."""
+"""Joins whose skew adaptive execution cannot handle without help, and short join keys."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemill.sources.scratch import materialize, materialize_measured
@@ -62,3 +62,21 @@ def left_join_many(
     tiled = tiles(left, "_left", "_right").join(tiles(right, "_right", "_left"), tile)
     other_left, other_right = (rows.join(crowded, key, "left_anti") for rows in (left, right))
     return other_left.join(other_right, key, "left").unionByName(tiled.drop("_left", "_right"))
+
+
+class CodedIds:
+    """The distinct ``values`` of some id columns, and a ``code`` that tells those values apart.
+
+    Rows can be shuffled and joined by the code in the place of the ids. It is their 64-bit hash,
+    unless two of the values share one; then it is the ids themselves.
+    """
+
+    def __init__(self, rows: DataFrame, *ids: str):
+        hashed = F.xxhash64(*ids)
+        sharing = F.count("*").over(Window.partitionBy(hashed))
+        values, seen = materialize_measured(
+            rows.select(*ids).distinct().withColumn("_sharing", sharing),
+            clashes=F.expr("count_if(_sharing > 1)"),
+        )
+        self.values: DataFrame = values.drop("_sharing")
+        self.code: Column = F.struct(*ids) if seen["clashes"] else hashed

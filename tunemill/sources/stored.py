@@ -25,6 +25,9 @@ from tunemill.sources.folders import (
 # Makes Spark leave a _SUCCESS file behind a finished write, whatever the cluster's default is.
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Snappy, the default, hardly shrinks ids and keys.
+TABLE_FORMAT = {"compression": "zstd"}
+
 # On an object store a move is a copy, so many run at once.
 MOVE_THREADS = 16
 
@@ -177,7 +180,8 @@ class StoredTable:
     def _write(self, rows: DataFrame, folder: str) -> int:
         written = Observation()
         rows = cast_to(rows, self.schema).observe(written, F.count("*").alias("rows"))
-        rows.write.options(**MARK_FINISHED).parquet(folder, partitionBy=self.partition)
+        writer = rows.write.options(**MARK_FINISHED, **TABLE_FORMAT)
+        writer.parquet(folder, partitionBy=self.partition)
         return written.get["rows"]
 
     def _stage_and_settle(self, rows: DataFrame, name: str) -> int:

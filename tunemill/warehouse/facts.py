@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tunemill.functions.dates import Days, date_key, key_of_day, utc_day
 from tunemill.operators.groups import union_all
-from tunemill.operators.joins import join_summary
+from tunemill.operators.joins import CodedIds, join_summary
 from tunemill.operators.ordered import fill_keys
 from tunemill.session import run_together
 from tunemill.sources.scratch import materialize, materialize_measured, scratch_scope
@@ -79,6 +79,15 @@ def with_keys(warehouse: Warehouse, plays: DataFrame, how: str = "left") -> Data
     return plays.withColumns({"date_id": date_id, "reason": F.coalesce(*reasons)})
 
 
+def _named_ids(plays: DataFrame) -> list[CodedIds]:
+    """The users that the plays name, and their combinations of track and artist."""
+    return run_together(
+        plays.sparkSession,
+        lambda: CodedIds(plays, "user_id"),
+        lambda: CodedIds(plays, "track_id", "artist_id"),
+    )
+
+
 def _orphans(warehouse: Warehouse, plays: DataFrame) -> DataFrame:
     """The plays with an unknown id, and their ``reason``.
 
@@ -107,16 +116,34 @@ def plays_per_day(plays: DataFrame) -> dict[date, int]:
 
 
 def append_plays(
-    warehouse: Warehouse, plays: DataFrame, sizes: dict[date, int] | None = None
+    warehouse: Warehouse,
+    plays: DataFrame,
+    sizes: dict[date, int] | None = None,
+    named: list[CodedIds] | None = None,
 ) -> int:
-    """Write the plays with known ids that are not stored yet, in one pass, and count them."""
+    """Write the plays with known ids that are not stored yet, in one pass, and count them.
+
+    Keys are looked up for the distinct ids. The plays fetch them by two codes, without their ids.
+    """
     sizes = plays_per_day(plays) if sizes is None else sizes
     table = warehouse.table("fact_streams").settle()
     if not sizes:
         return 0
+    (users, songs), members = named or _named_ids(plays), _key_tables(warehouse)
+    user_keys = users.values.join(members["user"], "user_id")
+    user_keys = user_keys.select(users.code.alias("listener"), "user_key")
+    song_keys = songs.values.join(members["track"], "track_id").join(members["artist"], "artist_id")
+    song_keys = song_keys.select(songs.code.alias("song"), "track_key", "artist_key")
     # A play's own id is already unique, so the largest table needs no numbering pass.
-    facts = with_keys(warehouse, plays, "inner").withColumnRenamed("stream_id", "stream_key")
+    coded = plays.select(
+        F.col("stream_id").alias("stream_key"),
+        users.code.alias("listener"),
+        songs.code.alias("song"),
+        *("listened_at", "duration_ms", "completed", "source"),
+    )
+    facts = coded.join(song_keys, "song").join(user_keys, "listener")
     facts = _not_yet_stored(facts, table, PLAY_IDENTITY, list(map(key_of_day, sizes)))
+    facts = facts.withColumn("date_id", date_key(utc_day("listened_at")))
     return table.append(cluster_facts(facts, sizes))
 
 
@@ -133,14 +160,17 @@ def load_plays(
         if not warehouse.table(dimension).exists():
             raise ValueError(f"{dimension} must be loaded before any plays")
     plays, load = plays.where(days.hold("listened_at")), load or str(days)
-    sizes, calendar = run_together(
-        warehouse.spark, lambda: plays_per_day(plays), lambda: stored_calendar(warehouse)
+    sizes, calendar, named = run_together(
+        warehouse.spark,
+        lambda: plays_per_day(plays),
+        lambda: stored_calendar(warehouse),
+        lambda: _named_ids(plays),
     )
     if strays := [day for day in sizes if not calendar.first <= day <= calendar.last]:
         raise ValueError(f"Plays of {key_of_day(min(strays))} lie outside the warehouse's calendar")
     inserted, orphans = run_together(
         warehouse.spark,
-        lambda: append_plays(warehouse, plays, sizes),
+        lambda: append_plays(warehouse, plays, sizes, named),
         lambda: warehouse.set_aside(_orphans(warehouse, plays), "plays", load),
     )
     report = LoadReport(inserted, sum(sizes.values()) - inserted - orphans, orphans)

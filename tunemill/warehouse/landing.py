@@ -17,7 +17,7 @@ from tunemill.operators.constraints import repeated_keys
 from tunemill.session import run_together
 from tunemill.sources.folders import child_names, make_folder
 from tunemill.sources.stored import StoredTable
-from tunemill.warehouse.layout import cluster_raw_plays
+from tunemill.warehouse.layout import sort_raw_plays
 from tunemill.warehouse.model import TABLES
 from tunemill.warehouse.store import RawData, Warehouse
 
@@ -41,7 +41,7 @@ class RawLog:
         raw = self.warehouse.table(self.name).settle()
         for delivery in self._receipts_except(raw.appended()):
             rows = self.receipt(delivery).read()
-            raw.append_once(cluster_raw_plays(rows) if self.name == "streams" else rows, delivery)
+            raw.append_once(sort_raw_plays(rows) if self.name == "streams" else rows, delivery)
         return raw
 
     def land(self, rows: DataFrame) -> None:

@@ -61,8 +61,16 @@ def cluster_raw_plays(plays: DataFrame) -> DataFrame:
 
     There are no day folders here, because every wrong clock would make one of its own.
     """
-    order = (utc_day("listened_at"), "artist_id", "listened_at", "stream_id")
-    return plays.repartitionByRange(*order).sortWithinPartitions(*order)
+    return sort_raw_plays(plays.repartitionByRange(*_raw_order()))
+
+
+def sort_raw_plays(plays: DataFrame) -> DataFrame:
+    """The same order within each file, without a shuffle. A delivery mostly spans few days."""
+    return plays.sortWithinPartitions(*_raw_order())
+
+
+def _raw_order() -> list[Column | str]:
+    return [utc_day("listened_at"), "artist_id", "listened_at", "stream_id"]
 
 
 class PlayArchive:

@@ -15,9 +15,10 @@ from tunemill.operators.joins import CodedIds
 from tunemill.sources.tables import InputTables
 from tunemill.warehouse import loadable
 from tunemill.warehouse.calendar import CALENDAR
-from tunemill.warehouse.dimensions import load_dimensions
+from tunemill.warehouse.dimensions import load_dimensions, load_tracks
 from tunemill.warehouse.facts import LoadReport, append_plays, load_plays
 from tunemill.warehouse.landing import RawLog
+from tunemill.warehouse.recovery import recover_plays
 from tunemill.warehouse.store import RawData, Warehouse
 
 PLAYS = 20_000
@@ -94,3 +95,11 @@ def test_ids_with_one_hash_get_different_codes(spark):
     rows = spark.createDataFrame([("x", None), (None, "x"), ("x", None)], "a string, b string")
     assert rows.select(F.xxhash64("a", "b")).distinct().count() == 1
     assert rows.select(CodedIds(rows, "a", "b").code).distinct().count() == 2
+
+
+def test_a_recovery_does_not_shuffle_the_stored_facts(warehouse, raw, shuffled):
+    load_plays(warehouse, raw.plays, CALENDAR)
+    load_tracks(warehouse, raw.tracks.limit(1).withColumn("track_id", F.lit(long_id("t", 0))))
+    work = shuffled(lambda: rows_of(recover_plays(warehouse, "first"), "stream_id", "outcome"))
+    assert_same_rows(work.result, [(n, "recovered") for n in range(0, PLAYS, 50)])
+    assert work.rows < PLAYS / 2

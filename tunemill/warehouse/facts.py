@@ -19,6 +19,7 @@ from tunemill.functions.dates import Days, date_key, key_of_day, utc_day
 from tunemill.operators.groups import union_all
 from tunemill.operators.joins import CodedIds, join_summary
 from tunemill.operators.ordered import fill_keys
+from tunemill.operators.sieve import Sieve
 from tunemill.session import run_together
 from tunemill.sources.scratch import materialize, materialize_measured, scratch_scope
 from tunemill.sources.stored import StoredTable
@@ -60,6 +61,18 @@ def _not_yet_stored(
     return join_summary(rows, stored, identity, "left_anti")
 
 
+def stored_rivals(table: StoredTable, plays: DataFrame, sizes: dict[date, int]) -> DataFrame:
+    """The identities of stored facts, among them all that share an instant with one of the plays.
+
+    A few late plays can touch every day, so they sift those days' facts before any is shuffled.
+    """
+    stored = table.read(partitions=map(key_of_day, sizes)).select(*PLAY_IDENTITY)
+    offered, instant = sum(sizes.values()), F.xxhash64(F.col("listened_at").cast("timestamp"))
+    if stored.count() <= 2 * offered:
+        return stored
+    return Sieve(plays.select(instant), offered).keep(stored, instant)
+
+
 def _key_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The id and key of each kind of member, in the order in which a missing one is blamed."""
     return {
@@ -142,7 +155,8 @@ def append_plays(
         *("listened_at", "duration_ms", "completed", "source"),
     )
     facts = coded.join(song_keys, "song").join(user_keys, "listener")
-    facts = _not_yet_stored(facts, table, PLAY_IDENTITY, list(map(key_of_day, sizes)))
+    rivals = stored_rivals(table, plays, sizes).distinct()
+    facts = join_summary(facts, rivals, PLAY_IDENTITY, "left_anti")
     facts = facts.withColumn("date_id", date_key(utc_day("listened_at")))
     return table.append(cluster_facts(facts, sizes))
 

@@ -10,9 +10,15 @@ from pyspark.sql.types import StructType
 
 from tunemill.operators.groups import first_per_key, union_all
 from tunemill.operators.joins import join_summary
-from tunemill.sources.scratch import materialize_measured
+from tunemill.sources.scratch import materialize
 from tunemill.sources.stored import StoredTable
-from tunemill.warehouse.facts import PLAY_IDENTITY, append_plays, with_keys
+from tunemill.warehouse.facts import (
+    PLAY_IDENTITY,
+    append_plays,
+    plays_per_day,
+    stored_rivals,
+    with_keys,
+)
 from tunemill.warehouse.model import TABLES
 from tunemill.warehouse.store import Warehouse
 
@@ -22,10 +28,8 @@ log = logging.getLogger(__name__)
 def _released(warehouse: Warehouse, held: DataFrame) -> DataFrame:
     """The plays whose ids are all known now, each once, with their ``outcome``."""
     once = first_per_key(held, ["stream_id"], ["listened_at"])
-    known, seen = materialize_measured(
-        with_keys(warehouse, once).where("reason IS NULL"), date_ids=F.collect_set("date_id")
-    )
-    facts = warehouse.table("fact_streams").settle().read(seen["date_ids"])
+    known = materialize(with_keys(warehouse, once, "inner"))
+    facts = stored_rivals(warehouse.table("fact_streams").settle(), known, plays_per_day(known))
     taken = facts.select(*PLAY_IDENTITY, F.lit("refused").alias("outcome")).distinct()
     return join_summary(known, taken, PLAY_IDENTITY, "left").fillna("recovered", ["outcome"])
 

@@ -13,6 +13,7 @@ from tests.odd_data import write_tables
 from tunemill.operators import sieve
 from tunemill.operators.joins import CodedIds
 from tunemill.sources.tables import InputTables
+from tunemill.streaming.tracks import TrendingTracks
 from tunemill.warehouse import loadable
 from tunemill.warehouse.calendar import CALENDAR
 from tunemill.warehouse.dimensions import load_dimensions, load_tracks
@@ -103,3 +104,11 @@ def test_a_recovery_does_not_shuffle_the_stored_facts(warehouse, raw, shuffled):
     work = shuffled(lambda: rows_of(recover_plays(warehouse, "first"), "stream_id", "outcome"))
     assert_same_rows(work.result, [(n, "recovered") for n in range(0, PLAYS, 50)])
     assert work.rows < PLAYS / 2
+
+
+def test_a_count_is_not_shuffled_for_each_of_its_periods(spark, tmp_path, shuffled):
+    job = TrendingTracks(spark, str(tmp_path))
+    batch = spark.range(PLAYS).selectExpr("id % 2 AS slot", "string(10000 + id) AS track_id")
+    assert shuffled(lambda: job.store(batch, 0)).rows < 3.2 * PLAYS
+    leaders = rows_of(job.read().where("place = 1").orderBy("window_start"), "track_id")
+    assert leaders == [("10000",)] * 4 + [("10001",)]

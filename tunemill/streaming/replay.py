@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.sources.scratch import SCRATCH_FORMAT, scratch_folder
+from tunemill.sources.stored import TABLE_FORMAT
 from tunemill.sources.tables import InputTables
 from tunemill.streaming.job import StreamJob
 
@@ -38,7 +39,7 @@ def replay(job: StreamJob, **deliveries: Sequence[DataFrame]) -> DataFrame:
     inbox = InputTables(job.spark, scratch_folder(job.spark, "inbox")).arriving()
     for parts in zip(*deliveries.values(), strict=True):
         for table, part in zip(deliveries, parts):
-            writer = part.write.options(**SCRATCH_FORMAT)
+            writer = part.write.options(**SCRATCH_FORMAT, **TABLE_FORMAT)
             writer.parquet(f"{inbox.data_dir}/{table}.parquet", mode="append")
         job.catch_up(job.source(inbox))
     return job.read()

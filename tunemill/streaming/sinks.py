@@ -20,7 +20,7 @@ from tunemill.operators.groups import first_per_key, union_all
 from tunemill.operators.joins import join_summary
 from tunemill.sources.folders import child_names, exists, read_text, write_text
 from tunemill.sources.scratch import materialize_measured
-from tunemill.sources.stored import cast_to, empty_frame
+from tunemill.sources.stored import TABLE_FORMAT, cast_to, empty_frame
 
 COMPACT_EVERY = 20
 
@@ -95,7 +95,7 @@ class _Sink(ABC):
 
         name, rows = f"{batch_id:012d}_{uuid.uuid4().hex[:8]}", rows.withColumn("part", self._part)
         rows = rows.hint("rebalance", "part") if self._partitioned else rows
-        rows.write.parquet(f"{self.path}/data/{name}", partitionBy="part")
+        rows.write.options(**TABLE_FORMAT).parquet(f"{self.path}/data/{name}", partitionBy="part")
         for part, absorbed in due.items():
             stored[part] = stored[part][: -len(absorbed)]
         for child in child_names(self.spark, f"{self.path}/data/{name}"):

@@ -14,6 +14,9 @@ from tunemill.streaming.job import StreamJob
 from tunemill.streaming.sinks import AppendSink, UpsertSink
 from tunemill.warehouse.loadable import arrived_late
 
+# About how many counts of a slot and track one task turns into totals of periods.
+TASK_COUNTS = 250_000
+
 
 class TrackTotals(StreamJob):
     """Plays, completion and time listened per track. The state is one row per track."""
@@ -76,14 +79,18 @@ class TrendingTracks(StreamJob):
         counts = batch.groupBy("slot", "track_id").agg(measures.plays())
         counts, seen = materialize_measured(
             counts.withColumn("day", F.floor(F.col("slot") / self.slots).cast("int")),
-            days=F.collect_set("day"),
+            slots=F.collect_set("slot"),
         )
-        nearby = {day + step for day in seen["days"] for step in (-1, 0, 1)}
+        nearby = {slot // self.slots + step for slot in seen["slots"] for step in (-1, 0, 1)}
+        changed = {slot - back for slot in seen["slots"] for back in range(self.slots)}
         period = F.explode(F.sequence(F.col("slot") - (self.slots - 1), "slot")).alias("period")
+        known = counts.unionByName(self.counts.read(nearby, before=batch_id))
+        tasks = max(self.spark.sparkContext.defaultParallelism, known.count() // TASK_COUNTS)
+        # A track's counts meet first, so its periods are added up and ranked where they are made.
         totals = (
-            counts.unionByName(self.counts.read(nearby, before=batch_id))
+            known.repartition(tasks, "track_id")
             .select(period, "track_id", "plays")
-            .join(counts.select(period).distinct(), "period", "left_semi")
+            .where(F.col("period").isin(changed))
             .withColumn("window_start", F.timestamp_seconds(F.col("period") * self.slot_seconds))
             .groupBy("window_start", "track_id")
             .agg(*measures.sums("plays"))

@@ -112,3 +112,10 @@ def test_a_count_is_not_shuffled_for_each_of_its_periods(spark, tmp_path, shuffl
     assert shuffled(lambda: job.store(batch, 0)).rows < 3.2 * PLAYS
     leaders = rows_of(job.read().where("place = 1").orderBy("window_start"), "track_id")
     assert leaders == [("10000",)] * 4 + [("10001",)]
+
+
+def test_a_reload_fetches_no_keys_for_plays_that_are_stored(warehouse, raw, shuffled):
+    load_plays(warehouse, raw.plays.where("stream_id % 100 != 7"), CALENDAR)
+    work = shuffled(lambda: append_plays(warehouse, raw.plays))
+    assert work.result == PLAYS // 100
+    assert work.rows < 3.3 * PLAYS

@@ -154,9 +154,10 @@ def append_plays(
         songs.code.alias("song"),
         *("listened_at", "duration_ms", "completed", "source"),
     )
-    facts = coded.join(song_keys, "song").join(user_keys, "listener")
-    rivals = stored_rivals(table, plays, sizes).distinct()
-    facts = join_summary(facts, rivals, PLAY_IDENTITY, "left_anti")
+    # Stored plays go first, so that a reload fetches keys only for what is new.
+    taken = stored_rivals(table, plays, sizes).join(user_keys, "user_key").distinct()
+    new = coded.join(taken, ["listener", "listened_at"], "left_anti")
+    facts = new.join(song_keys, "song").join(user_keys, "listener")
     facts = facts.withColumn("date_id", date_key(utc_day("listened_at")))
     return table.append(cluster_facts(facts, sizes))
 

@@ -19,6 +19,7 @@ from tunemill.warehouse.calendar import CALENDAR
 from tunemill.warehouse.dimensions import load_dimensions, load_tracks
 from tunemill.warehouse.facts import LoadReport, append_plays, load_plays
 from tunemill.warehouse.landing import RawLog
+from tunemill.warehouse.layout import FILE_ROWS, write_tasks
 from tunemill.warehouse.recovery import recover_plays
 from tunemill.warehouse.store import RawData, Warehouse
 
@@ -119,3 +120,15 @@ def test_a_reload_fetches_no_keys_for_plays_that_are_stored(warehouse, raw, shuf
     work = shuffled(lambda: append_plays(warehouse, raw.plays))
     assert work.result == PLAYS // 100
     assert work.rows < 3.3 * PLAYS
+
+
+def test_orphans_are_found_without_shuffling_the_other_plays(warehouse, raw, shuffled):
+    work = shuffled(lambda: load_plays(warehouse, raw.plays, CALENDAR, "all"))
+    reasons = rows_of(warehouse.quarantined("plays", "all").groupBy("reason").count())
+    assert dict(reasons) == {"unknown_track": PLAYS // 50, "unknown_artist": PLAYS // 100}
+    assert work.rows < 3.5 * PLAYS
+
+
+def test_a_large_write_leaves_no_core_idle_in_its_last_wave(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert write_tasks(spark, cores * FILE_ROWS + 1, [date(2024, 3, 1)]) == 2 * cores

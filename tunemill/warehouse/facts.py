@@ -26,6 +26,7 @@ from tunemill.sources.stored import StoredTable
 from tunemill.warehouse.artists import current_artist_keys
 from tunemill.warehouse.calendar import day_series, stored_calendar
 from tunemill.warehouse.layout import cluster_facts, write_tasks
+from tunemill.warehouse.loadable import sift
 from tunemill.warehouse.model import TABLES
 from tunemill.warehouse.store import Warehouse
 
@@ -101,25 +102,11 @@ def _named_ids(plays: DataFrame) -> list[CodedIds]:
     )
 
 
-def _orphans(warehouse: Warehouse, plays: DataFrame) -> DataFrame:
-    """The plays with an unknown id, and their ``reason``.
-
-    They are joined only to the unknown ids. Those are usually so few that no play is shuffled.
-    """
-    members = _key_tables(warehouse)
-    ids = ", ".join(f"'{kind}', {kind}_id" for kind in members)
-    known = union_all(
-        keys.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS id") for kind, keys in members.items()
-    )
-    named = plays.selectExpr(f"stack({len(members)}, {ids}) AS (kind, id)").distinct()
-    unknown = materialize(named.join(known, ["kind", "id"], "left_anti"))
-    judged, reasons = plays, []
-    for kind in members:
-        missing = unknown.where(F.col("kind") == kind).toDF(kind, f"{kind}_id")
-        judged = judged.join(missing, f"{kind}_id", "left")
-        lacking = F.col(kind).isNotNull() | F.col(f"{kind}_id").isNull()
-        reasons.append(F.when(lacking, f"unknown_{kind}"))
-    judged = judged.select(*plays.columns, F.coalesce(*reasons).alias("reason"))
+def _orphans(warehouse: Warehouse, plays: DataFrame, named: list[CodedIds]) -> DataFrame:
+    """The plays with an unknown id, and their ``reason``. Hardly any other play is shuffled."""
+    members = {f"{kind}_id": keys for kind, keys in _key_tables(warehouse).items()}
+    _, doubtful = sift(plays, members, union_all(ids.values for ids in named))
+    judged = with_keys(warehouse, doubtful).select(*plays.columns, "reason")
     return judged.where("reason IS NOT NULL")
 
 
@@ -186,7 +173,7 @@ def load_plays(
     inserted, orphans = run_together(
         warehouse.spark,
         lambda: append_plays(warehouse, plays, sizes, named),
-        lambda: warehouse.set_aside(_orphans(warehouse, plays), "plays", load),
+        lambda: warehouse.set_aside(_orphans(warehouse, plays, named), "plays", load),
     )
     report = LoadReport(inserted, sum(sizes.values()) - inserted - orphans, orphans)
     log.info("Plays of %s: %s", load, report)

@@ -20,10 +20,14 @@ FILE_ROWS = 10_000_000
 
 
 def write_tasks(spark: SparkSession, rows: int, days: Sized) -> int:
-    """Enough tasks to keep files to a good size, and to write many small days side by side."""
-    return max(
-        1, math.ceil(rows / FILE_ROWS), min(len(days), spark.sparkContext.defaultParallelism)
-    )
+    """Enough tasks to keep files to a good size, and to write many small days side by side.
+
+    The tasks are equally long, so beyond one per core they come in full waves.
+    """
+    cores, files = spark.sparkContext.defaultParallelism, math.ceil(rows / FILE_ROWS)
+    if files > cores:
+        return math.ceil(files / cores) * cores
+    return max(1, files, min(len(days), cores))
 
 
 def cluster_facts(facts: DataFrame, sizes: Mapping[date, int]) -> DataFrame:

@@ -8,8 +8,10 @@ from hashlib import md5
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, at, rows_of
+from tests.comparing import assert_matches_definition, assert_same_rows, at, rows_of
 from tests.odd_data import write_tables
+from tunemill.audience import profiles
+from tunemill.audience.queries import artist_audience_mart
 from tunemill.operators import sieve
 from tunemill.operators.joins import CodedIds
 from tunemill.sources.tables import InputTables
@@ -132,3 +134,11 @@ def test_orphans_are_found_without_shuffling_the_other_plays(warehouse, raw, shu
 def test_a_large_write_leaves_no_core_idle_in_its_last_wave(spark):
     cores = spark.sparkContext.defaultParallelism
     assert write_tasks(spark, cores * FILE_ROWS + 1, [date(2024, 3, 1)]) == 2 * cores
+
+
+def test_audiences_are_counted_in_tasks_of_bounded_size(spark, data_dir, shuffled, monkeypatch):
+    monkeypatch.setattr(loadable, "SIFT_FROM_ROWS", 0, raising=False)
+    monkeypatch.setattr(profiles, "TASK_PLAYS", 1000, raising=False)
+    work = shuffled(lambda: artist_audience_mart(spark, data_dir))
+    assert_matches_definition(work.result, "artist_audience_mart", data_dir)
+    assert work.most_read < 2500

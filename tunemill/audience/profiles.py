@@ -9,10 +9,13 @@ from tunemill.functions import measures
 from tunemill.functions.dates import utc_day, year_and_month
 from tunemill.functions.numbers import hours, percent
 from tunemill.operators.groups import union_all
-from tunemill.sources.scratch import materialize
+from tunemill.sources.scratch import materialize, materialize_measured
 
 CONTEXT = ("source", "device_type", "country_code")
 
+# About how many plays one task groups by artist and listener.
+TASK_PLAYS = 500_000
+
 
 def _most_played(column: str) -> Column:
     ranked = F.when(F.col(column).isNotNull(), F.struct(-F.col("plays"), column))
@@ -22,34 +25,45 @@ def _most_played(column: str) -> Column:
 def artist_audiences(plays: DataFrame, artists: DataFrame) -> DataFrame:
     """Every artist's reach, loyalty, hours, completion, top track and top country.
 
-    One scan counts each artist's plays by listener, by track and by country side by side.
+    There are almost as many pairs of artist and listener as plays. So those are grouped only after
+    the shuffle, in as many tasks as the plays call for. The plays are read twice.
     """
-    facets = ("user_id", "track_id", "country_code")
+    facets = ("track_id", "country_code")
     counted = plays.groupingSets([["artist_id", facet] for facet in facets], "artist_id", *facets)
-    counted = counted.agg(
-        (F.grouping("user_id") == 0).alias("is_listener"),
-        (utc_day(F.min("listened_at")) < utc_day(F.max("listened_at"))).alias("came_back"),
-        measures.plays(),
-        measures.completed_plays(),
-        measures.total_ms(),
+    favourites, seen = materialize_measured(
+        counted.agg(measures.plays())
+        .groupBy("artist_id")
+        .agg(
+            _most_played("track_id").alias("top_track_id"),
+            _most_played("country_code").alias("top_country"),
+            F.sum("plays").alias("counted"),
+        ),
+        counted=F.zeroifnull(F.sum("counted")),
     )
-
-    def over_listeners(column: str) -> Column:
-        return F.sum(F.when(F.col("is_listener"), F.col(column)))
-
-    completion = percent(over_listeners("completed_plays"), over_listeners("plays"))
-    totals = counted.groupBy("artist_id").agg(
-        over_listeners("plays").alias("plays"),
-        F.count_if("is_listener").alias("listeners"),
-        F.count_if(F.col("is_listener") & F.col("came_back")).alias("repeat_listeners"),
-        hours(over_listeners("total_ms")).alias("listening_hours"),
-        completion.alias("completion_rate"),
-        _most_played("track_id").alias("top_track_id"),
-        _most_played("country_code").alias("top_country"),
+    cores = plays.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, seen["counted"] // len(facets) // TASK_PLAYS)
+    listeners = (
+        plays.withColumn("day", utc_day("listened_at"))
+        .repartition(tasks, "artist_id", "user_id")
+        .groupBy("artist_id", "user_id")
+        .agg(
+            (F.min("day") < F.max("day")).alias("came_back"),
+            measures.plays(),
+            measures.completed_plays(),
+            measures.total_ms(),
+        )
+    )
+    totals = listeners.groupBy("artist_id").agg(
+        *measures.sums("plays"),
+        F.count("*").alias("listeners"),
+        F.count_if("came_back").alias("repeat_listeners"),
+        hours(F.sum("total_ms")).alias("listening_hours"),
+        percent(F.sum("completed_plays"), F.sum("plays")).alias("completion_rate"),
     )
     return (
         artists.select("artist_id", "artist_name", "followers")
         .join(totals, "artist_id", "left")
+        .join(favourites.drop("counted"), "artist_id", "left")
         .fillna(0, ["plays", "listeners", "repeat_listeners"])
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 from hashlib import md5
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tunemill.operators import sieve
 from tunemill.operators.joins import CodedIds
 from tunemill.sources.tables import InputTables
 from tunemill.streaming.tracks import TrendingTracks
-from tunemill.warehouse import loadable
+from tunemill.warehouse import loadable, marts
 from tunemill.warehouse.calendar import CALENDAR
 from tunemill.warehouse.dimensions import load_dimensions, load_tracks
 from tunemill.warehouse.facts import LoadReport, append_plays, load_plays
@@ -142,3 +143,21 @@ def test_audiences_are_counted_in_tasks_of_bounded_size(spark, data_dir, shuffle
     work = shuffled(lambda: artist_audience_mart(spark, data_dir))
     assert_matches_definition(work.result, "artist_audience_mart", data_dir)
     assert work.most_read < 2500
+
+
+def test_plays_of_all_versions_are_counted_without_carrying_artist_ids(spark, shuffled):
+    plays = spark.range(PLAYS).selectExpr(
+        "id % 40 AS artist_key", "id AS user_key", "20240210 AS date_id", "1 AS duration_ms"
+    )
+
+    def work(digests: int) -> SimpleNamespace:
+        text = f"array_join(transform(sequence(1, {digests}), n -> md5(n || '/' || id % 20)), '')"
+        versions = spark.range(40).selectExpr(
+            "id AS artist_key", f"{text} AS artist_id", "'' AS artist_name", "id < 20 AS is_current"
+        )
+        star = SimpleNamespace(plays=lambda joined_later: plays, artists=versions)
+        return shuffled(lambda: rows_of(marts.artist_dau_mau(star, current_only=False), "mau"))
+
+    short, long = work(1), work(30)
+    assert short.result == long.result == [(PLAYS // 20,)] * 20
+    assert long.size - short.size < 4 * 40 * 30 * 32

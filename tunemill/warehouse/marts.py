@@ -57,6 +57,13 @@ def named_audience(audience: DataFrame, artists: DataFrame) -> DataFrame:
     )
 
 
+def _under_current_keys(plays: DataFrame, versions: DataFrame) -> DataFrame:
+    """Give each play the key of its artist's current version, which is far shorter than the id."""
+    current = versions.where("is_current").selectExpr("artist_id", "artist_key AS current_key")
+    keys = versions.join(current, "artist_id").select("artist_key", "current_key")
+    return plays.join(keys, "artist_key").withColumn("artist_key", F.col("current_key"))
+
+
 def artist_dau_mau(star: Star, current_only: bool = True) -> DataFrame:
     """Each artist's listeners per day and per calendar month, hours, and the ratio of the two.
 
@@ -65,8 +72,7 @@ def artist_dau_mau(star: Star, current_only: bool = True) -> DataFrame:
     """
     plays, current = star.plays(joined_later=["artists"]), star.artists.where("is_current")
     if not current_only:
-        plays = plays.join(star.artists.select("artist_key", "artist_id"), "artist_key")
-        plays, current = (r.withColumn("artist_key", F.col("artist_id")) for r in (plays, current))
+        plays = _under_current_keys(plays, star.artists)
     return named_audience(with_monthly_audience(daily_audience(plays), "artist_key"), current)
 
 

@@ -16,6 +16,7 @@ from tunemill.audience.queries import artist_audience_mart
 from tunemill.operators import sieve
 from tunemill.operators.joins import CodedIds
 from tunemill.sources.tables import InputTables
+from tunemill.streaming.queries import stream_fact_load
 from tunemill.streaming.tracks import TrendingTracks
 from tunemill.warehouse import loadable, marts
 from tunemill.warehouse.calendar import CALENDAR
@@ -161,3 +162,9 @@ def test_plays_of_all_versions_are_counted_without_carrying_artist_ids(spark, sh
     short, long = work(1), work(30)
     assert short.result == long.result == [(PLAYS // 20,)] * 20
     assert long.size - short.size < 4 * 40 * 30 * 32
+
+
+def test_streamed_facts_are_shuffled_only_for_their_name_and_day(spark, data_dir, shuffled):
+    work = shuffled(lambda: stream_fact_load(spark, data_dir))
+    assert_matches_definition(work.result, "stream_fact_load", data_dir)
+    assert work.rows < 2.3 * PLAYS

@@ -13,7 +13,8 @@ from tunemill.sources.scratch import materialize
 from tunemill.sources.tables import InputTables
 from tunemill.streaming.job import LookupJob, StreamJob
 from tunemill.streaming.sinks import AppendSink
-from tunemill.warehouse.loadable import with_verdict
+from tunemill.warehouse.calendar import CALENDAR
+from tunemill.warehouse.loadable import sift, with_verdict
 
 
 def _dated(plays: DataFrame) -> DataFrame:
@@ -38,10 +39,15 @@ class FactLoad(LookupJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        judged = materialize(with_verdict(batch, self.registers.tracks, self.registers.artists))
+        tracks, artists = self.registers.tracks, self.registers.artists
+        registers = {"track_id": tracks, "artist_id": artists}
+        certain, doubtful = sift(batch, registers, sound=CALENDAR.hold("listened_at"))
+        judged = materialize(with_verdict(doubtful, tracks, artists))
+        named = certain.join(artists.select("artist_id", "artist_name"), "artist_id")
+        facts = named.union(judged.where("reason IS NULL").select(*named.columns))
         run_together(
             self.spark,
-            lambda: self.facts.append(_dated(judged.where("reason IS NULL")), batch_id),
+            lambda: self.facts.append(_dated(facts), batch_id),
             lambda: self.quarantine.append(judged.where("reason IS NOT NULL"), batch_id),
         )
 

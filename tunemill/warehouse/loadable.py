@@ -45,12 +45,16 @@ def loadable(
 
 
 def sift(
-    plays: DataFrame, registers: Mapping[str, DataFrame], named: DataFrame | None = None
+    plays: DataFrame,
+    registers: Mapping[str, DataFrame],
+    named: DataFrame | None = None,
+    sound: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The plays whose ids are certainly in the ``registers`` of those id columns, and the rest.
 
     Only distinct ids are shuffled; they are taken from ``named`` if the caller has them already.
     The rest are all plays with an unknown id and a few others, so they still need the exact joins.
+    A play that fails the condition ``sound`` is among them too.
     """
     ids = ", ".join(f"'{key}', {key}" for key in registers)
     named = plays if named is None else named
@@ -59,7 +63,8 @@ def sift(
     unknown, seen = materialize_measured(
         named.join(known, ["key", "id"], "left_anti").select(F.xxhash64("key", "id").alias("hash"))
     )
-    sieve, marked, doubtful = Sieve(unknown, seen["rows"]), plays, F.lit(False)
+    sieve, marked = Sieve(unknown, seen["rows"]), plays
+    doubtful = F.lit(False) if sound is None else ~sound.eqNullSafe(True)
     for key in registers:
         marked = sieve.mark(marked, F.xxhash64(F.lit(key), key), f"_doubtful_{key}")
         doubtful |= F.col(f"_doubtful_{key}") | F.col(key).isNull()

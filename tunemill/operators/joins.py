@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunemill.sources.scratch import materialize, materialize_measured
+from tunemill.sources.scratch import materialize, materialize_measured, release
 
 TILE_ROWS = 1000
 TASK_PAIRS = 5_000_000
@@ -80,3 +80,8 @@ class CodedIds:
         )
         self.values: DataFrame = values.drop("_sharing")
         self.code: Column = F.struct(*ids) if seen["clashes"] else hashed
+        self._stored = values
+
+    def release(self) -> None:
+        """Remove the stored values."""
+        release(self._stored)

@@ -26,7 +26,7 @@ from tunemill.sources.stored import StoredTable
 from tunemill.warehouse.artists import current_artist_keys
 from tunemill.warehouse.calendar import day_series, stored_calendar
 from tunemill.warehouse.layout import cluster_facts, write_tasks
-from tunemill.warehouse.loadable import sift
+from tunemill.warehouse.loadable import sift, unknown_ids
 from tunemill.warehouse.model import TABLES
 from tunemill.warehouse.store import Warehouse
 
@@ -102,12 +102,16 @@ def _named_ids(plays: DataFrame) -> list[CodedIds]:
     )
 
 
-def _orphans(warehouse: Warehouse, plays: DataFrame, named: list[CodedIds]) -> DataFrame:
-    """The plays with an unknown id, and their ``reason``. Hardly any other play is shuffled."""
+def _set_orphans_aside(
+    warehouse: Warehouse, plays: DataFrame, named: list[CodedIds], load: str
+) -> int:
+    """Quarantine the plays with an unknown id and count them. Hardly any other is shuffled."""
     members = {f"{kind}_id": keys for kind, keys in _key_tables(warehouse).items()}
-    _, doubtful = sift(plays, members, union_all(ids.values for ids in named))
-    judged = with_keys(warehouse, doubtful).select(*plays.columns, "reason")
-    return judged.where("reason IS NOT NULL")
+    unknown = unknown_ids(union_all(ids.values for ids in named), members)
+    with scratch_scope(warehouse.spark):
+        _, doubtful = sift(plays, members, unknown)
+        judged = with_keys(warehouse, doubtful).select(*plays.columns, "reason")
+        return warehouse.set_aside(judged.where("reason IS NOT NULL"), "plays", load)
 
 
 def plays_per_day(plays: DataFrame) -> dict[date, int]:
@@ -173,8 +177,10 @@ def load_plays(
     inserted, orphans = run_together(
         warehouse.spark,
         lambda: append_plays(warehouse, plays, sizes, named),
-        lambda: warehouse.set_aside(_orphans(warehouse, plays, named), "plays", load),
+        lambda: _set_orphans_aside(warehouse, plays, named, load),
     )
+    for ids in named:
+        ids.release()
     report = LoadReport(inserted, sum(sizes.values()) - inserted - orphans, orphans)
     log.info("Plays of %s: %s", load, report)
     return report

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tunemill.functions.dates import Days, shifted
 from tunemill.operators.groups import union_all
 from tunemill.operators.sieve import Sieve
-from tunemill.sources.scratch import materialize_measured
+from tunemill.sources.scratch import materialize
 from tunemill.sources.tables import InputTables
 from tunemill.warehouse.calendar import CALENDAR
 
@@ -44,29 +44,38 @@ def loadable(
     return kept.selectExpr(*plays.columns)
 
 
+def _kind(key: str) -> str:
+    return key.removesuffix("_id")
+
+
+def unknown_ids(rows: DataFrame, registers: Mapping[str, DataFrame]) -> DataFrame:
+    """The stored ``kind`` and ``id`` of each id in the rows that its column's register lacks."""
+    ids = ", ".join(f"'{_kind(key)}', {key}" for key in registers)
+    named = rows.selectExpr(f"stack({len(registers)}, {ids}) AS (kind, id)").dropna().distinct()
+    known = union_all(
+        register.selectExpr(f"'{_kind(key)}' AS kind", f"{key} AS id")
+        for key, register in registers.items()
+    )
+    return materialize(named.join(known, ["kind", "id"], "left_anti"))
+
+
 def sift(
     plays: DataFrame,
     registers: Mapping[str, DataFrame],
-    named: DataFrame | None = None,
+    unknown: DataFrame | None = None,
     sound: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The plays whose ids are certainly in the ``registers`` of those id columns, and the rest.
 
-    Only distinct ids are shuffled; they are taken from ``named`` if the caller has them already.
+    Only distinct ids are shuffled; pass ``unknown`` if ``unknown_ids`` has been run already.
     The rest are all plays with an unknown id and a few others, so they still need the exact joins.
     A play that fails the condition ``sound`` is among them too.
     """
-    ids = ", ".join(f"'{key}', {key}" for key in registers)
-    named = plays if named is None else named
-    named = named.selectExpr(f"stack({len(registers)}, {ids}) AS (key, id)").distinct()
-    known = union_all(r.selectExpr(f"'{k}' AS key", f"{k} AS id") for k, r in registers.items())
-    unknown, seen = materialize_measured(
-        named.join(known, ["key", "id"], "left_anti").select(F.xxhash64("key", "id").alias("hash"))
-    )
-    sieve, marked = Sieve(unknown, seen["rows"]), plays
+    unknown = unknown_ids(plays, registers) if unknown is None else unknown
+    sieve, marked = Sieve(unknown.select(F.xxhash64("kind", "id")), unknown.count()), plays
     doubtful = F.lit(False) if sound is None else ~sound.eqNullSafe(True)
     for key in registers:
-        marked = sieve.mark(marked, F.xxhash64(F.lit(key), key), f"_doubtful_{key}")
+        marked = sieve.mark(marked, F.xxhash64(F.lit(_kind(key)), key), f"_doubtful_{key}")
         doubtful |= F.col(f"_doubtful_{key}") | F.col(key).isNull()
     return tuple(marked.where(side).select(*plays.columns) for side in (~doubtful, doubtful))
 

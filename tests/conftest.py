@@ -83,6 +83,7 @@ def shuffled(spark, settings, tmp_path_factory):
             result=result,
             rows=sum(write["Shuffle Records Written"] for write in writes),
             size=sum(write["Shuffle Bytes Written"] for write in writes),
+            scanned=sum(task["Input Metrics"]["Records Read"] for task in tasks),
             most_read=max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
         )
 

@@ -6,17 +6,19 @@ from datetime import date
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, at, rows_of
 from tests.odd_data import write_tables
 from tunemill.functions.dates import Days
 from tunemill.plans import warehouse_run
 from tunemill.plans.warehouse_run import RunReport, arrival_run, incremental_run
+from tunemill.sources.folders import child_names, move
 from tunemill.sources.stored import StoredTable
 from tunemill.sources.tables import InputTables
 from tunemill.warehouse.facts import LoadReport
 from tunemill.warehouse.ingest import ingest_plays
-from tunemill.warehouse.landing import land
+from tunemill.warehouse.landing import RawLog, land
 from tunemill.warehouse.recovery import recover_plays
 from tunemill.warehouse.registers import RegisterReport, ingest_register, ingest_register_delivery
 from tunemill.warehouse.store import RawData, Warehouse
@@ -69,6 +71,36 @@ def test_a_stopped_delivery_keeps_its_ids_when_another_comes_between(warehouse,
     assert sorted(stored) == list(enumerate("AAABBB", 1))
 
 
+def test_only_a_new_delivery_leaves_a_receipt_named_by_its_content(warehouse, tables):
+    odd = [(7, "u1", "t1", "a1", NOON)] * 2 + [(None, None, "", None, None)]
+    rows, plays = tables(raw_streams=odd).plays, RawLog(warehouse, "streams")
+    for delivery in (rows.limit(0), rows.where("stream_id < 0"), rows, rows.repartition(3)):
+        plays.land(delivery)
+    with pytest.raises(ValueError, match="already has stream_id 7"):
+        plays.land(rows.where("stream_id = 7"))
+    checksum = sum(hashed for hashed, in rows.select(F.xxhash64(*rows.columns)).collect())
+    assert list(plays.pending()) == [f"rows_3_{checksum % 2**64:016x}"]
+    assert_same_rows(rows_of(warehouse.read("streams")), rows_of(rows))
+    assert child_names(warehouse.spark, f"{warehouse.root}/drafts/streams") == []
+
+
+def test_a_receipt_that_lacks_some_files_does_not_count(warehouse, tables, monkeypatch):
+    rows = tables(raw_streams=[(n, "u1", "t1", "a1", NOON) for n in range(6)]).plays.repartition(3)
+    plays = RawLog(warehouse, "streams")
+
+    def fails_for_one(spark, source: str, target: str) -> None:
+        if "/part-00001-" in source:
+            raise ConnectionError
+        move(spark, source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr("tunemill.sources.stored.move", fails_for_one)
+        plays.land(rows)
+    plays.land(rows)
+    assert [delivery.count() for delivery in plays.pending().values()] == [6]
+    assert_same_rows(rows_of(warehouse.read("streams")), rows_of(rows))
+
+
 def test_a_run_by_days_also_takes_the_events_that_arrived_on_them(warehouse, tables):
     arrival = at("2024-03-02T09:00")
     instants = at("2024-03-01"), at("1970-01-01")

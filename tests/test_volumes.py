@@ -89,6 +89,11 @@ def test_a_delivery_lands_without_a_shuffle(spark, raw, shuffled):
     assert empty.read("streams").count() == PLAYS
 
 
+def test_a_delivery_is_read_once_for_its_receipt_and_once_from_it(spark, raw, shuffled):
+    plays = RawLog(Warehouse.temporary(spark), "streams")
+    assert shuffled(lambda: plays.land(raw.plays)).scanned == 2 * PLAYS
+
+
 def test_plays_get_their_three_keys_in_two_shuffles(warehouse, raw, shuffled):
     work = shuffled(lambda: append_plays(warehouse, raw.plays))
     assert work.result == len(LOADABLE)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -119,6 +120,17 @@ class StoredTable:
         self.register()
         return count
 
+    def adopt(self, draft: StoredTable) -> None:
+        """``replace`` with the files of a written ``draft_table``, without reading them."""
+        source, target = draft.location(), self._folder(max(self._versions(), default=0) + 1)
+        make_folder(self.spark, target)
+        with ThreadPoolExecutor(MOVE_THREADS) as pool:
+            visible = [name for name in child_names(self.spark, source) if name[0] not in "._"]
+            list(pool.map(lambda n: move(self.spark, f"{source}/{n}", f"{target}/{n}"), visible))
+        # Last, so that the folder counts only once all of its files are there.
+        move(self.spark, f"{source}/_SUCCESS", f"{target}/_SUCCESS")
+        self.register()
+
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` as new files, leaving stored files untouched. Returns their count."""
         if not self.exists():
@@ -218,3 +230,14 @@ class StoredTable:
             added = " ".join(f"PARTITION ({self.partition} = {value})" for value in values)
             self.spark.sql(f"ALTER TABLE {self.catalog_name} ADD IF NOT EXISTS {added}")
         self.spark.catalog.refreshTable(self.catalog_name)
+
+
+@contextmanager
+def draft_table(spark: SparkSession, parent: str, schema: StructType) -> Iterator[StoredTable]:
+    """A new table that lasts for the block, for rows whose place is known only once written."""
+    own_folder = f"{parent}/{uuid.uuid4().hex}"
+    try:
+        yield StoredTable(spark, own_folder, schema)
+    finally:
+        file_system, location = locate(spark, own_folder)
+        file_system.delete(location, True)

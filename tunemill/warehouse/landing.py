@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tunemill.operators.constraints import repeated_keys
 from tunemill.session import run_together
 from tunemill.sources.folders import child_names, make_folder
-from tunemill.sources.stored import StoredTable
+from tunemill.sources.stored import StoredTable, draft_table
 from tunemill.warehouse.layout import sort_raw_plays
 from tunemill.warehouse.model import TABLES
 from tunemill.warehouse.store import RawData, Warehouse
@@ -33,8 +33,8 @@ class RawLog:
         """A delivery's rows. ``line_no`` is null unless they came as numbered records."""
         if not delivery or "/" in delivery:
             raise ValueError(f"A delivery needs a name without a slash, not {delivery!r}")
-        schema = StructType.fromDDL(f"line_no bigint, {TABLES[self.name].columns}")
-        return StoredTable(self.warehouse.spark, f"{self._folder('receipts')}/{delivery}", schema)
+        path = f"{self._folder('receipts')}/{delivery}"
+        return StoredTable(self.warehouse.spark, path, self._receipt_schema())
 
     def complete(self) -> StoredTable:
         """Append every stored receipt that the raw table still lacks, and return that table."""
@@ -45,16 +45,26 @@ class RawLog:
         return raw
 
     def land(self, rows: DataFrame) -> None:
-        """Add typed rows as a delivery. It is named by its content, so a repeat is recognised."""
-        digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
-        count, checksum = rows.agg(F.count("*"), digest).first()
-        receipt = self.receipt(f"rows_{count}_{int(checksum or 0) % 2**64:016x}")
+        """Add typed rows as a delivery. It is named by its content, so a repeat is recognised.
+
+        The rows are read once: they are measured while they are written to a draft, which becomes
+        the receipt unless the delivery is empty, repeated or refused.
+        """
+        spark, spec, seen = self.warehouse.spark, TABLES[self.name], Observation()
+        digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("checksum")
+        rows = rows.observe(seen, digest, *(F.min(key).alias(key) for key in spec.unique))
         raw = self.complete()
-        if count and not receipt.exists():
-            for key in TABLES[self.name].unique:
-                _refuse_taken(rows, raw.read(), key)
-            receipt.replace(TABLES[self.name].conform(rows).withColumn("line_no", F.lit(None)))
-            self.complete()
+        with draft_table(spark, self._folder("drafts"), self._receipt_schema()) as draft:
+            count = draft.replace(spec.conform(rows).withColumn("line_no", F.lit(None)))
+            if not count:
+                return
+            receipt = self.receipt(f"rows_{count}_{int(seen.get['checksum']) % 2**64:016x}")
+            if receipt.exists():
+                return
+            for key in spec.unique:
+                _refuse_taken(draft.read(), raw.read(), key, seen.get[key])
+            receipt.adopt(draft)
+        self.complete()
 
     def pending(self) -> dict[str, DataFrame]:
         """The deliveries that no finished load has been offered yet."""
@@ -70,14 +80,16 @@ class RawLog:
     def _folder(self, kind: str) -> str:
         return f"{self.warehouse.root}/{kind}/{self.name}"
 
+    def _receipt_schema(self) -> StructType:
+        return StructType.fromDDL(f"line_no bigint, {TABLES[self.name].columns}")
+
     def _receipts_except(self, done: set[str]) -> list[str]:
         names = child_names(self.warehouse.spark, self._folder("receipts"))
         return [name for name in names if name not in done and self.receipt(name).exists()]
 
 
-def _refuse_taken(rows: DataFrame, stored: DataFrame, key: str) -> None:
+def _refuse_taken(rows: DataFrame, stored: DataFrame, key: str, lowest: int | None) -> None:
     """Ids rise with arrival, so file statistics leave little of the stored table to read."""
-    lowest = rows.agg(F.min(key)).first()[0]
     recent = stored.where(F.col(key) >= F.lit(lowest))
     if taken := rows.join(recent, key, "left_semi").select(key).take(5):
         ids = ", ".join(str(row[key]) for row in sorted(taken))

@@ -14,7 +14,7 @@ from tests.odd_data import write_tables
 from tunemill.audience import profiles
 from tunemill.audience.queries import artist_audience_mart
 from tunemill.operators import sieve
-from tunemill.operators.joins import CodedIds
+from tunemill.operators.joins import CodedIds, Tally
 from tunemill.sources.tables import InputTables
 from tunemill.streaming.queries import stream_fact_load
 from tunemill.streaming.tracks import TrendingTracks
@@ -25,6 +25,7 @@ from tunemill.warehouse.facts import LoadReport, append_plays, load_plays
 from tunemill.warehouse.landing import RawLog
 from tunemill.warehouse.layout import FILE_ROWS, write_tasks
 from tunemill.warehouse.recovery import recover_plays
+from tunemill.warehouse.rollups import MonthlyRollups
 from tunemill.warehouse.store import RawData, Warehouse
 
 PLAYS = 20_000
@@ -108,6 +109,32 @@ def test_ids_with_one_hash_get_different_codes(spark):
     assert rows.select(CodedIds(rows, "a", "b").code).distinct().count() == 2
 
 
+def test_a_tally_keeps_nulls_repeats_and_clashes_within_their_group(spark):
+    values = [(None, "x", None), (None, None, "x"), ("x", None, None), ("", None, None)]
+    rows = spark.createDataFrame(values, "a string, b string, c string")
+    tally, empty = (Tally(side, ["a"], ["b", "c"]) for side in (rows, rows.limit(0)))
+    assert dict(rows_of(tally.counts("a"))) == {None: 2, "x": 1, "": 1}
+    assert_same_rows(rows_of(tally.counts("b", "c")), rows_of(rows.groupBy("b", "c").count()))
+    assert tally.hashes_clash("b", "c") and not tally.hashes_clash("a")
+    assert rows_of(empty.counts("a")) == [] and not empty.hashes_clash("a")
+
+
+def test_a_load_reads_its_plays_to_tally_to_store_and_to_set_aside(warehouse, raw, shuffled):
+    days = set()
+    work = shuffled(lambda: load_plays(warehouse, raw.plays, CALENDAR, seen_days=days))
+    assert work.scanned < 3.2 * PLAYS
+    assert work.result == LoadReport(len(LOADABLE), 0, PLAYS - len(LOADABLE))
+    assert days == {date(2024, 2, day) for day in (10, 11, 12)}
+
+
+def test_unchanged_months_are_recognised_without_reading_their_facts(warehouse, raw, shuffled):
+    append_plays(warehouse, raw.plays)
+    first = rows_of(MonthlyRollups(warehouse).user_retention())
+    work = shuffled(lambda: rows_of(MonthlyRollups(warehouse).user_retention()))
+    assert_same_rows(work.result, first)
+    assert work.scanned < 100
+
+
 def test_a_recovery_does_not_shuffle_the_stored_facts(warehouse, raw, shuffled):
     load_plays(warehouse, raw.plays, CALENDAR)
     load_tracks(warehouse, raw.tracks.limit(1).withColumn("track_id", F.lit(long_id("t", 0))))

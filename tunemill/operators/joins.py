@@ -64,24 +64,51 @@ def left_join_many(
     return other_left.join(other_right, key, "left").unionByName(tiled.drop("_left", "_right"))
 
 
+class Tally:
+    """Rows counted by each of several separate groups of columns, in one scan, and stored."""
+
+    def __init__(self, rows: DataFrame, *groups: Sequence[str]):
+        self._groups = [list(group) for group in groups]
+        columns = [name for group in groups for name in group]
+        number = F.coalesce(*(F.when(F.grouping(g[0]) == 0, n) for n, g in enumerate(groups)))
+        counts = rows.groupingSets(self._groups, *columns).agg(
+            number.alias("_group"), F.count("*").alias("count")
+        )
+        # The other groups' columns are null, and a null leaves a hash as it is.
+        sharing = F.count("*").over(Window.partitionBy("_group", F.xxhash64(*columns)))
+        self._stored, seen = materialize_measured(
+            counts.withColumn("_sharing", sharing),
+            clashing=F.expr("collect_set(if(_sharing > 1, _group, NULL))"),
+        )
+        self._clashing = [self._groups[n] for n in seen["clashing"]]
+
+    def counts(self, *group: str) -> DataFrame:
+        """A group's distinct values, each with its ``count``."""
+        own = F.col("_group") == self._groups.index(list(group))
+        return self._stored.where(own).select(*group, "count")
+
+    def hashes_clash(self, *group: str) -> bool:
+        """Whether two of a group's values have the same 64-bit hash."""
+        return list(group) in self._clashing
+
+    def release(self) -> None:
+        """Remove the stored counts."""
+        release(self._stored)
+
+
 class CodedIds:
     """The distinct ``values`` of some id columns, and a ``code`` that tells those values apart.
 
     Rows can be shuffled and joined by the code in the place of the ids. It is their 64-bit hash,
-    unless two of the values share one; then it is the ids themselves.
+    unless two of the values share one; then it is the ids themselves. Given a tally that has the
+    ids as one of its groups, it does not read the rows again.
     """
 
-    def __init__(self, rows: DataFrame, *ids: str):
-        hashed = F.xxhash64(*ids)
-        sharing = F.count("*").over(Window.partitionBy(hashed))
-        values, seen = materialize_measured(
-            rows.select(*ids).distinct().withColumn("_sharing", sharing),
-            clashes=F.expr("count_if(_sharing > 1)"),
-        )
-        self.values: DataFrame = values.drop("_sharing")
-        self.code: Column = F.struct(*ids) if seen["clashes"] else hashed
-        self._stored = values
+    def __init__(self, rows: DataFrame | Tally, *ids: str):
+        self._tally = rows if isinstance(rows, Tally) else Tally(rows, ids)
+        self.values: DataFrame = self._tally.counts(*ids).drop("count")
+        self.code: Column = F.struct(*ids) if self._tally.hashes_clash(*ids) else F.xxhash64(*ids)
 
     def release(self) -> None:
-        """Remove the stored values."""
-        release(self._stored)
+        """Remove the tally that holds the values."""
+        self._tally.release()

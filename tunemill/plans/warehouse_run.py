@@ -15,13 +15,7 @@ from tunemill.session import run_together
 from tunemill.warehouse.audits import check_integrity, overlong_values
 from tunemill.warehouse.calendar import CALENDAR, calendar_rows, stored_calendar
 from tunemill.warehouse.dimensions import load_dimensions
-from tunemill.warehouse.facts import (
-    LoadReport,
-    load_any_day,
-    load_plays,
-    load_subscriptions,
-    plays_per_day,
-)
+from tunemill.warehouse.facts import LoadReport, load_any_day, load_plays, load_subscriptions
 from tunemill.warehouse.landing import RawLog, land
 from tunemill.warehouse.layout import cluster_raw_plays
 from tunemill.warehouse.marts import MARTS, conversion_funnel
@@ -155,12 +149,13 @@ def arrival_run(warehouse: Warehouse, as_of: date, arrived: RawData | None = Non
         subscriptions=union_all([raw.subscriptions.limit(0), *events.values()]),
     )
     load_dimensions(warehouse, raw, as_of)
-    calendar = stored_calendar(warehouse)
-    play_loads = (load_any_day(warehouse, rows, calendar, name) for name, rows in plays.items())
+    calendar, days = stored_calendar(warehouse), set()
+    play_loads = (
+        load_any_day(warehouse, rows, calendar, name, days) for name, rows in plays.items()
+    )
     event_loads = (load_subscriptions(warehouse, rows, name) for name, rows in events.items())
-    days, *outcomes = run_together(
+    outcomes = run_together(
         warehouse.spark,
-        lambda: plays_per_day(raw.plays.where(calendar.hold("listened_at"))),
         lambda: sum(play_loads, LoadReport()),
         lambda: sum(event_loads, LoadReport()),
         lambda: _reported_lengths(raw),

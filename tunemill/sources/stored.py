@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tunemill.sources.folders import (
     child_names,
     exists,
+    folder_bytes,
     locate,
     make_folder,
     move,
@@ -29,7 +30,7 @@ MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # Snappy, the default, hardly shrinks ids and keys.
 TABLE_FORMAT = {"compression": "zstd"}
 
-# On an object store a move is a copy, so many run at once.
+# On an object store a move is a copy and a listing is slow, so many run at once.
 MOVE_THREADS = 16
 
 
@@ -110,6 +111,14 @@ class StoredTable:
         names = child_names(self.spark, self.location())
         return {name.partition("=")[2] for name in names if "=" in name}
 
+    def partition_bytes(self, partitions: Iterable[int | str] | None = None) -> dict[str, int]:
+        """The size of each stored partition, or of some of them. No file is opened."""
+        values, prefix = self.partitions(), f"{self.location()}/{self.partition}="
+        if partitions is not None:
+            values &= set(map(str, partitions))
+        with ThreadPoolExecutor(MOVE_THREADS) as pool:
+            return dict(pool.map(lambda v: (v, folder_bytes(self.spark, prefix + v)), values))
+
     def read(self, partitions: Iterable[int | str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions; none if nothing was written yet."""
         return read_folder(self.spark, self.location(), self.schema, self.partition, partitions)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tunemill.functions.dates import Days, date_key, key_of_day, utc_day
 from tunemill.operators.groups import union_all
-from tunemill.operators.joins import CodedIds, join_summary
+from tunemill.operators.joins import CodedIds, Tally, join_summary
 from tunemill.operators.ordered import fill_keys
 from tunemill.operators.sieve import Sieve
 from tunemill.session import run_together
@@ -93,13 +93,15 @@ def with_keys(warehouse: Warehouse, plays: DataFrame, how: str = "left") -> Data
     return plays.withColumns({"date_id": date_id, "reason": F.coalesce(*reasons)})
 
 
-def _named_ids(plays: DataFrame) -> list[CodedIds]:
+def _tally(plays: DataFrame) -> Tally:
+    """All that a load must know of its plays before it writes them, from one scan."""
+    dated = plays.withColumn("day", utc_day("listened_at"))
+    return Tally(dated, ["day"], ["user_id"], ["track_id", "artist_id"])
+
+
+def _named_ids(tally: Tally) -> list[CodedIds]:
     """The users that the plays name, and their combinations of track and artist."""
-    return run_together(
-        plays.sparkSession,
-        lambda: CodedIds(plays, "user_id"),
-        lambda: CodedIds(plays, "track_id", "artist_id"),
-    )
+    return [CodedIds(tally, "user_id"), CodedIds(tally, "track_id", "artist_id")]
 
 
 def _set_orphans_aside(
@@ -114,8 +116,10 @@ def _set_orphans_aside(
         return warehouse.set_aside(judged.where("reason IS NOT NULL"), "plays", load)
 
 
-def plays_per_day(plays: DataFrame) -> dict[date, int]:
-    """The number of plays on each UTC day, from a scan of one column."""
+def plays_per_day(plays: DataFrame | Tally) -> dict[date, int]:
+    """The number of plays on each UTC day, from their tally or a scan of one column."""
+    if isinstance(plays, Tally):
+        return dict(plays.counts("day").collect())
     return dict(plays.groupBy(utc_day("listened_at")).count().collect())
 
 
@@ -133,7 +137,7 @@ def append_plays(
     table = warehouse.table("fact_streams").settle()
     if not sizes:
         return 0
-    (users, songs), members = named or _named_ids(plays), _key_tables(warehouse)
+    (users, songs), members = named or _named_ids(_tally(plays)), _key_tables(warehouse)
     user_keys = users.values.join(members["user"], "user_id")
     user_keys = user_keys.select(users.code.alias("listener"), "user_key")
     song_keys = songs.values.join(members["track"], "track_id").join(members["artist"], "artist_id")
@@ -154,26 +158,31 @@ def append_plays(
 
 
 def load_plays(
-    warehouse: Warehouse, plays: DataFrame, days: Days, load: str | None = None
+    warehouse: Warehouse,
+    plays: DataFrame,
+    days: Days,
+    load: str | None = None,
+    seen_days: set[date] | None = None,
 ) -> LoadReport:
     """Append the plays of these days under the keys of their user, track and current artist.
 
     A play is already stored if a fact has its user and instant, whatever the track. Plays with an
     unknown id are quarantined under the name ``load``, by default that of the days. Nothing is
-    written if any play's UTC day is outside the calendar.
+    written if any play's UTC day is outside the calendar. The plays' UTC days are added to
+    ``seen_days``, which spares a caller who needs them a scan.
     """
     for dimension in TABLES["fact_streams"].references.values():
         if not warehouse.table(dimension).exists():
             raise ValueError(f"{dimension} must be loaded before any plays")
     plays, load = plays.where(days.hold("listened_at")), load or str(days)
-    sizes, calendar, named = run_together(
-        warehouse.spark,
-        lambda: plays_per_day(plays),
-        lambda: stored_calendar(warehouse),
-        lambda: _named_ids(plays),
+    tally, calendar = run_together(
+        warehouse.spark, lambda: _tally(plays), lambda: stored_calendar(warehouse)
     )
+    sizes, named = plays_per_day(tally), _named_ids(tally)
     if strays := [day for day in sizes if not calendar.first <= day <= calendar.last]:
         raise ValueError(f"Plays of {key_of_day(min(strays))} lie outside the warehouse's calendar")
+    if seen_days is not None:
+        seen_days.update(sizes)
     inserted, orphans = run_together(
         warehouse.spark,
         lambda: append_plays(warehouse, plays, sizes, named),
@@ -186,13 +195,19 @@ def load_plays(
     return report
 
 
-def load_any_day(warehouse: Warehouse, plays: DataFrame, calendar: Days, load: str) -> LoadReport:
+def load_any_day(
+    warehouse: Warehouse,
+    plays: DataFrame,
+    calendar: Days,
+    load: str,
+    seen_days: set[date] | None = None,
+) -> LoadReport:
     """Load plays whatever their day, setting aside those outside the calendar."""
     strays = plays.where(~calendar.hold("listened_at"))
     strays = strays.withColumn("reason", F.lit("outside_calendar"))
     report, outside = run_together(
         warehouse.spark,
-        lambda: load_plays(warehouse, plays, calendar, load),
+        lambda: load_plays(warehouse, plays, calendar, load, seen_days),
         lambda: warehouse.set_aside(strays, "stray_plays", load),
     )
     return report + LoadReport(set_aside=outside)

@@ -1,7 +1,7 @@
 """Monthly summaries of the play facts, so that a daily run need not read the whole history.
 
-Facts are only ever appended, so a month's number of facts tells whether it has changed. A summary
-is stored under that number, and is computed only if none is stored under the current one. Nothing
+Facts are only ever appended, so the size of a month's files tells whether it has changed. A summary
+is stored under that size, and is computed only if none is stored under the current one. Nothing
 else has to be remembered, whichever loads ran or failed in between.
 """
 
@@ -26,12 +26,11 @@ class MonthlyRollups:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._facts = warehouse.table("fact_streams")
-        # One row per day of the calendar, and no column of the facts has to be read for it.
-        self._days = dict(self._facts.read().groupBy("date_id").count().collect())
+        self._days = {int(day): size for day, size in self._facts.partition_bytes().items()}
         sizes = Counter()
-        for date_id, facts in self._days.items():
-            sizes[date_id // 100] += facts
-        self._editions = {month: f"{month}_{facts}" for month, facts in sizes.items()}
+        for date_id, size in self._days.items():
+            sizes[date_id // 100] += size
+        self._editions = {month: f"{month}_{size}_bytes" for month, size in sorted(sizes.items())}
 
     def artist_dau_mau(self) -> DataFrame:
         """The same rows as ``marts.artist_dau_mau``."""

@@ -16,7 +16,10 @@ from tunemill.plans.warehouse_run import RunReport, arrival_run, incremental_run
 from tunemill.sources.folders import child_names, move
 from tunemill.sources.stored import StoredTable
 from tunemill.sources.tables import InputTables
-from tunemill.warehouse.facts import LoadReport
+from tunemill.warehouse.artists import load_artists
+from tunemill.warehouse.calendar import CALENDAR
+from tunemill.warehouse.dimensions import load_dimensions, load_tracks
+from tunemill.warehouse.facts import LoadReport, load_plays
 from tunemill.warehouse.ingest import ingest_plays
 from tunemill.warehouse.landing import RawLog, land
 from tunemill.warehouse.recovery import recover_plays
@@ -185,3 +188,31 @@ def test_orphans_are_recovered_once_even_if_the_recovery_stops(warehouse, tables
     [waiting] = warehouse.all_quarantined("plays").values()
     reasons = dict(rows_of(waiting, "stream_id", "reason"))
     assert reasons == {5: "unknown_artist", 6: "unknown_track"}
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_odd_orphans_are_stored_under_the_keys_of_the_moment(
+    warehouse, tables, stopped_at, stopped
+):
+    plays = [
+        *[(1, "u1", "t2", "a1", NOON)] * 2,
+        (2, "", "t2", "a1", EVENING, 1000),
+        (3, None, "t2", "a1", NOON),
+        (4, "u1", None, "a1", EVENING),
+    ]
+    raw = RawData.of(tables(**REGISTERS, raw_streams=plays))
+    load_dimensions(warehouse, raw, FIRST)
+    assert load_plays(warehouse, raw.plays, CALENDAR, "first") == LoadReport(set_aside=5)
+    later = tables(raw_tracks=[("t2", "a1", "Beta")], raw_artists=[("a1", "Vexley", 11, 50)])
+    load_tracks(warehouse, later.tracks)
+    if stopped:
+        stopped_at(StoredTable, "append", recover_plays, warehouse, "monday")
+        load_artists(warehouse, later.artists, SECOND)
+    assert recover_plays(warehouse, "monday").columns == [*raw.plays.columns, "date_id", "outcome"]
+    artist_key = 2 if stopped else 1
+    assert sorted(rows_of(warehouse.read("fact_streams"))) == [
+        (1, 20240210, 3, 2, artist_key, NOON, None, None, None),
+        (2, 20240210, 2, 2, artist_key, EVENING, 1000, None, None),
+    ]
+    reasons = dict(rows_of(warehouse.quarantined("plays", "first"), "stream_id", "reason"))
+    assert reasons == {3: "unknown_user", 4: "unknown_track"}

@@ -13,6 +13,7 @@ from tests.comparing import assert_matches_definition, assert_same_rows, at, row
 from tests.odd_data import write_tables
 from tunemill.audience import profiles
 from tunemill.audience.queries import artist_audience_mart
+from tunemill.functions.dates import Days
 from tunemill.operators import sieve
 from tunemill.operators.joins import CodedIds, Tally
 from tunemill.sources.tables import InputTables
@@ -143,6 +144,15 @@ def test_a_recovery_does_not_shuffle_the_stored_facts(warehouse, raw, shuffled):
     assert work.rows < PLAYS / 2
 
 
+def test_a_recovery_reads_the_stored_facts_once(warehouse, raw, shuffled):
+    few_orphans = "stream_id < 500 OR (stream_id % 50 != 0 AND stream_id % 100 != 1)"
+    first_day = Days(date(2024, 2, 10), date(2024, 2, 10))
+    stored = load_plays(warehouse, raw.plays.where(few_orphans), first_day).inserted
+    load_tracks(warehouse, raw.tracks.limit(1).withColumn("track_id", F.lit(long_id("t", 0))))
+    assert shuffled(lambda: recover_plays(warehouse, "first")).scanned < 1.2 * stored
+    assert warehouse.read("fact_streams").count() == stored + 10
+
+
 def test_a_count_is_not_shuffled_for_each_of_its_periods(spark, tmp_path, shuffled):
     job = TrendingTracks(spark, str(tmp_path))
     batch = spark.range(PLAYS).selectExpr("id % 2 AS slot", "string(10000 + id) AS track_id")

orphan_plays_recovery: compare released plays with the facts only once

Symptom: Every recovery went over the stored facts four times, and looked up the keys of the released plays twice.
Evidence: The facts were counted and scanned to decide the outcomes, then counted and scanned again for the append. On 280,000 plays the job read 5,581,183 rows in 187 scans and 298 stages.
Fix: Keep the keys in the list of released plays and append a fresh list as it is; a list left by a stopped attempt is still compared and keyed again. Count the facts only if their files' size does not already show whether sifting pays.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2154 -> 1678 s, shuffle 6.59 -> 6.56 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 5.57 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7200 -> 5274 s, shuffle 49.54 -> 48.41 GB, spill 4.28 -> 5.13 GB, read 40.03 -> 32.79 GB, longest task 47 -> 51 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 1855 -> 1468 s, shuffle 6.58 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 5.42 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -37,6 +37,9 @@ BACKFILL_STEP_ROWS = 10_000_000_000
 
 PLAY_IDENTITY = ["user_key", "listened_at"]
 
+# The columns of a play fact at full length and uncompressed. A stored one takes less room.
+FACT_BYTES = 80
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -66,10 +69,13 @@ def stored_rivals(table: StoredTable, plays: DataFrame, sizes: dict[date, int])
     """The identities of stored facts, among them all that share an instant with one of the plays.
 
     A few late plays can touch every day, so they sift those days' facts before any is shuffled.
+    The facts are counted only if their files' size leaves open whether they outnumber the plays.
     """
-    stored = table.read(partitions=map(key_of_day, sizes)).select(*PLAY_IDENTITY)
+    date_ids = [key_of_day(day) for day in sizes]
+    stored = table.read(partitions=date_ids).select(*PLAY_IDENTITY)
     offered, instant = sum(sizes.values()), F.xxhash64(F.col("listened_at").cast("timestamp"))
-    if stored.count() <= 2 * offered:
+    at_least = sum(table.partition_bytes(date_ids).values()) // FACT_BYTES
+    if not at_least or (at_least <= 2 * offered and stored.count() <= 2 * offered):
         return stored
     return Sieve(plays.select(instant), offered).keep(stored, instant)
 
@@ -123,21 +129,15 @@ def plays_per_day(plays: DataFrame | Tally) -> dict[date, int]:
     return dict(plays.groupBy(utc_day("listened_at")).count().collect())
 
 
-def append_plays(
-    warehouse: Warehouse,
-    plays: DataFrame,
-    sizes: dict[date, int] | None = None,
-    named: list[CodedIds] | None = None,
-) -> int:
-    """Write the plays with known ids that are not stored yet, in one pass, and count them.
+def _new_facts(
+    warehouse: Warehouse, plays: DataFrame, sizes: dict[date, int], named: list[CodedIds]
+) -> DataFrame:
+    """The plays with known ids that are not stored yet, as facts.
 
     Keys are looked up for the distinct ids. The plays fetch them by two codes, without their ids.
     """
-    sizes = plays_per_day(plays) if sizes is None else sizes
-    table = warehouse.table("fact_streams").settle()
-    if not sizes:
-        return 0
-    (users, songs), members = named or _named_ids(_tally(plays)), _key_tables(warehouse)
+    table = warehouse.table("fact_streams")
+    (users, songs), members = named, _key_tables(warehouse)
     user_keys = users.values.join(members["user"], "user_id")
     user_keys = user_keys.select(users.code.alias("listener"), "user_key")
     song_keys = songs.values.join(members["track"], "track_id").join(members["artist"], "artist_id")
@@ -153,7 +153,29 @@ def append_plays(
     taken = stored_rivals(table, plays, sizes).join(user_keys, "user_key").distinct()
     new = coded.join(taken, ["listener", "listened_at"], "left_anti")
     facts = new.join(song_keys, "song").join(user_keys, "listener")
-    facts = facts.withColumn("date_id", date_key(utc_day("listened_at")))
+    return facts.withColumn("date_id", date_key(utc_day("listened_at")))
+
+
+def append_plays(
+    warehouse: Warehouse,
+    plays: DataFrame,
+    sizes: dict[date, int] | None = None,
+    named: list[CodedIds] | None = None,
+    vetted: bool = False,
+) -> int:
+    """Write the plays with known ids that are not stored yet, in one pass, and count them.
+
+    ``vetted`` plays come from ``with_keys`` and have been compared with the facts as they are now,
+    so neither is done again.
+    """
+    sizes = plays_per_day(plays) if sizes is None else sizes
+    table = warehouse.table("fact_streams").settle()
+    if not sizes:
+        return 0
+    if vetted:
+        facts = plays.withColumnRenamed("stream_id", "stream_key")
+    else:
+        facts = _new_facts(warehouse, plays, sizes, named or _named_ids(_tally(plays)))
     return table.append(cluster_facts(facts, sizes))
 
 

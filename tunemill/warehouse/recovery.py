@@ -24,6 +24,8 @@ from tunemill.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+KEYS = ("user_key", "track_key", "artist_key")
+
 
 def _released(warehouse: Warehouse, held: DataFrame) -> DataFrame:
     """The plays whose ids are all known now, each once, with their ``outcome``."""
@@ -41,16 +43,19 @@ def recover_plays(warehouse: Warehouse, attempt: str) -> DataFrame:
     and instant, otherwise *recovered* and appended to their own day. That list is stored first,
     under the name ``attempt``, so repeating an attempt only finishes what it began.
     """
-    schema = StructType.fromDDL(f"{TABLES['streams'].columns}, date_id int, outcome string")
+    keys = ", ".join(f"{key} bigint" for key in KEYS)
+    schema = StructType.fromDDL(f"{TABLES['streams'].columns}, date_id int, outcome string, {keys}")
     ledger = StoredTable(warehouse.spark, f"{warehouse.root}/recovery/{attempt}", schema)
     held = warehouse.all_quarantined("plays")
-    if held and not ledger.exists():
+    # A list from an earlier try is vetted again: facts and keys may have changed since.
+    fresh = bool(held) and not ledger.exists()
+    if fresh:
         ledger.replace(_released(warehouse, union_all(held.values())))
     released = ledger.read()
-    recovered = released.where("outcome = 'recovered'")
-    log.info("Recovery %s stored %d plays", attempt, append_plays(warehouse, recovered))
+    stored = append_plays(warehouse, released.where("outcome = 'recovered'"), vetted=fresh)
+    log.info("Recovery %s stored %d plays", attempt, stored)
     for load, plays in held.items():
         waiting = plays.join(released, "stream_id", "left_anti").withColumnRenamed("reason", "was")
         judged = with_keys(warehouse, waiting).withColumn("reason", F.coalesce("reason", "was"))
         warehouse.set_aside(judged.select(*plays.columns), "plays", load)
-    return released
+    return released.drop(*KEYS)
